@@ -74,6 +74,9 @@ def export_documents(
     """
     if file_format not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}, not {file_format!r}")
+    kept = {name.lower() for name in rows.columns if name != column}
+    if clashing := [name for name in record.fields if name.lower() in kept]:
+        raise ValueError(f"the rows already have columns named {clashing}")
     require_new(rows.sparkSession, output)
     screened = screen_documents(rows, column, record.layout, strict)
     records = record.build(screened.accepted)

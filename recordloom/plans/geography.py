@@ -40,7 +40,9 @@ def county_provider_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def party_nearest_practice(spark: SparkSession, data_dir: str, radius_km: float = 50) -> DataFrame:
+def party_nearest_practice(
+    spark: SparkSession, data_dir: str, radius_km: float = 50.0
+) -> DataFrame:
     """Measure access to care: each located party's nearest current practice within the radius."""
     parties = party.live_parties(read_table(spark, data_dir, "party_records"), *_POINT)
     roles = provider.current_roles(read_table(spark, data_dir, "provider_records"), *_POINT)

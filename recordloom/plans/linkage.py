@@ -1,9 +1,10 @@
 """Linking parties to providers by probability, without labels.
 
-The model is that of Fellegi and Sunter ("A theory for record linkage", 1969). For each field, *u*
-is the chance that two unrelated records agree and *m* the chance that one person's records do.
-*u* follows from how common the values are. *m* and the share of true links are fitted by
-expectation-maximization on the counts of agreement patterns, of which there are at most 3^5.
+The model is that of Fellegi and Sunter ("A theory for record linkage", 1969). For each field, *m*
+is the chance that one person's two records agree and *u* the chance that unrelated records do.
+Agreement counts for as much as the shared value is rare, so a common name or a much-used date
+proves little. *m* and the share of true links are fitted by expectation-maximization on the counts
+of agreement patterns, whose number does not grow with the data.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.functions.text import comparable
-from recordloom.operators.skew import balanced_join
+from recordloom.operators.skew import balanced_join, salted_join
 from recordloom.plans.matching import agreement_keys, standardized
 from recordloom.records import party, provider
 from recordloom.sinks.filesystem import write_json
@@ -38,6 +39,7 @@ CANDIDATE_KEYS = (
     ("birth_date", "first_name"),
 )
 
+_PAIR = ("rowkey", "provider_entity_id")
 _MAX_ITERATIONS = 500
 _CONVERGED = 1e-9
 
@@ -51,9 +53,9 @@ class LinkageModel:
     prior: float
 
     def weight(self) -> Column:
-        """The evidence of a pair's agreement columns in bits; a missing value is no evidence."""
-        return sum(
-            F.when(F.col(name), math.log2(self.m[name] / self.u[name]))
+        """A pair's evidence in bits, from its ``rarity`` and its agreement on each field."""
+        return F.col("rarity") + sum(
+            F.when(F.col(name), math.log2(self.m[name]))
             .when(~F.col(name), math.log2((1 - self.m[name]) / (1 - self.u[name])))
             .otherwise(0.0)
             for name in FIELDS
@@ -65,20 +67,17 @@ class LinkageModel:
 
 
 def fit_linkage_model(pairs: DataFrame, u: dict[str, float], n_possible: int) -> LinkageModel:
-    """Fit *m* and the prior to the candidate pairs' agreement columns, out of so many possible."""
-    patterns = pairs.groupBy(*FIELDS).count().collect()
-    flags = np.array([row[:-1] for row in patterns], dtype=float).reshape(-1, len(FIELDS))
+    """Fit *m* and the prior to the candidate pairs, out of so many possible pairs."""
+    patterns = pairs.groupBy(*FIELDS, F.rint("rarity")).count().collect()
+    table = np.array(patterns, dtype=float).reshape(-1, len(FIELDS) + 2)
+    flags, rarity, counts = table[:, :-2], table[:, -2], table[:, -1]
     agrees, differs = flags == 1, flags == 0
-    counts = np.array([row[-1] for row in patterns], dtype=float)
+    by_chance = np.array([u[name] for name in FIELDS])
 
-    def likelihood(chances: np.ndarray) -> np.ndarray:
-        return np.exp(agrees @ np.log(chances) + differs @ np.log1p(-chances))
-
-    if_unrelated = likelihood(np.array([u[name] for name in FIELDS]))
     m, prior = np.full(len(FIELDS), 0.9), _smoothed(counts.sum() / 2, n_possible)
     for _ in range(_MAX_ITERATIONS):
-        if_linked = prior * likelihood(m)
-        links = counts * if_linked / (if_linked + (1 - prior) * if_unrelated)
+        weights = rarity + agrees @ np.log2(m) + differs @ np.log2((1 - m) / (1 - by_chance))
+        links = counts / (1 + np.exp2(-weights) * (1 - prior) / prior)
         before, m = m, _smoothed(links @ agrees, links @ (agrees | differs))
         prior = _smoothed(links.sum(), n_possible)
         if np.abs(m - before).max() < _CONVERGED:
@@ -100,18 +99,15 @@ def party_provider_linkage_model(
     parties, n_parties = checkpoint_counted(_identities(live, "rowkey"))
     providers, n_providers = checkpoint_counted(_identities(current, "entity_id"))
 
-    pairs = checkpoint(_candidate_pairs(parties, providers))
-    model = fit_linkage_model(pairs, _chance_agreement(parties, providers), n_parties * n_providers)
+    rarities, u = _value_statistics(parties, providers)
+    pairs = checkpoint(_with_rarity(_candidate_pairs(parties, providers), rarities))
+    model = fit_linkage_model(pairs, u, n_parties * n_providers)
     write_json(spark, f"{output or new_folder(spark, 'linkage')}/model.json", asdict(model))
     log.info("linkage model: %s", model)
 
     probability = model.probability(F.col("match_weight"))
-    return pairs.withColumn("match_weight", model.weight()).select(
-        "rowkey",
-        "provider_entity_id",
-        "match_weight",
-        probability.alias("match_probability"),
-        (probability > 0.5).alias("is_link"),
+    return pairs.select(*_PAIR, model.weight().alias("match_weight")).withColumns(
+        {"match_probability": probability, "is_link": probability > 0.5}
     )
 
 
@@ -126,33 +122,45 @@ def _identities(persons: DataFrame, key: str) -> DataFrame:
     return described.select(key, *(F.col(name).cast("string") for name in FIELDS))
 
 
+def _value_statistics(parties: DataFrame, providers: DataFrame) -> tuple[DataFrame, dict]:
+    """The ``rarity`` in bits of each value that both sides have, and each field's *u*."""
+    counts = checkpoint(
+        parties.unionByName(providers, allowMissingColumns=True)
+        .select("rowkey", "entity_id", F.posexplode(F.array(*FIELDS)).alias("field_no", "value"))
+        .where("value IS NOT NULL")
+        .groupBy("field_no", "value")
+        .agg(F.count("rowkey").alias("n_parties"), F.count("entity_id").alias("n_providers"))
+    )
+    left, right = F.col("n_parties").cast("double"), F.col("n_providers").cast("double")
+    by_chance = _smoothed(F.sum(left * right), F.sum(left) * F.sum(right))
+    fields = counts.groupBy("field_no").agg(F.sum(left + right), by_chance).collect()
+
+    n_filled, u = [0.0] * len(FIELDS), dict.fromkeys(FIELDS, _smoothed(0, 0))
+    for field_no, total, chance in fields:
+        n_filled[field_no], u[FIELDS[field_no]] = total, chance
+    rarity = F.log2(F.lit(n_filled)[F.col("field_no")] / (left + right)).alias("rarity")
+    return counts.where(left * right > 0).select("field_no", "value", rarity), u
+
+
 def _candidate_pairs(parties: DataFrame, providers: DataFrame) -> DataFrame:
-    """Each candidate pair once, with whether it agrees on each field; null where one lacks it."""
+    """Each pair once: the party's ``values``, and whether each field agrees; null if one lacks it."""
 
     def keyed(persons: DataFrame, side: str) -> DataFrame:
         return agreement_keys(persons.withColumn(side, F.struct("*")), CANDIDATE_KEYS, side)
 
     met = balanced_join(keyed(parties, "party"), keyed(providers, "provider"), ["set_no", "values"])
-    return met.selectExpr(
+    return met.select(
         "party.rowkey",
-        "provider.entity_id AS provider_entity_id",
-        *(f"party.{name} = provider.{name} AS {name}" for name in FIELDS),
+        F.col("provider.entity_id").alias("provider_entity_id"),
+        *(F.expr(f"party.{name} = provider.{name} AS {name}") for name in FIELDS),
+        F.array(*(f"party.{name}" for name in FIELDS)).alias("values"),
     ).distinct()
 
 
-def _chance_agreement(parties: DataFrame, providers: DataFrame) -> dict[str, float]:
-    """Per field, the share of all party-provider pairs that agree, from the values' frequencies."""
-    persons = parties.unionByName(providers, allowMissingColumns=True)
-    frequencies = (
-        persons.unpivot(["rowkey", "entity_id"], list(FIELDS), "field", "value")
-        .where("value IS NOT NULL")
-        .groupBy("field", "value")
-        .agg(
-            F.count("rowkey").cast("double").alias("n_parties"),
-            F.count("entity_id").cast("double").alias("n_providers"),
-        )
-    )
-    n_agreeing = F.sum(F.col("n_parties") * F.col("n_providers"))
-    share = _smoothed(n_agreeing, F.sum("n_parties") * F.sum("n_providers"))
-    found = dict(frequencies.groupBy("field").agg(share).collect())
-    return {name: found.get(name, _smoothed(0, 0)) for name in FIELDS}
+def _with_rarity(pairs: DataFrame, rarities: DataFrame) -> DataFrame:
+    """Each pair with the summed rarity of the values on which it agrees."""
+    pairs, n_pairs = checkpoint_counted(pairs)
+    values = pairs.select(*_PAIR, *FIELDS, F.posexplode("values").alias("field_no", "value"))
+    agreed = values.where(F.array(*FIELDS)[F.col("field_no")])
+    weighed = salted_join(agreed, rarities, ["field_no", "value"], n_pairs)
+    return weighed.groupBy(*_PAIR, *FIELDS).agg(F.sum("rarity").alias("rarity"))

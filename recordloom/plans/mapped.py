@@ -6,11 +6,10 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.functions import xml
-from recordloom.functions.text import or_default
 from recordloom.plans.exports import export_table
 from recordloom.records import provider
 from recordloom.records.exported import Record
@@ -46,11 +45,6 @@ class MappedColumn:
         """What to read from the document."""
         return _CHOICES[self.choice](self.path)
 
-    @property
-    def value(self) -> Column:
-        """What was read, or the default."""
-        return F.col(self.column) if self.default is None else or_default(self.column, self.default)
-
 
 # Fields of the provider feed that no fixed export delivers.
 PROVIDER_EXTRAS = (
@@ -67,9 +61,10 @@ def mapped_record(mapping: Sequence[MappedColumn]) -> Record:
     """The record that a mapping describes, for use with any export."""
     if not mapping or len({entry.column.lower() for entry in mapping}) < len(mapping):
         raise ValueError("a mapping needs at least one column, and no column twice")
+    found = {f"_found_{entry.column}": entry for entry in mapping}
     return Record(
-        {entry.column: entry.selector for entry in mapping},
-        {entry.column: entry.value for entry in mapping},
+        {name: entry.selector for name, entry in found.items()},
+        {entry.column: F.coalesce(name, F.lit(entry.default)) for name, entry in found.items()},
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -67,3 +67,14 @@ def newest_cells(cells: DataFrame, family: str, columns: Mapping[str, str]) -> D
         for name, stored in columns.items()
     )
     return cell_versions(cells, family, list(columns.values())).groupBy("rowkey").agg(*newest)
+
+
+def rows_from_cells(
+    cells: DataFrame, family: str, columns: Sequence[str], scan: Scan = WHOLE_TABLE
+) -> DataFrame:
+    """A table of cells as a keyed table: per key, the columns' newest texts within the bounds."""
+    in_bounds = scan_records(cells, replace(scan, drop_status=None))
+    newest = newest_cells(in_bounds, family, {name: name for name in columns})
+    written = F.array_max(F.array(*(newest[name]["cell_ts"] for name in columns)))
+    texts = (newest[name]["value"].alias(name) for name in columns)
+    return newest.select("rowkey", written.alias("cell_ts"), *texts)

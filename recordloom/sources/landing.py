@@ -1,4 +1,8 @@
-"""Landing folders read as streams. A file must be complete when it appears, and is taken once."""
+"""Landing folders read as streams. A file must be complete when it appears, and is taken once.
+
+If a file's name holds a pattern character, as in ``feed[1].xml``, Spark 4.1 reads the other files
+of its batch twice. Both sources here keep that from reaching a table.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +12,31 @@ from pyspark.sql.streaming import DataStreamReader
 
 from recordloom.sources.tables import SCHEMAS
 
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+# The characters * ? [ \ ] { } as a URI spells them.
+_PATTERN_CHARACTER = r"\*|%3F|%5[BCD]|%7[BD]"
+
 
 def watch_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of a standard table whose Parquet files arrive in a folder."""
-    return _reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+    """The rows of a standard table whose Parquet files arrive in a folder, under plain names."""
+    rows = _reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+    file = F.col("_metadata.file_name")
+    refusal = F.raise_error(F.concat(F.lit("a pattern character in the file name "), file))
+    return rows.where(F.when(file.rlike(_PATTERN_CHARACTER), refusal).otherwise(True))
 
 
-def watch_lines(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int | None = None,
-    line_end: str | None = None,
-) -> DataFrame:
-    """``file_name`` and ``line_text`` of the text files that arrive in a folder."""
-    lines = _reader(spark, files_per_batch).text(folder, lineSep=line_end)
-    # Spark spells the name as in a URI, where, unlike in a web form, a plus sign is no space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each file that arrives in a folder, under any name. No content is read."""
+    files = _reader(spark, files_per_batch).format("binaryFile").schema(_FILE).load(folder)
+    return files.select("path")
+
+
+def paths_of(batch: DataFrame) -> list[str]:
+    """The paths in a batch of :func:`watch_files`, each once."""
+    return sorted({path for (path,) in batch.collect()})
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

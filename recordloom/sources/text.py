@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,16 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     return spark.read.text(folder, lineSep=line_end).select(F.col("value").alias("line_text"))
 
 
+def read_named_lines(
+    spark: SparkSession, files: Sequence[str], line_end: str | None = None
+) -> DataFrame:
+    """``file_name`` and ``line_text`` of exactly these files."""
+    lines = spark.read.text([_literal(file) for file in files], lineSep=line_end)
+    # Spark spells the name as in a URI, where, unlike in a web form, a plus sign is no space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
+
+
 def xml_lines(lines: DataFrame) -> DataFrame:
     """Lines that hold one XML document each, without the padding around it."""
     return lines.withColumn("line_text", trimmed("line_text"))
@@ -36,7 +47,7 @@ def first_line_width(
     """The number of fields on the first non-empty line, taking the files in name order."""
     line = F.col("line_text")
     for uri in sorted(read_lines(spark, folder).inputFiles()):
-        lines = read_lines(spark, _literal_path(uri), line_end).where(line != "")
+        lines = read_named_lines(spark, [unquote(uri)], line_end).where(line != "")
         found = lines.select(F.size(split_fields(line, separator))).head()
         if found:
             return found[0]
@@ -52,6 +63,6 @@ def read_escaped_text(spark: SparkSession, folder: str, schema: StructType) -> D
     )
 
 
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark will not take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def _literal(path: str) -> str:
+    """The path written so that Spark will not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -10,7 +10,8 @@ from recordloom.functions.text import non_empty
 from recordloom.operators.documents import screen_documents
 from recordloom.records.exported import provider_line_layout
 from recordloom.sinks.store import Changes, Store, Table
-from recordloom.sources.text import xml_lines
+from recordloom.sources.landing import paths_of
+from recordloom.sources.text import read_named_lines, xml_lines
 from recordloom.streaming.runner import keep_store
 
 RECORDS = Table(
@@ -25,12 +26,16 @@ FILES = Table(
 )
 
 
-def keep_line_records(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append the records of arriving line files, and quarantine their unreadable lines.
+def keep_line_records(
+    files: DataFrame, output: str, every: str | None = None, line_end: str | None = None
+) -> StreamingQuery:
+    """Append the records of arriving line files, and quarantine their unreadable lines."""
 
-    Each file must come whole in one batch, as it does from ``sources.landing.watch_lines``.
-    """
-    return keep_store(xml_lines(lines), output, _file_changes, every)
+    def changes(store: Store, batch: DataFrame) -> Changes:
+        paths = paths_of(batch)
+        return _file_changes(read_named_lines(store.spark, paths, line_end)) if paths else {}
+
+    return keep_store(files, output, changes, every)
 
 
 def read_file_ledger(spark: SparkSession, output: str) -> DataFrame:
@@ -38,9 +43,9 @@ def read_file_ledger(spark: SparkSession, output: str) -> DataFrame:
     return Store(spark, output).read(FILES)
 
 
-def _file_changes(_store: Store, lines: DataFrame) -> Changes:
+def _file_changes(lines: DataFrame) -> Changes:
     layout = provider_line_layout("first_name", "middle_name", "last_name", "birth_date")
-    screened = screen_documents(lines, "line_text", layout)
+    screened = screen_documents(xml_lines(lines), "line_text", layout)
     outcomes = screened.accepted.unionByName(screened.rejected, allowMissingColumns=True)
     files = outcomes.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),

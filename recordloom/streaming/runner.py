@@ -48,11 +48,14 @@ def keep_store(
 @contextmanager
 def stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Settings for the streams started inside the block, which copy them when they start."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

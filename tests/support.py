@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -30,6 +32,19 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(f"2024-{text}").replace(tzinfo=UTC)
 
 
+def element(tag: str, /, *content: str, **children: str) -> str:
+    """An XML element around some markup, followed by the named children."""
+    named = (element(name, inner) for name, inner in children.items())
+    return f"<{tag}>{''.join([*content, *named])}</{tag}>"
+
+
+def message(entity_id: str, /, *content: str, **children: str) -> str:
+    """A provider message whose ``professional`` element has this content."""
+    identity = element("providerIDObj", enterpriseID=element("value", entity_id))
+    provider = element("provider", identity, element("professional", *content, **children))
+    return element("ProvMasterMsg", body=provider)
+
+
 def write_file(path: Path, table: str, rows: Iterable[tuple]) -> None:
     """Write rows of a standard table as one Parquet file."""
     columns = [column.split() for column in SCHEMAS[table].split(", ")]
@@ -51,6 +66,18 @@ def text_of(folder: Path) -> str:
     return "".join(file.read_bytes().decode() for file in sorted(folder.glob("part-*")))
 
 
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change, to show that it is untouched."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as plain tuples, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
