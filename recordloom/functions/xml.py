@@ -67,12 +67,12 @@ Layout = Mapping[str, Selector]
 
 def first(path: str) -> Selector:
     """The text of the first match."""
-    return Selector(path, _TEXT, lambda found: text(found[0]) if found else None)
+    return Selector(path, _TEXT, xml_tree.text_at(0))
 
 
 def last(path: str) -> Selector:
     """The text of the last match."""
-    return Selector(path, _TEXT, lambda found: text(found[-1]) if found else None)
+    return Selector(path, _TEXT, xml_tree.text_at(-1))
 
 
 def every(path: str) -> Selector:

@@ -21,13 +21,13 @@ def _refuse_doctype(*_declaration) -> None:
 
 def _new_parser():
     """A parser that needs no prefix declared and stops at a DOCTYPE before expanding any of it."""
-    parser = expat.ParserCreate("utf-8")
+    parser = expat.ParserCreate("utf-8", intern=None)
     parser.StartDoctypeDeclHandler = _refuse_doctype
     return parser
 
 
-def _build_tree(parser, document: bytes) -> Element:
-    builder = TreeBuilder()
+def _build_tree(document: bytes) -> Element:
+    parser, builder = _new_parser(), TreeBuilder()
     parser.StartElementHandler = builder.start
     parser.EndElementHandler = builder.end
     parser.CharacterDataHandler = builder.data
@@ -50,16 +50,14 @@ def parse(document: bytes | None) -> Element | None:
     """A nameless element above the document's root, all names local; None if unreadable."""
     if document is None:
         return None
-    parser = _new_parser()
+    top = Element("")
     try:
-        root = _build_tree(parser, document)
+        top.append(_build_tree(document))
     except expat.ExpatError:
         return None
-    if ":" in "".join(parser.intern):
-        for element in root.iter():
+    if b":" in document:
+        for element in top.iter():
             element.tag = element.tag.rpartition(":")[2]
-    top = Element("")
-    top.append(root)
     return top
 
 
@@ -67,7 +65,7 @@ def on_one_line(document: bytes) -> str:
     """A readable document with the same elements and texts but no line breaks."""
     if b"\n" not in document and b"\r" not in document:
         return document.decode()
-    markup = tostring(_build_tree(_new_parser(), document), encoding="unicode")
+    markup = tostring(_build_tree(document), encoding="unicode")
     return markup.replace("\n", "&#10;").replace("\r", "&#13;")
 
 
@@ -76,12 +74,24 @@ def text(element: Element) -> str:
     return "".join(element.itertext()) if len(element) else element.text or ""
 
 
+def text_at(position: int) -> Callable[[Elements], str | None]:
+    """A function that gives the text of the first (0) or last (-1) of some elements, if any."""
+
+    def read(elements: Elements) -> str | None:
+        if not elements:
+            return None
+        element = elements[position]
+        return text(element) if len(element) else element.text or ""
+
+    return read
+
+
 def descendants(name: str) -> Follow:
     """The step ``//name``. An element below two of the parents is still found once."""
 
     def follow(parents: Elements) -> Elements:
         found = [e for parent in parents for e in parent.iter(name) if e is not parent]
-        return found if len(parents) == 1 else list(dict.fromkeys(found))
+        return found if len(found) < 2 or len(parents) < 2 else list(dict.fromkeys(found))
 
     return follow
 
@@ -91,7 +101,7 @@ def children(name: str, rule: str | None, qualifier: str | None, wanted: str | N
 
     def after(parent: Element, name: str) -> Elements:
         found, qualified = [], False
-        for child in parent:
+        for child in parent[:]:
             if qualified and child.tag == name:
                 found.append(child)
             if child.tag == qualifier:
@@ -120,19 +130,20 @@ def children(name: str, rule: str | None, qualifier: str | None, wanted: str | N
 def outline(top: Element) -> list[tuple[str, int, int, list[str]]]:
     """Per path below ``top``: its elements, the most under one parent, and its leaves' texts."""
     entries, pending = [], [("", [top])]
-    for path, parents in pending:
+    for above, parents in pending:
         groups: dict[str, list[Element]] = {}
         for parent in parents:
-            for child in parent:
+            for child in parent[:]:
                 groups.setdefault(child.tag, []).append(child)
         for name, group in groups.items():
-            most = len(group)
+            path = f"{above}/{name}"
+            most = n_elements = len(group)
             if most > 1 and len(parents) > 1:
                 most = max([len(parent.findall(name)) for parent in parents])
             texts = [element.text or "" for element in group if not len(element)]
-            entries.append((f"{path}/{name}", len(group), most, texts))
-            if len(texts) < len(group):
-                pending.append((f"{path}/{name}", group))
+            entries.append((path, n_elements, most, texts))
+            if len(texts) < n_elements:
+                pending.append((path, group))
     return entries
 
 
@@ -145,7 +156,7 @@ def numbered_leaves(top: Element) -> list[tuple[str, str]]:
             leaves.append((path, element.text or ""))
             continue
         seen, below = {}, []
-        for child in element:
+        for child in element[:]:
             seen[child.tag] = position = seen.get(child.tag, 0) + 1
             below.append((f"{path}/{child.tag}[{position}]", child))
         pending.extend(reversed(below))

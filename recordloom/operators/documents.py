@@ -12,6 +12,10 @@ from recordloom.functions import xml
 from recordloom.functions.text import trimmed
 from recordloom.workspace import checkpoint_measured
 
+# Spark makes no file split much smaller than the first; the second is worth a task of its own.
+_SPLIT_BYTES = 4 << 20
+_LEAST_BYTES_PER_TASK = 64 << 10
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -24,15 +28,19 @@ class Screened:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input.
+    """Give every core a share of a small input; a large one is not shuffled.
 
-    XML compresses so well that a table can be a few file splits and still minutes of parsing.
-    An input with splits for most of the cores, as any large one has, is not shuffled.
+    XML compresses so well that a table can be one or two file splits and still a lot to parse.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    # The size estimate is asked first: it is free, whereas counting partitions can run a shuffle.
+    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if n_bytes > cores * _SPLIT_BYTES:
         return rows
-    return rows.repartition(cores)
+    n_tasks = min(cores, n_bytes // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(n_tasks) if n_tasks >= 2 * rows.rdd.getNumPartitions() > 0 else rows
 
 
 def parse_documents(rows: DataFrame, column: str, layout: xml.Layout) -> DataFrame:

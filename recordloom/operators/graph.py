@@ -86,7 +86,7 @@ def hops_from(origins: DataFrame, memberships: DataFrame) -> DataFrame:
         seen = _union(levels[-2:]).select("node")
         new = reached.unionByName(seen, allowMissingColumns=True).groupBy("node")
         new = new.agg(F.min("via").alias("via"), F.every(F.isnotnull("via")).alias("unseen"))
-        frontier, sizes = stage(new.where("unseen").select("node", F.lit(hops).alias("hops"), "via"))
+        frontier, sizes = stage(new.where("unseen").selectExpr("node", f"{hops} AS hops", "via"))
         levels.append(frontier)
         if len(levels) > _LEVELS_PER_UNION:
             levels[:-2] = [stage(_union(levels[:-2]))[0]]

@@ -116,7 +116,7 @@ def _narrow_down(met: DataFrame) -> DataFrame:
         .groupBy("seeker", *_AXES, "reach")
         .agg(
             F.expr("min(struct(chord, example.site)) AS best"),
-            F.expr("collect_list(struct(inner_cube, n_sites, gap)) FILTER (WHERE n_sites > 1) AS cubes"),
+            F.expr("collect_list(if(n_sites > 1, struct(inner_cube, n_sites, gap), NULL)) cubes"),
         )
     )
     return nearest.selectExpr(

@@ -27,7 +27,7 @@ def edit_distance_pairs(rows: DataFrame, max_edits: int, crowded_block: int = 5_
     (Li, Deng, Wang and Feng, "Pass-Join", 2011). One piece is signature enough in most blocks.
     Those with more than ``crowded_block`` texts pay for longer signatures of three pieces.
     """
-    items, n_items = checkpoint_counted(rows.select("item", F.struct("block", "text").alias("value")))
+    items, n_items = checkpoint_counted(rows.selectExpr("item", "struct(block, text) AS value"))
     values, n_values = checkpoint_counted(items.groupBy("value").count())
     texts = values.select("value", "value.block")
     sizes = texts.groupBy("block").agg(F.count("*").alias("n_texts"))
@@ -59,22 +59,19 @@ def trigram_pairs(rows: DataFrame, threshold: float, recall: float = 0.995) -> D
 
     trigrams = F.array_distinct(F.regexp_extract_all("value", F.lit("(?s)(?=(...))."), 1))
     values = items.groupBy("value").count().withColumn("trigrams", trigrams)
-    bands = _minhash_bands(F.transform("trigrams", lambda t: F.xxhash64(t)), n_bands, band_length)
+    sketch = _sketch(F.transform("trigrams", lambda t: F.xxhash64(t)), n_bands, band_length)
     values, n_values = checkpoint_counted(
-        values.withColumns({"bands": bands, "id": F.monotonically_increasing_id()})
+        values.withColumns({"sketch": sketch, "id": F.monotonically_increasing_id()})
     )
 
-    banded = values.select("id", F.explode("bands").alias("band"))
-    others = banded.withColumnRenamed("id", "other_id")
-    met = salted_join(banded, others, ["band"], n_values * n_bands, many_to_many=True)
-    candidates = met.where("id < other_id").select("id", "other_id").distinct()
+    candidates = _likely_pairs(values, n_values * n_bands, threshold)
     compared = candidates.join(values.select("id", "value", "trigrams"), "id").join(
         values.selectExpr("id AS other_id", "value AS other", "trigrams AS other_trigrams"),
         "other_id",
     )
     shared = F.size(F.array_intersect("trigrams", "other_trigrams"))
     score = shared / (F.size("trigrams") + F.size("other_trigrams") - shared)
-    near = compared.select("value", "other", score.alias("score")).where(F.col("score") >= threshold)
+    near = compared.where(score >= threshold).select("value", "other", score.alias("score"))
     pairs = _item_pairs(items, n_items, near.unionByName(_copies(values, 1.0)))
     return pairs.selectExpr("left", "right", "score AS similarity")
 
@@ -139,12 +136,30 @@ def _signatures(texts: DataFrame, outcomes: list[tuple], n_pieces: int) -> DataF
     return with_outcomes.select("value", signature)
 
 
-def _minhash_bands(hashes: Column, n_bands: int, band_length: int) -> Column:
-    """From a non-empty array of hashes, one key per band of MinHash values."""
+def _likely_pairs(values: DataFrame, n_banded: int, threshold: float) -> DataFrame:
+    """The ids that share a band, less those whose parity bits show that they differ too much.
+
+    Each differing bit needs a trigram that only one of the two has (Sandes, Teodoro and Melo,
+    "Bitmap filter", 2020). So texts that merely share a street end here, before any shuffle.
+    """
+    banded = values.selectExpr(
+        "explode(sketch.bands) AS band", "id", "size(trigrams) AS n", "sketch.low", "sketch.high"
+    )
+    others = banded.toDF("band", *(f"other_{name}" for name in banded.columns[1:]))
+    met = salted_join(banded, others, ["band"], n_banded, many_to_many=True)
+    n_differing = F.expr("bit_count(low ^ other_low) + bit_count(high ^ other_high)")
+    n_both = F.col("n") + F.col("other_n")
+    at_best = (n_both - n_differing) / (n_both + n_differing)
+    likely = met.where("id < other_id").where(at_best >= threshold)
+    return likely.select("id", "other_id").distinct()
+
+
+def _sketch(hashes: Column, n_bands: int, band_length: int) -> Column:
+    """From a non-empty set of hashes: a key per band of MinHash values, and 128 parity bits."""
     shape = (n_bands, band_length)
     multipliers = np.random.default_rng(1).integers(1 << 64, size=shape, dtype=np.uint64) | 1
 
-    def minhash_bands(sets: pa.Array) -> pa.Array:
+    def sketch(sets: pa.Array) -> pa.Array:
         members = sets.flatten().to_numpy().view(np.uint64)
         starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
         keys = np.zeros((n_bands, len(sets)), np.uint64)
@@ -152,6 +167,11 @@ def _minhash_bands(hashes: Column, n_bands: int, band_length: int) -> Column:
             for multiplier in band:
                 key += np.minimum.reduceat(members * multiplier, starts)
         offsets = np.arange(len(sets) + 1, dtype=np.int32) * n_bands
-        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+        bands = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+
+        bits, word = np.uint64(1) << members % 64, members // 64 % 2
+        parity = (np.bitwise_xor.reduceat(bits * (word == n), starts) for n in (0, 1))
+        words = (half.view(np.int64) for half in parity)
+        return pa.StructArray.from_arrays([bands, *words], ["bands", "low", "high"])
 
-    return F.arrow_udf(minhash_bands, "array<bigint>")(hashes)
+    return F.arrow_udf(sketch, "bands array<bigint>, low bigint, high bigint")(hashes)

@@ -23,7 +23,7 @@ from recordloom.sinks.filesystem import require_new
 from recordloom.sources.keyed import WHOLE_TABLE, Scan, scan_records
 from recordloom.sources.tables import read_table
 from recordloom.sources.text import read_escaped_text, read_lines, xml_lines
-from recordloom.workspace import new_folder
+from recordloom.workspace import concurrently, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -79,14 +79,13 @@ def export_documents(
         raise ValueError(f"the rows already have columns named {clashing}")
     require_new(rows.sparkSession, output)
     screened = screen_documents(rows, column, record.layout, strict)
-    records = record.build(screened.accepted)
-    n_rejected = write_parquet(screened.rejected, f"{output}/quarantine").n_rows
-    if file_format == "text":
-        n_written = write_pipe_text(records, list(record.fields), f"{output}/records")
-        line = plain_line(list(record.fields))
-        return Delivery(records.withColumn("text_line", line), n_written, n_rejected)
-    written = write_parquet(records, f"{output}/records")
-    return Delivery(written.rows, written.n_rows, n_rejected)
+    built = record.build(screened.accepted)
+    (records, n_written), quarantine = concurrently(
+        rows.sparkSession,
+        lambda: _write_records(built, list(record.fields), f"{output}/records", file_format),
+        lambda: write_parquet(screened.rejected, f"{output}/quarantine"),
+    )
+    return Delivery(records, n_written, quarantine.n_rows)
 
 
 def export_table(
@@ -213,3 +212,13 @@ def provider_text_roundtrip(
     if converted.n_rows != n_lines:
         raise RuntimeError(f"wrote {n_lines} records as text but read {converted.n_rows} back")
     return converted.rows
+
+
+def _write_records(
+    records: DataFrame, fields: Sequence[str], path: str, file_format: str
+) -> tuple[DataFrame, int]:
+    if file_format == "text":
+        n_written = write_pipe_text(records, fields, path)
+        return records.withColumn("text_line", plain_line(fields)), n_written
+    written = write_parquet(records, path)
+    return written.rows, written.n_rows

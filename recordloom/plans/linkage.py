@@ -143,7 +143,7 @@ def _value_statistics(parties: DataFrame, providers: DataFrame) -> tuple[DataFra
 
 
 def _candidate_pairs(parties: DataFrame, providers: DataFrame) -> DataFrame:
-    """Each pair once: the party's ``values``, and whether each field agrees; null if one lacks it."""
+    """Each pair once, with the party's ``values`` and whether each field agrees, if known."""
 
     def keyed(persons: DataFrame, side: str) -> DataFrame:
         return agreement_keys(persons.withColumn(side, F.struct("*")), CANDIDATE_KEYS, side)

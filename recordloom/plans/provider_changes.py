@@ -55,34 +55,29 @@ def provider_changed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = provider.identified_messages(
         read_table(spark, data_dir, "provider_records"), paths=xml.paths_below(provider.PROVIDER)
     )
-    with_leaves = F.filter("paths", lambda path: F.size(path["leaf_texts"]) > 0)
-    content = F.arrays_zip("paths.xml_path", "paths.leaf_texts")
-    pictures = messages.withColumn("paths", with_leaves).withColumn("paths", content)
+    content = F.map_from_arrays("paths.xml_path", "paths.leaf_texts")
     compared = scan_in_order(
-        pictures,
+        messages.withColumn("paths", F.map_filter(content, lambda _path, texts: F.size(texts) > 0)),
         ["entity_id"],
         provider.MESSAGE_ORDER,
         previous=last_before(F.struct("rowkey", "paths")),
-    ).where("paths != previous.paths")
-
-    def only_in(paths: str, others: str) -> Column:
-        return F.map_from_entries(F.array_except(paths, others))
+    )
 
-    def lengths(_path: Column, before: Column, after: Column) -> Column:
-        return F.struct(
+    def lengths_if_changed(_path: Column, before: Column, after: Column) -> Column:
+        lengths = F.struct(
             F.zeroifnull(F.array_size(before)).alias("n_before"),
             F.zeroifnull(F.array_size(after)).alias("n_after"),
         )
+        return F.when(~before.eqNullSafe(after), lengths)
 
-    differences = F.map_zip_with(
-        only_in("previous.paths", "paths"), only_in("paths", "previous.paths"), lengths
-    )
+    paths = F.explode(F.map_zip_with("previous.paths", "paths", lengths_if_changed))
+    changes = compared.select("*", paths.alias("path", "lengths")).where("lengths IS NOT NULL")
     change = (
         F.when(F.col("lengths.n_before") == 0, "added")
         .when(F.col("lengths.n_after") == 0, "removed")
         .otherwise("changed")
     )
-    return compared.select("*", F.explode(differences).alias("path", "lengths")).select(
+    return changes.select(
         "rowkey",
         F.substr("path", F.lit(2)).alias("xml_path"),
         "entity_id",

@@ -115,7 +115,7 @@ def provider_history_build(
 
 
 def _load_ends(messages: DataFrame, n_loads: int) -> list[str]:
-    """The last key of each of ``n_loads`` nearly equal loads, from a fixed number of random keys."""
+    """The last keys of ``n_loads`` nearly equal loads, from a fixed number of random keys."""
     bucket = F.pmod(F.hash("rowkey"), F.lit(n_loads * _KEYS_SAMPLED_PER_LOAD))
     drawn = messages.groupBy(bucket).agg(
         F.min_by("rowkey", F.xxhash64("rowkey")).alias("random"), F.max("rowkey").alias("greatest")

@@ -159,7 +159,7 @@ def _postcode(part1: Column, part2: Column) -> Column:
 
 
 def _source_key_text() -> Column:
-    """``system:id`` of each entry with any content, comma-separated; ``''`` if too short for one."""
+    """``system:id`` of each entry with content, comma-separated; ``''`` if too short for one."""
     listed = F.filter("source_keys", lambda key: (key["content"] != "") | key["child"].isNotNull())
     pairs = F.transform(
         listed,
@@ -187,18 +187,22 @@ def _latest_role_keys(carry_forward: bool) -> Column:
 
     Ties keep the first candidate, but the last if none has a date. Empty winners are left out.
     """
-    candidates = _dated_role_keys(carry_forward)
-    nothing = F.struct(*(F.lit("").alias(name) for name in ("source", "value", "start")))
+    nothing = (F.lit("").alias("value"), F.lit("").alias("start"))
+    unset = F.array(*(F.struct(F.lit(s).alias("source"), *nothing) for s in provider.SOURCE_CODES))
 
-    def later(best: Column, key: Column) -> Column:
-        return F.when((best["start"] == "") | (key["start"] > best["start"]), key).otherwise(best)
+    def challenge(leaders: Column, key: Column) -> Column:
+        def better(best: Column) -> Column:
+            is_later = (best["start"] == "") | (key["start"] > best["start"])
+            return F.when((key["source"] == best["source"]) & is_later, key).otherwise(best)
 
-    def winner(source: str, code: str) -> Column:
-        best = F.aggregate(F.filter(candidates, lambda key: key["source"] == source), nothing, later)
-        return F.struct(F.lit(code).alias("key_chain"), best["value"].alias("key_value"))
+        return F.transform(leaders, better)
 
-    winners = F.array(*(winner(source, code) for source, code in provider.SOURCE_CODES.items()))
-    return F.filter(winners, lambda key: key["key_value"] != "")
+    chain = F.zip_with(
+        F.lit(list(provider.SOURCE_CODES.values())),
+        F.aggregate(_dated_role_keys(carry_forward), unset, challenge),
+        lambda code, best: F.struct(code.alias("key_chain"), best["value"].alias("key_value")),
+    )
+    return F.filter(chain, lambda key: key["key_value"] != "")
 
 
 def _dated_role_keys(carry_forward: bool) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from recordloom.sinks.filesystem import list_names
 from recordloom.sinks.ledger import Ledger
-from recordloom.workspace import observing
+from recordloom.workspace import concurrently, observing
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -94,9 +95,8 @@ class Store:
 
     def commit(self, changes: Changes, **progress: object) -> None:
         """Merge rows into their tables and note the progress, all or nothing."""
-        tables = dict(self._state["tables"])
-        for table, rows in changes.items():
-            tables[table.name] = self._compact(table, self._parts(table) + self._write(table, rows))
+        merges = (partial(self._merge, table, rows) for table, rows in changes.items())
+        tables = self._state["tables"] | dict(concurrently(self.spark, *merges))
         number = self._state["number"] + 1
         state = {"number": number, "progress": {**self.progress, **progress}, "tables": tables}
         self._ledger.record(f"{number:012d}", state)
@@ -114,6 +114,9 @@ class Store:
     def _parts(self, table: Table) -> list[dict]:
         return self._state["tables"].get(table.name, [])
 
+    def _merge(self, table: Table, rows: DataFrame) -> tuple[str, list[dict]]:
+        return table.name, self._compact(table, self._parts(table) + self._write(table, rows))
+
     def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
         paths = [f"{self.folder}/{table.name}/{part['folder']}" for part in parts]
         if not paths:

@@ -32,7 +32,8 @@ def keep_enriched_services(
     kept = (*service.LINE_ORDER, "service_id", "service_date", "amount")
 
     def changes(_store: Store, batch: DataFrame) -> Changes:
-        valid, n_valid = checkpoint_counted(service.valid_services(batch).select(*kept, *MEMBER_KEY))
+        valid = service.valid_services(batch).select(*kept, *MEMBER_KEY)
+        valid, n_valid = checkpoint_counted(valid)
         # A small batch is broadcast to pick its owners, which spares the master a shuffle.
         needed = owners.join(valid.select(*MEMBER_KEY).distinct(), list(MEMBER_KEY), "left_semi")
         enriched = salted_join(valid, needed, MEMBER_KEY, n_valid, "left")

@@ -32,7 +32,7 @@ SELECT sender_id, min(cell_ts) AS session_start, max(cell_ts) AS session_end,
 FROM (SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY sender_id ORDER BY cell_ts)
                 AS session_no
       FROM (SELECT *, epoch_us(cell_ts)
-                      - lag(epoch_us(cell_ts)) OVER (PARTITION BY sender_id ORDER BY cell_ts) AS pause
+                      - lag(epoch_us(cell_ts)) OVER (PARTITION BY sender_id ORDER BY cell_ts) pause
             FROM provider_records
             WHERE sender_id IS NOT NULL))
 GROUP BY sender_id, session_no

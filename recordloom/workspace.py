@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +69,10 @@ def observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observatio
     observation = Observation()
     named = (value.alias(name) for name, value in {"n_rows": F.count("*"), **metrics}.items())
     return rows.observe(observation, *named), observation
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that a small one leaves no core idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -27,7 +27,8 @@ def _filled_down(values: list) -> list[str]:
 def _party(party: Party) -> tuple:
     born = (party.birth_date or "")[:10]
     names = party.texts("first_name", "middle_name", "last_name")
-    return _named(party.entity_id), *names, born if len(born) == 10 else "2999-01-01", party.ssn or ""
+    born = born if len(born) == 10 else "2999-01-01"
+    return _named(party.entity_id), *names, born, party.ssn or ""
 
 
 def party_text_export(tables: Tables):
@@ -118,9 +119,9 @@ def provider_golden_export(tables: Tables):
 def provider_lines_export(tables: Tables):
     path = f"{PROVIDER}//professional//hCPRole//ServiceProviderIDObj//taxID/value"
     for line in tables.lines:
+        ssn = last_text([n for n in line.top.find(path) if last_text(n.earlier("name")) == "SSN"])
         if line.readable:
-            ssns = [node for node in line.top.find(path) if last_text(node.earlier("name")) == "SSN"]
-            yield _with_line((_named(line.line_id), *line.texts(*PERSON[:4]), last_text(ssns) or ""))
+            yield _with_line((_named(line.line_id), *line.texts(*PERSON[:4]), ssn or ""))
 
 
 def provider_time_range_export(tables: Tables):

@@ -58,7 +58,8 @@ def service_provider_resolution(tables: Tables):
     periods = periods_by_id(tables)
     for service in _services(tables):
         known = periods.get(service.provider, [])
-        holding = [(service.day - p.first, p.entity) for p in known if p.first <= service.day <= p.last]
+        around = (period for period in known if period.first <= service.day <= period.last)
+        holding = [(service.day - period.first, period.entity) for period in around]
         n_providers = len({entity for _, entity in holding})
         outcomes = ["out_of_period" if known else "unknown", "matched", "ambiguous"]
         result = min(holding)[1] if holding else None, n_providers, outcomes[min(n_providers, 2)]
@@ -150,7 +151,8 @@ def provider_lines_reconcile(tables: Tables):
 
 
 def xml_path_profile(tables: Tables):
-    for table, documents in (("party_records", tables.parties), ("provider_records", tables.messages)):
+    sources = {"party_records": tables.parties, "provider_records": tables.messages}
+    for table, documents in sources.items():
         elements = ((d.rowkey, node) for d in documents for node in d.top.below)
         for path, group in grouped(elements, lambda element: element[1].trail).items():
             keys, nodes = zip(*group)

@@ -74,7 +74,8 @@ def party_versions(tables: Tables):
 def party_typed_load(tables: Tables):
     for party in tables.live_parties:
         entity, first, last, state = (
-            trim(text) or None for text in party.texts("entity_id", "first_name", "last_name", "state")
+            trim(text) or None
+            for text in party.texts("entity_id", "first_name", "last_name", "state")
         )
         born, ssn, zip5 = birthday(party.birth_date), ssn_digits(party.ssn), zip_digits(party.zip)
         checked = dict(entity_id=entity, birth_date=born, ssn=ssn, zip=zip5, point=point(party))
@@ -140,13 +141,14 @@ def edits(a: str, b: str) -> int:
 
 
 def party_duplicate_candidates(tables: Tables):
-    named = (party for party in tables.live_parties if trim(party.first_name) and trim(party.last_name))
+    named = (p for p in tables.live_parties if trim(p.first_name) and trim(p.last_name))
     for born, group in grouped(named, lambda party: birthday(party.birth_date)).items():
         for pair in combinations(sorted(group, key=lambda party: party.rowkey), 2) if born else ():
             distance = edits(*(f"{fold(p.first_name)} {fold(p.last_name)}" for p in pair))
             left, right = (ssn_digits(party.ssn) for party in pair)
             if distance <= 2:
-                yield pair[0].rowkey, pair[1].rowkey, born, distance, left and right and left == right
+                same_ssn = left == right if left and right else None
+                yield pair[0].rowkey, pair[1].rowkey, born, distance, same_ssn
 
 
 def party_similar_records(tables: Tables):
@@ -168,7 +170,8 @@ def party_provider_match(tables: Tables):
             for p in persons
         ]
 
-    for (party, a), (doctor, b) in product(described(tables.live_parties), described(tables.providers)):
+    pairs = product(described(tables.live_parties), described(tables.providers))
+    for (party, a), (doctor, b) in pairs:
         ssn, born, first, last = (bool(one) and one == other for one, other in zip(a, b))
         if ssn and (born or last):
             yield party.rowkey, doctor.entity_id, "ssn"
@@ -198,7 +201,8 @@ def party_merge_survivors(tables: Tables):
         if hops > len(targets):
             yield entity, "loop", None, None
         else:
-            yield entity, ("merged" if end in targets else "dangling") if hops else "kept", end, hops
+            outcome = "merged" if end in targets else "dangling"
+            yield entity, outcome if hops else "kept", end, hops
 
 
 def great_circle_km(a: tuple, b: tuple) -> float:

@@ -179,7 +179,7 @@ def provider_identifier_conflicts(tables: Tables):
 
 
 def organization_roster(tables: Tables):
-    held = [(m.entity_id, role) for m in tables.providers for role in m.roles if role.organization_id]
+    held = [(m.entity_id, r) for m in tables.providers for r in m.roles if r.organization_id]
     for organization, group in grouped(held, lambda pair: pair[1].organization_id).items():
         entities, roles = zip(*group)
         yield (
@@ -206,7 +206,7 @@ def organization_network_hops(tables: Tables):
 
 
 def county_provider_supply(tables: Tables):
-    counties = grouped(tables.rows("postal_areas"), lambda area: (area.state_code, area.county_code))
+    counties = grouped(tables.rows("postal_areas"), lambda a: (a.state_code, a.county_code))
     for county, areas in counties.items():
         zips, residents = {area.zip for area in areas}, sum(area.residents or 0 for area in areas)
         parties = sum((party.zip or "")[:5] in zips for party in tables.live_parties)

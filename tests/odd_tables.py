@@ -20,7 +20,9 @@ DATES += ["1975-06-01", "19750601", " 1975-06-01", "0000-01-01", "1500-03-01", "
 SSNS = ["900-00-0001", "900 00 0001", "900000002", "999999999", "90000000", "900000003\n", "", "-"]
 NPIS = ["1234567893", " 1234567893", "1234567890", "9000000007", "12345", "123456789x", "", " "]
 ZIPS = ["01001", "01001-1234", " 01001", "01002", "02001", "99999", "0100", ""]
-DAYS = ["2024-01-01", "2024-01-31", "2024-02-01", "2024-03-15", "2024-06-30", "9999-12-31", "1/1", ""]
+DAYS = ["2024-01-01", "2024-01-31", "2024-02-01", "2024-03-15", "2024-06-30", "9999-12-31"]
+DAYS += ["1/1", ""]
+AMOUNTS = ["1.5", "-0.25", "9999999999.99", "007"] * 4 + ["1.234", "1.", " 1", "1e2"]
 SYSTEMS = ["MPIN", "MPIN", "PULSE PROV CODE", "mpin", ""]
 STATUSES = ["Active", "Active", "Active", "Deleted", "DELETED", "Deleted ", "", None]
 REASONS = ["PRICE", "price", "PRICE ", "NETWORK", "", None]
@@ -37,7 +39,8 @@ class _Maker(random.Random):
 
     def moment(self) -> datetime:
         month = datetime(2024, self.choice([1, 2, 4, 7, 9, 12]), 1, tzinfo=UTC)
-        return month + timedelta(minutes=30 * self.randint(-3, 9), microseconds=self.choice([0, 0, 1]))
+        half_hours = timedelta(minutes=30 * self.randint(-3, 9))
+        return month + half_hours + timedelta(microseconds=self.choice([0, 0, 1]))
 
     def point(self) -> tuple[str, str]:
         north, east = self.choice(PLACES)
@@ -87,7 +90,8 @@ class _Maker(random.Random):
     def party(self) -> str | None:
         def name() -> tuple:
             usage = ("NameUsageValue", self.choice(["Preferred"] * 4 + ["Alias", "preferred"]))
-            parts = [(tag, self.choice(NAMES)) for tag in ("GivenNameOne", "GivenNameTwo", "LastName")]
+            tags = ("GivenNameOne", "GivenNameTwo", "LastName")
+            parts = [(tag, self.choice(NAMES)) for tag in tags]
             second = [("NameUsageValue", "Alias")] * (self.random() < 0.1)
             return "TCRMPersonNameBObj", [usage, *parts, *second]
 
@@ -108,7 +112,8 @@ class _Maker(random.Random):
             return "TCRMPartyAddressBObj", [usage, ("TCRMAddressBObj", lines)]
 
         def source_key() -> tuple:
-            system, number = self.choice(["S", "T", ""]), self.choice(["", str(self.randrange(150))])
+            system = self.choice(["S", "T", ""])
+            number = self.choice(["", str(self.randrange(150))])
             key = [("AdminSystemValue", system), ("AdminPartyId", number)]
             return "TCRMAdminContEquivBObj", self.choice([key] * 6 + ["", " ", [("other", "")]])
 
@@ -126,7 +131,8 @@ class _Maker(random.Random):
 
     def identifier(self, tag: str) -> tuple:
         def dates() -> tuple:
-            return "EffDate", [(end, self.choice(DAYS)) for end in ("effStartDate", "effCancelDate")]
+            ends = ("effStartDate", "effCancelDate")
+            return "EffDate", [(end, self.choice(DAYS)) for end in ends]
 
         def named() -> list:
             value = self.choice([self.skewed("K", 40)] * 9 + [""])
@@ -136,9 +142,11 @@ class _Maker(random.Random):
 
     def role(self) -> tuple:
         def tax() -> tuple:
-            return "taxID", [("name", self.choice(["TIN", "SSN", "tin"])), ("value", self.choice(SSNS))]
+            kind = self.choice(["TIN", "SSN", "tin"])
+            return "taxID", [("name", kind), ("value", self.choice(SSNS))]
 
-        organization = ("organizationId", [("value", self.choice([self.skewed("G", 60)] * 9 + [""]))])
+        number = self.choice([self.skewed("G", 60)] * 9 + [""])
+        organization = ("organizationId", [("value", number)])
         names = ("organizationNames", self.some(lambda: ("name", self.choice(TEXTS)), 2))
         owner = [("realtedTINOwner", [organization]), ("relatedSPOwner", [names])]
         location = [
@@ -163,7 +171,7 @@ class _Maker(random.Random):
             *self.some(lambda: self.identifier("otherID"), 14),
         ]
         professional = [
-            ("name", [(tag, self.choice(NAMES)) for tag in ("firstName", "middleName", "lastName")]),
+            ("name", [(f"{part}Name", self.choice(NAMES)) for part in ("first", "middle", "last")]),
             ("dateOfBirth", self.choice(DATES)),
             (self.choice(["gender", "Gender", "x.y-z"]), self.choice(["F", ""])),
             ("hCPIDObj", ids),
@@ -187,7 +195,7 @@ class _Maker(random.Random):
             self.choice(SYSTEMS),
             self.skewed("K", 50),
             self.choice(DAYS + ["2023-12-31", "2024-02-15", "2024-02-30"]),
-            self.choice(["1.5", "-0.25", "9999999999.99", "007"] * 4 + ["1.234", "1.", " 1", "1e2"]),
+            self.choice(AMOUNTS),
             self.choice(["", '""', '"a|b"', " note ", "é𠮷"]),
         ]
         return "|".join(self.choice([fields] * 12 + [[], fields[:3], fields + [""]]))
@@ -246,7 +254,7 @@ def make_odd_tables(seed: int) -> dict[str, list[tuple]]:
         return number, *pair, make.choice([True, False, None]), make.choice([make.moment(), None])
 
     return {
-        "party_records": [(key, make.choice(STATUSES), make.party(), make.moment()) for key in keys],
+        "party_records": [(k, make.choice(STATUSES), make.party(), make.moment()) for k in keys],
         "party_cells": make.repeating([(*cell, content) for cell, content in cells.items()]),
         "provider_records": [(key, *message) for key, message in messages.items()],
         "provider_lines": make.lines(make.message_line, 70),

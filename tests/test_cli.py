@@ -49,7 +49,10 @@ def test_an_export_takes_its_settings_from_a_file_and_reads_cells(spark, tmp_pat
 
 def test_a_mapped_export_reads_its_mapping_from_json(spark, tmp_path):
     write_file(tmp_path / "table", "provider_records", [("1", message("P1", gender="F"))])
-    mapping = [{"column": "gender", "path": "//gender"}, {"column": "x", "path": "/x", "default": "-"}]
+    mapping = [
+        {"column": "gender", "path": "//gender"},
+        {"column": "absent", "path": "/absent", "default": "-"},
+    ]
     (tmp_path / "mapping").write_text(json.dumps(mapping))
     options = [f"--{name}={tmp_path}/{name}" for name in ("table", "mapping", "output")]
     cli.main(["export", "mapped", *options], spark)
@@ -62,7 +65,8 @@ def test_text_files_are_exported_streamed_and_converted(spark, tmp_path):
     cli.main(["export-lines", f"{tmp_path}/in", f"{tmp_path}/lines"], spark)
     assert text_of(tmp_path / "lines" / "records") == "P;1|||||\n"
 
-    cli.main(["stream", "line-files", f"--landing={tmp_path}/in", f"--output={tmp_path}/kept"], spark)
+    folders = [f"--landing={tmp_path}/in", f"--output={tmp_path}/kept"]
+    cli.main(["stream", "line-files", *folders], spark)
     assert_rows(line_files.read_file_ledger(spark, f"{tmp_path}/kept"), [("a.xml", 1, 1, 0, 1)])
 
     cli.main(["convert", f"{tmp_path}/in", f"{tmp_path}/converted", "--separator=;"], spark)

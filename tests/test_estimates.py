@@ -58,7 +58,8 @@ def test_size_quantiles_have_nearly_the_right_rank(spark, tables):
 
 
 def test_frequent_identifiers_are_all_found(spark, tables):
-    observed = providers.observations(tables, ("entity_id", "ssn", "npi_id"), ("organization_id", "tax_id"))
+    fields = ("entity_id", "ssn", "npi_id"), ("organization_id", "tax_id")
+    observed = providers.observations(tables, *fields)
     counts = Counter((field, value) for _, field, value in observed if value)
     totals = Counter(field for field, _ in counts.elements())
     rows = rows_of(estimates.approx_frequent_identifiers(spark, tables.folder))
@@ -113,7 +114,8 @@ def test_service_areas_are_settled_and_can_be_assigned_again(spark, tables, tmp_
     centres = {row[3]: row[4:] for row in rows}
     assert set(centres) <= set(range(12))
     for number, members in grouped(rows, lambda row: row[3]).items():
-        mean = [sum(r[axis] * r[2] for r in members) / sum(r[2] for r in members) for axis in (0, 1)]
+        total = sum(row[2] for row in members)
+        mean = [sum(row[axis] * row[2] for row in members) / total for axis in (0, 1)]
         assert math.dist(mean, centres[number]) <= 0.05
     for row in rows:
         nearest = min(math.dist(row[:2], centre) for centre in centres.values())
@@ -150,7 +152,8 @@ def test_the_match_model_scores_exactly_the_other_reviews(spark, tables):
         and (r.is_match is None or r.reviewed_at is None or r.reviewed_at >= at("09-01"))
     ]
     scored = models.party_match_model(spark, tables.folder)
-    assert_rows(scored.where("match_probability BETWEEN 0 AND 1").drop("match_probability"), expected)
+    in_range = scored.where("match_probability BETWEEN 0 AND 1")
+    assert_rows(in_range.drop("match_probability"), expected)
 
 
 def test_the_win_model_is_good_kept_and_blind_to_the_outcome(spark, sample_tables, tmp_path):

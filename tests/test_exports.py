@@ -69,7 +69,7 @@ def test_an_existing_output_is_refused(export, tmp_path):
 
 
 def test_binary_cells_are_decoded(spark):
-    table = spark.createDataFrame([("1", b"<EntityId>\xff</EntityId>")], "rowkey string, cell binary")
+    table = spark.createDataFrame([("1", b"<EntityId>\xff</EntityId>")], ["rowkey", "cell"])
     delivery = exports.export_table(table, "cell", exported.party_record(), None, "parquet")
     assert delivery.records.first().entity_id == "�"
 
@@ -88,7 +88,7 @@ def test_line_files_export_as_expected(spark, tables, tmp_path):
 def test_the_handover_fails_if_lines_go_missing(spark, tmp_path, monkeypatch):
     folder = write_tables(tmp_path, provider_records=[("1", message("P1"), at("01-01"))])
     read = exports.read_escaped_text
-    monkeypatch.setattr(exports, "read_escaped_text", lambda *args: read(*args).where("rowkey > '1'"))
+    monkeypatch.setattr(exports, "read_escaped_text", lambda *args: read(*args).limit(0))
     with pytest.raises(RuntimeError, match="wrote 1 records as text but read 0"):
         exports.provider_text_roundtrip(spark, folder)
 
@@ -140,7 +140,7 @@ def test_delimited_files_convert_the_same_twice(spark, tables, tmp_path, capsys)
     (tmp_path / "out").mkdir()
     (tmp_path / "out" / "keep.txt").write_text("not ours")
     for _ in range(2):
-        table = delimited.convert_folder(spark, str(tmp_path / "feed.txt"), str(tmp_path / "out"), 8)
+        table = delimited.convert_folder(spark, f"{tmp_path}/feed.txt", f"{tmp_path}/out", 8)
         assert_rows(table, expected_feeds.converted_lines(tables))
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["keep.txt", "parquet"]
     assert "_c7" in capsys.readouterr().out
@@ -164,7 +164,8 @@ def test_reject_counts_account_for_every_line(spark, odd_tables, tmp_path):
 
 def test_the_document_check_keeps_the_documents_and_the_counts(spark, tmp_path):
     output = tmp_path / "out"
-    feed_quality.document_quarantine(spark, write_tables(tmp_path, party_records=PARTIES), str(output))
+    folder = write_tables(tmp_path, party_records=PARTIES)
+    feed_quality.document_quarantine(spark, folder, str(output))
     kept = spark.read.parquet(str(output / "quarantine")).select("record_key", "document")
     assert_rows(kept, [("2", "<p>cut off"), ("3", None)])
     counts = json.loads((output / "counts.json").read_text())

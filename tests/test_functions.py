@@ -51,7 +51,7 @@ def test_birth_dates(check):
 
 
 def test_ssn_and_npi_status(check):
-    ssns = {"900-00 0001": "ok", "111111111": "placeholder", "900000001\n": "format", "-": "missing"}
+    ssns = {"900-00 0001": "ok", "1" * 9: "placeholder", "900000001\n": "format", "-": "missing"}
     check(identity.ssn_status, ssns)
     npis = {"1234567893": "ok", "1234567894": "checksum", "123456789": "format", None: "missing"}
     check(identity.npi_status, npis)

@@ -19,7 +19,8 @@ def operators(plan: str, name: str) -> int:
 
 
 def test_key_range_and_columns_reach_the_scan(spark, sample_tables):
-    plan = plan_of(scans.provider_key_range_scan(spark, sample_tables.folder, "1", "2", ["sender_id"]))
+    scanned = scans.provider_key_range_scan(spark, sample_tables.folder, "1", "2", ["sender_id"])
+    plan = plan_of(scanned)
     assert "GreaterThanOrEqual(rowkey,1), LessThan(rowkey,2)" in plan
     assert "ReadSchema: struct<rowkey:string,sender_id:bigint>" in plan
 
@@ -29,9 +30,10 @@ def test_a_time_range_reaches_the_scan(spark, sample_tables):
     assert "GreaterThanOrEqual(cell_ts" in plan_of(scan_records(table, Scan(since=at("07-01"))))
 
 
-def test_an_export_of_a_well_split_table_has_no_shuffle(spark):
-    documents = spark.range(0, 100, numPartitions=16).selectExpr("string(id) AS document")
-    plan = plan_of(exports.extract_records(documents, "document", exported.provider_golden_record()))
+def test_an_export_of_a_large_table_has_no_shuffle(spark):
+    documents = spark.range(10**9).selectExpr("string(id) AS document")
+    record = exported.provider_golden_record()
+    plan = plan_of(exports.extract_records(documents, "document", record))
     assert (operators(plan, "Exchange"), operators(plan, "ArrowEvalPython")) == (0, 1)
 
 

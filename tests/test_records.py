@@ -86,7 +86,8 @@ def test_the_flat_address_mixes_roles(extract):
 
 
 @pytest.mark.parametrize(
-    ("carry_forward", "names"), [(True, ["", "", "Clinic", "Clinic"]), (False, ["", "", "", "Clinic"])]
+    ("carry_forward", "names"),
+    [(True, ["", "", "Clinic", "Clinic"]), (False, ["", "", "", "Clinic"])],
 )
 def test_addresses_are_reversed_and_carry_the_organization_name(extract, carry_forward, names):
     roles = role(organization="Clinic"), role(postalCode=""), role(organization=""), role()

@@ -121,13 +121,15 @@ def test_the_upsert_reads_only_what_is_new(spark, odd_tables, tmp_path):
         return stop() if len(sizes) == 2 else provider_loads.current_provider_changes(store, load)
 
     with pytest.raises(InterruptedError):
-        provider_loads.merge_new_loads(Store(spark, str(tmp_path)), messages, merge_all_but_the_second, 3)
+        store = Store(spark, str(tmp_path))
+        provider_loads.merge_new_loads(store, messages, merge_all_but_the_second, 3)
     store = Store(spark, str(tmp_path))
     provider_loads.merge_new_loads(store, messages, merge_all_but_the_second, 1)
     provider_loads.merge_new_loads(store, messages, stop, 3)
 
     assert sizes[0] + sizes[2] == len(odd_tables.all_messages)
-    assert_rows(store.read(provider_loads.PROVIDERS), providers.provider_incremental_upsert(odd_tables))
+    current = store.read(provider_loads.PROVIDERS)
+    assert_rows(current, providers.provider_incremental_upsert(odd_tables))
     rejected = store.read(provider_loads.QUARANTINE).select("rowkey")
     assert_rows(rejected, [(m.rowkey,) for m in odd_tables.all_messages if not m.entity_id])
 
@@ -143,8 +145,9 @@ def test_the_upsert_reads_only_what_is_new(spark, odd_tables, tmp_path):
         (provider_loads.history_changes, provider_loads.VERSIONS, providers.provider_history_build),
     ],
 )
-def test_loads_may_repeat_and_come_in_any_order(spark, odd_tables, tmp_path, changes, table, expected):
-    store, messages = Store(spark, str(tmp_path)), read_table(spark, odd_tables.folder, "provider_records")
+def test_loads_may_repeat_in_any_order(spark, odd_tables, tmp_path, changes, table, expected):
+    store = Store(spark, str(tmp_path))
+    messages = read_table(spark, odd_tables.folder, "provider_records")
     for load in ("rowkey >= '172'", "rowkey < '172'", "rowkey >= '172'"):
         store.commit(changes(store, messages.where(load)))
     assert_rows(store.read(table), expected(odd_tables))
