@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,11 +12,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.sinks.filesystem import require_new, write_json
+from recordloom.sinks.filesystem import require_new
+from recordloom.sinks.ledger import write_report
 from recordloom.workspace import checkpoint_measured
 
-log = logging.getLogger(__name__)
-
 _UNINFORMED = 0.5
 
 
@@ -26,7 +24,7 @@ def train_and_score(examples: DataFrame, features: Sequence[str], output: str) -
 
     Features may be numbers, codes or flags, and may be null. Codes are hashed, so there is no
     dictionary to outgrow and an unseen code does no harm. The model goes to ``<output>/model``,
-    and its quality on the other labelled rows to ``<output>/quality.json``.
+    and its quality on the other labelled rows to ``<output>/report.json``.
     """
     require_new(examples.sparkSession, output)
     training = F.col("for_training").eqNullSafe(True) & F.isnotnull("label")
@@ -47,8 +45,7 @@ def train_and_score(examples: DataFrame, features: Sequence[str], output: str) -
     if counts["n_held_out_yes"] and counts["n_held_out_no"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="_label")
         quality["area_under_roc"] = evaluator.evaluate(scored.where("label IS NOT NULL"))
-    write_json(examples.sparkSession, f"{output}/quality.json", quality)
-    log.info("%s: %s", output, quality)
+    write_report(examples.sparkSession, output, quality)
     return scored.drop("_label")
 
 

@@ -68,8 +68,8 @@ class HotKeys:
     def join(
         self, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """An inner or left join in which ``left`` has the hot keys."""
-        if how not in ("inner", "left"):
+        """An inner, left or semi join in which ``left`` has the hot keys."""
+        if how not in ("inner", "left", "semi"):
             raise ValueError(f"a salted join cannot be a {how} join")
         if self._salts is None:
             return left.join(right, list(keys), how)

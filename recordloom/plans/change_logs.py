@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.operators.documents import parse_documents
 from recordloom.operators.latest import latest
+from recordloom.operators.ranges import in_range, range_ends
 from recordloom.records import party
 from recordloom.sinks.store import Store, Table
 from recordloom.sources.keyed import cell_versions
@@ -106,27 +109,33 @@ def read_opportunities(store: Store) -> DataFrame:
     return store.read(OPPORTUNITIES).where("NOT deleted").drop("deleted")
 
 
+def catch_up_with_change_log(store: Store, changes: DataFrame, n_batches: int) -> None:
+    """Apply whatever a growing change log holds that the store has not seen.
+
+    New changes are cut into ranges of change ids. As changes arrive late, the store remembers each
+    range's size, and an old range is applied again if it has grown.
+    """
+    applied = dict(store.progress.get("batches", []))
+    new = in_range(changes, "change_id", max(applied, default=None))
+    ends = sorted(applied) + range_ends(new, "change_id", n_batches)
+    batch_no = F.size(F.filter(F.lit(ends), lambda end: end < F.col("change_id")))
+    sizes = dict(changes.groupBy(batch_no).count().collect())
+    for number, (after, through) in enumerate(pairwise([None, *ends])):
+        if number in sizes and sizes[number] != applied.get(through):
+            applied[through] = sizes[number]
+            batch = in_range(changes, "change_id", after, through)
+            merge_opportunity_changes(store, batch, batches=list(applied.items()))
+
+
 def opportunity_change_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 2
 ) -> DataFrame:
-    """Apply the sales table's inserts, updates and deletes to a stored copy, batch by batch.
-
-    Changes arrive out of order, so no change id marks how far the log is done. A batch is instead
-    known by its size and checksum: a restart skips it unless late changes have joined it since.
-    """
+    """Apply the sales table's new inserts, updates and deletes to a stored copy, and return it."""
     store = Store(spark, output or new_folder(spark, "opportunities"))
     if not store.holds(OPPORTUNITIES):
         snapshot = read_table(spark, data_dir, "opportunities")
         store.commit({OPPORTUNITIES: unchanged_opportunities(snapshot)})
-
-    changes = read_table(spark, data_dir, "opportunity_changes")
-    batch_no = F.pmod(F.hash("change_id"), F.lit(n_batches))
-    checksum = F.sum(F.xxhash64("change_id").cast("decimal(20,0)"))
-    batches = changes.groupBy(batch_no).agg(F.concat_ws("/", F.count("*"), checksum))
-    for number, fingerprint in sorted(batches.collect()):
-        name, batch = f"batch_{number}", changes.where(batch_no == number)
-        if store.progress.get(name) != fingerprint:
-            merge_opportunity_changes(store, batch, **{name: fingerprint})
+    catch_up_with_change_log(store, read_table(spark, data_dir, "opportunity_changes"), n_batches)
     return read_opportunities(store)
 
 

@@ -1,12 +1,11 @@
 """The exports: XML documents in, one flat or nested record per document out.
 
 Each export parses a document once and needs no shuffle. It writes to a new output folder, with the
-result under ``records`` and the rows it could not read under ``quarantine``.
+result in ``records``, unreadable rows in ``quarantine`` and the counts in ``report.json``.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -20,13 +19,12 @@ from recordloom.records import exported, party, provider
 from recordloom.records.exported import Record
 from recordloom.sinks.files import write_escaped_text, write_parquet, write_pipe_text
 from recordloom.sinks.filesystem import require_new
+from recordloom.sinks.ledger import write_report
 from recordloom.sources.keyed import WHOLE_TABLE, Scan, scan_records
 from recordloom.sources.tables import read_table
 from recordloom.sources.text import read_escaped_text, read_lines, xml_lines
 from recordloom.workspace import concurrently, new_folder
 
-log = logging.getLogger(__name__)
-
 FORMATS = ("text", "parquet")
 
 # The row keys that the nightly party export covers.
@@ -47,11 +45,11 @@ class Delivery:
         """All rows that the job looked at."""
         return self.n_written + self.n_rejected + self.n_dropped
 
-    def __str__(self) -> str:
-        return (
-            f"scanned {self.n_scanned}, dropped {self.n_dropped}, "
-            f"rejected {self.n_rejected}, written {self.n_written}"
-        )
+    @property
+    def counts(self) -> dict[str, int]:
+        """The four counts by name."""
+        names = ("n_scanned", "n_dropped", "n_rejected", "n_written")
+        return {name: getattr(self, name) for name in names}
 
 
 def extract_records(rows: DataFrame, column: str, record: Record) -> DataFrame:
@@ -107,7 +105,7 @@ def export_table(
         in_range = scan_records(table, replace(scan, drop_status=None), ["status"])
         n_dropped = in_range.where(F.col("status") == scan.drop_status).count()
         delivery = replace(delivery, n_dropped=n_dropped)
-    log.info("%s: %s", output, delivery)
+    write_report(table.sparkSession, output, delivery.counts)
     return delivery
 
 
@@ -115,7 +113,7 @@ def export_provider_lines(lines: DataFrame, output: str, strict: bool = False) -
     """Export six identity fields, as text, from lines that hold one provider message each."""
     record = exported.provider_line_record()
     delivery = export_documents(xml_lines(lines), "line_text", record, output, "text", strict)
-    log.info("%s: %s", output, delivery)
+    write_report(lines.sparkSession, output, delivery.counts)
     return delivery
 
 

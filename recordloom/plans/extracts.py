@@ -5,7 +5,6 @@ The source is any DataFrame; :func:`recordloom.sources.database.read_database_ta
 
 from __future__ import annotations
 
-import logging
 import operator
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -18,12 +17,10 @@ from pyspark.sql import functions as F
 
 from recordloom.sinks.files import Written, replace_partitions, write_parquet
 from recordloom.sinks.filesystem import require_new
-from recordloom.sinks.ledger import Ledger
+from recordloom.sinks.ledger import Ledger, write_report
 from recordloom.sources.tables import read_table, small_table
 from recordloom.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
 _SLICE_TOTALS = (
     "slice_no int, n_rows bigint, min_id bigint, max_id bigint, n_amounts bigint, amount_sum string"
 )
@@ -46,11 +43,11 @@ GROUP BY slice_no
 
 
 def extract_table(source: DataFrame, output: str) -> Written:
-    """Copy a table to ``<output>/records`` in one read. Fails if ``output`` exists."""
+    """Copy a table in one read, and report its schema and size. Fails if ``output`` exists."""
     require_new(source.sparkSession, output)
-    log.info("source schema: %s", source.schema.simpleString())
     copy = write_parquet(source, f"{output}/records")
-    log.info("%s: %d rows extracted", copy.path, copy.n_rows)
+    report = {"schema": dict(source.dtypes), "n_rows": copy.n_rows}
+    write_report(source.sparkSession, output, report)
     return copy
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,13 +21,11 @@ from recordloom.operators.ordered import last_before, scan_in_order
 from recordloom.records import party, provider
 from recordloom.records.exported import provider_line_layout
 from recordloom.sinks.files import write_parquet
-from recordloom.sinks.filesystem import write_json
+from recordloom.sinks.ledger import write_report
 from recordloom.sources.tables import read_table
 from recordloom.sources.text import xml_lines
 from recordloom.workspace import new_folder, observing
 
-log = logging.getLogger(__name__)
-
 _RECONCILED_FIELDS = ("first_name", "middle_name", "last_name", "birth_date")
 
 SEQUENCE_GAPS_SQL = r"""
@@ -46,7 +43,7 @@ WHERE number - previous > 1
 def document_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check every document of the three XML feeds and list the unreadable ones, with the reason.
 
-    The documents themselves go to ``quarantine``, and each table's counts to ``counts.json``.
+    The documents themselves go to ``quarantine``, and each table's counts to ``report.json``.
     """
     output = output or new_folder(spark, "quarantine")
     feeds = _documents_by_table(spark, data_dir)
@@ -68,8 +65,7 @@ def document_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     )
     written = write_parquet(rejected, f"{output}/quarantine")
     counts = {name: dict(zip(("n_checked", "n_rejected"), tallies.get[name])) for name in feeds}
-    write_json(spark, f"{output}/counts.json", counts)
-    log.info("documents checked: %s", counts)
+    write_report(spark, output, counts)
     return written.rows.drop("document")
 
 

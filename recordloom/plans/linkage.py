@@ -9,7 +9,6 @@ of agreement patterns, whose number does not grow with the data.
 
 from __future__ import annotations
 
-import logging
 import math
 from dataclasses import asdict, dataclass
 
@@ -21,12 +20,10 @@ from recordloom.functions.text import comparable
 from recordloom.operators.skew import balanced_join, salted_join
 from recordloom.plans.matching import agreement_keys, standardized
 from recordloom.records import party, provider
-from recordloom.sinks.filesystem import write_json
+from recordloom.sinks.ledger import write_report
 from recordloom.sources.tables import read_table
 from recordloom.workspace import checkpoint, checkpoint_counted, new_folder
 
-log = logging.getLogger(__name__)
-
 FIELDS = ("first_name", "middle_initial", "last_name", "birth_date", "ssn")
 
 # A pair is considered if it agrees on all fields of one of these sets. Each set has two fields, so
@@ -91,7 +88,7 @@ def party_provider_linkage_model(
     """Learn what agreement on each identity field is worth, and score party-provider pairs.
 
     Returns every candidate pair with its weight in bits and its probability; ``is_link`` marks
-    those more likely than not. The fitted chances go to ``<output>/model.json``.
+    those more likely than not. The fitted chances go to ``<output>/report.json``.
     """
     read = (*party.NAME_FIELDS, "birth_date", "ssn")
     live = party.live_parties(read_table(spark, data_dir, "party_records"), *read)
@@ -102,8 +99,7 @@ def party_provider_linkage_model(
     rarities, u = _value_statistics(parties, providers)
     pairs = checkpoint(_with_rarity(_candidate_pairs(parties, providers), rarities))
     model = fit_linkage_model(pairs, u, n_parties * n_providers)
-    write_json(spark, f"{output or new_folder(spark, 'linkage')}/model.json", asdict(model))
-    log.info("linkage model: %s", model)
+    write_report(spark, output or new_folder(spark, "linkage"), asdict(model))
 
     probability = model.probability(F.col("match_weight"))
     return pairs.select(*_PAIR, model.weight().alias("match_weight")).withColumns(

@@ -87,7 +87,7 @@ def _run_job(name: str, table: DataFrame, output: str) -> dict:
     n_input = table.count()
     delivery = JOBS[name](table, f"{output}/{folder}")
     if delivery.n_scanned != n_input:
-        raise RuntimeError(f"{name} has {n_input} rows, but its job reports: {delivery}")
+        raise RuntimeError(f"{name} has {n_input} rows, but its job reports: {delivery.counts}")
     return {
         "folder": folder,
         "n_input": n_input,

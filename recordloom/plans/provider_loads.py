@@ -7,6 +7,7 @@ Messages may be old when they arrive, and may arrive again; neither affects the
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from recordloom.functions.text import or_default
 from recordloom.operators.documents import screen_documents
 from recordloom.operators.latest import latest
 from recordloom.operators.ordered import count_before, following, run_starts, scan_in_order
+from recordloom.operators.ranges import in_range, range_ends
 from recordloom.records import provider
-from recordloom.sinks.store import Changes, Store, Table, editable_table, having_keys, replacing
+from recordloom.sinks.store import Changes, Store, Table, editable_table, replacing
 from recordloom.sources.tables import read_table
 from recordloom.workspace import checkpoint, new_folder
 
-_KEYS_SAMPLED_PER_LOAD = 64
 _STATE = ("first_name", "last_name", "npi_id", "organization_ids")
 _STATE_TYPES = "first_name string, last_name string, npi_id string, organization_ids array<string>"
 
@@ -57,14 +58,11 @@ def merge_new_loads(
     store: Store, messages: DataFrame, changes: Callable[[Store, DataFrame], Changes], n_loads: int
 ) -> None:
     """Cut the messages after the last merged key into loads, and commit each load's changes."""
-    key = F.col("rowkey")
-
-    def unmerged() -> DataFrame:
-        merged = store.progress.get("last_rowkey")
-        return messages if merged is None else messages.where(key > merged)
-
-    for last_key in _load_ends(unmerged(), n_loads):
-        store.commit(changes(store, unmerged().where(key <= last_key)), last_rowkey=last_key)
+    merged = store.progress.get("last_rowkey")
+    ends = range_ends(in_range(messages, "rowkey", merged), "rowkey", n_loads)
+    for after, through in pairwise([merged, *ends]):
+        load = in_range(messages, "rowkey", after, through)
+        store.commit(changes(store, load), last_rowkey=through)
 
 
 def current_provider_changes(_store: Store, load: DataFrame) -> Changes:
@@ -85,9 +83,9 @@ def history_changes(store: Store, load: DataFrame) -> Changes:
     messages = provider.identified_messages(load, "first_name", "last_name", "npi_id", roles=roles)
     with_ids = messages.withColumn("organization_ids", sorted_values("roles.organization_id"))
     states = checkpoint(with_ids.drop("roles").fillna(""))
-    concerned = having_keys(states.select("entity_id"))
-    all_states = STATES.combine(store.read(STATES, concerned).unionByName(states))
-    corrections = replacing(store.read(VERSIONS, concerned), _versions(all_states))
+    concerned = states.select("entity_id")
+    all_states = STATES.combine(store.look_up(STATES, concerned).unionByName(states))
+    corrections = replacing(store.look_up(VERSIONS, concerned), _versions(all_states))
     return {STATES: states, VERSIONS: corrections}
 
 
@@ -114,20 +112,6 @@ def provider_history_build(
     return store.read(VERSIONS)
 
 
-def _load_ends(messages: DataFrame, n_loads: int) -> list[str]:
-    """The last keys of ``n_loads`` nearly equal loads, from a fixed number of random keys."""
-    bucket = F.pmod(F.hash("rowkey"), F.lit(n_loads * _KEYS_SAMPLED_PER_LOAD))
-    drawn = messages.groupBy(bucket).agg(
-        F.min_by("rowkey", F.xxhash64("rowkey")).alias("random"), F.max("rowkey").alias("greatest")
-    )
-    buckets = drawn.collect()
-    if not buckets:
-        return []
-    keys = sorted(row.random for row in buckets)
-    inner = {keys[len(keys) * number // n_loads] for number in range(1, n_loads)}
-    return sorted(inner | {max(row.greatest for row in buckets)})
-
-
 def _versions(states: DataFrame) -> DataFrame:
     key, order = ["entity_id"], ["cell_ts"]
     starts = run_starts(states.drop("rowkey"), key, order, _STATE)

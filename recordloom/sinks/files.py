@@ -1,14 +1,21 @@
-"""Text and Parquet output. Nothing is replaced unless a job asks for that by name."""
+"""Text and Parquet output.
+
+Spark's overwrite mode deletes a table before it writes the new one, so a failed job leaves neither.
+Here a replacement is written first and then moved into place. What it replaces is never deleted: it
+is kept in the subfolder ``_replaced``, for the folder's owner to restore or purge.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from recordloom.functions.delimited import escaped_line, plain_line
+from recordloom.sinks import filesystem
 from recordloom.workspace import observing
 
 
@@ -42,28 +49,43 @@ def write_escaped_text(rows: DataFrame, path: str) -> int:
     return written.get["n_rows"]
 
 
-def write_parquet(rows: DataFrame, path: str) -> Written:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> Written:
     """Write a new Parquet table. Fails if the path exists."""
-    return _write(rows, path, "errorifexists")
+    # Rebalancing gathers each partition into few files, yet splits one that is too large.
+    counted, written = observing(rows.hint("rebalance", partition_by) if partition_by else rows)
+    counted.write.parquet(path, partitionBy=partition_by)
+    return Written(rows, path, written.get["n_rows"])
 
 
 def replace_table(
     rows: DataFrame, folder: str, name: str, partition_by: str | None = None
 ) -> Written:
-    """Write Parquet to the job's subfolder ``name``, in place of the table there."""
-    return _write(rows, f"{folder}/{name}", "overwrite", partition_by, "static")
+    """Write Parquet to the subfolder ``name``, in place of the table there."""
+    spark, table = rows.sparkSession, f"{folder}/{name}"
+    with filesystem.draft_folder(spark, folder) as draft:
+        written = write_parquet(rows, draft, partition_by)
+        _put_in_place(spark, draft, table, _aside(folder, name))
+    return replace(written, path=table)
 
 
 def replace_partitions(rows: DataFrame, folder: str, name: str, partition_by: str) -> Written:
-    """Rewrite only those partitions of the table in subfolder ``name`` that ``rows`` fall into."""
-    return _write(rows, f"{folder}/{name}", "overwrite", partition_by, "dynamic")
-
-
-def _write(
-    rows: DataFrame, path: str, mode: str, partition_by: str | None = None, scope: str = "static"
-) -> Written:
-    # Rebalancing gathers each partition into few files, yet splits one that is too large.
-    arranged = rows.hint("rebalance", partition_by) if partition_by else rows
-    counted, written = observing(arranged)
-    counted.write.option("partitionOverwriteMode", scope).parquet(path, mode, partition_by)
-    return Written(rows, path, written.get["n_rows"])
+    """Replace only those partitions of the table in subfolder ``name`` that ``rows`` fall into."""
+    spark, table, aside = rows.sparkSession, f"{folder}/{name}", _aside(folder, name)
+    if not filesystem.exists(spark, table):
+        return replace_table(rows, folder, name, partition_by)
+    with filesystem.draft_folder(spark, folder) as draft:
+        written = write_parquet(rows, draft, partition_by)
+        for part in filesystem.list_names(spark, draft):
+            if part.startswith(f"{partition_by}="):
+                _put_in_place(spark, f"{draft}/{part}", f"{table}/{part}", f"{aside}/{part}")
+    return replace(written, path=table)
+
+
+def _aside(folder: str, name: str) -> str:
+    return f"{folder}/_replaced/{name}-{uuid.uuid4().hex}"
+
+
+def _put_in_place(spark: SparkSession, new: str, place: str, aside: str) -> None:
+    if filesystem.exists(spark, place):
+        filesystem.move(spark, place, aside)
+    filesystem.move(spark, new, place)

@@ -1,9 +1,11 @@
-"""Small bookkeeping files, on whichever file system Spark reads and writes."""
+"""Folders and small bookkeeping files, on whichever file system Spark reads and writes."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,29 +30,42 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    filesystem, source = _locate(spark, path)
+    _, target = _locate(spark, destination)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise FileExistsError(f"{destination} is taken; is another run writing there?")
+
+
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Create a JSON file that appears whole or not at all. Never replaces a file."""
-    filesystem, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
-    try:
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    filesystem, location = _locate(spark, draft)
+    with closing(filesystem.create(location, False)) as stream:
         stream.write(json.dumps(content, indent=1).encode())
-    finally:
-        stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another run")
+    move(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str):
     """The content of a file made by :func:`write_json`."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.open(location)
-    try:
+    with closing(filesystem.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden path to write to. It is removed afterwards, with whatever was not moved out."""
+    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
     finally:
-        stream.close()
+        filesystem, location = _locate(spark, draft)
+        filesystem.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,13 +1,16 @@
-"""A record of the finished parts of a job, from which a restart learns what is left."""
+"""What a job says about its own work: the parts that it has finished, and its closing report."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from recordloom.sinks.filesystem import list_names, read_json, write_json
 
+log = logging.getLogger(__name__)
+
 _SUFFIX = ".json"
 
 
@@ -30,3 +33,9 @@ class Ledger:
     def record(self, part: str, facts: Mapping) -> None:
         """Mark a part as finished."""
         write_json(self._spark, f"{self._folder}/{part}{_SUFFIX}", facts)
+
+
+def write_report(spark: SparkSession, output: str, figures: Mapping) -> None:
+    """Log a job's closing figures and keep them in ``<output>/report.json``."""
+    log.info("%s: %s", output, figures)
+    write_json(spark, f"{output}/report.json", figures)

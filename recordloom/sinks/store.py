@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recordloom.operators.skew import salted_join
 from recordloom.sinks.filesystem import list_names
 from recordloom.sinks.ledger import Ledger
 from recordloom.workspace import concurrently, observing
@@ -56,11 +57,6 @@ def replacing(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.withColumn(_SIGN, F.lit(-1)).unionByName(new.withColumn(_SIGN, F.lit(1)))
 
 
-def having_keys(keys: DataFrame) -> Transform:
-    """For :meth:`Store.read`: only the rows that agree with a row of ``keys`` in its columns."""
-    return lambda rows: rows.join(keys.distinct(), keys.columns, "left_semi")
-
-
 def _cancel_out(rows: DataFrame) -> DataFrame:
     columns = [name for name in rows.columns if name != _SIGN]
     return rows.groupBy(*columns).agg(F.sum(_SIGN).alias(_SIGN)).where(F.col(_SIGN) != 0)
@@ -93,6 +89,13 @@ class Store:
         rows = only(self._scan(table, parts))
         return (table.combine(rows) if len(parts) > 1 else rows).drop(_SIGN)
 
+    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The table's current rows that agree with some row of ``keys`` in its columns."""
+        n_rows = sum(part["n_rows"] for part in self._parts(table))
+        return self.read(
+            table, lambda rows: salted_join(rows, keys.distinct(), keys.columns, n_rows, "semi")
+        )
+
     def commit(self, changes: Changes, **progress: object) -> None:
         """Merge rows into their tables and note the progress, all or nothing."""
         merges = (partial(self._merge, table, rows) for table, rows in changes.items())

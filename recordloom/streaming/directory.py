@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordloom.functions.arrays import sorted_values
 from recordloom.records import provider
-from recordloom.sinks.store import Changes, Store, editable_table, having_keys, replacing
+from recordloom.sinks.store import Changes, Store, editable_table, replacing
 from recordloom.streaming.runner import keep_store
 from recordloom.workspace import checkpoint
 
@@ -33,7 +33,7 @@ def read_directory(spark: SparkSession, output: str) -> DataFrame:
 
 def _directory_changes(store: Store, batch: DataFrame) -> Changes:
     arrived = checkpoint(_entries(batch))
-    stored = store.read(DIRECTORY, having_keys(arrived.select("entity_id")))
+    stored = store.look_up(DIRECTORY, arrived.select("entity_id"))
     # A provider has the entries of two messages at most here: the stored one and the batch's.
     newest_first = Window.partitionBy("entity_id").orderBy(F.desc("as_of"), F.desc("rowkey"))
     ranked = stored.unionByName(arrived).withColumn("rank", F.rank().over(newest_first))

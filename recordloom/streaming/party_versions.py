@@ -10,7 +10,7 @@ from recordloom.operators.documents import screen_documents
 from recordloom.operators.latest import latest
 from recordloom.operators.ordered import last_before, scan_in_order
 from recordloom.records import party
-from recordloom.sinks.store import Changes, Store, Table, having_keys
+from recordloom.sinks.store import Changes, Store, Table
 from recordloom.sources.keyed import cell_versions
 from recordloom.streaming.runner import keep_store
 
@@ -53,8 +53,8 @@ def _version_changes(store: Store, cells: DataFrame) -> Changes:
     screened = screen_documents(documents, party.DOCUMENT, party.layout(*_FIELDS))
 
     # New documents need the stored statuses, and new statuses may correct stored versions.
-    stored_statuses = store.read(STATUSES, having_keys(screened.accepted.select("rowkey")))
-    stored_versions = store.read(VERSIONS, having_keys(statuses.select("rowkey")))
+    stored_statuses = store.look_up(STATUSES, screened.accepted.select("rowkey"))
+    stored_versions = store.look_up(VERSIONS, statuses.select("rowkey"))
     versions = stored_versions.unionByName(screened.accepted, allowMissingColumns=True)
     return {
         VERSIONS: _better_pairings(versions, stored_statuses.unionByName(statuses)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordloom.plans import change_logs
-from recordloom.sinks.store import Changes, Store, Table, having_keys
+from recordloom.sinks.store import Changes, Store, Table
 from recordloom.streaming.runner import keep_store
 
 _COUNTED = ("opportunity_id", "last_change_id", "deleted", "status_reason_cd", "amount")
@@ -61,7 +61,7 @@ def read_status_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _count_changes(store: Store, batch: DataFrame) -> Changes:
-    before = store.read(COUNTED_AS, having_keys(batch.select("opportunity_id")))
+    before = store.look_up(COUNTED_AS, batch.select("opportunity_id"))
     after = COUNTED_AS.combine(before.unionByName(batch))
     return {COUNTED_AS: batch, COUNTS: _contributions(before, -1).union(_contributions(after, 1))}
 

@@ -133,7 +133,7 @@ def test_the_match_model_is_good_symmetric_and_kept(spark, sample_tables, tmp_pa
     scored = models.party_match_model(spark, sample_tables.folder, str(output))
     quality = area_under_roc([row[3:] for row in rows_of(scored)])
     assert quality >= 0.85
-    reported = json.loads((output / "quality.json").read_text())["area_under_roc"]
+    reported = json.loads((output / "report.json").read_text())["area_under_roc"]
     assert reported == pytest.approx(quality, abs=0.01)
 
     swapped = scored.select("review_id", "right_rowkey", "left_rowkey").toDF(*scored.columns[:3])
@@ -190,7 +190,7 @@ def test_linkage_without_labels_finds_what_the_rules_find(spark, sample_tables,
     by_rule = {row[:2] for row in parties.party_provider_match(sample_tables)}
     assert len(links & by_rule) >= 0.95 * len(by_rule)
     assert len(links & by_rule) >= 0.8 * len(links)
-    chance = json.loads((tmp_path / "model.json").read_text())["u"]
+    chance = json.loads((tmp_path / "report.json").read_text())["u"]
     assert chance["ssn"] < chance["middle_initial"]
 
 

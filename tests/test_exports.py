@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -42,13 +43,13 @@ def test_lines_are_written_unquoted_and_bad_rows_quarantined(spark, export, tmp_
     assert sorted(lines) == ["a|b||||2999-01-01|", "c||||2999-01-01|"]
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     assert_rows(quarantine, [("2", "<p>cut off", "malformed"), ("3", None, "missing")])
-    assert str(delivery) == "scanned 4, dropped 0, rejected 2, written 2"
+    counts = {"n_scanned": 4, "n_dropped": 0, "n_rejected": 2, "n_written": 2}
+    assert json.loads((tmp_path / "out" / "report.json").read_text()) == delivery.counts == counts
 
 
 def test_dropped_rows_are_counted_but_not_parsed(export):
-    assert str(export(scan=Scan(drop_status="Deleted"))) == (
-        "scanned 4, dropped 1, rejected 1, written 2"
-    )
+    counts = export(scan=Scan(drop_status="Deleted")).counts
+    assert counts == {"n_scanned": 4, "n_dropped": 1, "n_rejected": 1, "n_written": 2}
 
 
 def test_keys_compare_as_text_and_ranges_are_half_open(export):
@@ -142,7 +143,8 @@ def test_delimited_files_convert_the_same_twice(spark, tables, tmp_path, capsys)
     for _ in range(2):
         table = delimited.convert_folder(spark, f"{tmp_path}/feed.txt", f"{tmp_path}/out", 8)
         assert_rows(table, expected_feeds.converted_lines(tables))
-    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["keep.txt", "parquet"]
+    names = sorted(path.name for path in (tmp_path / "out").iterdir())
+    assert names == ["_replaced", "keep.txt", "parquet"]
     assert "_c7" in capsys.readouterr().out
 
 
@@ -168,7 +170,7 @@ def test_the_document_check_keeps_the_documents_and_the_counts(spark, tmp_path):
     feed_quality.document_quarantine(spark, folder, str(output))
     kept = spark.read.parquet(str(output / "quarantine")).select("record_key", "document")
     assert_rows(kept, [("2", "<p>cut off"), ("3", None)])
-    counts = json.loads((output / "counts.json").read_text())
+    counts = json.loads((output / "report.json").read_text())
     assert counts["party_records"] == {"n_checked": 4, "n_rejected": 2}
     assert counts["provider_lines"] == {"n_checked": 0, "n_rejected": 0}
 
@@ -176,7 +178,7 @@ def test_the_document_check_keeps_the_documents_and_the_counts(spark, tmp_path):
 def test_the_typed_party_table_is_replaced_and_shows_no_ssn(spark, odd_tables, tmp_path):
     first = rows_of(parties.party_typed_load(spark, odd_tables.folder, str(tmp_path)))
     assert_rows(parties.party_typed_load(spark, odd_tables.folder, str(tmp_path)), first)
-    published = repr([rows_of(spark.read.parquet(str(table))) for table in tmp_path.iterdir()])
+    published = repr([rows_of(pq.read_table(file)) for file in tmp_path.rglob("part-*")])
     assert "0001" in published
     assert not any(ssn in published for ssn in ("900000001", "900-00-0001", "900000002"))
 

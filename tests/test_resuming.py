@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordloom.plans import change_logs, extracts, nightly, provider_loads
 from recordloom.plans.backfill import Backfill, provider_backfill
+from recordloom.sinks.files import replace_table
 from recordloom.sinks.store import Store, Table, editable_table, replacing
 from recordloom.sources.tables import read_table
 from tests.brute_force import feeds, parties, providers
@@ -24,12 +25,25 @@ def stop(*_args):
     raise InterruptedError
 
 
+def failing(spark):
+    return spark.range(1).select(F.raise_error("stopped").cast("bigint").alias("id"))
+
+
+def test_a_replacement_spares_the_old_table_even_if_it_fails(spark, tmp_path):
+    replace_table(spark.range(1), str(tmp_path), "table")
+    with pytest.raises(PySparkException):
+        replace_table(failing(spark), str(tmp_path), "table")
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+
+    assert_rows(replace_table(spark.range(5, 6), str(tmp_path), "table").rows, [(5,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/_replaced/table-*"), [(0,)])
+
+
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.commit({NUMBERS: spark.range(2), LARGEST: spark.range(2)}, step=1)
-    failing = spark.range(1).select(F.raise_error("stopped").cast("bigint").alias("id"))
     with pytest.raises(PySparkException):
-        store.commit({NUMBERS: spark.range(5, 7), LARGEST: failing}, step=2)
+        store.commit({NUMBERS: spark.range(5, 7), LARGEST: failing(spark)}, step=2)
 
     reopened = Store(spark, str(tmp_path))
     assert_rows(reopened.read(NUMBERS), [(0,), (1,)])
@@ -170,3 +184,16 @@ def test_change_batches_are_applied_once_and_old_ones_do_no_harm(spark, odd_tabl
     change_logs.merge_opportunity_changes(store, old)
     merged = change_logs.read_opportunities(store)
     assert_matches_sql(merged, change_logs.CHANGED_OPPORTUNITIES_SQL, odd_tables.folder)
+
+
+def test_a_late_change_reopens_only_its_own_batch(spark, tmp_path):
+    def merge(change_ids: list[int]):
+        folder = write_tables(tmp_path, opportunity_changes=[(n, "I", n) for n in change_ids])
+        merged = change_logs.opportunity_change_merge(spark, folder, f"{tmp_path}/out", n_batches=3)
+        assert_rows(merged.select("opportunity_id"), [(n,) for n in change_ids])
+        return len(list(tmp_path.glob("out/commits/*.json")))
+
+    on_time = list(range(0, 60, 2))
+    n_commits = merge(on_time)
+    assert merge([*on_time, 31]) == n_commits + 1
+    assert merge([*on_time, 31, 99]) == n_commits + 2
