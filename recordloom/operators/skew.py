@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and
+only by its input size. Most joins here have an aggregate on one side or multiply their rows.
+"""
 
 from __future__ import annotations
 
@@ -34,30 +38,24 @@ class HotKeys:
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], n_rows: int, many_to_many: bool = False
     ) -> None:
-        self._salts = None
         share = rows_per_task(rows.sparkSession)
         if many_to_many:
             share = max(1, share // _MANY_TO_MANY_COST)
-        if n_rows <= share:
-            return
-        rate = min(1.0, _SAMPLES_PER_SALT / share)
-        n_salts = F.least(F.ceil(F.count("*") / (rate * share)), F.lit(_MAX_SALTS))
-        sample = rows.select(F.xxhash64(*keys).alias("_key")).sample(rate, seed=1)
-        hot = sample.groupBy("_key").agg(n_salts.alias("_n_salts")).where("_n_salts > 1")
-        salts, n_hot = checkpoint_counted(hot.orderBy(F.desc("_n_salts")).limit(_MAX_HOT_KEYS))
-        if n_hot:
-            self._salts = F.broadcast(salts)
+        self._many_to_many = many_to_many
+        self._salts = _salts_per_key(rows, keys, share) if n_rows > share else None
+
+    def __bool__(self) -> bool:
+        return self._salts is not None
 
     def salt(
         self, hot_side: DataFrame, partners: DataFrame, keys: Sequence[str], column: str
     ) -> tuple[DataFrame, DataFrame]:
         """Deal out one side's hot rows by a salt ``column``; copy their partners to each salt."""
-        if self._salts is None:
-            return hot_side.withColumn(column, F.lit(0)), partners.withColumn(column, F.lit(0))
         n_salts = F.coalesce("_n_salts", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key", F.xxhash64(*keys)).join(self._salts, "_key", "left")
+            hashed = side.withColumn("_key", F.xxhash64(*keys))
+            marked = hashed.join(F.broadcast(self._salts), "_key", "left")
             return marked.select(*side.columns, salt.alias(column))
 
         return (
@@ -71,10 +69,13 @@ class HotKeys:
         """An inner, left or semi join in which ``left`` has the hot keys."""
         if how not in ("inner", "left", "semi"):
             raise ValueError(f"a salted join cannot be a {how} join")
-        if self._salts is None:
+        if not self:
             return left.join(right, list(keys), how)
         left, right = self.salt(left, right, keys, "_salt")
-        return left.join(right, [*keys, "_salt"], how).drop("_salt")
+        on = [*keys, "_salt"]
+        if self._many_to_many:
+            left, right = _over_all_tasks(left, on), _over_all_tasks(right, on)
+        return left.join(right, on, how).drop("_salt")
 
 
 def salted_join(
@@ -95,7 +96,27 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     right, n_right = checkpoint_counted(right)
     hot_left = HotKeys(left, keys, n_left, many_to_many=True)
     hot_right = HotKeys(right, keys, n_right, many_to_many=True)
-    left, right = hot_left.salt(left, right, keys, "_left_salt")
+    if not hot_right:
+        return hot_left.join(left, right, keys)
     right, left = hot_right.salt(right, left, keys, "_right_salt")
-    salts = ["_left_salt", "_right_salt"]
-    return left.join(right, [*keys, *salts]).drop(*salts)
+    on = [*keys, "_right_salt"]
+    if hot_left:
+        left, right = hot_left.salt(left, right, keys, "_left_salt")
+        on.append("_left_salt")
+    joined = _over_all_tasks(left, on).join(_over_all_tasks(right, on), on)
+    return joined.drop("_left_salt", "_right_salt")
+
+
+def _salts_per_key(rows: DataFrame, keys: Sequence[str], share: int) -> DataFrame | None:
+    """The hash of each key with more than ``share`` rows, and the number of salts that it needs."""
+    rate = min(1.0, _SAMPLES_PER_SALT / share)
+    n_salts = F.least(F.ceil(F.count("*") / (rate * share)), F.lit(_MAX_SALTS))
+    sample = rows.select(F.xxhash64(*keys).alias("_key")).sample(rate, seed=1)
+    hot = sample.groupBy("_key").agg(n_salts.alias("_n_salts")).where("_n_salts > 1")
+    salts, n_hot = checkpoint_counted(hot.orderBy(F.desc("_n_salts")).limit(_MAX_HOT_KEYS))
+    return salts if n_hot else None
+
+
+def _over_all_tasks(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The join's own shuffle, made explicit so that its small partitions are not merged again."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *on)

@@ -24,6 +24,8 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.driver.memory": "4g",
+            # No test runs long enough for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.host": "127.0.0.1",
             "spark.driver.bindAddress": "127.0.0.1",
         },

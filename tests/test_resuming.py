@@ -14,7 +14,7 @@ from recordloom.sinks.files import replace_table
 from recordloom.sinks.store import Store, Table, editable_table, replacing
 from recordloom.sources.tables import read_table
 from tests.brute_force import feeds, parties, providers
-from tests.support import assert_matches_sql, assert_rows, files_in, rows_of
+from tests.support import assert_matches_sql, assert_rows, files_in, rows_of, write_tables
 
 NUMBERS = Table("numbers", "id bigint")
 LARGEST = Table("largest", "id bigint", lambda rows: rows.agg(F.max("id").alias("id")))
