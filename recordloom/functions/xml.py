@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
 from typing import Any
 
@@ -56,11 +56,21 @@ class Selector:
     path: str
     data_type: T.DataType
     read: Callable[[Elements], Any]
+    section: str | None = None
 
     def __post_init__(self) -> None:
         if "".join(step[0] for step in _STEP.finditer(self.path)) != self.path:
             raise ValueError(f"not an element path: {self.path!r}")
 
+    def within(self, section: str) -> Selector:
+        """The same selector, naming a step of its path that ends early in most documents.
+
+        This changes no result. A layout whose fields all have a section is read faster.
+        """
+        if section not in re.findall(_NAME, self.path) or "[" in self.path:
+            raise ValueError(f"{section!r} is no step of an unqualified path: {self.path!r}")
+        return replace(self, section=section)
+
 
 Layout = Mapping[str, Selector]
 
@@ -114,6 +124,24 @@ def paths_below(path: str) -> Selector:
     return Selector(path, T.ArrayType(entry), lambda found: outline(found[0]) if found else [])
 
 
+def path_names(path: str) -> Selector:
+    """Like :func:`paths_below`, but only the paths."""
+
+    def read(found: Elements) -> list[str]:
+        return [entry[0] for entry in outline(found[0])] if found else []
+
+    return Selector(path, T.ArrayType(_TEXT), read)
+
+
+def texts_by_path(path: str) -> Selector:
+    """A map from each path below the first match that has leaves to their texts, in order."""
+
+    def read(found: Elements) -> list[tuple]:
+        return [(name, texts) for name, _, _, texts in outline(found[0]) if texts] if found else []
+
+    return Selector(path, T.MapType(_TEXT, T.ArrayType(_TEXT)), read)
+
+
 def leaves() -> Selector:
     """Every leaf of the document in order, with a path such as ``/a[1]/b[2]`` and its text."""
     entry = T.StructType().add("xml_path", _TEXT).add("leaf_text", _TEXT)
@@ -123,9 +151,11 @@ def leaves() -> Selector:
 def select(document: Column | str, layout: Layout) -> Column:
     """The layout's fields as a struct; null if the document is unreadable."""
     read = _reader(layout)
+    named = {field.section for field in layout.values()}
+    sections = [] if None in named else [section.encode() for section in named]
 
     def read_document(markup: bytes | None) -> tuple | None:
-        top = parse(markup)
+        top = parse(markup, sections)
         return None if top is None else read(top)
 
     return _per_document(read_document, _struct(layout), document)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recordloom.sinks.filesystem import require_new
 from recordloom.sinks.ledger import write_report
-from recordloom.workspace import checkpoint_measured
+from recordloom.workspace import checkpoint, checkpoint_measured
 
 _UNINFORMED = 0.5
 
@@ -33,13 +33,11 @@ def train_and_score(examples: DataFrame, features: Sequence[str], output: str) -
     )
     examples = examples.withColumn("_label", F.col("label").cast("double"))
 
-    model = PipelineModel([])
-    if counts["n_training_yes"] and counts["n_training_no"]:
-        hasher = FeatureHasher(numFeatures=1 << 12, inputCols=features, outputCol="features")
-        learner = LogisticRegression(labelCol="_label", regParam=0.01, tol=1e-4)
-        model = Pipeline(stages=[hasher, learner]).fit(examples.where(training))
+    learnable = counts["n_training_yes"] and counts["n_training_no"]
+    model = _fit(examples.where(training), features) if learnable else PipelineModel([])
     model.save(f"{output}/model")
 
+    # Only the saved copy can be sent to tasks; the fitted one still holds its training summary.
     scored = score_with_saved_model(examples.where(~training), output)
     quality = {**counts, "area_under_roc": None}
     if counts["n_held_out_yes"] and counts["n_held_out_no"]:
@@ -57,6 +55,14 @@ def score_with_saved_model(rows: DataFrame, folder: str) -> DataFrame:
     return model.transform(rows).select(*rows.columns, score.alias("score"))
 
 
+def _fit(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+    """Equal examples are counted first, so each of the solver's passes reads only the patterns."""
+    patterns = checkpoint(examples.groupBy(*features, "_label").agg(F.count("*").alias("_weight")))
+    hasher = FeatureHasher(numFeatures=1 << 12, inputCols=features, outputCol="features")
+    learner = LogisticRegression(labelCol="_label", weightCol="_weight", regParam=0.01, tol=1e-4)
+    return Pipeline(stages=[hasher, learner]).fit(patterns)
+
+
 def _label_counts(name: str, chosen: Column) -> dict[str, Column]:
     return {
         f"n_{name}_yes": F.count_if(chosen & F.col("label")),

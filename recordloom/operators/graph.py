@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recordloom.operators.skew import HotKeys, salted_join
 from recordloom.workspace import stage
 
-_LEVELS_PER_UNION = 64
+_LEVELS_PER_UNION = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def hops_from(origins: DataFrame, memberships: DataFrame) -> DataFrame:
     hubs = HotKeys(memberships, ["node"], sizes["n_rows"])
     crowds = HotKeys(memberships, ["group"], sizes["n_rows"])
     frontier, sizes = stage(origins.selectExpr("node", "0 AS hops", "nullif(node, node) AS via"))
-    levels, hops = [frontier], 0
+    settled, levels, hops = [], [frontier], 0
     while sizes["n_rows"]:
         hops += 1
         entered = hubs.join(memberships, frontier.select("node"), ["node"])
@@ -89,8 +89,11 @@ def hops_from(origins: DataFrame, memberships: DataFrame) -> DataFrame:
         frontier, sizes = stage(new.where("unseen").selectExpr("node", f"{hops} AS hops", "via"))
         levels.append(frontier)
         if len(levels) > _LEVELS_PER_UNION:
-            levels[:-2] = [stage(_union(levels[:-2]))[0]]
-    return _union(levels)
+            # What lies behind is set aside, so a long thin tail does not reread the whole graph.
+            behind, levels = stage(_union(levels[:-1]))[0], levels[-1:]
+            memberships, _ = stage(hubs.join(memberships, behind.select("node"), ["node"], "anti"))
+            settled.append(behind)
+    return _union(settled + levels)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

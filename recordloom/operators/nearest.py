@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.operators.skew import salted_join
-from recordloom.workspace import checkpoint, checkpoint_counted, checkpoint_measured
+from recordloom.workspace import checkpoint_each, checkpoint_measured
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -32,8 +32,9 @@ def nearest_site(
     smallest counts. Site and distance are null if none lies within the radius, inclusive.
     """
     places = sites.groupBy("latitude", "longitude").agg(F.min("site").alias("site"))
-    sites = checkpoint(_in_space(places, "site"))
-    seekers, n_seekers = checkpoint_counted(_in_space(seekers, "seeker"))
+    (sites, _), (seekers, n_seekers) = checkpoint_each(
+        _in_space(places, "site"), _in_space(seekers, "seeker")
+    )
 
     edge = 2.0 ** math.ceil(math.log2(2 * radius_km))
     search, n_open = _cubes_in_reach(seekers, radius_km, edge), 8 * n_seekers

@@ -6,14 +6,14 @@ are sorted apart, and each chunk is handed one summary row of what lies before a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from recordloom.operators.skew import rows_per_task
-from recordloom.workspace import checkpoint_counted
+from recordloom.workspace import checkpoint, checkpoint_counted
 
 _MAX_CHUNKS = 4_096
 _SAMPLES_PER_CHUNK = 16
@@ -42,12 +42,12 @@ def following(value: Column) -> Running:
     return Running(value, lambda values, window: F.lead(values).over(window), F.min_by)
 
 
-def count_before() -> Running:
-    """The number of earlier rows in the group."""
+def count_before(weight: Column | int = 1) -> Running:
+    """The number of earlier rows in the group, where each stands for ``weight`` rows."""
     return Running(
-        F.lit(1).cast("bigint"),
-        lambda ones, window: F.coalesce(F.sum(ones).over(_earlier(window)), F.lit(0)),
-        lambda ones, _place: F.sum(ones),
+        F.lit(weight).cast("bigint"),
+        lambda weights, window: F.coalesce(F.sum(weights).over(_earlier(window)), F.lit(0)),
+        lambda weights, _place: F.sum(weights),
     )
 
 
@@ -55,18 +55,44 @@ def scan_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **running: Running
 ) -> DataFrame:
     """Add a column for each running value, over the rows of each key in ascending ``order``."""
+    rows, n_rows = checkpoint_counted(rows)
+    return _scan(rows, keys, order, running, _cut_points(rows, keys, order, n_rows))
+
+
+def scan_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    state: Sequence[str],
+    **running: Running,
+) -> DataFrame:
+    """The first row of each run of equal ``state`` columns, with running values over those rows.
 
+    Null equals null. Both scans share their cuts, and without a large group also their shuffle.
+    """
+    rows, n_rows = checkpoint_counted(rows)
+    cuts, current = _cut_points(rows, keys, order, n_rows), F.struct(*state)
+    compared = _scan(rows, keys, order, {"_state_before": last_before(current)}, cuts)
+    starts = compared.where(~current.eqNullSafe(F.col("_state_before"))).drop("_state_before")
+    return _scan(starts if cuts is None else checkpoint(starts), keys, order, running, cuts)
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    running: Mapping[str, Running],
+    cuts: DataFrame | None,
+) -> DataFrame:
     def scan(frame: DataFrame, groups: Sequence[str], by: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*groups).orderBy(*by)
         return frame.withColumns({n: run.over(F.col(n), window) for n, run in running.items()})
 
-    rows, n_rows = checkpoint_counted(rows)
     values = rows.withColumns({name: run.value for name, run in running.items()})
-    place = F.struct(*order)
-    cuts = _cut_points(rows.select(F.xxhash64(*keys).alias("_key"), place.alias("_place")), n_rows)
     if cuts is None:
         return scan(values, keys, order)
 
+    place = F.struct(*order)
     chunked = (
         values.withColumn("_key", F.xxhash64(*keys))
         .join(F.broadcast(cuts), "_key", "left")
@@ -83,25 +109,19 @@ def scan_in_order(
     return scanned.where("_side = 0").select(*values.columns)
 
 
-def run_starts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str]
-) -> DataFrame:
-    """The rows whose ``state`` columns differ from the row before; null equals null."""
-    current = F.struct(*state)
-    compared = scan_in_order(rows, keys, order, _state_before=last_before(current))
-    return compared.where(~current.eqNullSafe(F.col("_state_before"))).drop("_state_before")
-
-
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_points(places: DataFrame, n_rows: int) -> DataFrame | None:
+def _cut_points(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int
+) -> DataFrame | None:
     """Per large group, the sorted places at which to cut it: about 4,096 in all at the most."""
-    chunk_rows = max(rows_per_task(places.sparkSession), n_rows // _MAX_CHUNKS)
+    chunk_rows = max(rows_per_task(rows.sparkSession), n_rows // _MAX_CHUNKS)
     if n_rows <= chunk_rows:
         return None
     per_chunk = min(_SAMPLES_PER_CHUNK, chunk_rows)
+    places = rows.select(F.xxhash64(*keys).alias("_key"), F.struct(*order).alias("_place"))
     rank = F.row_number().over(Window.partitionBy("_key").orderBy("_place"))
     sample = places.sample(per_chunk / chunk_rows, seed=1).withColumn("_rank", rank)
     quantiles = sample.where(F.col("_rank") % per_chunk == 0)

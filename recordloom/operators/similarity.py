@@ -92,6 +92,11 @@ def _item_pairs(items: DataFrame, n_items: int, value_pairs: DataFrame) -> DataF
     )
 
 
+def _meet(left: DataFrame, right: DataFrame, key: str, n_left: int) -> DataFrame:
+    """Join on a signature. Spark overlooks that each text has dozens, and would broadcast them."""
+    return salted_join(left, right.hint("merge"), [key], n_left, many_to_many=True)
+
+
 def _few_edits_apart(texts: DataFrame, n_texts: int, max_edits: int, n_kept: int) -> DataFrame:
     """Pairs of different values within the distance. The longer text looks for the shorter."""
     n_pieces = max_edits + n_kept
@@ -99,7 +104,7 @@ def _few_edits_apart(texts: DataFrame, n_texts: int, max_edits: int, n_kept: int
     as_edited = _surviving_pieces(max_edits, n_kept)
     shorter = _signatures(texts, as_written, n_pieces).withColumnRenamed("value", "other")
     longer = _signatures(texts, as_edited, n_pieces)
-    met = salted_join(longer, shorter, ["signature"], n_texts * len(as_edited), many_to_many=True)
+    met = _meet(longer, shorter, "signature", n_texts * len(as_edited))
     once = met.where("length(value.text) > length(other.text) OR value.text > other.text")
     distance = F.levenshtein("value.text", "other.text", max_edits).alias("score")
     measured = once.where("value.block = other.block").select("value", "other", distance)
@@ -146,7 +151,7 @@ def _likely_pairs(values: DataFrame, n_banded: int, threshold: float) -> DataFra
         "explode(sketch.bands) AS band", "id", "size(trigrams) AS n", "sketch.low", "sketch.high"
     )
     others = banded.toDF("band", *(f"other_{name}" for name in banded.columns[1:]))
-    met = salted_join(banded, others, ["band"], n_banded, many_to_many=True)
+    met = _meet(banded, others, "band", n_banded)
     n_differing = F.expr("bit_count(low ^ other_low) + bit_count(high ^ other_high)")
     n_both = F.col("n") + F.col("other_n")
     at_best = (n_both - n_differing) / (n_both + n_differing)

@@ -11,16 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordloom.workspace import checkpoint_counted
+from recordloom.workspace import checkpoint_counted, checkpoint_each, checkpoint_measured
 
 # The session setting for how many rows of one key a single task may take.
 ROWS_PER_TASK = "spark.recordloom.rowsPerTask"
+# The session setting for the measured size up to which a lookup table is broadcast.
+BROADCAST_BYTES = "spark.recordloom.broadcastBytes"
 
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 4_096
 _SAMPLES_PER_SALT = 20
 # Where both sides repeat a key, each row meets many partners, so a task takes fewer rows.
 _MANY_TO_MANY_COST = 25
+# What a row takes in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 64
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -66,8 +70,8 @@ class HotKeys:
     def join(
         self, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """An inner, left or semi join in which ``left`` has the hot keys."""
-        if how not in ("inner", "left", "semi"):
+        """An inner, left, semi or anti join in which ``left`` has the hot keys."""
+        if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a salted join cannot be a {how} join")
         if not self:
             return left.join(right, list(keys), how)
@@ -90,10 +94,33 @@ def salted_join(
     return HotKeys(left, keys, n_left, many_to_many).join(left, right, keys, how)
 
 
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    n_rows: int | None = None,
+) -> DataFrame:
+    """Join many rows to a table that is usually small, but need not be.
+
+    The table is measured. If it is small it is broadcast and the rows are not shuffled at all;
+    otherwise the join is salted. Give ``n_rows`` if the rows are cheap to read twice.
+    """
+    spark = rows.sparkSession
+    if n_rows is not None and n_rows <= rows_per_task(spark):
+        return rows.join(table, list(keys), how)
+    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
+    table, size = checkpoint_measured(table, n_bytes=F.sum(row_bytes))
+    if (size["n_bytes"] or 0) <= int(spark.conf.get(BROADCAST_BYTES, str(128 << 20))):
+        return rows.join(F.broadcast(table), list(keys), how)
+    if n_rows is None:
+        rows, n_rows = checkpoint_counted(rows)
+    return salted_join(rows, table.hint("merge"), keys, n_rows, how)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side, or both, may repeat a key very often."""
-    left, n_left = checkpoint_counted(left)
-    right, n_right = checkpoint_counted(right)
+    (left, n_left), (right, n_right) = checkpoint_each(left, right)
     hot_left = HotKeys(left, keys, n_left, many_to_many=True)
     hot_right = HotKeys(right, keys, n_right, many_to_many=True)
     if not hot_right:

@@ -18,7 +18,7 @@ from recordloom.records import provider
 from recordloom.sinks.files import replace_partitions
 from recordloom.sinks.ledger import Ledger
 from recordloom.sources.tables import read_table, small_table
-from recordloom.workspace import new_folder
+from recordloom.workspace import concurrently, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,11 @@ class Backfill:
             provider.DOCUMENT,
             provider.layout(*provider.IDENTITY_FIELDS, roles=roles),
         )
-        records = replace_partitions(screened.accepted, self._output, "records", _MONTH)
-        rejects = replace_partitions(screened.rejected, self._output, "quarantine", _MONTH)
+        records, rejects = concurrently(
+            rows.sparkSession,
+            lambda: replace_partitions(screened.accepted, self._output, "records", _MONTH),
+            lambda: replace_partitions(screened.rejected, self._output, "quarantine", _MONTH),
+        )
         totals = _totals(records.rows, rejects.rows, months)
         n_stored = sum(month["n_written"] + month["n_rejected"] for month in totals.values())
         n_read = screened.n_accepted + screened.n_rejected

@@ -19,7 +19,7 @@ from recordloom.sinks.files import Written, replace_partitions, write_parquet
 from recordloom.sinks.filesystem import require_new
 from recordloom.sinks.ledger import Ledger, write_report
 from recordloom.sources.tables import read_table, small_table
-from recordloom.workspace import new_folder
+from recordloom.workspace import concurrently, new_folder
 
 _SLICE_TOTALS = (
     "slice_no int, n_rows bigint, min_id bigint, max_id bigint, n_amounts bigint, amount_sum string"
@@ -156,9 +156,12 @@ def _copy_slices(
     ledger: Ledger,
 ) -> None:
     rows = source.where(slicing.covering(numbers)).withColumn("slice_no", slicing.slice_no())
-    copy = replace_partitions(rows, output, "records", "slice_no").rows
-    expected = _control_totals(rows, slicing.key, amount)
-    found = _control_totals(copy.where(F.col("slice_no").isin(*numbers)), slicing.key, amount)
+    copy, expected = concurrently(
+        source.sparkSession,
+        lambda: replace_partitions(rows, output, "records", "slice_no"),
+        lambda: _control_totals(rows, slicing.key, amount),
+    )
+    found = _control_totals(copy.rows.where(F.col("slice_no").isin(*numbers)), slicing.key, amount)
     differing = [number for number in numbers if expected.get(number) != found.get(number)]
     for number in numbers:
         if number not in differing:

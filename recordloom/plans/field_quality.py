@@ -9,7 +9,7 @@ from recordloom.functions.dates import utc_month
 from recordloom.functions.identity import npi_status, ssn_status
 from recordloom.functions.text import comparable, non_blank, or_default, trimmed
 from recordloom.operators.documents import readable_documents
-from recordloom.operators.skew import salted_join
+from recordloom.operators.skew import lookup_join, salted_join
 from recordloom.records import party, provider
 from recordloom.sources.tables import read_table
 from recordloom.workspace import checkpoint_counted
@@ -80,9 +80,8 @@ def practice_address_validation(spark: SparkSession, data_dir: str) -> DataFrame
     verdict = F.when(F.isnull("zip"), "no_zip").when(F.isnull("postal_state"), "unknown_zip")
     for field in ("state", "county", "city"):
         verdict = verdict.when(is_wrong(field), f"wrong_{field}")
-    # The directory has a row per zip, so Spark broadcasts it once it has seen the file's size.
-    located = roles.withColumn("zip", non_blank("zip_part1")).join(directory, "zip", "left")
-    return located.select(
+    located = roles.withColumn("zip", non_blank("zip_part1"))
+    return lookup_join(located, directory, ["zip"], "left").select(
         "entity_id",
         "role_no",
         "zip",

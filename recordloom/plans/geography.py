@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordloom.functions.geo import usable_point
 from recordloom.operators.clustering import fit_centres, nearest_centre
 from recordloom.operators.nearest import nearest_site
+from recordloom.operators.skew import lookup_join
 from recordloom.records import party, provider
 from recordloom.sinks.filesystem import read_json, write_json
 from recordloom.sources.tables import read_table
@@ -22,18 +23,20 @@ def county_provider_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the zip places an address, and a provider counts in each county where it has a role.
     """
-    # The directory has a row per zip, so Spark broadcasts it once it has seen the file's size.
     areas = read_table(spark, data_dir, "postal_areas")
     parties = party.live_parties(read_table(spark, data_dir, "party_records"), "zip")
     roles = provider.current_roles(read_table(spark, data_dir, "provider_records"), "zip_part1")
 
-    homes = parties.select(F.substring("zip", 1, 5).alias("zip")).join(areas, "zip")
-    practices = roles.withColumnRenamed("zip_part1", "zip").join(areas, "zip")
-    residents = areas.groupBy(_COUNTY).agg(F.sum("residents").alias("residents"))
-    members = homes.groupBy(_COUNTY).agg(F.count("*").alias("n_parties"))
-    providers = practices.groupBy(_COUNTY).agg(F.count_distinct("entity_id").alias("n_providers"))
-    counties = residents.join(members, _COUNTY, "left").join(providers, _COUNTY, "left")
-    return counties.fillna(0).selectExpr(
+    homes = parties.selectExpr("left(zip, 5) AS zip", "true AS is_home")
+    practices = roles.selectExpr("zip_part1 AS zip", "entity_id")
+    addresses = homes.unionByName(practices, allowMissingColumns=True)
+    placed = lookup_join(addresses, areas.select("zip", *_COUNTY), ["zip"])
+    counties = placed.unionByName(areas, allowMissingColumns=True).groupBy(_COUNTY)
+    return counties.agg(
+        F.zeroifnull(F.sum("residents")).alias("residents"),
+        F.count("is_home").alias("n_parties"),
+        F.count_distinct("entity_id").alias("n_providers"),
+    ).selectExpr(
         "*",
         "try_divide(n_parties, n_providers) AS parties_per_provider",
         "try_divide(10000 * n_providers, residents) AS providers_per_10k",

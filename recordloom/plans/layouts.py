@@ -76,8 +76,8 @@ def xml_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = read_table(spark, data_dir, "provider_records")
     dated = records.select(utc_month("cell_ts").alias("month"), provider.DOCUMENT)
-    messages = readable_documents(dated, provider.DOCUMENT, {"paths": xml.paths_below("")})
-    paths = F.explode(F.array_append("paths.xml_path", _EVERY_MESSAGE)).alias("xml_path")
+    messages = readable_documents(dated, provider.DOCUMENT, {"paths": xml.path_names("")})
+    paths = F.explode(F.array_append("paths", _EVERY_MESSAGE)).alias("xml_path")
     counts = checkpoint(messages.select("month", paths).groupBy("month", "xml_path").count())
     is_total = F.col("xml_path") == _EVERY_MESSAGE
 

@@ -22,7 +22,7 @@ from recordloom.plans.matching import agreement_keys, standardized
 from recordloom.records import party, provider
 from recordloom.sinks.ledger import write_report
 from recordloom.sources.tables import read_table
-from recordloom.workspace import checkpoint, checkpoint_counted, new_folder
+from recordloom.workspace import checkpoint, checkpoint_counted, checkpoint_each, new_folder
 
 FIELDS = ("first_name", "middle_initial", "last_name", "birth_date", "ssn")
 
@@ -93,8 +93,9 @@ def party_provider_linkage_model(
     read = (*party.NAME_FIELDS, "birth_date", "ssn")
     live = party.live_parties(read_table(spark, data_dir, "party_records"), *read)
     current = provider.current_messages(read_table(spark, data_dir, "provider_records"), *read)
-    parties, n_parties = checkpoint_counted(_identities(live, "rowkey"))
-    providers, n_providers = checkpoint_counted(_identities(current, "entity_id"))
+    (parties, n_parties), (providers, n_providers) = checkpoint_each(
+        _identities(live, "rowkey"), _identities(current, "entity_id")
+    )
 
     rarities, u = _value_statistics(parties, providers)
     pairs = checkpoint(_with_rarity(_candidate_pairs(parties, providers), rarities))

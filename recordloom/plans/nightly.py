@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from recordloom.sinks.files import write_parquet
 from recordloom.sinks.filesystem import list_names
 from recordloom.sinks.ledger import Ledger
 from recordloom.sources.tables import read_table, small_table
-from recordloom.workspace import new_folder
+from recordloom.workspace import concurrently, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -67,17 +68,19 @@ JOBS: dict[str, Callable[[DataFrame, str], Delivery]] = {
 def nightly_extract_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the five extracts and account for every input row as skipped, rejected or written.
 
-    Started again with the same ``output``, it runs only the jobs that did not finish. Each try at
-    a job has a folder of its own, and ``<output>/finished`` names the one that succeeded.
+    The jobs run side by side, and one that fails does not hold up the others. Started again with
+    the same ``output``, it runs only the jobs that did not finish. Each try at a job has a folder
+    of its own, and ``<output>/finished`` names the one that succeeded.
     """
     output = output or new_folder(spark, "nightly")
     ledger = Ledger(spark, f"{output}/finished")
-    finished = ledger.finished()
-    for name in JOBS:
-        if name in finished:
-            log.info("%s: finished earlier", name)
-        else:
-            ledger.record(name, _run_job(name, read_table(spark, data_dir, name), output))
+    if finished := ledger.finished():
+        log.info("finished earlier: %s", ", ".join(finished))
+
+    def run(name: str) -> None:
+        ledger.record(name, _run_job(name, read_table(spark, data_dir, name), output))
+
+    concurrently(spark, *(partial(run, name) for name in JOBS if name not in finished))
     return small_table(spark, ({"source_table": n, **ledger.facts(n)} for n in JOBS), _REPORT)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordloom.functions.dates import SECONDS_PER_DAY
-from recordloom.operators.ordered import last_before, run_starts, scan_in_order
+from recordloom.operators.ordered import last_before, scan_runs
 from recordloom.sources.tables import read_table, small_table
 from recordloom.workspace import checkpoint
 
@@ -132,10 +132,9 @@ def opportunity_status_transitions(spark: SparkSession, data_dir: str) -> DataFr
     # The snapshot row gets a null change id, which sorts before every change.
     history = changes.unionByName(snapshot, allowMissingColumns=True)
 
-    key, order = ["opportunity_id"], ["change_id"]
-    stays = run_starts(history, key, order, ["status_reason_cd"])
-    stay = F.struct("status_reason_cd", "updated_at")
-    moves = scan_in_order(stays, key, order, before=last_before(stay)).where("before IS NOT NULL")
+    key, order, stay = ["opportunity_id"], ["change_id"], F.struct("status_reason_cd", "updated_at")
+    stays = scan_runs(history, key, order, ["status_reason_cd"], before=last_before(stay))
+    moves = stays.where("before IS NOT NULL")
     micros = F.unix_micros("updated_at") - F.unix_micros("before.updated_at")
     return moves.groupBy(
         F.col("before.status_reason_cd").alias("from_reason"),

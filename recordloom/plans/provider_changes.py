@@ -52,16 +52,10 @@ def provider_changed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     A path's content is the list of its leaves' texts inside the provider element, so headers,
     envelopes, prefixes and indentation are no change.
     """
-    messages = provider.identified_messages(
-        read_table(spark, data_dir, "provider_records"), paths=xml.paths_below(provider.PROVIDER)
-    )
-    content = F.map_from_arrays("paths.xml_path", "paths.leaf_texts")
-    compared = scan_in_order(
-        messages.withColumn("paths", F.map_filter(content, lambda _path, texts: F.size(texts) > 0)),
-        ["entity_id"],
-        provider.MESSAGE_ORDER,
-        previous=last_before(F.struct("rowkey", "paths")),
-    )
+    records = read_table(spark, data_dir, "provider_records")
+    messages = provider.identified_messages(records, paths=xml.texts_by_path(provider.PROVIDER))
+    previous = last_before(F.struct("rowkey", "paths"))
+    compared = scan_in_order(messages, ["entity_id"], provider.MESSAGE_ORDER, previous=previous)
 
     def lengths_if_changed(_path: Column, before: Column, after: Column) -> Column:
         lengths = F.struct(

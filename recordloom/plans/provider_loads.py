@@ -17,7 +17,7 @@ from recordloom.functions.arrays import sorted_values
 from recordloom.functions.text import or_default
 from recordloom.operators.documents import screen_documents
 from recordloom.operators.latest import latest
-from recordloom.operators.ordered import count_before, following, run_starts, scan_in_order
+from recordloom.operators.ordered import count_before, following, scan_runs
 from recordloom.operators.ranges import in_range, range_ends
 from recordloom.records import provider
 from recordloom.sinks.store import Changes, Store, Table, editable_table, replacing
@@ -83,10 +83,14 @@ def history_changes(store: Store, load: DataFrame) -> Changes:
     messages = provider.identified_messages(load, "first_name", "last_name", "npi_id", roles=roles)
     with_ids = messages.withColumn("organization_ids", sorted_values("roles.organization_id"))
     states = checkpoint(with_ids.drop("roles").fillna(""))
-    concerned = states.select("entity_id")
-    all_states = STATES.combine(store.look_up(STATES, concerned).unionByName(states))
-    corrections = replacing(store.look_up(VERSIONS, concerned), _versions(all_states))
-    return {STATES: states, VERSIONS: corrections}
+    earliest = states.groupBy("entity_id").agg(F.min("cell_ts").alias("since"))
+    # Versions that ended before the load's earliest message stand, however many there are.
+    reopened = checkpoint(
+        store.look_up(VERSIONS, earliest, lambda rows: rows.where("nvl(valid_to >= since, true)"))
+    )
+    later = store.look_up(STATES, earliest, lambda rows: rows.where("cell_ts >= since"))
+    corrected = _versions(later.unionByName(states), reopened)
+    return {STATES: states, VERSIONS: replacing(reopened, corrected)}
 
 
 def provider_incremental_upsert(
@@ -112,12 +116,18 @@ def provider_history_build(
     return store.read(VERSIONS)
 
 
-def _versions(states: DataFrame) -> DataFrame:
-    key, order = ["entity_id"], ["cell_ts"]
-    starts = run_starts(states.drop("rowkey"), key, order, _STATE)
-    dated = scan_in_order(
-        starts, key, order, n_before=count_before(), valid_to=following(F.col("cell_ts"))
-    )
+def _versions(states: DataFrame, reopened: DataFrame) -> DataFrame:
+    """The versions that the states make, continuing from each provider's first reopened one."""
+    first = latest(reopened.withColumn("age", -F.col("version_no")), ["entity_id"], ["age"])
+    # It stands for all versions up to it. Having no row key, it yields to a state of its instant.
+    start = first.selectExpr("entity_id", "valid_from AS cell_ts", *_STATE, "version_no AS weight")
+    timeline = STATES.combine(states.withColumn("weight", F.lit(1)).unionByName(start, True))
+    running = {"n_before": count_before(F.col("weight")), "valid_to": following(F.col("cell_ts"))}
+    dated = scan_runs(timeline.drop("rowkey"), ["entity_id"], ["cell_ts"], _STATE, **running)
     return dated.selectExpr(
-        "entity_id", "int(n_before + 1) AS version_no", "cell_ts AS valid_from", "valid_to", *_STATE
+        "entity_id",
+        "int(n_before + weight) AS version_no",
+        "cell_ts AS valid_from",
+        "valid_to",
+        *_STATE,
     )

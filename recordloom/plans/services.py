@@ -12,7 +12,7 @@ from recordloom.plans.identifiers import SOURCE_ID, held_spans, identifier_perio
 from recordloom.records import party, service
 from recordloom.sinks.files import replace_table
 from recordloom.sources.tables import read_table
-from recordloom.workspace import checkpoint, checkpoint_counted, new_folder
+from recordloom.workspace import checkpoint, checkpoint_each, concurrently, new_folder
 
 MEMBER_KEY = ("member_system", "member_id")
 
@@ -44,9 +44,15 @@ def service_feed_typed_load(
     """
     output = output or new_folder(spark, "services")
     lines = read_table(spark, data_dir, "pipe_rows")
-    replace_table(service.invalid_services(lines), output, "quarantine")
     dated = corrected_services(lines).withColumn("month_start", F.trunc("service_date", "month"))
-    return replace_table(dated, output, "records", "month_start").rows.drop("month_start")
+    # Rebalancing gathers each month into few files, yet splits one that is too large.
+    by_month = dated.hint("rebalance", "month_start")
+    table, _quarantine = concurrently(
+        spark,
+        lambda: replace_table(by_month, output, "records", "month_start"),
+        lambda: replace_table(service.invalid_services(lines), output, "quarantine"),
+    )
+    return table.rows.drop("month_start")
 
 
 def service_member_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,16 +83,15 @@ def service_provider_resolution(spark: SparkSession, data_dir: str) -> DataFrame
     The outcome is ``matched``, ``ambiguous`` (the holder who started last is named),
     ``out_of_period`` or ``unknown``.
     """
-    services, n_services = checkpoint_counted(
-        service.valid_services(read_table(spark, data_dir, "pipe_rows")).selectExpr(
-            *service.LINE_ORDER,
-            "service_id",
-            "provider_system AS source_name",
-            "provider_id AS source_id",
-            "service_date AS day",
-        )
+    valid = service.valid_services(read_table(spark, data_dir, "pipe_rows")).selectExpr(
+        *service.LINE_ORDER,
+        "service_id",
+        "provider_system AS source_name",
+        "provider_id AS source_id",
+        "service_date AS day",
     )
-    periods = checkpoint(identifier_periods(read_table(spark, data_dir, "provider_records")))
+    held = identifier_periods(read_table(spark, data_dir, "provider_records"))
+    (services, n_services), (periods, _) = checkpoint_each(valid, held)
     holders = fold_periods_on_days(
         services, _holdings(periods), SOURCE_ID, n_providers=F.sum, claim=F.min
     )

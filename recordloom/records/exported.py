@@ -136,7 +136,8 @@ def provider_golden_record(carry_forward: bool = True) -> Record:
 
 def provider_line_layout(*fields: str) -> xml.Layout:
     """In line files the id is all text inside its element, which need not have a value child."""
-    return provider.layout(*fields, entity_id=xml.first(provider.ENTERPRISE_ID))
+    entity_id = xml.first(provider.ENTERPRISE_ID).within("enterpriseID")
+    return provider.layout(*fields, entity_id=entity_id)
 
 
 def provider_line_record() -> Record:

@@ -30,15 +30,15 @@ _OWNER = "/ServiceProviderIDObj/relationshipOwner"
 _LOCATION = "/serviceProviderPracticeLocation"
 
 # Where each field of a message is; its first occurrence counts.
-_MESSAGE_PATHS = {
-    "message_id": "//header/messageID",
-    "entity_id": f"{ENTERPRISE_ID}//value",
-    "first_name": f"{PROFESSIONAL}//name//firstName",
-    "middle_name": f"{PROFESSIONAL}//name//middleName",
-    "last_name": f"{PROFESSIONAL}//name//lastName",
-    "birth_date": f"{PROFESSIONAL}//dateOfBirth",
-    "ssn": f"{PROFESSIONAL}//hCPIDObj//ssn//value",
-    "npi_id": f"{PROFESSIONAL}//hCPIDObj//nonValidatedNPI//value",
+_MESSAGE_FIELDS = {
+    "message_id": xml.first("//header/messageID").within("messageID"),
+    "entity_id": xml.first(f"{ENTERPRISE_ID}//value").within("enterpriseID"),
+    "first_name": xml.first(f"{PROFESSIONAL}//name//firstName").within("firstName"),
+    "middle_name": xml.first(f"{PROFESSIONAL}//name//middleName").within("middleName"),
+    "last_name": xml.first(f"{PROFESSIONAL}//name//lastName").within("lastName"),
+    "birth_date": xml.first(f"{PROFESSIONAL}//dateOfBirth").within("dateOfBirth"),
+    "ssn": xml.first(f"{PROFESSIONAL}//hCPIDObj//ssn//value").within("hCPIDObj"),
+    "npi_id": xml.first(f"{PROFESSIONAL}//hCPIDObj//nonValidatedNPI//value").within("hCPIDObj"),
 }
 IDENTITY_FIELDS = ("first_name", "middle_name", "last_name", "birth_date", "ssn", "npi_id")
 
@@ -66,12 +66,12 @@ IDENTIFIER = {
     "start_date": xml.last("/EffDate/effStartDate"),
     "cancel_date": xml.last("/EffDate/effCancelDate"),
 }
-IDENTIFIERS = xml.each(f"{PROFESSIONAL}//hCPIDObj//otherID", IDENTIFIER)
+IDENTIFIERS = xml.each(f"{PROFESSIONAL}//hCPIDObj//otherID", IDENTIFIER).within("hCPIDObj")
 
 
 def layout(*fields: str, **selectors: xml.Selector) -> xml.Layout:
     """Selectors for ``entity_id`` and the named message fields, followed by any others."""
-    named = {name: xml.first(_MESSAGE_PATHS[name]) for name in ("entity_id", *fields)}
+    named = {name: _MESSAGE_FIELDS[name] for name in ("entity_id", *fields)}
     return {**named, **selectors}
 
 

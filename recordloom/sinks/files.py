@@ -51,8 +51,7 @@ def write_escaped_text(rows: DataFrame, path: str) -> int:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> Written:
     """Write a new Parquet table. Fails if the path exists."""
-    # Rebalancing gathers each partition into few files, yet splits one that is too large.
-    counted, written = observing(rows.hint("rebalance", partition_by) if partition_by else rows)
+    counted, written = observing(rows)
     counted.write.parquet(path, partitionBy=partition_by)
     return Written(rows, path, written.get["n_rows"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordloom.operators.skew import salted_join
+from recordloom.operators.skew import lookup_join
 from recordloom.sinks.filesystem import list_names
 from recordloom.sinks.ledger import Ledger
 from recordloom.workspace import concurrently, observing
@@ -89,12 +89,19 @@ class Store:
         rows = only(self._scan(table, parts))
         return (table.combine(rows) if len(parts) > 1 else rows).drop(_SIGN)
 
-    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The table's current rows that agree with some row of ``keys`` in its columns."""
+    def look_up(self, table: Table, wanted: DataFrame, narrow: Transform = _unchanged) -> DataFrame:
+        """The table's current rows for some keys; a small batch of keys spares it a shuffle.
+
+        ``wanted`` has one row per key, in the columns that it shares with the table. By its other
+        columns, ``narrow`` can leave out the part of a key's history that a batch cannot affect.
+        """
         n_rows = sum(part["n_rows"] for part in self._parts(table))
-        return self.read(
-            table, lambda rows: salted_join(rows, keys.distinct(), keys.columns, n_rows, "semi")
-        )
+
+        def only(rows: DataFrame) -> DataFrame:
+            keys = [name for name in wanted.columns if name in rows.columns]
+            return narrow(lookup_join(rows, wanted, keys, n_rows=n_rows)).select(rows.columns)
+
+        return self.read(table, only)
 
     def commit(self, changes: Changes, **progress: object) -> None:
         """Merge rows into their tables and note the progress, all or nothing."""

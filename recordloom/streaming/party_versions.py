@@ -53,8 +53,10 @@ def _version_changes(store: Store, cells: DataFrame) -> Changes:
     screened = screen_documents(documents, party.DOCUMENT, party.layout(*_FIELDS))
 
     # New documents need the stored statuses, and new statuses may correct stored versions.
-    stored_statuses = store.look_up(STATUSES, screened.accepted.select("rowkey"))
-    stored_versions = store.look_up(VERSIONS, statuses.select("rowkey"))
+    stored_statuses = store.look_up(STATUSES, _earliest(screened.accepted), _in_force_since)
+    stored_versions = store.look_up(
+        VERSIONS, _earliest(statuses), lambda rows: rows.where("cell_ts >= since")
+    )
     versions = stored_versions.unionByName(screened.accepted, allowMissingColumns=True)
     return {
         VERSIONS: _better_pairings(versions, stored_statuses.unionByName(statuses)),
@@ -63,6 +65,16 @@ def _version_changes(store: Store, cells: DataFrame) -> Changes:
     }
 
 
+def _earliest(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("rowkey").agg(F.min("cell_ts").alias("since"))
+
+
+def _in_force_since(statuses: DataFrame) -> DataFrame:
+    """The statuses written after ``since``, and of all the others only the last."""
+    begun = statuses.withColumn("begins", F.greatest("cell_ts", "since"))
+    return latest(begun, ["rowkey", "begins"], ["cell_ts"])
+
+
 def _better_pairings(versions: DataFrame, statuses: DataFrame) -> DataFrame:
     """Versions with the last of these statuses at or before them, unless they have a later one."""
     written = statuses.selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recordloom.operators.skew import salted_join
+from recordloom.operators.skew import lookup_join
 from recordloom.plans.services import MEMBER_KEY, member_owners
 from recordloom.records import service
 from recordloom.sinks.store import Changes, Store, Table
@@ -28,15 +28,16 @@ def keep_enriched_services(
 
     The party master is parsed once, when the stream starts. A line of an unknown member stays.
     """
-    owners, _ = stage(member_owners(party_records, "state"))
+    owners, sizes = stage(member_owners(party_records, "state"))
     kept = (*service.LINE_ORDER, "service_id", "service_date", "amount")
 
     def changes(_store: Store, batch: DataFrame) -> Changes:
         valid = service.valid_services(batch).select(*kept, *MEMBER_KEY)
         valid, n_valid = checkpoint_counted(valid)
         # A small batch is broadcast to pick its owners, which spares the master a shuffle.
-        needed = owners.join(valid.select(*MEMBER_KEY).distinct(), list(MEMBER_KEY), "left_semi")
-        enriched = salted_join(valid, needed, MEMBER_KEY, n_valid, "left")
+        members = valid.select(*MEMBER_KEY).distinct()
+        needed = lookup_join(owners, members, MEMBER_KEY, "semi", sizes["n_rows"])
+        enriched = lookup_join(valid, needed, MEMBER_KEY, "left", n_valid)
         return {
             SERVICES: enriched.selectExpr(*kept, "entity_id", "state AS member_state"),
             QUARANTINE: service.invalid_services(batch),

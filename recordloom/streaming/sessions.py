@@ -60,12 +60,12 @@ def _session_changes(store: Store, batch: DataFrame) -> Changes:
         F.zeroifnull(F.sum(byte_length(provider.DOCUMENT))).alias("n_bytes"),
     )
     pieces = checkpoint(slots.drop("window"))
-    reach = pieces.groupBy(F.col("sender_id").alias("sender")).agg(
+    reach = pieces.groupBy("sender_id").agg(
         (F.min("session_start") - pause).alias("since"),
         (F.max("session_end") + pause).alias("until"),
     )
-    in_reach = F.expr("sender_id = sender AND session_end >= since AND session_start <= until")
-    stored = store.read(SESSIONS, lambda sessions: sessions.join(reach, in_reach, "left_semi"))
+    in_reach = "session_end >= since AND session_start <= until"
+    stored = store.look_up(SESSIONS, reach, lambda sessions: sessions.where(in_reach))
     merged = merge_spans(
         stored.unionByName(pieces),
         ["sender_id"],

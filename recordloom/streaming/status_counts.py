@@ -61,7 +61,7 @@ def read_status_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _count_changes(store: Store, batch: DataFrame) -> Changes:
-    before = store.look_up(COUNTED_AS, batch.select("opportunity_id"))
+    before = store.look_up(COUNTED_AS, batch.select("opportunity_id").distinct())
     after = COUNTED_AS.combine(before.unionByName(batch))
     return {COUNTED_AS: batch, COUNTS: _contributions(before, -1).union(_contributions(after, 1))}
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -51,6 +52,12 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, metrics["n_rows"]
 
 
+def checkpoint_each(*frames: DataFrame) -> list[tuple[DataFrame, int]]:
+    """Checkpoint and count independent results side by side."""
+    jobs = (partial(checkpoint_counted, rows) for rows in frames)
+    return concurrently(frames[0].sparkSession, *jobs)
+
+
 def stage(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like :func:`checkpoint_measured`, but through a Parquet table.
 
@@ -73,6 +80,8 @@ def observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observatio
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that a small one leaves no core idle."""
+    # Settled first, so that the actions do not each choose a folder of their own in local mode.
+    shared_folder(spark)
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

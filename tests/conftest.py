@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from recordloom.operators.skew import ROWS_PER_TASK
+from recordloom.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK
 from recordloom.session import build_session
 from tests.brute_force import Tables
 from tests.odd_tables import make_odd_tables
@@ -36,10 +36,12 @@ def spark():
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Makes any key with more than a few rows count as hot."""
+    """Makes any key with more than a few rows count as hot, and any lookup table as large."""
     spark.conf.set(ROWS_PER_TASK, "8")
+    spark.conf.set(BROADCAST_BYTES, "0")
     yield
     spark.conf.unset(ROWS_PER_TASK)
+    spark.conf.unset(BROADCAST_BYTES)
 
 
 @pytest.fixture(scope="session")

@@ -14,7 +14,16 @@ from recordloom.sinks.files import replace_table
 from recordloom.sinks.store import Store, Table, editable_table, replacing
 from recordloom.sources.tables import read_table
 from tests.brute_force import feeds, parties, providers
-from tests.support import assert_matches_sql, assert_rows, files_in, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    element,
+    files_in,
+    message,
+    rows_of,
+    write_tables,
+)
 
 NUMBERS = Table("numbers", "id bigint")
 LARGEST = Table("largest", "id bigint", lambda rows: rows.agg(F.max("id").alias("id")))
@@ -167,6 +176,26 @@ def test_loads_may_repeat_in_any_order(spark, odd_tables, tmp_path, changes, tab
     assert_rows(store.read(table), expected(odd_tables))
 
 
+def test_a_late_message_reopens_only_the_versions_from_its_time_on(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "history"))
+
+    def load(number: int, names: dict[str, str]):
+        rows = [
+            (f"{number}-{day}", message("P", name=element("lastName", name)), at(day))
+            for day, name in names.items()
+        ]
+        folder = write_tables(tmp_path / str(number), provider_records=rows)
+        return provider_loads.history_changes(store, read_table(spark, folder, "provider_records"))
+
+    store.commit(load(1, {"01-01": "a", "02-01": "b", "03-01": "c", "04-01": "d", "05-01": "e"}))
+    late = load(2, {"04-01": "c"})
+    assert_rows(late[provider_loads.VERSIONS].agg(F.min("version_no")), [(3,)])
+    store.commit(late)
+    versions = store.read(provider_loads.VERSIONS).select("version_no", "last_name", "valid_to")
+    ends = [at("02-01"), at("03-01"), at("05-01"), None]
+    assert_rows(versions, zip([1, 2, 3, 4], "abce", ends))
+
+
 def test_merging_the_same_cells_again_changes_nothing(spark, odd_tables, tmp_path):
     change_logs.party_cell_merge(spark, odd_tables.folder, str(tmp_path))
     again = change_logs.party_cell_merge(spark, odd_tables.folder, str(tmp_path))

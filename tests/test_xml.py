@@ -59,6 +59,29 @@ def test_each_reads_paths_from_its_own_element(select):
     assert found == ((("2", "w"), (None, None)),)
 
 
+@pytest.mark.parametrize(
+    ("document", "expected"),
+    [
+        ("<r><s><v>1</v></s><x><v>2</v></x><p:s><v>3</v>4</p:s><v>5</v></r>", (("1", "3"), 2)),
+        ('<r><s a=">"/><x/></r>', ((), 1)),
+        ("<r><s><v>1</v></s><x><![CDATA[s<x>]]><!-- s<x> --></x></r>", (("1",), 1)),
+        ("<s><v>1</v></s>", (("1",), 1)),
+        ("<r><v>1</v></r>", ((), 0)),
+        ("<r><s><v>1</v></s><x>&</x></r>", None),
+        ("<r><s><v>1</v></s><x>", None),
+    ],
+)
+def test_naming_a_section_changes_no_result(select, document, expected):
+    layout = {"texts": xml.every("//s/v").within("s"), "n": xml.count("//s").within("s")}
+    assert select(document, **layout) == expected
+
+
+@pytest.mark.parametrize("path", ["//a/b", "//ss", "//a/s[beside k='v']"])
+def test_a_section_must_bound_what_the_path_finds(path):
+    with pytest.raises(ValueError, match="no step"):
+        xml.first(path).within("s")
+
+
 def test_a_declared_encoding_does_not_apply_to_decoded_text(select):
     assert select('<?xml version="1.0" encoding="UTF-16"?><r>é</r>', r=xml.first("/r")) == ("é",)
 
