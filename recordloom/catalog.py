@@ -22,8 +22,10 @@ from recordloom.plans import (
     opportunities,
     organizations,
     parties,
+    party_delta,
     provider_changes,
     provider_loads,
+    repair,
     scans,
     services,
     unnest,
@@ -34,6 +36,7 @@ EXTRACTS = (
     exports.party_text_export,
     exports.party_extended_export,
     exports.party_live_export,
+    party_delta.party_delta_export,
     exports.provider_flat_export,
     exports.provider_nested_export,
     exports.provider_golden_export,
@@ -65,6 +68,7 @@ MAINTAINED_TABLES = (
 
 QUALITY_CHECKS = (
     feed_quality.document_quarantine,
+    repair.document_repair,
     feed_quality.sender_feed_scorecard,
     feed_quality.provider_sequence_gaps,
     feed_quality.provider_lines_reconcile,
@@ -75,6 +79,7 @@ QUALITY_CHECKS = (
     field_quality.provider_id_validation,
     field_quality.practice_address_validation,
     field_quality.party_qualifier_any_order,
+    field_quality.provider_carry_over_audit,
     identifiers.provider_identifier_conflicts,
     estimates.approx_document_size_quantiles,
     estimates.approx_frequent_identifiers,

@@ -46,6 +46,11 @@ def document_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     The documents themselves go to ``quarantine``, and each table's counts to ``report.json``.
     """
     output = output or new_folder(spark, "quarantine")
+    return quarantine_documents(spark, data_dir, output).drop("document")
+
+
+def quarantine_documents(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write the feeds' unreadable documents and each table's counts; return the written rows."""
     feeds = _documents_by_table(spark, data_dir)
     labelled = (rows.select(F.lit(name).alias("source_table"), "*") for name, rows in feeds.items())
     checked = spread(reduce(DataFrame.union, labelled)).withColumn("detail", xml.error("document"))
@@ -66,7 +71,7 @@ def document_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     written = write_parquet(rejected, f"{output}/quarantine")
     counts = {name: dict(zip(("n_checked", "n_rejected"), tallies.get[name])) for name in feeds}
     write_report(spark, output, counts)
-    return written.rows.drop("document")
+    return written.rows
 
 
 def sender_feed_scorecard(spark: SparkSession, data_dir: str, late_hours: int = 24) -> DataFrame:

@@ -92,6 +92,35 @@ def practice_address_validation(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def provider_carry_over_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that the golden export gives an entry although an earlier entry holds them.
+
+    A role without an organization name and an identifier without one of its fields get the value
+    before them, which may belong to another organization or system. Entries count from 1 in
+    document order. A carried value that is empty misleads nobody and is left out.
+    """
+    messages = provider.readable_messages(
+        read_table(spark, data_dir, "provider_records"),
+        roles=provider.roles("organization_name"),
+        identifiers=provider.IDENTIFIERS,
+    )
+    carried = ("roles.organization_name", *(f"identifiers.{name}" for name in provider.IDENTIFIER))
+    keys = ["rowkey", "entity_id"]
+    fields = messages.select(*keys, *carried).unpivot(keys, None, "field_name", "entries")
+
+    def borrowed(value: Column, at: Column) -> Column:
+        own = F.transform(F.slice("entries", 1, at), lambda v, n: F.when(v.isNotNull(), n + 1))
+        origin = F.when(value.isNull(), F.array_max(own))
+        return F.struct(
+            (at + 1).alias("entry_no"),
+            origin.alias("from_entry_no"),
+            F.element_at("entries", origin).alias("carried_value"),
+        )
+
+    entries = fields.select(*keys, "field_name", F.inline(F.transform("entries", borrowed)))
+    return entries.where("carried_value != ''")
+
+
 def party_qualifier_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read qualified party fields wherever their qualifier stands, and flag what the exports miss.
 

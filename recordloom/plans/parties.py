@@ -14,7 +14,7 @@ from recordloom.records import party
 from recordloom.sinks.files import replace_table, write_parquet
 from recordloom.sources.keyed import Scan, scan_records
 from recordloom.sources.tables import read_table
-from recordloom.workspace import new_folder
+from recordloom.workspace import checkpoint, new_folder
 
 # The issue that the typed table reports when a column comes out null.
 _ISSUES = {
@@ -67,13 +67,17 @@ def party_crosswalk(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def party_ssn_survivorship(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, members_apart: bool = False
 ) -> DataFrame:
     """Fold the parties that share an SSN into one best record, and write those records.
 
     Each name is the newest that is not blank, the birth date the most frequent, and the address
     the newest that has a street, taken as a whole.
+
+    Only the list of ``rowkeys`` grows with a group. If a catch-all SSN has too many for one row,
+    ``members_apart`` counts them instead and writes them to a table in ``<output>/members``.
     """
+    output = output or new_folder(spark, "survivors")
     address = ("address_line_1", "city", "zip")
     records = read_table(spark, data_dir, "party_records")
     parties = party.live_parties(records, "ssn", "birth_date", *party.NAME_FIELDS, *address)
@@ -83,23 +87,23 @@ def party_ssn_survivorship(
             "birth_date": usable_birth_date("birth_date"),
             **{name: non_blank(name) for name in (*party.NAME_FIELDS, *address)},
         }
-    )
+    ).where("ssn IS NOT NULL")
+    members = F.sort_array(F.collect_list("rowkey")).alias("rowkeys")
+    if members_apart:
+        cleaned, members = checkpoint(cleaned), F.count("*").alias("n_parties")
+        write_parquet(cleaned.select("ssn", "rowkey"), f"{output}/members")
 
     def newest(value: Column | str, having: str) -> Column:
         return F.max_by(value, F.when(F.isnotnull(having), F.struct(*party.RECORD_ORDER)))
 
-    persons = (
-        cleaned.where("ssn IS NOT NULL")
-        .groupBy("ssn")
-        .agg(
-            F.sort_array(F.collect_list("rowkey")).alias("rowkeys"),
-            *(newest(name, having=name).alias(name) for name in party.NAME_FIELDS),
-            F.mode("birth_date", deterministic=True).alias("birth_date"),
-            newest(F.struct(*address), having="address_line_1").alias("address"),
-        )
+    persons = cleaned.groupBy("ssn").agg(
+        members,
+        *(newest(name, having=name).alias(name) for name in party.NAME_FIELDS),
+        F.mode("birth_date", deterministic=True).alias("birth_date"),
+        newest(F.struct(*address), having="address_line_1").alias("address"),
     )
     survivors = persons.select("*", "address.*").drop("address")
-    return write_parquet(survivors, f"{output or new_folder(spark, 'survivors')}/records").rows
+    return write_parquet(survivors, f"{output}/records").rows
 
 
 def party_households(spark: SparkSession, data_dir: str) -> DataFrame:

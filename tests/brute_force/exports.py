@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from tests.brute_force import Tables
 from tests.brute_force.documents import IDENTITY, PERSON, PROVIDER, Message, Node, Party, last_text
+from tests.brute_force.parties import merged_parties
 from tests.support import at
 
 _REGION = ("state", "county", "country", "latitude", "longitude")
+_ADDRESS = ("address_line_1", "address_line_2", "city", "zip", *_REGION)
 
 
 def _named(entity_id: str | None) -> str:
@@ -36,11 +38,26 @@ def party_text_export(tables: Tables):
     return [(party.rowkey, *_with_line(_party(party))) for party in in_range]
 
 
+def _extended(party: Party) -> tuple:
+    chain = ",".join(map(":".join, party.listed_keys))
+    return *_party(party), *party.texts(*_ADDRESS), chain if len(chain) > 2 else ""
+
+
 def party_extended_export(tables: Tables):
-    for party in tables.parties:
-        chain = ",".join(map(":".join, party.listed_keys))
-        address = party.texts("address_line_1", "address_line_2", "city", "zip", *_REGION)
-        yield party.rowkey, *_with_line((*_party(party), *address, chain if len(chain) > 2 else ""))
+    return [(party.rowkey, *_with_line(_extended(party))) for party in tables.parties]
+
+
+def party_delta_export(tables: Tables):
+    before = {party.rowkey: _extended(party) for party in tables.live_parties}
+    after = {key: _extended(party) for key, *_, party in merged_parties(tables) if party.readable}
+    names = ("entity_id", *PERSON, *_ADDRESS, "key_chain")
+    for key in {*before, *after}:
+        if key not in before:
+            yield key, "insert", [], *after[key]
+        elif key not in after:
+            yield key, "delete", [], *before[key]
+        elif changed := [n for n, old, new in zip(names, before[key], after[key]) if old != new]:
+            yield key, "update", changed, *after[key]
 
 
 def party_live_export(tables: Tables):
@@ -171,3 +188,21 @@ def xml_leaf_rows(tables: Tables):
     for party in tables.parties:
         for number, leaf in enumerate(party.top.leaves, 1):
             yield party.rowkey, number, path(leaf), leaf.text
+
+
+def provider_carry_over_audit(tables: Tables):
+    for message in tables.messages:
+        fields = {
+            "organization_name": [role.organization_name for role in message.roles],
+            "source_name": [entry.name for entry in message.entries],
+            "source_id": [entry.value for entry in message.entries],
+            "start_date": [entry.start for entry in message.entries],
+            "cancel_date": [entry.cancel for entry in message.entries],
+        }
+        for name, values in fields.items():
+            origin, carried = None, ""
+            for number, value in enumerate(values, 1):
+                if value is not None:
+                    origin, carried = number, value
+                elif carried:
+                    yield message.rowkey, message.entity_id, name, number, origin, carried

@@ -41,7 +41,9 @@ def cell_column_scan(tables: Tables):
         yield key, status, document, status_ts, xml_ts
 
 
-def party_cell_merge(tables: Tables):
+def merged_parties(tables: Tables):
+    """Key, status, time and document of each party that the cell writes leave undeleted."""
+
     def winners(cell: str, column: str) -> dict[str, tuple]:
         won = {key: versions[-1] for key, versions in _cells(tables, cell).items()}
         for row in tables.rows("party_records"):
@@ -54,10 +56,13 @@ def party_cell_merge(tables: Tables):
     for key in {*statuses, *documents}:
         status_ts, status = statuses.get(key, (None, None))
         xml_ts, document = documents.get(key, (None, None))
-        party = Party(document, SimpleNamespace())
         if status != "Deleted":
-            fields = party.entity_id, party.first_name, party.last_name, party.ssn
-            yield key, status, distinct([status_ts, xml_ts])[-1], party.readable, *fields
+            yield key, status, distinct([status_ts, xml_ts])[-1], Party(document, SimpleNamespace())
+
+
+def party_cell_merge(tables: Tables):
+    for *row, party in merged_parties(tables):
+        yield *row, party.readable, party.entity_id, party.first_name, party.last_name, party.ssn
 
 
 def party_versions(tables: Tables):

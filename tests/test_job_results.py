@@ -21,6 +21,7 @@ from recordloom.plans import (
     opportunities,
     organizations,
     parties,
+    party_delta,
     provider_changes,
     provider_loads,
     scans,
@@ -40,11 +41,13 @@ BRUTE_FORCED = {
         exports.party_text_export,
         exports.party_extended_export,
         exports.party_live_export,
+        party_delta.party_delta_export,
         exports.provider_flat_export,
         exports.provider_nested_export,
         exports.provider_golden_export,
         exports.provider_time_range_export,
         exports.provider_text_roundtrip,
+        field_quality.provider_carry_over_audit,
         mapped.xml_mapped_extract,
         unnest.provider_role_rows,
         unnest.provider_identifier_rows,
@@ -128,6 +131,14 @@ def test_quarantine_lists_every_unreadable_document_with_a_hint(spark, tables):
     assert listed.where("detail IS NULL OR detail = ''").isEmpty()
 
 
+def test_survivors_can_keep_their_members_in_a_table(spark, odd_tables, tmp_path):
+    found = parties.party_ssn_survivorship(spark, odd_tables.folder, str(tmp_path), True)
+    expected = list(expected_parties.party_ssn_survivorship(odd_tables))
+    assert_rows(found, [(ssn, len(keys), *fields) for ssn, keys, *fields in expected])
+    members = [(ssn, key) for ssn, keys, *_ in expected for key in keys]
+    assert_rows(spark.read.parquet(str(tmp_path / "members")), members)
+
+
 def test_column_profile_equals_brute_force(spark, tables):
     types = read_table(spark, tables.folder, "opportunities").dtypes
     profile = opportunities.opportunity_column_profile(spark, tables.folder)

@@ -63,7 +63,7 @@ def test_old_messages_are_dropped_before_the_shuffle(spark, sample_tables):
 def test_signatures_are_not_broadcast_on_the_size_of_their_texts(spark):
     texts = spark.range(9).selectExpr("id AS item", "1 AS block", "concat('text ', id) AS text")
     for pairs in (similarity.trigram_pairs(texts, 0.7), similarity.edit_distance_pairs(texts, 2)):
-        assert re.search(r"SortMergeJoin\s+Left keys \[1\]: \[(band|signature)", plan_of(pairs))
+        assert re.search(r"SortMergeJoin\s+Left keys .*\b(band|signature)#", plan_of(pairs))
 
 
 def test_scratch_folders_lie_in_the_configured_one(spark, monkeypatch):
