@@ -59,16 +59,15 @@ def trigram_pairs(rows: DataFrame, threshold: float, recall: float = 0.995) -> D
 
     trigrams = F.array_distinct(F.regexp_extract_all("value", F.lit("(?s)(?=(...))."), 1))
     values = items.groupBy("value").count().withColumn("trigrams", trigrams)
-    sketch = _sketch(F.transform("trigrams", lambda t: F.xxhash64(t)), n_bands, band_length)
+    sketch = _sketch(F.transform("trigrams", lambda t: F.hash(t)), n_bands, band_length)
     values, n_values = checkpoint_counted(
         values.withColumns({"sketch": sketch, "id": F.monotonically_increasing_id()})
     )
 
     candidates = _likely_pairs(values, n_values * n_bands, threshold)
-    compared = candidates.join(values.select("id", "value", "trigrams"), "id").join(
-        values.selectExpr("id AS other_id", "value AS other", "trigrams AS other_trigrams"),
-        "other_id",
-    )
+    sets = values.select("id", "value", "trigrams").hint("merge")
+    others = sets.toDF("other_id", "other", "other_trigrams")
+    compared = candidates.join(sets, "id").join(others, "other_id")
     shared = F.size(F.array_intersect("trigrams", "other_trigrams"))
     score = shared / (F.size("trigrams") + F.size("other_trigrams") - shared)
     near = compared.where(score >= threshold).select("value", "other", score.alias("score"))
@@ -162,14 +161,15 @@ def _likely_pairs(values: DataFrame, n_banded: int, threshold: float) -> DataFra
 def _sketch(hashes: Column, n_bands: int, band_length: int) -> Column:
     """From a non-empty set of hashes: a key per band of MinHash values, and 128 parity bits."""
     shape = (n_bands, band_length)
-    multipliers = np.random.default_rng(1).integers(1 << 64, size=shape, dtype=np.uint64) | 1
+    multipliers = np.random.default_rng(1).integers(1 << 32, size=shape, dtype=np.uint32) | 1
 
     def sketch(sets: pa.Array) -> pa.Array:
-        members = sets.flatten().to_numpy().view(np.uint64)
+        members = sets.flatten().to_numpy().view(np.uint32)
         starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        keys = np.zeros((n_bands, len(sets)), np.uint64)
+        keys = np.ones((n_bands, len(sets)), np.uint64)
         for key, band in zip(keys, multipliers):
             for multiplier in band:
+                key *= multiplier
                 key += np.minimum.reduceat(members * multiplier, starts)
         offsets = np.arange(len(sets) + 1, dtype=np.int32) * n_bands
         bands = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
