@@ -7,8 +7,9 @@ it can travel to the executors inside the function that uses it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from html import escape
 from itertools import pairwise
-from xml.etree.ElementTree import Element, TreeBuilder, tostring
+from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
 Elements = Sequence[Element]
@@ -75,8 +76,17 @@ def on_one_line(document: bytes) -> str:
     """A readable document with the same elements and texts but no line breaks."""
     if b"\n" not in document and b"\r" not in document:
         return document.decode()
-    markup = tostring(_build_tree(document, len(document))[0], encoding="unicode")
-    return markup.replace("\n", "&#10;").replace("\r", "&#13;")
+    parser, parts = _new_parser(), []
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        listed = "".join(f' {key}="{escape(value)}"' for key, value in attributes.items())
+        parts.append(f"<{name}{listed}>")
+
+    parser.StartElementHandler = start
+    parser.EndElementHandler = lambda name: parts.append(f"</{name}>")
+    parser.CharacterDataHandler = lambda data: parts.append(escape(data, quote=False))
+    parser.Parse(document, True)
+    return "".join(parts).replace("\n", "&#10;").replace("\r", "&#13;")
 
 
 def text(element: Element) -> str:

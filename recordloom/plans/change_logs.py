@@ -17,6 +17,7 @@ from recordloom.sources.tables import SCHEMAS, read_table
 from recordloom.workspace import new_folder
 
 _PARTY_FIELDS = ("entity_id", "first_name", "last_name", "ssn")
+_REMEMBERED_RANGES = 64
 
 # A version's struct begins with what decides between versions, so the greatest one wins.
 PARTIES = Table(
@@ -113,9 +114,12 @@ def catch_up_with_change_log(store: Store, changes: DataFrame, n_batches: int) -
     """Apply whatever a growing change log holds that the store has not seen.
 
     New changes are cut into ranges of change ids. As changes arrive late, the store remembers each
-    range's size, and an old range is applied again if it has grown.
+    range's size, and an old range is applied again if it has grown. The oldest ranges are joined,
+    so that their number stays small.
     """
     applied = dict(store.progress.get("batches", []))
+    for oldest, following in pairwise(sorted(applied)[:-_REMEMBERED_RANGES]):
+        applied[following] += applied.pop(oldest)
     new = in_range(changes, "change_id", max(applied, default=None))
     ends = sorted(applied) + range_ends(new, "change_id", n_batches)
     batch_no = F.size(F.filter(F.lit(ends), lambda end: end < F.col("change_id")))

@@ -11,7 +11,7 @@ from recordloom.functions.identity import zip5
 from recordloom.functions.text import comparable
 from recordloom.operators.classifier import score_with_saved_model, train_and_score
 from recordloom.operators.documents import readable_documents
-from recordloom.operators.skew import HotKeys
+from recordloom.operators.skew import HotKeys, lookup_join
 from recordloom.plans.matching import standardized
 from recordloom.records import party
 from recordloom.sources.tables import read_table
@@ -75,8 +75,11 @@ def score_opportunities(opportunities: DataFrame, folder: str) -> DataFrame:
 
 def _with_both_parties(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """The pairs whose two parties are readable, with their evidence as ``left`` and ``right``."""
-    layout = party.layout(*_COMPARED, "source_keys")
-    parsed = readable_documents(records.select("rowkey", party.DOCUMENT), party.DOCUMENT, layout)
+    named = pairs.select(F.explode(F.array("left_rowkey", "right_rowkey")).alias("rowkey"))
+    # Most parties are in no pair, and need not be parsed.
+    documents = records.select("rowkey", party.DOCUMENT)
+    paired = lookup_join(documents, named.distinct(), ["rowkey"], "semi", documents.count())
+    parsed = readable_documents(paired, party.DOCUMENT, party.layout(*_COMPARED, "source_keys"))
     evidence = F.struct(
         "first_name",
         "last_name",
@@ -88,7 +91,6 @@ def _with_both_parties(pairs: DataFrame, records: DataFrame) -> DataFrame:
         party.complete_keys("source_keys").alias("source_keys"),
     )
     parties = checkpoint(standardized(parsed).select("rowkey", evidence.alias("evidence")))
-    named = pairs.select(F.explode(F.array("left_rowkey", "right_rowkey")).alias("rowkey"))
     often_paired = HotKeys(named, ["rowkey"], 2 * pairs.count())
     for side in ("left", "right"):
         pairs = often_paired.join(pairs, parties.toDF(f"{side}_rowkey", side), [f"{side}_rowkey"])

@@ -20,7 +20,8 @@ def spark():
     session = build_session(
         "recordloom-tests",
         {
-            "spark.master": "local[4]",
+            # Four threads, and a second attempt for a task that fails.
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.driver.memory": "4g",

@@ -226,3 +226,14 @@ def test_a_late_change_reopens_only_its_own_batch(spark, tmp_path):
     n_commits = merge(on_time)
     assert merge([*on_time, 31]) == n_commits + 1
     assert merge([*on_time, 31, 99]) == n_commits + 2
+
+
+def test_old_batches_are_joined_and_still_notice_a_late_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_logs, "_REMEMBERED_RANGES", 1)
+    on_time = list(range(0, 60, 2))
+    for change_ids in (on_time, [*on_time, 1]):
+        folder = write_tables(tmp_path, opportunity_changes=[(n, "I", n) for n in change_ids])
+        merged = change_logs.opportunity_change_merge(spark, folder, f"{tmp_path}/out", n_batches=4)
+        assert_rows(merged.select("opportunity_id"), [(n,) for n in change_ids])
+    sizes = [size for _, size in Store(spark, f"{tmp_path}/out").progress["batches"]]
+    assert (len(sizes), sum(sizes)) == (2, 31)

@@ -92,6 +92,14 @@ def test_very_deep_documents_are_read(select):
     assert (text, path, leaf) == ("x", "/a[1]" * 3000, "x")
 
 
+def test_a_document_goes_on_one_line_however_deep_it_is(spark):
+    def nested(inner: str) -> str:
+        return '<p:a xmlns:p="urn:&amp;">' * 3000 + inner + "</p:a>" * 3000
+
+    rows = spark.createDataFrame([(nested("1\r\n<![CDATA[<\n]]>&#13;"),)], "document string")
+    assert rows_of(rows.select(xml.on_one_line("document"))) == [(nested("1&#10;&lt;&#10;&#13;"),)]
+
+
 @pytest.mark.parametrize(
     "document",
     [None, "", "<r><a>1</a>", "<r><a>1</a></R>", "<r><a>1</a>&</r>", "<a>1</a><a/>", "<a>\x01</a>"],
