@@ -1,7 +1,13 @@
-"""The jobs on the standard tables, by subject, as the command line offers them."""
+"""The batch jobs by subject and the streams by name, as the command line offers them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
 from recordloom.plans import (
     backfill,
     change_logs,
@@ -30,6 +36,14 @@ from recordloom.plans import (
     services,
     unnest,
 )
+from recordloom.streaming.dedup import keep_unique_messages, read_unique_messages
+from recordloom.streaming.directory import keep_directory, read_directory
+from recordloom.streaming.feed_health import keep_hourly_health, read_hourly_health
+from recordloom.streaming.line_files import keep_line_records, read_file_ledger
+from recordloom.streaming.party_versions import keep_party_versions, read_party_versions
+from recordloom.streaming.services import keep_enriched_services, read_enriched_services
+from recordloom.streaming.sessions import keep_sessions, read_sessions
+from recordloom.streaming.status_counts import keep_status_counts, read_status_counts
 
 EXTRACTS = (
     nightly.nightly_extract_run,
@@ -116,3 +130,33 @@ REPORTS = (
 )
 
 JOBS = (*EXTRACTS, *MAINTAINED_TABLES, *QUALITY_CHECKS, *MATCHING, *REPORTS)
+
+
+@dataclass(frozen=True)
+class Stream:
+    """How to keep a stored table and how to read it.
+
+    ``arriving`` is the standard table whose files arrive, or None for text files. The job is also
+    handed the ``fixed`` tables.
+    """
+
+    keep: Callable[..., StreamingQuery]
+    read: Callable[[SparkSession, str], DataFrame]
+    arriving: str | None
+    fixed: tuple[str, ...] = ()
+
+
+STREAMS = {
+    "provider-directory": Stream(keep_directory, read_directory, "provider_records"),
+    "message-dedup": Stream(keep_unique_messages, read_unique_messages, "provider_records"),
+    "feed-health": Stream(keep_hourly_health, read_hourly_health, "provider_records"),
+    "sender-sessions": Stream(keep_sessions, read_sessions, "provider_records"),
+    "party-versions": Stream(keep_party_versions, read_party_versions, "party_cells"),
+    "line-files": Stream(keep_line_records, read_file_ledger, None),
+    "services": Stream(
+        keep_enriched_services, read_enriched_services, "pipe_rows", ("party_records",)
+    ),
+    "status-counts": Stream(
+        keep_status_counts, read_status_counts, "opportunity_changes", ("opportunities",)
+    ),
+}

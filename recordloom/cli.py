@@ -22,28 +22,6 @@ from recordloom.sources.database import Database, read_database_table
 from recordloom.sources.keyed import Scan, rows_from_cells
 from recordloom.sources.landing import watch_files, watch_table
 from recordloom.sources.tables import read_table
-from recordloom.streaming import (
-    dedup,
-    directory,
-    feed_health,
-    line_files,
-    party_versions,
-    services,
-    sessions,
-    status_counts,
-)
-
-# Per stream: its job, the table whose files arrive (None for text), and any fixed tables it reads.
-_STREAMS = {
-    "provider-directory": (directory.keep_directory, "provider_records"),
-    "message-dedup": (dedup.keep_unique_messages, "provider_records"),
-    "feed-health": (feed_health.keep_hourly_health, "provider_records"),
-    "sender-sessions": (sessions.keep_sessions, "provider_records"),
-    "party-versions": (party_versions.keep_party_versions, "party_cells"),
-    "line-files": (line_files.keep_line_records, None),
-    "services": (services.keep_enriched_services, "pipe_rows", "party_records"),
-    "status-counts": (status_counts.keep_status_counts, "opportunity_changes", "opportunities"),
-}
 
 _FLAT_RECORDS = ("party", "party-extended", "provider-flat")
 _NESTED_RECORDS = ("provider-nested", "provider-golden", "mapped")
@@ -86,7 +64,9 @@ def build_parser() -> ArgumentParser:
 def _export_options(command: ArgumentParser) -> None:
     option = command.add_argument
     option("record", choices=_FLAT_RECORDS + _NESTED_RECORDS)
-    option("--table", required=True, help="Parquet path of the keyed table")
+    table = command.add_mutually_exclusive_group(required=True).add_argument
+    table("--table", help="Parquet path of the keyed table")
+    table("--source", type=_settings_in, help="file of format= and options of any Spark connector")
     option("--output", required=True, help="a folder that does not exist yet")
     option("--column", help="column of the documents (default: raw_xml or raw_msg)")
     option("--family", help="the table holds one row per cell; read this column family")
@@ -115,7 +95,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     column = args.column or (party if args.record.startswith("party") else provider).DOCUMENT
     file_format = args.format or ("text" if args.record in _FLAT_RECORDS else "parquet")
     scan = Scan(args.start, args.stop, args.since, args.until, args.drop_status)
-    table = spark.read.parquet(args.table)
+    table = spark.read.parquet(args.table) if args.table else spark.read.load(**args.source)
     if args.family:
         table = rows_from_cells(table, args.family, [column, party.STATUS_CELL], scan)
     exports.export_table(
@@ -217,31 +197,37 @@ def _run_options(command: ArgumentParser) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a job on the standard tables and show the first rows of its result."""
     settings = {name: getattr(args, name) for name in _job_settings(args.job)}
-    result = args.job(spark, args.data_dir, **settings)
-    (write_parquet(result, args.save).rows if args.save else result).show()
+    _save_and_show(args.job(spark, args.data_dir, **settings), args.save)
 
 
 def _stream_options(command: ArgumentParser) -> None:
     streams = command.add_subparsers(dest="stream", required=True, metavar="STREAM")
-    for name, (job, _arriving, *fixed) in _STREAMS.items():
-        option = _add_command(streams, name, job).add_argument
+    for name, stream in catalog.STREAMS.items():
+        option = _add_command(streams, name, stream.keep).add_argument
         option("--landing", required=True, help="folder in which the files arrive")
         option("--output", required=True, help="give the same folder to resume")
         option("--every", help="such as '5 minutes' (default: take what is there, then end)")
         option("--files-per-batch", type=int)
-        if fixed:
-            option("--data-dir", required=True, help=f"folder that holds {', '.join(fixed)}")
+        option("--save", help="at the end, write the table to this new Parquet folder")
+        if stream.fixed:
+            option("--data-dir", required=True, help=f"folder that holds {', '.join(stream.fixed)}")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current from the files that arrive in a folder."""
-    job, arriving, *fixed = _STREAMS[args.stream]
-    if arriving is None:
+    stream = catalog.STREAMS[args.stream]
+    if stream.arriving is None:
         rows = watch_files(spark, args.landing, args.files_per_batch)
     else:
-        rows = watch_table(spark, args.landing, arriving, args.files_per_batch)
-    tables = (read_table(spark, args.data_dir, name) for name in fixed)
-    job(rows, *tables, args.output, args.every).awaitTermination()
+        rows = watch_table(spark, args.landing, stream.arriving, args.files_per_batch)
+    tables = (read_table(spark, args.data_dir, name) for name in stream.fixed)
+    stream.keep(rows, *tables, args.output, args.every).awaitTermination()
+    if args.save:
+        _save_and_show(stream.read(spark, args.output), args.save)
+
+
+def _save_and_show(result: DataFrame, folder: str | None) -> None:
+    (write_parquet(result, folder).rows if folder else result).show()
 
 
 def _add_command(commands, name: str, function: Callable) -> ArgumentParser:
@@ -276,8 +262,12 @@ def _settings(text: str) -> dict[str, str]:
     return {name.strip(): value.strip() for name, _, value in lines if name.strip()}
 
 
+def _settings_in(path: str) -> dict[str, str]:
+    return _settings(Path(path).read_text(encoding="utf-8"))
+
+
 def _database(path: str) -> Database:
-    options = _settings(Path(path).read_text(encoding="utf-8"))
+    options = _settings_in(path)
     if "url" not in options:
         raise ValueError("the connection needs a url")
     return Database(options.pop("url"), options)

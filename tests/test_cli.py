@@ -59,6 +59,14 @@ def test_a_mapped_export_reads_its_mapping_from_json(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/output/records"), [("1", "F", "-")])
 
 
+def test_an_export_reads_through_any_connector(spark, tmp_path):
+    table = spark.createDataFrame([("1", b"<EntityId>E1</EntityId>")], ["rowkey", "raw_xml"])
+    table.write.orc(f"{tmp_path}/table")
+    (tmp_path / "source").write_text(f"format=orc\npath={tmp_path}/table\nmergeSchema=true\n")
+    cli.main(["export", "party", f"--source={tmp_path}/source", f"--output={tmp_path}/out"], spark)
+    assert text_of(tmp_path / "out" / "records") == "E1||||2999-01-01|\n"
+
+
 def test_text_files_are_exported_streamed_and_converted(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.xml").write_text(f"  {message('P;1')}\t\n")
@@ -89,9 +97,10 @@ def test_sql_runs_over_a_named_table_and_leaves_no_view(spark, tmp_path, capsys)
     assert not spark.catalog.dropTempView("deals")
 
 
-def test_a_stream_reads_its_fixed_tables(spark, tmp_path):
+def test_a_stream_reads_its_fixed_tables_and_saves_its_own(spark, tmp_path):
     folder = write_tables(tmp_path, opportunities=[(1,), (2,)])
     write_file(tmp_path / "landing" / "a.parquet", "opportunity_changes", [(1, "D", 2)])
-    options = [f"--{name}={tmp_path}/{name}" for name in ("landing", "output")]
+    options = [f"--{name}={tmp_path}/{name}" for name in ("landing", "output", "save")]
     cli.main(["stream", "status-counts", "--data-dir", folder, *options], spark)
     assert_rows(status_counts.read_status_counts(spark, f"{tmp_path}/output"), [(None, 1, None)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/save"), [(None, 1, None)])
