@@ -13,7 +13,7 @@ SEPARATOR = "|"
 
 # What an escaped line writes for the characters that would break it, and for a null field. The
 # byte order mark is among them because text readers drop it at the start of a file.
-_ESCAPES = {"%": "%25", SEPARATOR: "%7C", "\n": "%0A", "\r": "%0D", "﻿": "%EF%BB%BF"}
+_ESCAPES = {"%": "%25", SEPARATOR: "%7C", "\n": "%0A", "\r": "%0D", "\ufeff": "%EF%BB%BF"}
 _ESCAPED_NULL = "%N"
 
 

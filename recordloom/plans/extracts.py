@@ -156,12 +156,12 @@ def _copy_slices(
     ledger: Ledger,
 ) -> None:
     rows = source.where(slicing.covering(numbers)).withColumn("slice_no", slicing.slice_no())
-    copy, expected = concurrently(
+    copy = replace_partitions(rows, output, "records", "slice_no").rows
+    expected, found = concurrently(
         source.sparkSession,
-        lambda: replace_partitions(rows, output, "records", "slice_no"),
         lambda: _control_totals(rows, slicing.key, amount),
+        lambda: _control_totals(copy.where(F.col("slice_no").isin(*numbers)), slicing.key, amount),
     )
-    found = _control_totals(copy.rows.where(F.col("slice_no").isin(*numbers)), slicing.key, amount)
     differing = [number for number in numbers if expected.get(number) != found.get(number)]
     for number in numbers:
         if number not in differing:

@@ -27,14 +27,14 @@ def county_provider_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     parties = party.live_parties(read_table(spark, data_dir, "party_records"), "zip")
     roles = provider.current_roles(read_table(spark, data_dir, "provider_records"), "zip_part1")
 
-    homes = parties.selectExpr("left(zip, 5) AS zip", "true AS is_home")
+    homes = parties.groupBy(F.substring("zip", 1, 5).alias("zip")).count()
     practices = roles.selectExpr("zip_part1 AS zip", "entity_id")
     addresses = homes.unionByName(practices, allowMissingColumns=True)
     placed = lookup_join(addresses, areas.select("zip", *_COUNTY), ["zip"])
     counties = placed.unionByName(areas, allowMissingColumns=True).groupBy(_COUNTY)
     return counties.agg(
         F.zeroifnull(F.sum("residents")).alias("residents"),
-        F.count("is_home").alias("n_parties"),
+        F.zeroifnull(F.sum("count")).alias("n_parties"),
         F.count_distinct("entity_id").alias("n_providers"),
     ).selectExpr(
         "*",

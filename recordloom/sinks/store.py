@@ -1,7 +1,7 @@
 """Parquet tables that incremental and streaming jobs keep current.
 
 A job never rewrites a table in order to change it. It adds a folder of changes, and readers
-combine the folders, so a batch costs what the batch holds and not what the table holds. A folder
+combine the folders, so a batch writes what the batch holds and not what the table holds. A folder
 counts once a ledger entry names it: a job that stops half-way leaves the earlier tables readable,
 and all tables of a store move forward together. A store has one writer at a time.
 """

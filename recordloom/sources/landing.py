@@ -14,6 +14,9 @@ from recordloom.sources.tables import SCHEMAS
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default Spark passes over a file stamped a week before the newest, as a moved one can be.
+_ANY_AGE = "36500d"
+
 # The characters * ? [ \ ] { } as a URI spells them.
 _PATTERN_CHARACTER = r"\*|%3F|%5[BCD]|%7[BD]"
 
@@ -40,5 +43,5 @@ def paths_of(batch: DataFrame) -> list[str]:
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

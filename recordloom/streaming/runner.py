@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from recordloom.sinks.filesystem import exists
 from recordloom.sinks.store import Changes, Store
 
 
@@ -18,7 +19,7 @@ def start(writer: DataStreamWriter, output: str, every: str | None) -> Streaming
     off what has arrived and then ends, which suits a scheduler.
     """
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return paced.option("checkpointLocation", f"{output}/checkpoint").start()
+    return paced.option("checkpointLocation", _position(output)).start()
 
 
 def keep_store(
@@ -33,6 +34,9 @@ def keep_store(
     After a stop Spark offers the last batch again. Its number was committed together with its
     changes, so the store knows whether it still needs it.
     """
+    spark, position = rows.sparkSession, _position(output)
+    if "batch_id" in Store(spark, output).progress and not exists(spark, position):
+        raise FileNotFoundError(f"without {position}, new batches would be taken for old ones")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output)
@@ -59,3 +63,7 @@ def stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _position(output: str) -> str:
+    return f"{output}/checkpoint"

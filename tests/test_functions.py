@@ -76,7 +76,7 @@ def test_only_whole_fields_are_quoted(check):
 
 
 def test_escaped_lines_read_back_exactly(check):
-    pairs = [("a|b", "\r\n"), ("%7C", "%N"), (None, ""), ("﻿\\", '"%25')]
+    pairs = [("a|b", "\r\n"), ("%7C", "%N"), (None, ""), ("\ufeff\\", '"%25')]
 
     def there_and_back(pair):
         return delimited.unescaped_fields(delimited.escaped_line([pair[0], pair[1]]))
