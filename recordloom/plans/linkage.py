@@ -3,8 +3,10 @@
 The model is that of Fellegi and Sunter ("A theory for record linkage", 1969). For each field, *m*
 is the chance that one person's two records agree and *u* the chance that unrelated records do.
 Agreement counts for as much as the shared value is rare, so a common name or a much-used date
-proves little. *m* and the share of true links are fitted by expectation-maximization on the counts
-of agreement patterns, whose number does not grow with the data.
+proves little. Relatives are a third kind of pair (Winkler, "Comparative analysis of record linkage
+decision rules", 1992); otherwise twins would pass for one person. *m* and each kind's share are
+fitted by expectation-maximization on the counts of agreement patterns, whose number does not grow
+with the data.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.functions.text import comparable
+from recordloom.operators.latest import latest
 from recordloom.operators.skew import balanced_join, salted_join
 from recordloom.plans.matching import agreement_keys, standardized
 from recordloom.records import party, provider
@@ -26,6 +29,9 @@ from recordloom.workspace import checkpoint, checkpoint_counted, checkpoint_each
 
 FIELDS = ("first_name", "middle_initial", "last_name", "birth_date", "ssn")
 
+# The kinds of related pair, and the fields on which each agrees more often than by chance.
+KINDS = {"same": FIELDS, "relatives": ("last_name", "birth_date")}
+
 # A pair is considered if it agrees on all fields of one of these sets. Each set has two fields, so
 # that no placeholder value or common name pairs everyone who has it.
 CANDIDATE_KEYS = (
@@ -35,6 +41,8 @@ CANDIDATE_KEYS = (
     ("birth_date", "last_name"),
     ("birth_date", "first_name"),
 )
+# These sets are enough where they point to a single provider. Among several they could not choose.
+WEAK_KEYS = (("ssn",), ("first_name", "last_name"))
 
 _PAIR = ("rowkey", "provider_entity_id")
 _MAX_ITERATIONS = 500
@@ -43,43 +51,52 @@ _CONVERGED = 1e-9
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """The chances *m* and *u* per field, and the chance that a random pair is one person."""
+    """Per kind, the chance that a random pair is of it and its *m* per field; and *u* per field."""
 
-    m: dict[str, float]
+    prior: dict[str, float]
+    m: dict[str, dict[str, float]]
     u: dict[str, float]
-    prior: float
 
-    def weight(self) -> Column:
-        """A pair's evidence in bits, from its ``rarity`` and its agreement on each field."""
-        return F.col("rarity") + sum(
-            F.when(F.col(name), math.log2(self.m[name]))
-            .when(~F.col(name), math.log2((1 - self.m[name]) / (1 - self.u[name])))
+    def weight(self, kind: str) -> Column:
+        """The evidence in bits that a pair is of this kind rather than unrelated."""
+        return F.col("rarity")[kind] + sum(
+            F.when(F.col(name), math.log2(m))
+            .when(~F.col(name), math.log2((1 - m) / (1 - self.u[name])))
             .otherwise(0.0)
-            for name in FIELDS
+            for name, m in self.m[kind].items()
         )
 
-    def probability(self, weight: Column) -> Column:
-        """The chance that a pair of this weight is one person."""
-        return 1 / (1 + F.pow(2.0, -weight) * ((1 - self.prior) / self.prior))
+    def probability(self, kind: str) -> Column:
+        """The chance that a pair is of this kind."""
+        odds = {name: prior * F.pow(2.0, self.weight(name)) for name, prior in self.prior.items()}
+        return odds[kind] / sum(odds.values(), 1 - sum(self.prior.values()))
 
 
 def fit_linkage_model(pairs: DataFrame, u: dict[str, float], n_possible: int) -> LinkageModel:
-    """Fit *m* and the prior to the candidate pairs, out of so many possible pairs."""
-    patterns = pairs.groupBy(*FIELDS, F.rint("rarity")).count().collect()
-    table = np.array(patterns, dtype=float).reshape(-1, len(FIELDS) + 2)
-    flags, rarity, counts = table[:, :-2], table[:, -2], table[:, -1]
+    """Fit *m* and the priors to the candidate pairs, out of so many possible pairs."""
+    rounded = (F.rint(F.col("rarity")[kind]) for kind in KINDS)
+    patterns = pairs.groupBy(*FIELDS, *rounded).count().collect()
+    table = np.array(patterns, dtype=float).reshape(-1, len(FIELDS) + len(KINDS) + 1)
+    flags, rarity, counts = np.hsplit(table, [len(FIELDS), -1])
     agrees, differs = flags == 1, flags == 0
-    by_chance = np.array([u[name] for name in FIELDS])
+    # From here on, each array has a column per kind.
+    by_chance = np.array([[u[name]] for name in FIELDS])
+    matters = np.array([[name in fields for fields in KINDS.values()] for name in FIELDS])
 
-    m, prior = np.full(len(FIELDS), 0.9), _smoothed(counts.sum() / 2, n_possible)
+    m, shares = np.full(matters.shape, 0.9), np.tile(counts / (len(KINDS) + 1), len(KINDS))
     for _ in range(_MAX_ITERATIONS):
-        weights = rarity + agrees @ np.log2(m) + differs @ np.log2((1 - m) / (1 - by_chance))
-        links = counts / (1 + np.exp2(-weights) * (1 - prior) / prior)
-        before, m = m, _smoothed(links @ agrees, links @ (agrees | differs))
-        prior = _smoothed(links.sum(), n_possible)
+        prior = (shares.sum(axis=0) + 1) / (n_possible + len(KINDS) + 1)
+        if_equal, if_not = matters * np.log2(m), matters * np.log2((1 - m) / (1 - by_chance))
+        odds = prior * np.exp2(rarity + agrees @ if_equal + differs @ if_not)
+        shares = counts * odds / (odds.sum(axis=1, keepdims=True) + 1 - prior.sum())
+        before, m = m, _smoothed(agrees.T @ shares, (agrees | differs).T @ shares)
         if np.abs(m - before).max() < _CONVERGED:
             break
-    return LinkageModel(dict(zip(FIELDS, m.tolist())), u, float(prior))
+    fitted = {
+        kind: {name: m[FIELDS.index(name), at].item() for name in fields}
+        for at, (kind, fields) in enumerate(KINDS.items())
+    }
+    return LinkageModel(dict(zip(KINDS, prior.tolist())), fitted, u)
 
 
 def party_provider_linkage_model(
@@ -102,10 +119,11 @@ def party_provider_linkage_model(
     model = fit_linkage_model(pairs, u, n_parties * n_providers)
     write_report(spark, output or new_folder(spark, "linkage"), asdict(model))
 
-    probability = model.probability(F.col("match_weight"))
-    return pairs.select(*_PAIR, model.weight().alias("match_weight")).withColumns(
-        {"match_probability": probability, "is_link": probability > 0.5}
-    )
+    return pairs.select(
+        *_PAIR,
+        model.weight("same").alias("match_weight"),
+        model.probability("same").alias("match_probability"),
+    ).withColumn("is_link", F.col("match_probability") > 0.5)
 
 
 def _smoothed(hits, trials):
@@ -143,9 +161,14 @@ def _candidate_pairs(parties: DataFrame, providers: DataFrame) -> DataFrame:
     """Each pair once, with the party's ``values`` and whether each field agrees, if known."""
 
     def keyed(persons: DataFrame, side: str) -> DataFrame:
-        return agreement_keys(persons.withColumn(side, F.struct("*")), CANDIDATE_KEYS, side)
-
-    met = balanced_join(keyed(parties, "party"), keyed(providers, "provider"), ["set_no", "values"])
+        whole = persons.withColumn(side, F.struct("*"))
+        return agreement_keys(whole, CANDIDATE_KEYS + WEAK_KEYS, side)
+
+    key, is_weak = ["set_no", "values"], F.col("set_no") >= len(CANDIDATE_KEYS)
+    offered = keyed(providers, "provider")
+    weak = latest(offered.where(is_weak), key, ["provider"], n_providers=F.count("*"))
+    single = weak.where("n_providers = 1").select(offered.columns)
+    met = balanced_join(keyed(parties, "party"), offered.where(~is_weak).union(single), key)
     return met.select(
         "party.rowkey",
         F.col("provider.entity_id").alias("provider_entity_id"),
@@ -155,9 +178,14 @@ def _candidate_pairs(parties: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def _with_rarity(pairs: DataFrame, rarities: DataFrame) -> DataFrame:
-    """Each pair with the summed rarity of the values on which it agrees."""
+    """Each pair with the summed rarity of its agreeing values, over the fields of each kind."""
     pairs, n_pairs = checkpoint_counted(pairs)
     values = pairs.select(*_PAIR, *FIELDS, F.posexplode("values").alias("field_no", "value"))
     agreed = values.where(F.array(*FIELDS)[F.col("field_no")])
     weighed = salted_join(agreed, rarities, ["field_no", "value"], n_pairs)
-    return weighed.groupBy(*_PAIR, *FIELDS).agg(F.sum("rarity").alias("rarity"))
+
+    def total(kind: str) -> Column:
+        counts = F.col("field_no").isin(*map(FIELDS.index, KINDS[kind]))
+        return F.sum(F.when(counts, F.col("rarity")).otherwise(0.0)).alias(kind)
+
+    return weighed.groupBy(*_PAIR, *FIELDS).agg(F.struct(*map(total, KINDS)).alias("rarity"))

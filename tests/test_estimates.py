@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from collections import Counter
 from itertools import product
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from recordloom.sources.tables import read_table
 from tests.brute_force import parties, providers
 from tests.brute_force.documents import Document
 from tests.brute_force.values import distinct, grouped, month, point, size
-from tests.support import assert_rows, at, message, rows_of, text_of, write_tables
+from tests.support import assert_rows, at, element, message, rows_of, text_of, write_tables
 
 
 def area_under_roc(scored: list[tuple[bool | None, float]]) -> float:
@@ -194,6 +195,40 @@ def test_linkage_without_labels_finds_what_the_rules_find(spark, sample_tables,
     assert chance["ssn"] < chance["middle_initial"]
 
 
+def test_linkage_finds_known_links_among_twins_and_typos(spark, tmp_path):
+    # The persons are made up for the test. Two at a time are twins, who differ in name and SSN.
+    draw = random.Random(1)
+
+    def described(number: int) -> list[str]:
+        family = number // 2
+        born = f"{1940 + family % 50}-0{1 + family % 7}-15"
+        values = f"first{number % 61}", f"last{family % 83}", born, str(900_000_000 + number)
+        return [draw.choice([value] * 18 + ["", value + "x"]) for value in values]
+
+    def as_party(first: str, last: str, born: str, ssn: str) -> str:
+        preferred = element("NameUsageValue", "Preferred")
+        kind = element("IdentificationValue", "Social Security Number")
+        name = element("TCRMPersonNameBObj", preferred, GivenNameOne=first, LastName=last)
+        number = element("TCRMPartyIdentificationBObj", kind, IdentificationNumber=ssn)
+        return element("Party", name, number, BirthDate=born)
+
+    def as_provider(key: str, first: str, last: str, born: str, ssn: str) -> str:
+        name = element("name", firstName=first, lastName=last)
+        return message(key, name, dateOfBirth=born, hCPIDObj=element("ssn", value=ssn))
+
+    members, practising, day = range(400), range(0, 600, 3), at("01-01")
+    folder = write_tables(
+        tmp_path,
+        party_records=[(str(n), None, as_party(*described(n)), day) for n in members],
+        provider_records=[(str(n), as_provider(str(n), *described(n)), day) for n in practising],
+    )
+    pairs = linkage.party_provider_linkage_model(spark, folder)
+    links = {row[:2] for row in rows_of(pairs.where("is_link"))}
+    true = {(str(n), str(n)) for n in practising if n in members}
+    assert len(links & true) >= 0.95 * len(true)
+    assert len(links & true) >= 0.95 * len(links)
+
+
 def test_linkage_gives_each_pair_one_probability(spark, tables):
     rows = rows_of(linkage.party_provider_linkage_model(spark, tables.folder))
     assert len({row[:2] for row in rows}) == len(rows)
