@@ -84,7 +84,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return [_plain(row) for row in table.to_pylist()]
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The result has exactly these rows, in any order."""
     actual, wanted = Counter(rows_of(result)), Counter(map(_plain, expected))
     unexpected, missing = list(actual - wanted), list(wanted - actual)
@@ -94,13 +94,13 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     )
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """The result has the columns and rows that DuckDB gives for SQL over a folder's tables."""
     database = duckdb.connect()
     for table in SCHEMAS:
         database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     expected = pa.table(database.sql(sql))
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_rows(result, rows_of(expected))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from recordloom.plans import (
@@ -110,14 +112,34 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs() -> dict[tuple, Future]:
+    return {}
+
+
+@pytest.fixture
+def result(spark, tables, job, runs, request):
+    """The job's rows. The first test on a set of tables runs all selected jobs side by side."""
+
+    def run(selected):
+        return selected(spark, tables.folder).toArrow()
+
+    if (tables, job) not in runs:
+        tests = (test for test in request.session.items if "result" in test.fixturenames)
+        with ThreadPoolExecutor(4) as pool:
+            for selected in dict.fromkeys(test.callspec.params["job"] for test in tests):
+                runs[tables, selected] = pool.submit(run, selected)
+    return runs[tables, job].result()
+
+
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_equals_brute_force(spark, tables, job):
-    assert_rows(job(spark, tables.folder), EXPECTED[job](tables))
+def test_job_equals_brute_force(tables, job, result):
+    assert_rows(result, EXPECTED[job](tables))
 
 
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_job_equals_its_sql(spark, tables, job):
-    assert_matches_sql(job(spark, tables.folder), STATED_IN_SQL[job], tables.folder)
+def test_job_equals_its_sql(tables, job, result):
+    assert_matches_sql(result, STATED_IN_SQL[job], tables.folder)
 
 
 @pytest.mark.parametrize("job", EXPECTED)
