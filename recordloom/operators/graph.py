@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.operators.skew import HotKeys, salted_join
-from recordloom.workspace import stage
+from recordloom.workspace import release, stage, stage_counted
 
 _LEVELS_PER_UNION = 16
 
@@ -17,43 +17,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges ``(node, other)``, every linked ``node`` with its ``component``.
 
     A component is named after one of its nodes. In each pass every node joins the neighbour of
-    lowest random priority, which shrinks any graph by a constant factor, and finished components
-    drop out (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    lowest priority, and finished components drop out. Random priorities shrink any graph by a
+    constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The result is a staged table.
     """
     flipped = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    both_ways = F.array(F.struct("node", "other"), flipped)
-    edges, sizes = stage(edges.where("node != other").select(F.inline(both_ways)).distinct())
+    both_ways = F.inline(F.array(F.struct("node", "other"), flipped))
+    edges, n_edges = stage_counted(edges.where("node != other").select(both_ways).distinct())
     passes = []
-    while sizes["n_rows"]:
-        leaders, leader_sizes = stage(_leaders(edges, seed=len(passes)))
-        passes.append((leaders, leader_sizes["n_rows"]))
-        hubs = HotKeys(edges, ["node"], sizes["n_rows"])
-        for _end in ("node", "other"):
-            renamed = hubs.join(edges, leaders, ["node"])
-            edges = renamed.selectExpr("other AS node", "component AS other")
-        edges, sizes = stage(edges.where("node != other").distinct())
-
-    components = edges.selectExpr("node", "other AS component").limit(0)
-    for leaders, n_nodes in reversed(passes):
+    while n_edges or not passes:
+        leaders, n_nodes = stage_counted(_leaders(edges, len(passes)))
+        passes.append((leaders, n_nodes))
+        contracted, n_edges = stage_counted(_between_leaders(edges, n_edges, leaders))
+        release(edges)
+        edges = contracted
+    release(edges)
+
+    components, _ = passes[-1]
+    for leaders, n_nodes in reversed(passes[:-1]):
         later = components.selectExpr("node AS component", "component AS final")
         joined = salted_join(leaders, later, ["component"], n_nodes, "left")
         components = joined.selectExpr("node", "coalesce(final, component) AS component")
+    if len(passes) > 1:
+        components, _ = stage(components)
+        release(*(leaders for leaders, _ in passes))
     return components
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """From one ``target`` per ``node``, the ``end`` of each node's chain and the ``hops`` to it.
 
-    Both are null where the chain runs into a loop. Every pass doubles the distance covered.
+    Both are null where the chain runs into a loop. Every pass doubles the distance covered, and
+    writes only the chains that were still open.
     """
     start = pointers.selectExpr("node", "target AS end", "1L AS hops", "false AS done")
     n_open = F.count_if(~F.col("done"))
     chains, sizes = stage(start, n_open=n_open)
-    n_open_before = None
+    earlier, n_open_before = [], None
+
+    def all_chains() -> DataFrame:
+        return _union([chains, *(table.where("done") for table in earlier)])
+
     # Chains finish in order of length, so after a pass that finishes none only loops are left.
     while sizes["n_open"] not in (0, n_open_before):
         n_open_before = sizes["n_open"]
-        onward = chains.selectExpr("node AS end", "struct(end, hops, done) AS onward")
+        onward = all_chains().selectExpr("node AS end", "struct(end, hops, done) AS onward")
         joined = salted_join(chains.where("NOT done"), onward, ["end"], sizes["n_open"], "left")
         jumped = joined.selectExpr(
             "node",
@@ -61,8 +69,13 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.done, true) AS done",
         )
-        chains, sizes = stage(chains.where("done").unionByName(jumped), n_open=n_open)
-    return chains.selectExpr("node", "if(done, end, NULL) AS end", "if(done, hops, NULL) AS hops")
+        earlier.append(chains)
+        chains, sizes = stage(jumped, n_open=n_open)
+    ends, _ = stage(
+        all_chains().selectExpr("node", "if(done, end, NULL) AS end", "if(done, hops, NULL) AS hops")
+    )
+    release(chains, *earlier)
+    return ends
 
 
 def hops_from(origins: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -90,14 +103,23 @@ def hops_from(origins: DataFrame, memberships: DataFrame) -> DataFrame:
         levels.append(frontier)
         if len(levels) > _LEVELS_PER_UNION:
             # What lies behind is set aside, so a long thin tail does not reread the whole graph.
-            behind, levels = stage(_union(levels[:-1]))[0], levels[-1:]
-            memberships, _ = stage(hubs.join(memberships, behind.select("node"), ["node"], "anti"))
+            behind, _ = stage(_union(levels[:-1]))
+            ahead, _ = stage(hubs.join(memberships, behind.select("node"), ["node"], "anti"))
+            release(memberships, *levels[:-1])
+            memberships, levels = ahead, levels[-1:]
             settled.append(behind)
+    release(memberships)
     return _union(settled + levels)
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node, whichever of itself and its neighbours has the lowest hash."""
+def _leaders(edges: DataFrame, n_passes: int) -> DataFrame:
+    """Per node, whichever of itself and its neighbours has the lowest priority.
+
+    The same priorities hold for two passes, which is what it takes to fold a star. The first are
+    the nodes' own names, so that a star around its smallest node folds at once.
+    """
+    if (seed := n_passes // 2) == 0:
+        return edges.groupBy("node").agg(F.min(F.least("node", "other")).alias("component"))
     candidates = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("name"))
         for end in ("node", "other")
@@ -105,5 +127,15 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(F.min(F.least(*candidates))["name"].alias("component"))
 
 
+def _between_leaders(edges: DataFrame, n_edges: int, leaders: DataFrame) -> DataFrame:
+    """The edges that remain when each node gives way to its leader."""
+    hubs = HotKeys(edges, ["node"], n_edges)
+    # Both ends stay in the row until the second join is salted: equal rows would share a salt.
+    halfway = hubs.join(edges, leaders, ["node"])
+    turned = halfway.selectExpr("other AS node", "node AS other", "component AS far_component")
+    renamed = hubs.join(turned, leaders, ["node"]).where("component != far_component")
+    return renamed.selectExpr("component AS node", "far_component AS other").distinct()
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

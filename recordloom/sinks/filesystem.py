@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def require_new(spark: SparkSession, path: str) -> None:
     """Fail if the path exists, so that a job stops before its work and not after."""
     if exists(spark, path):
@@ -48,22 +54,39 @@ def write_json(spark: SparkSession, path: str, content: object) -> None:
     move(spark, draft, path)
 
 
-def read_json(spark: SparkSession, path: str):
-    """The content of a file made by :func:`write_json`."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     filesystem, location = _locate(spark, path)
     with closing(filesystem.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
+
+
+def read_json(spark: SparkSession, path: str):
+    """The content of a file made by :func:`write_json`."""
+    return json.loads(read_text(spark, path))
+
+
+class ScratchFolder:
+    """A path under a name that is drawn here. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Delete the folder with everything in it."""
+        filesystem, location = _locate(self._spark, self.path)
+        filesystem.delete(location, True)
 
 
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden path to write to. It is removed afterwards, with whatever was not moved out."""
-    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+    draft = ScratchFolder(spark, parent, "_draft")
     try:
-        yield draft
+        yield draft.path
     finally:
-        filesystem, location = _locate(spark, draft)
-        filesystem.delete(location, True)
+        draft.remove()
 
 
 def _locate(spark: SparkSession, path: str):

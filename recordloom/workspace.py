@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from recordloom.sinks.filesystem import ScratchFolder
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_staged_in: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only local mode may do without one."""
@@ -59,16 +66,31 @@ def checkpoint_each(*frames: DataFrame) -> list[tuple[DataFrame, int]]:
 
 
 def stage(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`checkpoint_measured`, but through a Parquet table.
+    """Like :func:`checkpoint_measured`, but through a compressed Parquet table.
 
-    For loops that join a result with itself. A checkpoint inherits its plan's size estimate, which
-    such a loop squares in every pass; a written table has its true size.
+    For large results, and for loops that join a result with itself. A checkpoint inherits its
+    plan's size estimate, which such a loop squares in every pass; a written table has its true size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    folder = ScratchFolder(spark, shared_folder(spark), "stage")
     observed, observation = observing(rows, **metrics)
-    observed.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    with _dropping_shuffle_files(spark):
+        observed.write.parquet(folder.path, compression="zstd")
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _staged_in[table] = folder
+    return table, observation.get
+
+
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage ``rows`` and count them in the same pass."""
+    table, metrics = stage(rows)
+    return table, metrics["n_rows"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`stage` returned and that nothing will read again."""
+    for table in tables:
+        _staged_in.pop(table).remove()
 
 
 def observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -85,3 +107,16 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
