@@ -32,6 +32,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "25000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which data may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))
+
+
 class HotKeys:
     """The busiest keys of a table of ``n_rows`` rows, and joins that split their rows by a salt.
 
@@ -111,7 +116,7 @@ def lookup_join(
         return rows.join(table, list(keys), how)
     row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
     table, size = checkpoint_measured(table, n_bytes=F.sum(row_bytes))
-    if (size["n_bytes"] or 0) <= int(spark.conf.get(BROADCAST_BYTES, str(128 << 20))):
+    if (size["n_bytes"] or 0) <= broadcast_bytes(spark):
         return rows.join(F.broadcast(table), list(keys), how)
     if n_rows is None:
         rows, n_rows = checkpoint_counted(rows)
