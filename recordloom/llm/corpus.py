@@ -40,9 +40,9 @@ def with_findings(rows: DataFrame, findings: DataFrame, n_findings: int) -> Data
 
 
 def with_texts(wanted: DataFrame, n_wanted: int, rows: DataFrame) -> DataFrame:
-    """Add ``text`` to a table of ``row`` keys, once per document row that has the key."""
-    texts = KeyFilter(wanted, ["row"], n_wanted).passing(rows.select("row", "text"))
-    return wanted.join(texts, "row")
+    """Add to a table of ``row`` keys their ``text``, and the ``n_copies`` of the document's row."""
+    texts = KeyFilter(wanted, ["row"], n_wanted).passing(rows.select("row", "text")).groupBy("row")
+    return wanted.join(texts.agg(F.first("text").alias("text"), F.count("*").alias("n_copies")), "row")
 
 
 def type_of(rows: DataFrame, column: str) -> str:
