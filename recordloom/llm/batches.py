@@ -8,15 +8,26 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_BATCH = 4_096
 _BYTES_PER_BATCH = 4 << 20
 _ROWS_PER_SLICE = 256
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let Spark send Python a few megabytes at a time.
+
+    Its default of 64 MB suits narrow rows. With whole texts, the copies of such batches in the JVM
+    and in the workers take up a gigabyte outside an executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BYTES_PER_BATCH)
+
+
 def map_rows(
     rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -30,6 +41,7 @@ def map_rows(
             yield from collect(convert(chain([first], values)))
 
     run.__name__ = convert.__name__
+    keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -56,6 +68,7 @@ def map_groups(
             yield from convert(batch, np.array([0, len(batch)]))
 
     run.__name__ = convert.__name__
+    keep_batches_small(rows.sparkSession)
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
