@@ -5,16 +5,15 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
-import struct
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from importlib.metadata import version
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
 
@@ -22,17 +21,14 @@ from pyspark.sql import SparkSession
 TOKEN_ID = np.dtype("<u4")
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_WORD = re.compile(r"\s*\S+|\s+")
-# Latin letters, which a byte-level tokenizer keeps together, between what it cuts off from them.
-_PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
-# Byte-level vocabularies spell the bytes that print as nothing by the characters from U+0100 on.
-_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = "".join(
-    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
-    for byte in range(256)
+# How a byte-level tokenizer cuts a text before it merges bytes.
+_BYTE_LEVEL_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_LENGTH = 64
+# Byte-level vocabularies spell the bytes that print as nothing by the characters from U+0100 on.
+_INVISIBLE_BYTES = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 0x100))
+# Longer runs with no space, or with nothing else, are slow in tiktoken.
+_LONG_RUN = 2_000
 
 Encoder = Callable[[str], bytes]
 
@@ -72,61 +68,62 @@ class Tokenizer:
         pipeline = tokenizers.Tokenizer.from_buffer(self.content)
         pipeline.no_padding()
         pipeline.no_truncation()
-        if _stays_within_words(self.content):
-            return _WordMemory(pipeline).encode
-        return partial(_encode, pipeline)
-
-
-def pack_ids(ids: list[int]) -> bytes:
-    """Token ids as a binary value."""
-    return struct.pack(f"<{len(ids)}I", *ids)
 
+        def encode(text: str) -> bytes:
+            return pack_ids(pipeline.encode(text, add_special_tokens=False).ids)
 
-class _WordMemory(dict):
-    """Encodes texts word by word, and asks the tokenizer only about words that it has not seen."""
+        return _by_ranks(pipeline, encode) if _merges_by_rank(pipeline, self.content) else encode
 
-    def __init__(self, pipeline: tokenizers.Tokenizer) -> None:
-        super().__init__()
-        self._pipeline, self._merge = pipeline, pipeline.model.tokenize
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _WORD.findall(text)))
+def pack_ids(ids: list[int]) -> bytes:
+    """Token ids as a binary value."""
+    return np.array(ids, TOKEN_ID).tobytes()
+
+
+def _by_ranks(pipeline: tokenizers.Tokenizer, otherwise: Encoder) -> Encoder:
+    """The same ids five times as fast, by running the tokenizer's vocabulary in tiktoken."""
+    vocabulary = pipeline.get_vocab(with_added_tokens=False)
+    added = [token.content for token in pipeline.get_added_tokens_decoder().values()]
+    ranks = {
+        token.translate(_INVISIBLE_BYTES).encode("latin-1"): rank
+        for token, rank in vocabulary.items()
+        if token not in added
+    }
+    encoding = tiktoken.Encoding(
+        "byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
-    def __missing__(self, word: str) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            ids = _encode(self._pipeline, word)
-        elif plain[2] == word:
-            spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
-            ids = pack_ids([token.id for token in self._merge(spelled)])
-        else:
-            ids = self[plain[1]] + self[plain[2]] + self[plain[3]]
-        if len(word) <= _REMEMBERED_LENGTH:
-            if len(self) == _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+    def encode(text: str) -> bytes:
+        runs = (text[stop - _LONG_RUN : stop] for stop in range(_LONG_RUN, len(text), _LONG_RUN))
+        if any(token in text for token in added) or any(" " not in r or r.isspace() for r in runs):
+            return otherwise(text)
+        return encoding.encode_to_numpy(text).astype(TOKEN_ID, copy=False).tobytes()
 
+    return encode
 
-def _encode(pipeline: tokenizers.Tokenizer, text: str) -> bytes:
-    return pack_ids(pipeline.encode(text, add_special_tokens=False).ids)
 
+def _merges_by_rank(pipeline: tokenizers.Tokenizer, content: bytes) -> bool:
+    """Whether this is plain byte-level BPE that always forms the token of the lowest id next.
 
-def _stays_within_words(content: bytes) -> bool:
-    """Whether the tokenizer itself cuts at each word's end, so that words can be encoded apart."""
+    That is so if ids ascend with the merges and each token's own text encodes as that token: two
+    neighbours that spell a token are then the very pair that its merge names.
+    """
     settings = json.loads(content)
-    splitter = settings["pre_tokenizer"] or {}
-    return (
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    if not (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not settings["model"].get("dropout")
-        and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or token["content"].isalpha()
-            or re.search(r"[\s.,;:!?]", token["content"])
-            for token in settings["added_tokens"]
-        )
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "ignore_merges", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+    ):
+        return False
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    longer = {token for token in model["vocab"] if len(token) > 1}
+    return (
+        set(merged) == longer - {token["content"] for token in settings["added_tokens"]}
+        and all(a < b for a, b in pairwise(map(model["vocab"].get, merged)))
+        and all(len(tokens) == 1 for tokens in map(pipeline.model.tokenize, merged))
     )
