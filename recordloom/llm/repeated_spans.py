@@ -165,20 +165,27 @@ def _search(segments: DataFrame, min_length: int, next_level: int) -> DataFrame:
     return map_groups(segments, ["anchor", "part"], search_suffix_arrays, schema)
 
 
-def _segments(text: bytes, min_length: int, level: int) -> Iterator[tuple[list, list, list]]:
+def _segments(text: bytes, min_length: int, level: int) -> Iterator[list[list[int]]]:
     """Lists of the anchors, starts and stops of a text's segments, a stretch of it at a time.
 
-    Anchors are a quarter of a window long at level 0, and soon after that the whole window.
+    Anchors are a quarter of a window long at level 0, and soon after that the whole window. A segment
+    whose anchor recurs may repeat itself, so it is listed twice and never counts as alone.
     """
     slack = min_length // 8**level if level else min_length * 3 // 4
     for offset in range(0, len(text) - min_length + 1, _WINDOWS_PER_STEP):
         stretch = text[offset : offset + _WINDOWS_PER_STEP + min_length - 1]
-        anchors = _sliding_minimum(_substring_hashes(stretch, min_length - slack), slack + 1)
+        hashes = _substring_hashes(stretch, min_length - slack)
+        anchors = _sliding_minimum(hashes, slack + 1)
         changes = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist(), len(anchors)]
         # A periodic text keeps its anchor for ever, but its segments stay as short as any other.
         starts = [at for run in pairwise(changes) for at in range(*run, slack + 1)]
-        stops = [offset + at + min_length - 1 for at in (*starts[1:], len(anchors))]
-        yield anchors[starts].view(np.int64).tolist(), [offset + at for at in starts], stops
+        bounds, anchors = offset + np.array([*starts, len(anchors)]), anchors[starts]
+        segments = np.array([anchors.view(np.int64), bounds[:-1], bounds[1:] + min_length - 1])
+
+        small = np.sort(hashes[hashes <= anchors.max()])
+        if len(recurring := small[1:][small[1:] == small[:-1]]):
+            segments = np.hstack([segments, segments[:, np.isin(anchors, recurring)]])
+        yield segments.tolist()
 
 
 def _substring_hashes(text: bytes, length: int) -> np.ndarray:
