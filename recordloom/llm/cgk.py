@@ -105,36 +105,47 @@ class ItemIndex:
             waiting = waiting[~alike]
 
     def search(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
-        """For each text and item in it: their numbers, the fewest edits, and the word it ends before."""
-        words, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+        """For each text and item in it: their numbers, the fewest edits, and where it ends."""
+        # Windows reach into a margin around each text, since a passage can be shorter than its item.
+        margin = np.zeros(max((table.max_edits for table in self._tables), default=0), np.uint64)
+        words = np.concatenate([part for text in texts for part in (margin, text, margin)])
+        bounds = np.cumsum([0, *(len(text) + 2 * len(margin) for text in texts)])
+        extents = np.column_stack([bounds[:-1] + len(margin), bounds[1:] - len(margin)])
         word_pairs = run_hashes(words, 2)
+
+        def text_at(places: np.ndarray) -> np.ndarray:
+            return np.searchsorted(bounds, places, side="right") - 1
+
         for table in self._tables:
-            items, starts = table.candidates(words, table.plausible_starts(word_pairs, len(words)))
-            for item in np.unique(items):
-                for text, n_edits, stop in self._verify(item, starts[items == item], words, bounds):
-                    yield text, int(item), n_edits, stop
+            starts = table.plausible_starts(word_pairs, len(words))
+            starts = starts[starts + table.size <= bounds[text_at(starts) + 1]]
+            items, starts = table.candidates(words, starts)
+            for item in np.unique(items).tolist():
+                own = starts[items == item]
+                for text, match in self._verify(item, words, extents, text_at(own), own).items():
+                    yield text, item, *match
 
     def _verify(
-        self, number: int, starts: np.ndarray, words: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[int, int, int]]:
-        """Align the whole item with the surroundings of the windows that collided with it."""
+        self,
+        number: int,
+        words: np.ndarray,
+        extents: np.ndarray,
+        texts: np.ndarray,
+        starts: np.ndarray,
+    ) -> dict[int, list[int]]:
+        """Align a whole item with the zones around its colliding windows; the best match per text."""
         item, best = self._items[number], {}
         reach = len(item) + self._matching.max_edits(len(item))
-        zones = np.unique(starts // reach)
+        zones = starts - (starts - extents[texts, 0]) % reach
+        texts, zones = np.unique([texts, zones], axis=1)
+        begins = np.maximum(zones - reach, extents[texts, 0])
+        ends = np.minimum(zones + 2 * reach, extents[texts, 1])
         for share in slices_of_weight(np.full(len(zones), 3 * reach), _CELLS_PER_STEP):
-            begins = np.maximum((zones[share] - 1) * reach, 0)
-            ends = np.minimum((zones[share] + 2) * reach, len(words))
-            # A stretch that covers several texts is aligned with each of them on its own.
-            firsts = np.searchsorted(bounds, begins, side="right") - 1
-            n_texts = np.searchsorted(bounds, ends) - firsts
-            texts = ranges(firsts, n_texts)
-            begins = np.maximum(np.repeat(begins, n_texts), bounds[texts])
-            ends = np.minimum(np.repeat(ends, n_texts), bounds[texts + 1])
-            n_edits, stops = closest_passages(item, words, begins, ends)
-            for at in np.flatnonzero(n_edits <= reach - len(item)):
-                match = int(n_edits[at]), int(stops[at] - bounds[texts[at]])
-                best[int(texts[at])] = min(match, best.get(texts[at], match))
-        return ((text, *match) for text, match in best.items())
+            n_edits, stops = closest_passages(item, words, begins[share], ends[share])
+            found = np.column_stack([texts[share], n_edits, stops - extents[texts[share], 0]])
+            for text, *match in found[n_edits <= reach - len(item)].tolist():
+                best[text] = min(match, best.get(text, match))
+        return best
 
 
 def closest_passages(
@@ -158,14 +169,14 @@ class _Table:
 
     def __init__(self, items: dict[int, np.ndarray], matching: Matching) -> None:
         lengths = [len(item) for item in items.values()]
-        self._matching, self._size = matching, min(lengths)
-        self._max_edits = matching.max_edits(max(lengths))
-        self._n_walks = matching.walks_needed(self._size, max(lengths))
+        self._matching, self.size = matching, min(lengths)
+        self.max_edits = matching.max_edits(max(lengths))
+        self._n_walks = matching.walks_needed(self.size, max(lengths))
         self._word_pairs = _BitSet(np.concatenate([run_hashes(item, 2) for item in items.values()]))
 
-        ends = np.ravel([(item[: self._size], item[-self._size :]) for item in items.values()])
-        starts = np.arange(0, len(ends), self._size)
-        keys = np.ravel([matching.keys(ends, starts, self._size, n) for n in range(self._n_walks)])
+        ends = np.ravel([(item[: self.size], item[-self.size :]) for item in items.values()])
+        starts = np.arange(0, len(ends), self.size)
+        keys = np.ravel([matching.keys(ends, starts, self.size, n) for n in range(self._n_walks)])
         order = np.argsort(keys)
         self._keys, self._known_keys = keys[order], _BitSet(keys)
         self._owners = np.array(list(items), np.int32)[order % len(starts) // 2]
@@ -173,19 +184,19 @@ class _Table:
     def plausible_starts(self, word_pairs: np.ndarray, n_words: int) -> np.ndarray:
         """The windows worth embedding. An edit spoils two word pairs at most, so none is lost."""
         so_far = np.append(0, np.cumsum(self._word_pairs.holds(word_pairs)))
-        n_known = so_far[self._size - 1 : n_words] - so_far[: max(0, n_words - self._size + 1)]
-        return np.flatnonzero(n_known >= self._size - 1 - 2 * self._max_edits)
+        n_known = so_far[self.size - 1 : n_words] - so_far[: max(0, n_words - self.size + 1)]
+        return np.flatnonzero(n_known >= self.size - 1 - 2 * self.max_edits)
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The items and window starts that share a key."""
         found = [np.empty(0, np.int64)]
-        for share in slices_of_weight(np.full(len(starts), 2 * self._size), _CELLS_PER_STEP):
+        for share in slices_of_weight(np.full(len(starts), 2 * self.size), _CELLS_PER_STEP):
             walks = [self._collisions(words, starts[share], walk) for walk in range(self._n_walks)]
             found.append(np.unique(np.concatenate(walks)))
         return np.divmod(np.concatenate(found), max(1, len(words)))
 
     def _collisions(self, words: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
-        keys = self._matching.keys(words, starts, self._size, walk).ravel()
+        keys = self._matching.keys(words, starts, self.size, walk).ravel()
         hits = np.flatnonzero(self._known_keys.holds(keys))
         firsts = np.searchsorted(self._keys, keys[hits])
         n_owners = np.searchsorted(self._keys, keys[hits], side="right") - firsts
