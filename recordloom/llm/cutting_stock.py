@@ -42,7 +42,7 @@ def plan_cuts(
     if not len(lengths):
         return CuttingPlan([], 0.0)
     master = _Master(lengths, counts, capacity)
-    bound = float(lengths @ counts.astype(float)) / capacity
+    bound = _volume_bound(lengths, counts, capacity)
     earlier = deque([np.inf] * _PATIENCE, maxlen=_PATIENCE)
     while True:
         earlier.append(master.n_sequences)
@@ -120,6 +120,14 @@ class _Master:
             self._inverse -= self._rows.T @ self._directions
 
 
+def _volume_bound(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> float:
+    """The sequences that the pieces fill, and the gaps beside long ones that no short ones can."""
+    histogram = np.bincount(lengths, counts, capacity + 1)
+    gaps = np.arange((capacity + 1) // 2)
+    unfilled = np.cumsum(gaps * (histogram[capacity - gaps] - histogram[gaps]))
+    return float(histogram @ np.arange(capacity + 1) + unfilled.max()) / capacity
+
+
 def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each length, the most valuable pattern that has it, from one unbounded knapsack."""
     worth, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
