@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from weakref import WeakKeyDictionary
 
@@ -20,6 +21,7 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _staged_in: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("staged folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,6 +75,7 @@ def stage(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark), "stage")
+    _in_scope.get([]).append(folder)
     observed, observation = observing(rows, **metrics)
     with _dropping_shuffle_files(spark):
         observed.write.parquet(folder.path, compression="zstd")
@@ -93,6 +96,19 @@ def release(*tables: DataFrame) -> None:
         _staged_in.pop(table).remove()
 
 
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """At the end of the block, remove every table that this thread staged within it."""
+    folders = []
+    outer = _in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """The rows, and an observation that takes ``n_rows`` and the metrics while they are written."""
     observation = Observation()
