@@ -7,6 +7,8 @@ with the results that their operators in ``recordloom.llm`` state.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from recordloom.llm.line_dedup import deduplicate_lines
 from recordloom.llm.near_duplicates import drop_near_duplicates
 from recordloom.llm.packing import packing_report
 from recordloom.llm.quality import fit_quality_model, training_labels
-from recordloom.workspace import release, stage
+from recordloom.session import build_session
+from recordloom.sinks.files import replace_table
+from recordloom.sinks.filesystem import exists
+from recordloom.workspace import new_folder, releasing_stages
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +63,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs, written = read_corpus_table(spark, sf_dir, "documents"), []
-    for _, apply in STAGES:
-        docs, _ = stage(apply(spark, docs, sf_dir))
-        release(*written)
-        written = [docs]
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the result of the last.
+
+    Each result is written as Parquet under ``output``, by default a new folder in the shared one,
+    and is reread as the next stage's input. Given the same folder again, a stopped run resumes.
+    """
+    output = output or new_folder(spark, "corpus")
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, apply in STAGES:
+        if not exists(spark, f"{output}/{name}"):
+            with releasing_stages():
+                replace_table(apply(spark, docs, sf_dir), output, name)
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for each stage's result; give it again to resume")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
