@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.functions.text import comparable
-from recordloom.operators.latest import latest
 from recordloom.operators.skew import balanced_join, salted_join
 from recordloom.plans.matching import agreement_keys, standardized
 from recordloom.records import party, provider
@@ -32,20 +31,15 @@ FIELDS = ("first_name", "middle_initial", "last_name", "birth_date", "ssn")
 # The kinds of related pair, and the fields on which each agrees more often than by chance.
 KINDS = {"same": FIELDS, "relatives": ("last_name", "birth_date")}
 
-# A pair is considered if it agrees on all fields of one of these sets. Each set has two fields, so
-# that no placeholder value or common name pairs everyone who has it.
+# A pair is considered if it agrees on all fields of one of these sets, however many others do too.
 CANDIDATE_KEYS = (
-    ("ssn", "birth_date"),
-    ("ssn", "last_name"),
-    ("ssn", "first_name"),
+    ("ssn",),
+    ("first_name", "last_name"),
     ("birth_date", "last_name"),
     ("birth_date", "first_name"),
 )
-# These sets are enough where they point to a single provider. Among several they could not choose.
-WEAK_KEYS = (("ssn",), ("first_name", "last_name"))
 
-_PAIR = ("rowkey", "provider_entity_id")
-_MAX_ITERATIONS = 500
+_PAIR = ("party", "provider", "n_pairs")
 _CONVERGED = 1e-9
 
 
@@ -56,6 +50,8 @@ class LinkageModel:
     prior: dict[str, float]
     m: dict[str, dict[str, float]]
     u: dict[str, float]
+    n_iterations: int
+    converged: bool
 
     def weight(self, kind: str) -> Column:
         """The evidence in bits that a pair is of this kind rather than unrelated."""
@@ -72,10 +68,12 @@ class LinkageModel:
         return odds[kind] / sum(odds.values(), 1 - sum(self.prior.values()))
 
 
-def fit_linkage_model(pairs: DataFrame, u: dict[str, float], n_possible: int) -> LinkageModel:
+def fit_linkage_model(
+    pairs: DataFrame, u: dict[str, float], n_possible: int, max_iterations: int = 20_000
+) -> LinkageModel:
     """Fit *m* and the priors to the candidate pairs, out of so many possible pairs."""
     rounded = (F.rint(F.col("rarity")[kind]) for kind in KINDS)
-    patterns = pairs.groupBy(*FIELDS, *rounded).count().collect()
+    patterns = pairs.groupBy(*FIELDS, *rounded).sum("n_pairs").collect()
     table = np.array(patterns, dtype=float).reshape(-1, len(FIELDS) + len(KINDS) + 1)
     flags, rarity, counts = np.hsplit(table, [len(FIELDS), -1])
     agrees, differs = flags == 1, flags == 0
@@ -84,19 +82,19 @@ def fit_linkage_model(pairs: DataFrame, u: dict[str, float], n_possible: int) ->
     matters = np.array([[name in fields for fields in KINDS.values()] for name in FIELDS])
 
     m, shares = np.full(matters.shape, 0.9), np.tile(counts / (len(KINDS) + 1), len(KINDS))
-    for _ in range(_MAX_ITERATIONS):
+    n_iterations, converged = 0, False
+    while not converged and n_iterations < max_iterations:
         prior = (shares.sum(axis=0) + 1) / (n_possible + len(KINDS) + 1)
         if_equal, if_not = matters * np.log2(m), matters * np.log2((1 - m) / (1 - by_chance))
         odds = prior * np.exp2(rarity + agrees @ if_equal + differs @ if_not)
         shares = counts * odds / (odds.sum(axis=1, keepdims=True) + 1 - prior.sum())
         before, m = m, _smoothed(agrees.T @ shares, (agrees | differs).T @ shares)
-        if np.abs(m - before).max() < _CONVERGED:
-            break
+        n_iterations, converged = n_iterations + 1, bool(np.abs(m - before).max() < _CONVERGED)
     fitted = {
         kind: {name: m[FIELDS.index(name), at].item() for name in fields}
         for at, (kind, fields) in enumerate(KINDS.items())
     }
-    return LinkageModel(dict(zip(KINDS, prior.tolist())), fitted, u)
+    return LinkageModel(dict(zip(KINDS, prior.tolist())), fitted, u, n_iterations, converged)
 
 
 def party_provider_linkage_model(
@@ -105,7 +103,8 @@ def party_provider_linkage_model(
     """Learn what agreement on each identity field is worth, and score party-provider pairs.
 
     Returns every candidate pair with its weight in bits and its probability; ``is_link`` marks
-    those more likely than not. The fitted chances go to ``<output>/report.json``.
+    those more likely than not. Equal identities are compared once. The fitted chances, and whether
+    the fit converged, go to ``<output>/report.json``.
     """
     read = (*party.NAME_FIELDS, "birth_date", "ssn")
     live = party.live_parties(read_table(spark, data_dir, "party_records"), *read)
@@ -119,11 +118,14 @@ def party_provider_linkage_model(
     model = fit_linkage_model(pairs, u, n_parties * n_providers)
     write_report(spark, output or new_folder(spark, "linkage"), asdict(model))
 
-    return pairs.select(
-        *_PAIR,
-        model.weight("same").alias("match_weight"),
-        model.probability("same").alias("match_probability"),
-    ).withColumn("is_link", F.col("match_probability") > 0.5)
+    scores = {"match_weight": model.weight("same"), "match_probability": model.probability("same")}
+    scored = pairs.withColumns(scores).select("party", "provider", *scores)
+    for side, persons, n in (("party", parties, n_parties), ("provider", providers, n_providers)):
+        holders = persons.select(persons.columns[0], F.array(*FIELDS).alias(side))
+        scored = salted_join(holders, scored, [side], n, many_to_many=True)
+    return scored.selectExpr(
+        "rowkey", "entity_id AS provider_entity_id", *scores, "match_probability > 0.5 AS is_link"
+    )
 
 
 def _smoothed(hits, trials):
@@ -158,29 +160,26 @@ def _value_statistics(parties: DataFrame, providers: DataFrame) -> tuple[DataFra
 
 
 def _candidate_pairs(parties: DataFrame, providers: DataFrame) -> DataFrame:
-    """Each pair once, with the party's ``values`` and whether each field agrees, if known."""
+    """Each pair of identities once, the ``n_pairs`` it stands for, and which known fields agree."""
 
     def keyed(persons: DataFrame, side: str) -> DataFrame:
-        whole = persons.withColumn(side, F.struct("*"))
-        return agreement_keys(whole, CANDIDATE_KEYS + WEAK_KEYS, side)
-
-    key, is_weak = ["set_no", "values"], F.col("set_no") >= len(CANDIDATE_KEYS)
-    offered = keyed(providers, "provider")
-    weak = latest(offered.where(is_weak), key, ["provider"], n_providers=F.count("*"))
-    single = weak.where("n_providers = 1").select(offered.columns)
-    met = balanced_join(keyed(parties, "party"), offered.where(~is_weak).union(single), key)
-    return met.select(
-        "party.rowkey",
-        F.col("provider.entity_id").alias("provider_entity_id"),
-        *(F.expr(f"party.{name} = provider.{name} AS {name}") for name in FIELDS),
-        F.array(*(f"party.{name}" for name in FIELDS)).alias("values"),
+        identities = persons.groupBy(*FIELDS).count()
+        counted = F.struct(F.array(*FIELDS).alias("identity"), "count")
+        return agreement_keys(identities.withColumn(side, counted), CANDIDATE_KEYS, side)
+
+    met = balanced_join(keyed(parties, "party"), keyed(providers, "provider"), ["set_no", "values"])
+    return met.selectExpr(
+        "party.identity AS party",
+        "provider.identity AS provider",
+        "party.count * provider.count AS n_pairs",
+        *(f"party.identity[{n}] = provider.identity[{n}] AS {f}" for n, f in enumerate(FIELDS)),
     ).distinct()
 
 
 def _with_rarity(pairs: DataFrame, rarities: DataFrame) -> DataFrame:
     """Each pair with the summed rarity of its agreeing values, over the fields of each kind."""
     pairs, n_pairs = checkpoint_counted(pairs)
-    values = pairs.select(*_PAIR, *FIELDS, F.posexplode("values").alias("field_no", "value"))
+    values = pairs.select(*_PAIR, *FIELDS, F.posexplode("party").alias("field_no", "value"))
     agreed = values.where(F.array(*FIELDS)[F.col("field_no")])
     weighed = salted_join(agreed, rarities, ["field_no", "value"], n_pairs)
 
