@@ -20,8 +20,10 @@ from recordloom.workspace import checkpoint_counted, new_folder
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most the group's size over this.
 _QUANTILE_ACCURACY = 2_000
-# With this many counters, a frequency is off by less than 0.05% of all observations.
-_FREQUENCY_COUNTERS = 10_000
+# With this many counters for each value that can be frequent, a share is off by less than a tenth.
+_COUNTERS_PER_VALUE = 50
+# The most counters that Spark's sketch can have.
+_MAX_COUNTERS = 1_000_000
 _OVERSAMPLING = 4
 
 
@@ -86,21 +88,25 @@ def approx_frequent_identifiers(
 ) -> DataFrame:
     """Find catch-all and placeholder ids: values that make up ``min_share`` of their field or more.
 
-    The counts are never too low, so no such value is missed; one just below may be listed too.
+    The counts are never too low, so no such value is missed; one just below may be listed too. The
+    sketch is sized for ``min_share``, and a share too small for any sketch is counted exactly.
     """
     observed = provider.field_observations(
         read_table(spark, data_dir, "provider_records"),
         fields=["ssn", "npi_id"],
         role_fields=["organization_id", "tax_id"],
     )
-    n_top = min(_FREQUENCY_COUNTERS, math.ceil(2 / min_share))
-    top = F.expr(f"approx_top_k(field_value, {n_top}, {_FREQUENCY_COUNTERS})")
-    fields = observed.where("field_value != ''").groupBy("field_name")
-    return (
-        fields.agg(top.alias("top"), F.count("*").alias("n_observed"))
-        .select("field_name", F.inline("top").alias("field_value", "n_estimate"), "n_observed")
-        .where(F.col("n_estimate") / F.col("n_observed") >= min_share)
-    )
+    observed, n_frequent = observed.where("field_value != ''"), math.ceil(1 / min_share)
+    if (n_counters := n_frequent * _COUNTERS_PER_VALUE) <= _MAX_COUNTERS:
+        top = F.expr(f"approx_top_k(field_value, {2 * n_frequent}, {n_counters})").alias("top")
+        fields = observed.groupBy("field_name").agg(top, F.count("*").alias("n_observed"))
+        values = F.inline("top").alias("field_value", "n_estimate")
+        counts = fields.select("field_name", values, "n_observed")
+    else:
+        values = observed.groupBy("field_name", "field_value").agg(F.count("*").alias("n_estimate"))
+        fields = values.groupBy("field_name").agg(F.sum("n_estimate").alias("n_observed"))
+        counts = values.join(F.broadcast(fields), "field_name")
+    return counts.where(F.col("n_estimate") / F.col("n_observed") >= min_share)
 
 
 def provider_message_sample(

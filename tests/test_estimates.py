@@ -24,6 +24,19 @@ def area_under_roc(scored: list[tuple[bool | None, float]]) -> float:
     return sum((a > b) + (a == b) / 2 for a, b in product(yes, no)) / (len(yes) * len(no))
 
 
+def as_party(first: str, last: str, born: str, ssn: str) -> str:
+    preferred = element("NameUsageValue", "Preferred")
+    kind = element("IdentificationValue", "Social Security Number")
+    name = element("TCRMPersonNameBObj", preferred, GivenNameOne=first, LastName=last)
+    number = element("TCRMPartyIdentificationBObj", kind, IdentificationNumber=ssn)
+    return element("Party", name, number, BirthDate=born)
+
+
+def as_provider(key: str, first: str, last: str, born: str, ssn: str) -> str:
+    name = element("name", firstName=first, lastName=last)
+    return message(key, name, dateOfBirth=born, hCPIDObj=element("ssn", value=ssn))
+
+
 def test_distinct_providers_are_close_and_sketches_combine(spark, tables, tmp_path):
     heard = {}
     for entity, history in tables.histories.items():
@@ -205,17 +218,6 @@ def test_linkage_finds_known_links_among_twins_and_typos(spark, tmp_path):
         values = f"first{number % 61}", f"last{family % 83}", born, str(900_000_000 + number)
         return [draw.choice([value] * 18 + ["", value + "x"]) for value in values]
 
-    def as_party(first: str, last: str, born: str, ssn: str) -> str:
-        preferred = element("NameUsageValue", "Preferred")
-        kind = element("IdentificationValue", "Social Security Number")
-        name = element("TCRMPersonNameBObj", preferred, GivenNameOne=first, LastName=last)
-        number = element("TCRMPartyIdentificationBObj", kind, IdentificationNumber=ssn)
-        return element("Party", name, number, BirthDate=born)
-
-    def as_provider(key: str, first: str, last: str, born: str, ssn: str) -> str:
-        name = element("name", firstName=first, lastName=last)
-        return message(key, name, dateOfBirth=born, hCPIDObj=element("ssn", value=ssn))
-
     members, practising, day = range(400), range(0, 600, 3), at("01-01")
     folder = write_tables(
         tmp_path,
@@ -234,3 +236,28 @@ def test_linkage_gives_each_pair_one_probability(spark, tables):
     assert len({row[:2] for row in rows}) == len(rows)
     assert {row[:2] for row in parties.party_provider_match(tables)} <= {row[:2] for row in rows}
     assert all(0 <= row[3] <= 1 for row in rows)
+
+
+def test_linkage_scores_every_provider_that_shares_a_name_or_an_ssn(spark, tmp_path):
+    # The persons are made up for the test.
+    persons = {"name": ("ana", "lee", "", ""), "ssn": ("", "", "", "900000001")}
+    folder = write_tables(
+        tmp_path,
+        party_records=[(key, None, as_party(*p), at("01-01")) for key, p in persons.items()],
+        provider_records=[
+            (key + copy, as_provider(key + copy, *persons[key]), at("01-01"))
+            for key, copy in product(persons, "12")
+        ],
+    )
+    pairs = linkage.party_provider_linkage_model(spark, folder, str(tmp_path / "out"))
+    expected = [(key, key + copy) for key, copy in product(persons, "12")]
+    assert_rows(pairs.select("rowkey", "provider_entity_id"), expected)
+    assert json.loads((tmp_path / "out" / "report.json").read_text())["converged"]
+
+
+@pytest.mark.parametrize("min_share", [0.00005, 0.000001])
+def test_a_tiny_share_still_misses_no_identifier(spark, tmp_path, min_share):
+    records = [(str(n), message(str(n)), at("01-01")) for n in range(15_000)]
+    folder = write_tables(tmp_path, provider_records=records)
+    frequent = estimates.approx_frequent_identifiers(spark, folder, min_share)
+    assert_rows(frequent, [("entity_id", key, 1, len(records)) for key, *_ in records])
