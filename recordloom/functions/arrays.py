@@ -7,18 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordloom.functions.text import or_default
-
-
-def carried(values: Column, index: Column, default: Column | None = None) -> Column:
-    """The last non-null value at or before the zero-based ``index``; else the default or ``''``.
-
-    Only null is filled from earlier entries: an empty value is a value and is carried itself.
-    """
-    so_far = F.array_compact(F.slice(values, 1, index + 1))
-    last = F.try_element_at(so_far, F.lit(-1))
-    return or_default(last) if default is None else F.coalesce(last, default)
-
 
 def sorted_values(values: Column | str) -> Column:
     """The distinct values that are neither null nor empty, sorted."""

@@ -18,9 +18,9 @@ afterwards is left to Spark expressions.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import accumulate, batched
 from typing import Any
 
 import pyarrow as pa
@@ -100,16 +100,43 @@ def tag(path: str) -> Selector:
     return Selector(path, _TEXT, lambda found: found[0].tag if found else None)
 
 
+def leaf_text() -> Selector:
+    """The text of the element itself, unless it has children."""
+    return Selector("", _TEXT, lambda found: None if len(found[0]) else text(found[0]))
+
+
 def one(path: str, layout: Layout) -> Selector:
     """A struct for the first match; the layout's paths start at that element."""
     read = _reader(layout)
     return Selector(path, _struct(layout), lambda found: read(found[0]) if found else None)
 
 
-def each(path: str, layout: Layout) -> Selector:
-    """A struct for every match, in document order; the layout's paths start at that element."""
-    read = _reader(layout)
-    return Selector(path, T.ArrayType(_struct(layout)), lambda found: list(map(read, found)))
+def each(path: str, layout: Layout, carried: Collection[str] = ()) -> Selector:
+    """A struct for every match, in document order; the layout's paths start at that element.
+
+    Where a ``carried`` field is absent, it takes the value of the match before. An empty value is a
+    value, and is carried itself.
+    """
+    read, entries = _reader(layout), T.ArrayType(_struct(layout))
+    if not carried:
+        return Selector(path, entries, lambda found: list(map(read, found)))
+    places = [list(layout).index(name) for name in carried]
+
+    def fill(before: tuple, entry: tuple) -> tuple:
+        for at in places:
+            if entry[at] is None:
+                entry = *entry[:at], before[at], *entry[at + 1 :]
+        return entry
+
+    return Selector(path, entries, lambda found: list(accumulate(map(read, found), fill)))
+
+
+def if_named(name: str, selector: Selector) -> Selector:
+    """What the selector finds if the element itself has this name; otherwise null."""
+    read = _reader({name: selector})
+    return Selector(
+        "", selector.data_type, lambda found: read(found[0])[0] if found[0].tag == name else None
+    )
 
 
 def paths_below(path: str) -> Selector:
@@ -142,10 +169,18 @@ def texts_by_path(path: str) -> Selector:
     return Selector(path, T.MapType(_TEXT, T.ArrayType(_TEXT)), read)
 
 
-def leaves() -> Selector:
-    """Every leaf of the document in order, with a path such as ``/a[1]/b[2]`` and its text."""
-    entry = T.StructType().add("xml_path", _TEXT).add("leaf_text", _TEXT)
-    return Selector("", T.ArrayType(entry), lambda found: numbered_leaves(found[0]))
+def leaves(without: Collection[str] = ()) -> Selector:
+    """Every leaf below in order, with a path such as ``/a[1]/b[2]`` and its text.
+
+    The children named in ``without`` are left out, with all that they hold.
+    """
+    entry, skipped = T.StructType().add("xml_path", _TEXT).add("leaf_text", _TEXT), set(without)
+    return Selector("", T.ArrayType(entry), lambda found: numbered_leaves(found[0], skipped))
+
+
+def is_name(name: str) -> bool:
+    """Whether a path can spell this element name."""
+    return re.fullmatch(_NAME, name) is not None
 
 
 def select(document: Column | str, layout: Layout) -> Column:

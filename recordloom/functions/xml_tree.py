@@ -167,17 +167,18 @@ def outline(top: Element) -> list[tuple[str, int, int, list[str]]]:
     return entries
 
 
-def numbered_leaves(top: Element) -> list[tuple[str, str]]:
-    """The leaves below ``top`` in document order, each with its path of numbered steps."""
+def numbered_leaves(top: Element, skipped: set[str]) -> list[tuple[str, str]]:
+    """The leaves below ``top`` but not its ``skipped`` children, with paths of numbered steps."""
     leaves, pending = [], [("", top)]
     while pending:
         path, element = pending.pop()
-        if not len(element):
+        if path and not len(element):
             leaves.append((path, element.text or ""))
             continue
         seen, below = {}, []
         for child in element[:]:
             seen[child.tag] = position = seen.get(child.tag, 0) + 1
-            below.append((f"{path}/{child.tag}[{position}]", child))
+            if path or child.tag not in skipped:
+                below.append((f"{path}/{child.tag}[{position}]", child))
         pending.extend(reversed(below))
     return leaves

@@ -108,17 +108,25 @@ def provider_carry_over_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["rowkey", "entity_id"]
     fields = messages.select(*keys, *carried).unpivot(keys, None, "field_name", "entries")
 
-    def borrowed(value: Column, at: Column) -> Column:
-        own = F.transform(F.slice("entries", 1, at), lambda v, n: F.when(v.isNotNull(), n + 1))
-        origin = F.when(value.isNull(), F.array_max(own))
+    # Each entry with a value of its own lends it to those before the next such entry.
+    own = F.array_compact(F.transform("entries", lambda v, at: F.when(v.isNotNull(), at + 1)))
+    bounds = F.array_append(own, F.size("entries") + 1)
+
+    def loan(lender: Column, at: Column) -> Column:
         return F.struct(
-            (at + 1).alias("entry_no"),
-            origin.alias("from_entry_no"),
-            F.element_at("entries", origin).alias("carried_value"),
+            lender.alias("from_entry_no"),
+            F.get("bounds", at + 1).alias("next_no"),
+            F.get("entries", lender - 1).alias("carried_value"),
         )
 
-    entries = fields.select(*keys, "field_name", F.inline(F.transform("entries", borrowed)))
-    return entries.where("carried_value != ''")
+    loans = fields.withColumn("bounds", bounds).select("*", F.inline(F.transform("bounds", loan)))
+    return loans.where("carried_value != '' AND next_no > from_entry_no + 1").selectExpr(
+        *keys,
+        "field_name",
+        "explode(sequence(from_entry_no + 1, next_no - 1)) AS entry_no",
+        "from_entry_no",
+        "carried_value",
+    )
 
 
 def party_qualifier_any_order(spark: SparkSession, data_dir: str) -> DataFrame:

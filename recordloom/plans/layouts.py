@@ -18,8 +18,8 @@ from recordloom.records.exported import Record
 from recordloom.sources.tables import read_table
 from recordloom.workspace import checkpoint
 
-# More paths than this are not a layout but data in element names, and make no usable table.
-MAX_INFERRED_PATHS = 5_000
+# Arrow nests 64 levels at most, and a repeated element takes two.
+_MAX_DEPTH = 24
 
 _EVERY_MESSAGE = ""
 _SHIFT_DENOMINATOR = 10
@@ -43,19 +43,24 @@ def profile_paths(documents: DataFrame, column: str) -> DataFrame:
     )
 
 
-def infer_layout(documents: DataFrame, column: str) -> xml.Layout:
-    """A layout with a field for every element path that occurs in any readable document.
+def infer_layout(documents: DataFrame, column: str, max_fields: int = 2_000) -> xml.Layout:
+    """A layout that keeps every element of every readable document.
 
     An element that repeats anywhere becomes a list. One that is a leaf in some documents and a
-    parent in others becomes a struct with its text in ``_text``.
+    parent in others becomes a struct with its text in ``_text``. The ``max_fields`` commonest paths
+    get a field each. What is rarer, or too deep to nest, is kept in its parent's ``_other_leaves``,
+    as numbered paths with their texts.
     """
-    paths = profile_paths(documents, column).take(MAX_INFERRED_PATHS + 1)
-    if len(paths) > MAX_INFERRED_PATHS:
-        raise ValueError(f"over {MAX_INFERRED_PATHS} element paths; shred into leaves instead")
+    paths = checkpoint(profile_paths(documents, column))
+    parents = paths.groupBy(F.regexp_replace("xml_path", "/[^/]*$", "").alias("xml_path"))
+    paths = paths.join(parents.agg(F.count("*").alias("n_below")), "xml_path", "full")
+    shallow = paths.where(F.regexp_count("xml_path", F.lit("/")) <= _MAX_DEPTH)
+    # A parent is in as many documents as its child and sorts before it, so it is never left out.
+    commonest = shallow.orderBy(F.desc_nulls_first("n_documents"), "xml_path").take(max_fields + 1)
     below = defaultdict(list)
-    for path in sorted(paths):
+    for path in sorted(commonest[1:]):
         below[path.xml_path.rpartition("/")[0]].append(path)
-    return _layout_below("", below)
+    return _layout_below(commonest[0], below) if commonest else {}
 
 
 def xml_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +113,11 @@ def xml_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_inferred_parquet(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, max_fields: int = 2_000
 ) -> DataFrame:
     """Convert the provider messages whole to Parquet, under one schema inferred from them all."""
     records = read_table(spark, data_dir, "provider_records")
-    layout = infer_layout(records, provider.DOCUMENT) or {"_text": xml.first("")}
+    layout = infer_layout(records, provider.DOCUMENT, max_fields) or {"_text": xml.first("")}
     record = Record({"document": xml.one("", layout)}, {"document": F.col("document")})
     keep = ["cell_ts", "sender_id"]
     return export_table(records, provider.DOCUMENT, record, output, "parquet", keep=keep).records
@@ -130,18 +135,21 @@ def _month_pairs(totals: DataFrame) -> DataFrame:
     )
 
 
-def _layout_below(parent: str, below: Mapping[str, Sequence[Row]]) -> dict[str, xml.Selector]:
-    layout = {}
-    for path in below[parent]:
-        step, repeats = path.xml_path.removeprefix(parent), path.max_per_parent > 1
-        if path.xml_path in below:
-            inner = _layout_below(path.xml_path, below)
+def _layout_below(parent: Row, below: Mapping[str, Sequence[Row]]) -> dict[str, xml.Selector]:
+    children = {path.xml_path.rpartition("/")[2]: path for path in below[parent.xml_path]}
+    named, layout = list(filter(xml.is_name, children)), {}
+    for name in named:
+        path, step, repeats = children[name], f"/{name}", children[name].max_per_parent > 1
+        if path.n_below:
+            inner = _layout_below(path, below)
             if path.n_leaves:
-                inner[_free_name("_text", inner)] = xml.first("")
+                inner[_free_name("_text", inner)] = xml.leaf_text()
             selector = xml.each(step, inner) if repeats else xml.one(step, inner)
         else:
             selector = xml.every(step) if repeats else xml.first(step)
-        layout[_free_name(step[1:], layout)] = selector
+        layout[_free_name(name, layout)] = selector
+    if len(named) < parent.n_below:
+        layout[_free_name("_other_leaves", layout)] = xml.leaves(without=named)
     return layout
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.functions import xml
-from recordloom.functions.arrays import carried
 from recordloom.operators.documents import screen_documents
 from recordloom.records import party, provider
 from recordloom.sinks.files import write_parquet
@@ -21,20 +20,13 @@ def provider_role_rows(spark: SparkSession, data_dir: str, output: str | None =
     ``carried_name`` shows the organization name that the nested exports give the role.
     """
     records = read_table(spark, data_dir, "provider_records")
-    messages = provider.readable_messages(records, roles=provider.roles(*provider.ROLE_PATHS))
-    names = F.col("roles.organization_name")
-    named = F.transform(
-        "roles",
-        lambda role, at: role.withField(
-            "carried_name", F.coalesce(role["organization_name"], carried(names, at))
-        ),
-    )
     fields = list(provider.ROLE_PATHS)
     fields.insert(fields.index("organization_name") + 1, "carried_name")
-    roles = messages.select("rowkey", "entity_id", F.posexplode(named).alias("at", "role"))
+    messages = provider.readable_messages(records, roles=provider.roles(*fields))
+    roles = messages.select("rowkey", "entity_id", F.posexplode("roles").alias("at", "role"))
     rows = roles.selectExpr(
         "rowkey", "at + 1 AS role_no", "entity_id", *(f"role.{name}" for name in fields)
-    )
+    ).fillna("", ["carried_name"])
     return write_parquet(rows, f"{output or new_folder(spark, 'roles')}/records").rows
 
 

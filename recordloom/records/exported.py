@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.functions import xml
-from recordloom.functions.arrays import carried
 from recordloom.functions.identity import exported_birth_date
 from recordloom.functions.text import or_default
 from recordloom.records import party, provider
@@ -89,13 +88,20 @@ def provider_nested_record(carry_forward: bool = True) -> Record:
     and an identifier without a source name that of the identifier before it.
     """
     address_fields = ("organization_name", *_LOCATION_FIELDS)
-    part = {"tag": xml.tag(""), "text": xml.first(""), "start": xml.last("/effStartDate")}
+    part = {
+        "tag": xml.tag(""),
+        "source": xml.if_named("name", xml.first("")),
+        "value": xml.if_named("value", xml.first("")),
+        "start": xml.if_named("EffDate", xml.last("/effStartDate")),
+    }
+    parts = xml.each("/*", part, carried=["source", "value", "start"])
     layout = provider.layout(
         *_PERSON_FIELDS,
-        roles=provider.roles(*_with_zip_parts(address_fields), "n_postcodes"),
+        roles=_address_roles(address_fields, carry_forward),
         role_keys=xml.each(
             provider.ROLE + provider.ROLE_IDENTIFIER,
-            {"source": xml.last("/name"), "parts": xml.each("/*", part)},
+            {"source": xml.last("/name"), "parts": parts},
+            carried=["source"],
         ),
     )
     lists = {
@@ -114,17 +120,13 @@ def provider_golden_record(carry_forward: bool = True) -> Record:
     fields = ("organization_id", "organization_name", *_LOCATION_FIELDS, "tax_type", "tax_id")
     layout = provider.layout(
         *provider.IDENTITY_FIELDS,
-        roles=provider.roles(*_with_zip_parts(fields), "n_postcodes"),
-        identifiers=provider.IDENTIFIERS,
+        roles=_address_roles(fields, carry_forward),
+        identifiers=provider.CARRIED_IDENTIFIERS if carry_forward else provider.IDENTIFIERS,
     )
 
-    def key(entry: Column, at: Column) -> Column:
-        def value(name: str) -> Column:
-            if carry_forward:
-                return F.coalesce(entry[name], carried(F.col(f"identifiers.{name}"), at))
-            return or_default(entry[name])
-
-        return F.struct(*(value(read).alias(name) for name, read in _GOLDEN_KEY_FIELDS.items()))
+    def key(entry: Column) -> Column:
+        values = (or_default(entry[read]).alias(name) for name, read in _GOLDEN_KEY_FIELDS.items())
+        return F.struct(*values)
 
     further = {
         "npi_id": or_default("npi_id"),
@@ -170,14 +172,20 @@ def _source_key_text() -> Column:
     return F.when(F.length(chain) >= len("s:1"), chain).otherwise("")
 
 
+def _role_field(name: str, carry_forward: bool) -> str:
+    return "carried_name" if carry_forward and name == "organization_name" else name
+
+
+def _address_roles(fields: Sequence[str], carry_forward: bool) -> xml.Selector:
+    read = (_role_field(name, carry_forward) for name in _with_zip_parts(fields))
+    return provider.roles(*read, "n_postcodes")
+
+
 def _addresses(fields: Sequence[str], carry_forward: bool) -> Column:
-    def address(role: Column, at: Column) -> Column:
-        values = {name: role[name] for name in fields}
+    def address(role: Column) -> Column:
+        values = {name: role[_role_field(name, carry_forward)] for name in fields}
         postcode = _postcode(role["zip_part1"], role["zip_part2"])
         values["zip"] = F.when(role["n_postcodes"] > 0, postcode)
-        if carry_forward:
-            earlier = carried(F.col("roles.organization_name"), at)
-            values["organization_name"] = F.coalesce(role["organization_name"], earlier)
         return F.struct(*(or_default(value).alias(name) for name, value in values.items()))
 
     return F.reverse(F.transform("roles", address))
@@ -210,21 +218,16 @@ def _dated_role_keys(carry_forward: bool) -> Column:
     """A candidate per ``EffDate`` of the roles' identifiers, with what precedes it in its entry."""
 
     def candidates(entry: Column, entry_at: Column) -> Column:
-        parts = entry["parts"]
-        inherited = carried(F.col("role_keys.source"), entry_at - 1) if carry_forward else F.lit("")
-
-        def so_far(tag: str, field: str, at: Column, default: Column | None = None) -> Column:
-            values = F.transform(parts, lambda part: F.when(part["tag"] == tag, part[field]))
-            return carried(values, at, default)
-
-        def candidate(part: Column, at: Column) -> Column:
-            dated = F.struct(
-                so_far("name", "text", at, inherited).alias("source"),
-                so_far("value", "text", at).alias("value"),
-                so_far("EffDate", "start", at).alias("start"),
+        inherited = F.get("role_keys", entry_at - 1)["source"] if carry_forward else F.lit("")
+
+        def candidate(part: Column) -> Column:
+            return F.struct(
+                or_default(F.coalesce(part["source"], inherited)).alias("source"),
+                or_default(part["value"]).alias("value"),
+                or_default(part["start"]).alias("start"),
             )
-            return F.when(part["tag"] == "EffDate", dated)
 
-        return F.array_compact(F.transform(parts, candidate))
+        dates = F.filter(entry["parts"], lambda part: part["tag"] == "EffDate")
+        return F.transform(dates, candidate)
 
     return F.flatten(F.transform("role_keys", candidates))

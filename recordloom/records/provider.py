@@ -66,7 +66,10 @@ IDENTIFIER = {
     "start_date": xml.last("/EffDate/effStartDate"),
     "cancel_date": xml.last("/EffDate/effCancelDate"),
 }
-IDENTIFIERS = xml.each(f"{PROFESSIONAL}//hCPIDObj//otherID", IDENTIFIER).within("hCPIDObj")
+_OWN_IDENTIFIER = f"{PROFESSIONAL}//hCPIDObj//otherID"
+IDENTIFIERS = xml.each(_OWN_IDENTIFIER, IDENTIFIER).within("hCPIDObj")
+# The same, where an identifier takes each field that it lacks from the one before it.
+CARRIED_IDENTIFIERS = xml.each(_OWN_IDENTIFIER, IDENTIFIER, carried=IDENTIFIER).within("hCPIDObj")
 
 
 def layout(*fields: str, **selectors: xml.Selector) -> xml.Layout:
@@ -76,11 +79,15 @@ def layout(*fields: str, **selectors: xml.Selector) -> xml.Layout:
 
 
 def roles(*fields: str) -> xml.Selector:
-    """The message's roles in document order, each with the named fields of its own."""
+    """The message's roles in document order, each with the named fields of its own.
+
+    ``carried_name`` is the last organization name of this role or any before it.
+    """
     known = {name: xml.last(path) for name, path in ROLE_PATHS.items()}
     known["n_postcodes"] = xml.count(f"{_LOCATION}/postalCode")
     known["identifiers"] = xml.each(ROLE_IDENTIFIER, IDENTIFIER)
-    return xml.each(ROLE, {name: known[name] for name in fields})
+    known["carried_name"] = known["organization_name"]
+    return xml.each(ROLE, {name: known[name] for name in fields}, {"carried_name"} & set(fields))
 
 
 def readable_messages(records: DataFrame, *fields: str, **selectors: xml.Selector) -> DataFrame:

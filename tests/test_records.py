@@ -136,3 +136,10 @@ def test_a_line_takes_its_ssn_from_the_tax_ids_whatever_the_prefixes(extract):
     document = message("P1", element("hCPRole", element("ServiceProviderIDObj", *taxes)))
     prefixed = document.replace("<", "<m:").replace("<m:/", "</m:")
     assert extract(exported.provider_line_record(), prefixed) == ("P1", "", "", "", "", "SSN-1")
+
+
+def test_a_name_is_carried_through_very_many_roles(extract):
+    owner = element("relatedSPOwner", organizationNames=element("name", "Clinic"))
+    named = element("hCPRole", element("ServiceProviderIDObj", relationshipOwner=owner))
+    record = extract(exported.provider_golden_record(), message("1", named, "<hCPRole/>" * 100_000))
+    assert [address.organization_name for address in record.address] == ["Clinic"] * 100_001
