@@ -64,18 +64,17 @@ def unreadable_reason(document: Column) -> Column:
     )
 
 
-def screen_documents(
+def judge_documents(
     rows: DataFrame,
     column: str,
     layout: xml.Layout,
     strict: bool = False,
     faults: Mapping[str, Column] | None = None,
-) -> Screened:
-    """Parse every document once and divide the rows.
+) -> DataFrame:
+    """Add the layout's fields, and a ``_reason`` to rejected rows; only those keep their document.
 
-    Accepted rows have the layout's fields in place of the document. Rejected rows are unchanged
-    but for a ``reason``: they are unreadable, or meet one of the named ``faults``. With ``strict``
-    the first such row fails the job, naming its key.
+    A row is rejected if it is unreadable or meets one of the named ``faults``. With ``strict`` the
+    first such row fails the job, naming its key.
     """
     others = [name for name in rows.columns if name != column]
     reason = F.when(~F.col("readable"), unreadable_reason(F.col(column)))
@@ -84,13 +83,27 @@ def screen_documents(
     if strict:
         message = F.concat_ws(" ", F.lit("rejected document:"), reason, *others[:1])
         reason = F.when(reason.isNotNull(), F.raise_error(message)).cast("string")
-    judged = parse_documents(rows, column, layout).withColumn("_reason", reason)
-    # Only rejected rows keep their document, so the checkpoint is a fraction of the input.
-    judged = judged.withColumn(column, F.when(F.col("_reason").isNotNull(), F.col(column)))
+    judged = parse_documents(rows, column, layout).withColumn("_reason", reason).drop("readable")
+    return judged.withColumn(column, F.when(F.col("_reason").isNotNull(), F.col(column)))
+
+
+def screen_documents(
+    rows: DataFrame,
+    column: str,
+    layout: xml.Layout,
+    strict: bool = False,
+    faults: Mapping[str, Column] | None = None,
+) -> Screened:
+    """Parse every document once and divide the rows, as :func:`judge_documents` decides.
+
+    Accepted rows have the layout's fields in place of the document. Rejected rows are unchanged
+    but for a ``reason``.
+    """
+    judged = judge_documents(rows, column, layout, strict, faults)
     judged, counts = checkpoint_measured(judged, n_bad=F.count("_reason"))
     rejected = judged.where("_reason IS NOT NULL")
     return Screened(
-        accepted=judged.where("_reason IS NULL").drop("_reason", "readable", column),
+        accepted=judged.where("_reason IS NULL").drop("_reason", column),
         rejected=rejected.select(*rows.columns, F.col("_reason").alias("reason")),
         n_accepted=counts["n_rows"] - counts["n_bad"],
         n_rejected=counts["n_bad"],

@@ -6,7 +6,7 @@ import logging
 import operator
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordloom.functions.dates import utc_month
 from recordloom.operators.documents import screen_documents
 from recordloom.records import provider
-from recordloom.sinks.files import replace_partitions
+from recordloom.sinks.files import partition_values, replace_partitions
 from recordloom.sinks.ledger import Ledger
 from recordloom.sources.tables import read_table, small_table
 from recordloom.workspace import concurrently, new_folder
@@ -48,10 +48,12 @@ class Backfill:
         return self.manifest()
 
     def unfinished_months(self) -> list[date]:
-        """The months that have messages and are not in the manifest."""
-        months = self._messages.select(utc_month("cell_ts")).distinct().collect()
-        finished = set(self._manifest.finished())
-        return sorted(month for (month,) in months if month.isoformat() not in finished)
+        """The months outside the manifest that have messages, or output of an earlier attempt."""
+        spark, found = self._messages.sparkSession, self._messages.select(utc_month("cell_ts"))
+        months = {month.isoformat() for (month,) in found.distinct().collect()}
+        for name in ("records", "quarantine"):
+            months.update(partition_values(spark, f"{self._output}/{name}", _MONTH))
+        return sorted(map(date.fromisoformat, months - set(self._manifest.finished())))
 
     def write(self, months: Sequence[date]) -> dict[date, dict]:
         """Write some months' records and rejects, and return the totals of their folders."""
@@ -62,10 +64,11 @@ class Backfill:
             provider.DOCUMENT,
             provider.layout(*provider.IDENTITY_FIELDS, roles=roles),
         )
+        redo = partial(replace_partitions, folder=self._output, partition_by=_MONTH, values=months)
         records, rejects = concurrently(
             rows.sparkSession,
-            lambda: replace_partitions(screened.accepted, self._output, "records", _MONTH),
-            lambda: replace_partitions(screened.rejected, self._output, "quarantine", _MONTH),
+            lambda: redo(screened.accepted, name="records"),
+            lambda: redo(screened.rejected, name="quarantine"),
         )
         totals = _totals(records.rows, rejects.rows, months)
         n_stored = sum(month["n_written"] + month["n_rejected"] for month in totals.values())

@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.functions.delimited import plain_line
-from recordloom.operators.documents import readable_documents, screen_documents
+from recordloom.operators.documents import judge_documents, readable_documents, screen_documents
 from recordloom.records import exported, party, provider
 from recordloom.records.exported import Record
-from recordloom.sinks.files import write_escaped_text, write_parquet, write_pipe_text
+from recordloom.sinks.files import write_divided, write_escaped_text, write_parquet, write_pipe_text
 from recordloom.sinks.filesystem import require_new
 from recordloom.sinks.ledger import write_report
 from recordloom.sources.keyed import WHOLE_TABLE, Scan, scan_records
 from recordloom.sources.tables import read_table
-from recordloom.sources.text import read_escaped_text, read_lines, xml_lines
+from recordloom.sources.text import read_escaped_text, read_named_lines, xml_lines
 from recordloom.workspace import concurrently, new_folder
 
 FORMATS = ("text", "parquet")
@@ -76,14 +76,9 @@ def export_documents(
     if clashing := [name for name in record.fields if name.lower() in kept]:
         raise ValueError(f"the rows already have columns named {clashing}")
     require_new(rows.sparkSession, output)
-    screened = screen_documents(rows, column, record.layout, strict)
-    built = record.build(screened.accepted)
-    (records, n_written), quarantine = concurrently(
-        rows.sparkSession,
-        lambda: _write_records(built, list(record.fields), f"{output}/records", file_format),
-        lambda: write_parquet(screened.rejected, f"{output}/quarantine"),
-    )
-    return Delivery(records, n_written, quarantine.n_rows)
+    if file_format == "parquet":
+        return _export_parquet(rows, column, record, output, strict)
+    return _export_text(rows, column, record, output, strict)
 
 
 def export_table(
@@ -120,8 +115,9 @@ def export_provider_lines(lines: DataFrame, output: str, strict: bool = False) -
 def export_provider_line_files(
     spark: SparkSession, folder: str, output: str, strict: bool = False, line_end: str | None = None
 ) -> Delivery:
-    """:func:`export_provider_lines` for a folder of text files."""
-    return export_provider_lines(read_lines(spark, folder, line_end), output, strict)
+    """:func:`export_provider_lines` for a folder of text files. Rejects keep their file name."""
+    delivery = export_provider_lines(read_named_lines(spark, folder, line_end), output, strict)
+    return replace(delivery, records=delivery.records.drop("file_name"))
 
 
 def party_text_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -212,11 +208,25 @@ def provider_text_roundtrip(
     return converted.rows
 
 
-def _write_records(
-    records: DataFrame, fields: Sequence[str], path: str, file_format: str
-) -> tuple[DataFrame, int]:
-    if file_format == "text":
-        n_written = write_pipe_text(records, fields, path)
-        return records.withColumn("text_line", plain_line(fields)), n_written
-    written = write_parquet(records, path)
-    return written.rows, written.n_rows
+def _export_parquet(
+    rows: DataFrame, column: str, record: Record, output: str, strict: bool
+) -> Delivery:
+    """From the scan straight to the files, with no copy of the records in between."""
+    judged = judge_documents(rows, column, record.layout, strict)
+    reject = F.struct(*rows.columns, F.col("_reason").alias("reason"))
+    marked = judged.withColumn("_reject", F.when(F.isnotnull("_reason"), reject))
+    built = record.build(marked.drop(column, "_reason"))
+    records, quarantine = write_divided(built, "_reject", output, ("records", "quarantine"))
+    return Delivery(records.rows, records.n_rows, quarantine.n_rows)
+
+
+def _export_text(rows: DataFrame, column: str, record: Record, output: str, strict: bool) -> Delivery:
+    """Through a checkpoint of the flat records, since unquoted text cannot be read back."""
+    screened = screen_documents(rows, column, record.layout, strict)
+    records, fields = record.build(screened.accepted), list(record.fields)
+    n_written, quarantine = concurrently(
+        rows.sparkSession,
+        lambda: write_pipe_text(records, fields, f"{output}/records"),
+        lambda: write_parquet(screened.rejected, f"{output}/quarantine"),
+    )
+    return Delivery(records.withColumn("text_line", plain_line(fields)), n_written, quarantine.n_rows)

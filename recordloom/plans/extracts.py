@@ -156,7 +156,7 @@ def _copy_slices(
     ledger: Ledger,
 ) -> None:
     rows = source.where(slicing.covering(numbers)).withColumn("slice_no", slicing.slice_no())
-    copy = replace_partitions(rows, output, "records", "slice_no").rows
+    copy = replace_partitions(rows, output, "records", "slice_no", numbers).rows
     expected, found = concurrently(
         source.sparkSession,
         lambda: _control_totals(rows, slicing.key, amount),

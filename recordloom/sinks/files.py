@@ -8,16 +8,24 @@ is kept in the subfolder ``_replaced``, for the folder's owner to restore or pur
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from recordloom.functions.delimited import escaped_line, plain_line
 from recordloom.sinks import filesystem
 from recordloom.workspace import observing
 
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -56,6 +64,39 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     return Written(rows, path, written.get["n_rows"])
 
 
+def write_divided(
+    rows: DataFrame, reject: str, folder: str, names: tuple[str, str]
+) -> tuple[Written, Written]:
+    """In one pass over ``rows``, write two tables into a new folder that appears whole or not at all.
+
+    Rows whose struct column ``reject`` is null go to the first, without that column. Of the others,
+    which should be few, the struct's fields go to the second.
+    """
+    spark, accepted, kind = rows.sparkSession, rows.drop(reject), rows.schema[reject].dataType
+    # One write has one schema. So that it is the first table's, a reject travels as JSON in one of
+    # that table's text columns, its own texts as bytes, which JSON keeps exactly.
+    carrier = next((name for name, type_ in accepted.dtypes if type_ == "string"), reject)
+    exact = StructType([_as_bytes(field) for field in kind])
+    packed = F.to_json(rows[reject].cast(exact), _EXACT_TIMES)
+    own = [rows[carrier]] if carrier != reject else []
+    both = rows.withColumns({"_rejected": rows[reject].isNotNull(), carrier: F.coalesce(packed, *own)})
+    both = both.select(*dict.fromkeys([*accepted.columns, carrier, "_rejected"]))
+
+    with filesystem.draft_folder(spark, filesystem.parent(spark, folder)) as draft:
+        written = write_parquet(both, f"{draft}/both", "_rejected")
+        unpacked = F.from_json(carrier, exact, _EXACT_TIMES).cast(kind.toNullable()).alias(reject)
+        rejects = written.rows.where("_rejected").select(unpacked).select(f"{reject}.*")
+        second = write_parquet(rejects, f"{draft}/tables/{names[1]}")
+        if n_accepted := written.n_rows - second.n_rows:
+            filesystem.move(spark, f"{draft}/both/_rejected=false", f"{draft}/tables/{names[0]}")
+            filesystem.touch(spark, f"{draft}/tables/{names[0]}/_SUCCESS")
+        else:
+            accepted.limit(0).write.parquet(f"{draft}/tables/{names[0]}")
+        filesystem.move(spark, f"{draft}/tables", folder)
+    first = Written(accepted, f"{folder}/{names[0]}", n_accepted)
+    return first, replace(second, path=f"{folder}/{names[1]}")
+
+
 def replace_table(
     rows: DataFrame, folder: str, name: str, partition_by: str | None = None
 ) -> Written:
@@ -67,19 +108,31 @@ def replace_table(
     return replace(written, path=table)
 
 
-def replace_partitions(rows: DataFrame, folder: str, name: str, partition_by: str) -> Written:
-    """Replace only those partitions of the table in subfolder ``name`` that ``rows`` fall into."""
+def replace_partitions(
+    rows: DataFrame, folder: str, name: str, partition_by: str, values: Iterable[object]
+) -> Written:
+    """Replace the partitions with these ``values`` in subfolder ``name``, also by no rows at all."""
     spark, table, aside = rows.sparkSession, f"{folder}/{name}", _aside(folder, name)
     if not filesystem.exists(spark, table):
         return replace_table(rows, folder, name, partition_by)
     with filesystem.draft_folder(spark, folder) as draft:
         written = write_parquet(rows, draft, partition_by)
-        for part in filesystem.list_names(spark, draft):
-            if part.startswith(f"{partition_by}="):
-                _put_in_place(spark, f"{draft}/{part}", f"{table}/{part}", f"{aside}/{part}")
+        for value in {*map(str, values), *partition_values(spark, draft, partition_by)}:
+            part = f"{partition_by}={value}"
+            _put_in_place(spark, f"{draft}/{part}", f"{table}/{part}", f"{aside}/{part}")
     return replace(written, path=table)
 
 
+def partition_values(spark: SparkSession, table: str, partition_by: str) -> list[str]:
+    """The values for which a table has a partition, as its folder names spell them."""
+    names = (name.partition("=") for name in filesystem.list_names(spark, table))
+    return [value for column, _, value in names if column == partition_by]
+
+
+def _as_bytes(field: StructField) -> StructField:
+    return StructField(field.name, BinaryType()) if field.dataType == StringType() else field
+
+
 def _aside(folder: str, name: str) -> str:
     return f"{folder}/_replaced/{name}-{uuid.uuid4().hex}"
 
@@ -87,4 +140,5 @@ def _aside(folder: str, name: str) -> str:
 def _put_in_place(spark: SparkSession, new: str, place: str, aside: str) -> None:
     if filesystem.exists(spark, place):
         filesystem.move(spark, place, aside)
-    filesystem.move(spark, new, place)
+    if filesystem.exists(spark, new):
+        filesystem.move(spark, new, place)

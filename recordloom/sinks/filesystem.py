@@ -22,6 +22,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def parent(spark: SparkSession, path: str) -> str:
+    """The folder that the path lies in."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).getParent().toString()
+
+
 def require_new(spark: SparkSession, path: str) -> None:
     """Fail if the path exists, so that a job stops before its work and not after."""
     if exists(spark, path):
@@ -45,6 +51,12 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
         raise FileExistsError(f"{destination} is taken; is another run writing there?")
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Never replaces a file."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, False).close()
+
+
 def write_json(spark: SparkSession, path: str, content: object) -> None:
     """Create a JSON file that appears whole or not at all. Never replaces a file."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"

@@ -16,14 +16,15 @@ from recordloom.functions.text import trimmed
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """The files' lines as ``line_text``. Without ``line_end``, LF, CR LF and CR all end a line."""
-    return spark.read.text(folder, lineSep=line_end).select(F.col("value").alias("line_text"))
+    return read_named_lines(spark, folder, line_end).select("line_text")
 
 
 def read_named_lines(
-    spark: SparkSession, files: Sequence[str], line_end: str | None = None
+    spark: SparkSession, files: str | Sequence[str], line_end: str | None = None
 ) -> DataFrame:
-    """``file_name`` and ``line_text`` of exactly these files."""
-    lines = spark.read.text([_literal(file) for file in files], lineSep=line_end)
+    """``file_name`` and ``line_text`` of a folder, or of exactly the files in a list."""
+    paths = files if isinstance(files, str) else [_literal(file) for file in files]
+    lines = spark.read.text(paths, lineSep=line_end)
     # Spark spells the name as in a URI, where, unlike in a web form, a plus sign is no space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))

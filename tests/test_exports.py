@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from recordloom.plans import delimited, exports, feed_quality, layouts, mapped, parties, services
 from recordloom.plans.mapped import MappedColumn
@@ -192,3 +193,53 @@ def test_a_correction_moves_a_service_to_its_new_month(spark, tmp_path):
     services.service_feed_typed_load(spark, write_tables(tmp_path, pipe_rows=lines), str(output))
     assert [path.name for path in output.glob("records/month*")] == ["month_start=2024-02-01"]
     assert_rows(spark.read.parquet(str(output / "quarantine")), [(*lines[1], "service_date")])
+
+
+@pytest.mark.parametrize("rows", [PARTIES, PARTIES[:2], PARTIES[2:], []])
+def test_a_parquet_export_needs_no_checkpoint_and_keeps_both_schemas(
+    spark, tmp_path, monkeypatch, rows
+):
+    table = read_table(spark, write_tables(tmp_path, party_records=rows), "party_records")
+    table = table.withColumn("cell_ts", F.expr("cell_ts + INTERVAL 1 MICROSECOND"))
+    record, output = exported.party_record(), tmp_path / "out"
+    monkeypatch.setattr(type(table), "checkpoint", None)
+    exports.export_table(table, "raw_xml", record, str(output), "parquet", keep=["cell_ts"])
+
+    records = pq.read_table(output / "records")
+    assert records.column_names == ["rowkey", "cell_ts", *record.fields]
+    assert_rows(records.select(["rowkey"]), rows_of(table.where("rowkey < '2'").select("rowkey")))
+    reason = "if(raw_xml IS NULL, 'missing', 'malformed')"
+    rejects = table.where("rowkey >= '2'").selectExpr("rowkey", "cell_ts", "raw_xml", reason)
+    assert_rows(spark.read.parquet(f"{output}/quarantine"), rows_of(rejects))
+    assert not list(tmp_path.glob("_draft*"))
+
+
+def test_a_strict_parquet_export_leaves_nothing_behind(spark, tmp_path):
+    table = read_table(spark, write_tables(tmp_path / "in", party_records=PARTIES), "party_records")
+    record, output = exported.party_record(), str(tmp_path / "out")
+    with pytest.raises(PySparkException, match="rejected document"):
+        exports.export_table(table, "raw_xml", record, output, "parquet", strict=True)
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
+
+
+def test_a_rejected_line_names_its_file(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "day 1.txt").write_text(f"{message('a')}\n<cut\n")
+    exports.export_provider_line_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    quarantine = pq.read_table(tmp_path / "out" / "quarantine")
+    assert_rows(quarantine, [("day 1.txt", "<cut", "malformed")])
+
+
+def test_an_inferred_schema_loses_no_leaf_of_a_deep_or_a_wide_message(spark, tmp_path):
+    def texts_in(value) -> list[str]:
+        if isinstance(value, tuple):
+            return [text for part in value for text in texts_in(part)]
+        return [value] if value and value.startswith("leaf") else []
+
+    deep = "".join(f"<d>leaf{n}</d><d>" for n in range(80)) + "leaf80" + "</d>" * 80
+    wide = element("wide", **{f"e{n}": f"leaf{n}" for n in range(100, 5_101)})
+    documents = [element("deep", deep), wide, *(message(f"leaf{n}") for n in range(81, 100))]
+    records = [(str(n), document, at("01-01")) for n, document in enumerate(documents)]
+    converted = layouts.xml_inferred_parquet(spark, write_tables(tmp_path, provider_records=records))
+    found = texts_in(tuple(rows_of(converted.select("document"))))
+    assert sorted(found) == sorted(f"leaf{n}" for n in range(5_101))
