@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordloom.operators.prefix_filter import split_crowded
 from recordloom.operators.skew import HotKeys, salted_join
 from recordloom.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
@@ -45,16 +46,17 @@ def edit_distance_pairs(rows: DataFrame, max_edits: int, crowded_block: int = 5_
     return pairs.selectExpr("left", "right", "value.block", "score AS distance")
 
 
-def trigram_pairs(rows: DataFrame, threshold: float, recall: float = 0.995) -> DataFrame:
+def trigram_pairs(
+    rows: DataFrame, threshold: float, recall: float = 0.999, band_length: int = 6
+) -> DataFrame:
     """Pairs whose sets of trigrams have a Jaccard ``similarity`` of at least ``threshold``.
 
     Candidates come from MinHash bands. A pair right at the threshold is found with probability
-    ``recall``, a closer one more surely, and one with equal sets always. Bands lengthen as the
-    input grows, which keeps chance meetings in proportion to it.
+    ``recall``, a closer one more surely, and one with equal sets always. Whether a pair is found
+    depends on its two texts alone. Crowded buckets are split by a prefix filter, which loses none.
     """
     long_enough = rows.where(F.length("text") >= 3)
     items, n_items = checkpoint_counted(long_enough.select("item", F.col("text").alias("value")))
-    band_length = min(10, max(4, math.ceil(math.log10(n_items + 1))))
     n_bands = math.ceil(math.log(1 - recall) / math.log(1 - min(threshold, 0.999) ** band_length))
 
     trigrams = F.array_distinct(F.regexp_extract_all("value", F.lit("(?s)(?=(...))."), 1))
@@ -64,7 +66,12 @@ def trigram_pairs(rows: DataFrame, threshold: float, recall: float = 0.995) -> D
         values.withColumns({"sketch": sketch, "id": F.monotonically_increasing_id()})
     )
 
-    candidates = _likely_pairs(values, n_values * n_bands, threshold)
+    entries = values.selectExpr(
+        "explode(sketch.bands) AS bucket", "id", "size(trigrams) AS n", "sketch.low", "sketch.high"
+    )
+    tokens = values.selectExpr("id", "trigrams AS tokens")
+    entries, n_entries = split_crowded(entries, n_values * n_bands, tokens, threshold)
+    candidates = _likely_pairs(entries, n_entries, threshold)
     sets = values.select("id", "value", "trigrams").hint("merge")
     others = sets.toDF("other_id", "other", "other_trigrams")
     compared = candidates.join(sets, "id").join(others, "other_id")
@@ -140,21 +147,18 @@ def _signatures(texts: DataFrame, outcomes: list[tuple], n_pieces: int) -> DataF
     return with_outcomes.select("value", signature)
 
 
-def _likely_pairs(values: DataFrame, n_banded: int, threshold: float) -> DataFrame:
-    """The ids that share a band, less those whose parity bits show that they differ too much.
+def _likely_pairs(entries: DataFrame, n_entries: int, threshold: float) -> DataFrame:
+    """The ids that meet in a bucket, less those whose parity bits show that they differ too much.
 
     Each differing bit needs a trigram that only one of the two has (Sandes, Teodoro and Melo,
-    "Bitmap filter", 2020). So texts that merely share a street end here, before any shuffle.
+    "Bitmap filter", 2020). So most chance meetings end here, before any shuffle.
     """
-    banded = values.selectExpr(
-        "explode(sketch.bands) AS band", "id", "size(trigrams) AS n", "sketch.low", "sketch.high"
-    )
-    others = banded.toDF("band", *(f"other_{name}" for name in banded.columns[1:]))
-    met = _meet(banded, others, "band", n_banded)
+    others = entries.toDF(*(n if n == "bucket" else f"other_{n}" for n in entries.columns))
+    met = _meet(others, entries.where("indexed"), "bucket", n_entries)
     n_differing = F.expr("bit_count(low ^ other_low) + bit_count(high ^ other_high)")
     n_both = F.col("n") + F.col("other_n")
     at_best = (n_both - n_differing) / (n_both + n_differing)
-    likely = met.where("id < other_id").where(at_best >= threshold)
+    likely = met.where("n < other_n OR n = other_n AND id < other_id").where(at_best >= threshold)
     return likely.select("id", "other_id").distinct()
 
 

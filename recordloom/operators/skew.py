@@ -6,6 +6,7 @@ only by its input size. Most joins here have an aggregate on one side or multipl
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from recordloom.workspace import checkpoint_counted, checkpoint_each, checkpoint_measured
 
+log = logging.getLogger(__name__)
+
 # The session setting for how many rows of one key a single task may take.
 ROWS_PER_TASK = "spark.recordloom.rowsPerTask"
 # The session setting for the measured size up to which a lookup table is broadcast.
@@ -59,7 +62,10 @@ class HotKeys:
     def salt(
         self, hot_side: DataFrame, partners: DataFrame, keys: Sequence[str], column: str
     ) -> tuple[DataFrame, DataFrame]:
-        """Deal out one side's hot rows by a salt ``column``; copy their partners to each salt."""
+        """Deal out one side's hot rows by a salt ``column``; copy their partners to each salt.
+
+        The salt is a hash of the row, so a retried task draws it again. The rows must differ.
+        """
         n_salts = F.coalesce("_n_salts", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -145,8 +151,13 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str], share: int) -> DataFram
     n_salts = F.least(F.ceil(F.count("*") / (rate * share)), F.lit(_MAX_SALTS))
     sample = rows.select(F.xxhash64(*keys).alias("_key")).sample(rate, seed=1)
     hot = sample.groupBy("_key").agg(n_salts.alias("_n_salts")).where("_n_salts > 1")
-    salts, n_hot = checkpoint_counted(hot.orderBy(F.desc("_n_salts")).limit(_MAX_HOT_KEYS))
-    return salts if n_hot else None
+    hottest = hot.orderBy(F.desc("_n_salts")).limit(_MAX_HOT_KEYS)
+    salts, sizes = checkpoint_measured(hottest, most=F.max("_n_salts"))
+    if sizes["n_rows"] == _MAX_HOT_KEYS:
+        log.warning("only the %d busiest values of %s are split over tasks", _MAX_HOT_KEYS, keys)
+    if sizes["most"] == _MAX_SALTS:
+        log.warning("the busiest values of %s are split over only %d tasks", keys, _MAX_SALTS)
+    return salts if sizes["n_rows"] else None
 
 
 def _over_all_tasks(rows: DataFrame, on: Sequence[str]) -> DataFrame:
