@@ -12,9 +12,9 @@ from recordloom.operators.latest import latest
 from recordloom.operators.ranges import in_range, range_ends
 from recordloom.records import party
 from recordloom.sinks.store import Store, Table
-from recordloom.sources.keyed import cell_versions
+from recordloom.sources.keyed import newest_cells
 from recordloom.sources.tables import SCHEMAS, read_table
-from recordloom.workspace import new_folder
+from recordloom.workspace import checkpoint, new_folder
 
 _PARTY_FIELDS = ("entity_id", "first_name", "last_name", "ssn")
 _REMEMBERED_RANGES = 64
@@ -48,21 +48,21 @@ QUALIFY row_number() OVER (PARTITION BY opportunity_id ORDER BY change_id DESC N
 def store_party_snapshot(store: Store, records: DataFrame) -> None:
     """Make the snapshot the starting table, unless the store has one."""
     if not store.holds(PARTIES):
-        store.commit({PARTIES: _party_versions(records.withColumn("logged", F.lit(False)))})
+        rows = records.withColumn("status_ts", F.col("cell_ts"))
+        store.commit({PARTIES: _party_versions(rows, logged=False)})
 
 
 def merge_party_cells(store: Store, cells: DataFrame) -> None:
     """Merge cell writes. The newer version wins, and at the same instant the logged one."""
-    versions = cell_versions(cells, party.CELL_FAMILY, [party.STATUS_CELL, party.DOCUMENT_CELL])
-    is_status = F.col("col_name") == party.STATUS_CELL
-    rows = versions.select(
+    columns = {"status": party.STATUS_CELL, "document": party.DOCUMENT_CELL}
+    rows = checkpoint(newest_cells(cells, party.CELL_FAMILY, columns)).selectExpr(
         "rowkey",
-        "cell_ts",
-        F.lit(True).alias("logged"),
-        F.when(is_status, F.col("value")).alias("status"),
-        F.when(~is_status, F.col("value")).alias(party.DOCUMENT),
+        "status.value AS status",
+        "status.cell_ts AS status_ts",
+        f"document.value AS {party.DOCUMENT}",
+        "document.cell_ts",
     )
-    store.commit({PARTIES: _party_versions(rows)})
+    store.commit({PARTIES: _party_versions(rows, logged=True)})
 
 
 def read_parties(store: Store) -> DataFrame:
@@ -143,12 +143,13 @@ def opportunity_change_merge(
     return read_opportunities(store)
 
 
-def _party_versions(rows: DataFrame) -> DataFrame:
+def _party_versions(rows: DataFrame, logged: bool) -> DataFrame:
     has_status, has_document = F.isnotnull("status"), F.isnotnull(party.DOCUMENT)
     layout = party.layout(*_PARTY_FIELDS)
     parsed = parse_documents(rows.where(has_status | has_document), party.DOCUMENT, layout)
-    status = F.struct("cell_ts", "logged", "status")
-    document = F.struct("cell_ts", "logged", "readable", *_PARTY_FIELDS)
+    origin = F.lit(logged).alias("logged")
+    status = F.struct(F.col("status_ts").alias("cell_ts"), origin, "status")
+    document = F.struct("cell_ts", origin, "readable", *_PARTY_FIELDS)
     return parsed.select(
         "rowkey",
         F.when(has_status, status).alias("status"),

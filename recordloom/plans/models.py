@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from recordloom.functions.identity import zip5
 from recordloom.functions.text import comparable
+from recordloom.operators.bloom import KeyFilter
 from recordloom.operators.classifier import score_with_saved_model, train_and_score
 from recordloom.operators.documents import readable_documents
-from recordloom.operators.skew import HotKeys, lookup_join
+from recordloom.operators.skew import HotKeys
 from recordloom.plans.matching import standardized
 from recordloom.records import party
 from recordloom.sources.tables import read_table
@@ -76,9 +77,9 @@ def score_opportunities(opportunities: DataFrame, folder: str) -> DataFrame:
 def _with_both_parties(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """The pairs whose two parties are readable, with their evidence as ``left`` and ``right``."""
     named = pairs.select(F.explode(F.array("left_rowkey", "right_rowkey")).alias("rowkey"))
-    # Most parties are in no pair, and need not be parsed.
-    documents = records.select("rowkey", party.DOCUMENT)
-    paired = lookup_join(documents, named.distinct(), ["rowkey"], "semi", documents.count())
+    n_named = 2 * pairs.count()
+    # Most parties are in no pair, and need not be parsed. The others are parsed before any join.
+    paired = KeyFilter(named, ["rowkey"], n_named).passing(records.select("rowkey", party.DOCUMENT))
     parsed = readable_documents(paired, party.DOCUMENT, party.layout(*_COMPARED, "source_keys"))
     evidence = F.struct(
         "first_name",
@@ -91,7 +92,7 @@ def _with_both_parties(pairs: DataFrame, records: DataFrame) -> DataFrame:
         party.complete_keys("source_keys").alias("source_keys"),
     )
     parties = checkpoint(standardized(parsed).select("rowkey", evidence.alias("evidence")))
-    often_paired = HotKeys(named, ["rowkey"], 2 * pairs.count())
+    often_paired = HotKeys(named, ["rowkey"], n_named)
     for side in ("left", "right"):
         pairs = often_paired.join(pairs, parties.toDF(f"{side}_rowkey", side), [f"{side}_rowkey"])
     return pairs

@@ -6,26 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.functions.arrays import names_where
+from recordloom.operators.bloom import KeyFilter
 from recordloom.operators.documents import parse_documents
-from recordloom.operators.skew import lookup_join
 from recordloom.records import party
 from recordloom.records.exported import Record, party_extended_record
 from recordloom.sinks.files import write_parquet
 from recordloom.sources.keyed import newest_cells
 from recordloom.sources.tables import read_table
-from recordloom.workspace import checkpoint, new_folder
+from recordloom.workspace import checkpoint_counted, new_folder
 
 
 def record_changes(snapshot: DataFrame, cells: DataFrame, record: Record) -> DataFrame:
     """What turns the export of the snapshot's live parties into that after the cell writes.
 
     ``change`` is ``insert``, ``update`` or ``delete``. The fields are the new ones, or the last
-    exported for a delete; an update lists its ``changed_fields``. Only parties that were written to
-    are parsed, and of their logged documents only the newest.
+    exported for a delete; an update lists its ``changed_fields``. A Bloom filter picks the parties
+    that were written to, and they are parsed before any join. Of their logged documents, only the
+    newest is parsed.
     """
     columns = {"new_status": party.STATUS_CELL, "new_document": party.DOCUMENT_CELL}
-    written = checkpoint(newest_cells(cells, party.CELL_FAMILY, columns))
-    touched = lookup_join(snapshot, written.select("rowkey"), ["rowkey"], "semi", snapshot.count())
+    written, n_written = checkpoint_counted(newest_cells(cells, party.CELL_FAMILY, columns))
+    touched = KeyFilter(written, ["rowkey"], n_written).passing(snapshot)
     stored = _with_record(touched, party.DOCUMENT, record).select(
         "rowkey",
         _version(F.col("status"), F.isnotnull("status")).alias("old_status"),

@@ -50,17 +50,21 @@ def provider_changed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make an audit trail of the element paths that each message added, removed or changed.
 
     A path's content is the list of its leaves' texts inside the provider element, so headers,
-    envelopes, prefixes and indentation are no change.
+    envelopes, prefixes and indentation are no change. Only its length and digest are shuffled.
     """
     records = read_table(spark, data_dir, "provider_records")
     messages = provider.identified_messages(records, paths=xml.texts_by_path(provider.PROVIDER))
+
+    def summary(_path: Column, texts: Column) -> Column:
+        return F.struct(F.size(texts).alias("n"), F.xxhash64(texts).alias("digest"))
+
+    messages = messages.withColumn("paths", F.transform_values("paths", summary))
     previous = last_before(F.struct("rowkey", "paths"))
     compared = scan_in_order(messages, ["entity_id"], provider.MESSAGE_ORDER, previous=previous)
 
     def lengths_if_changed(_path: Column, before: Column, after: Column) -> Column:
         lengths = F.struct(
-            F.zeroifnull(F.array_size(before)).alias("n_before"),
-            F.zeroifnull(F.array_size(after)).alias("n_after"),
+            F.zeroifnull(before["n"]).alias("n_before"), F.zeroifnull(after["n"]).alias("n_after")
         )
         return F.when(~before.eqNullSafe(after), lengths)
 

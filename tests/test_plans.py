@@ -8,7 +8,17 @@ import pytest
 
 from recordloom import workspace
 from recordloom.operators import similarity
-from recordloom.plans import exports, feed_quality, field_quality, identifiers, parties, scans
+from recordloom.plans import (
+    exports,
+    feed_quality,
+    field_quality,
+    identifiers,
+    models,
+    parties,
+    party_delta,
+    provider_changes,
+    scans,
+)
 from recordloom.records import exported, provider
 from recordloom.sources.keyed import Scan, scan_records
 from recordloom.sources.tables import read_table
@@ -63,7 +73,7 @@ def test_old_messages_are_dropped_before_the_shuffle(spark, sample_tables):
 def test_signatures_are_not_broadcast_on_the_size_of_their_texts(spark):
     texts = spark.range(9).selectExpr("id AS item", "1 AS block", "concat('text ', id) AS text")
     for pairs in (similarity.trigram_pairs(texts, 0.7), similarity.edit_distance_pairs(texts, 2)):
-        assert re.search(r"SortMergeJoin\s+Left keys .*\b(band|signature)#", plan_of(pairs))
+        assert re.search(r"SortMergeJoin\s+Left keys .*\b(bucket|signature)#", plan_of(pairs))
 
 
 def test_scratch_folders_lie_in_the_configured_one(spark, monkeypatch):
@@ -78,3 +88,31 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(spark)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [party_delta.party_delta_export, models.party_match_model, provider_changes.provider_changed_paths],
+)
+def test_no_join_or_window_shuffles_documents(spark, odd_tables, tiny_tasks, monkeypatch, job):
+    exchanged, frame = [], type(spark.range(0))
+
+    def note_exchanges(node) -> None:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.simpleString(100).startswith("Exchange hashpartitioning"):
+            exchanged.append(node.schema().catalogString())
+        for child in range(node.children().size()):
+            note_exchanges(node.children().apply(child))
+
+    def spy(method):
+        def noted(rows, *args):
+            note_exchanges(rows._jdf.queryExecution().executedPlan())
+            return method(rows, *args)
+
+        return noted
+
+    monkeypatch.setattr(frame, "observe", spy(frame.observe))
+    monkeypatch.setattr(frame, "checkpoint", spy(frame.checkpoint))
+    workspace.checkpoint(job(spark, odd_tables.folder))
+    assert exchanged and not re.search(r"raw_xml|raw_msg|map<string,array<string>>", str(exchanged))
