@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -17,6 +18,7 @@ from recordloom.functions.delimited import SEPARATOR
 from recordloom.plans import delimited, exports, extracts, mapped, opportunities
 from recordloom.records import exported, party, provider
 from recordloom.session import build_session
+from recordloom.sinks import filesystem
 from recordloom.sinks.files import write_parquet
 from recordloom.sources.database import Database, read_database_table
 from recordloom.sources.keyed import Scan, rows_from_cells
@@ -27,15 +29,13 @@ _FLAT_RECORDS = ("party", "party-extended", "provider-flat")
 _NESTED_RECORDS = ("provider-nested", "provider-golden", "mapped")
 
 
-class _Parser(ArgumentParser):
-    def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
-        settings = _settings(arg_line).items()
-        return [f"--{name}={value}" if value else f"--{name}" for name, value in settings]
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. Wrong arguments print the usage before any session is started."""
-    args = build_parser().parse_args(argv)
+    """Run one command. A session starts only once the arguments are right, or to read a URI."""
+    parser = build_parser()
+    try:
+        args = parser.parse_args(_with_files(sys.argv[1:] if argv is None else argv))
+    except OSError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("recordloom").setLevel(logging.INFO)
     args.action(spark or build_session(f"recordloom {args.command}"), args)
@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
-    parser = _Parser(prog="recordloom", description=__doc__, fromfile_prefix_chars="@")
+    parser = ArgumentParser(prog="recordloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, action, add_options in (
         ("export", _export, _export_options),
@@ -263,7 +263,29 @@ def _settings(text: str) -> dict[str, str]:
 
 
 def _settings_in(path: str) -> dict[str, str]:
-    return _settings(Path(path).read_text(encoding="utf-8"))
+    return _settings(_read(path))
+
+
+def _with_files(arguments: Sequence[str]) -> list[str]:
+    """The arguments, with the options of each @FILE in its place."""
+    expanded = []
+    for argument in arguments:
+        if argument.startswith("@"):
+            settings = _settings_in(argument[1:]).items()
+            expanded += [f"--{name}={value}" if value else f"--{name}" for name, value in settings]
+        else:
+            expanded.append(argument)
+    return expanded
+
+
+def _read(path: str) -> str:
+    """A local file, or one at a URI of any file system that Spark reads."""
+    if "://" not in path:
+        return Path(path).read_text(encoding="utf-8")
+    spark = SparkSession.getActiveSession() or build_session("recordloom")
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    return filesystem.read_text(spark, path)
 
 
 def _database(path: str) -> Database:
@@ -274,7 +296,7 @@ def _database(path: str) -> Database:
 
 
 def _mapping(path: str) -> list[mapped.MappedColumn]:
-    return [mapped.MappedColumn(**entry) for entry in json.loads(Path(path).read_bytes())]
+    return [mapped.MappedColumn(**entry) for entry in json.loads(_read(path))]
 
 
 def _moment(text: str) -> datetime:

@@ -104,3 +104,17 @@ def test_a_stream_reads_its_fixed_tables_and_saves_its_own(spark, tmp_path):
     cli.main(["stream", "status-counts", "--data-dir", folder, *options], spark)
     assert_rows(status_counts.read_status_counts(spark, f"{tmp_path}/output"), [(None, 1, None)])
     assert_rows(spark.read.parquet(f"{tmp_path}/save"), [(None, 1, None)])
+
+
+def test_settings_and_mappings_can_lie_on_any_file_system(spark, tmp_path):
+    # An address that only Hadoop can resolve.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.jobs.link./in", tmp_path.as_uri())
+    write_file(tmp_path / "table", "provider_records", [("1", message("a"), at("01-01"))])
+    (tmp_path / "mapping").write_text(json.dumps([{"column": "id", "path": "//value"}]))
+    (tmp_path / "job").write_text(
+        f"table={tmp_path}/table\nmapping=viewfs://jobs/in/mapping\noutput={tmp_path}/out\n"
+    )
+    cli.main(["export", "mapped", "@viewfs://jobs/in/job"], spark)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/records"), [("1", "a")])
+    with pytest.raises(SystemExit):
+        cli.main(["export", "mapped", "@viewfs://jobs/in/missing"], spark)
