@@ -47,7 +47,8 @@ def tiny_tasks(spark):
 
 @pytest.fixture(scope="session")
 def sample_tables() -> Tables:
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample tables")
+    return Tables(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
