@@ -82,7 +82,11 @@ def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
 def batcher(schema: str) -> Callable[[Iterable[tuple]], Iterator[pa.RecordBatch]]:
     """A function that gathers tuples into batches of bounded size."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    wide = [i for i, kind in enumerate(arrow_schema.types) if kind in (pa.string(), pa.binary())]
+    item_bytes = {
+        column: 8 if pa.types.is_list(kind) else 1
+        for column, kind in enumerate(arrow_schema.types)
+        if pa.types.is_list(kind) or kind in (pa.string(), pa.binary())
+    }
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch(list(map(pa.array, zip(*rows), arrow_schema.types)), arrow_schema)
@@ -91,8 +95,8 @@ def batcher(schema: str) -> Callable[[Iterable[tuple]], Iterator[pa.RecordBatch]
         held, n_bytes = [], 0
         for row in rows:
             held.append(row)
-            for column in wide:
-                n_bytes += len(row[column] or "")
+            for column, width in item_bytes.items():
+                n_bytes += 0 if row[column] is None else width * len(row[column])
             if len(held) == _ROWS_PER_BATCH or n_bytes >= _BYTES_PER_BATCH:
                 yield as_batch(held)
                 held, n_bytes = [], 0

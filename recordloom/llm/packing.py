@@ -55,16 +55,16 @@ def cut_documents(
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 1024, tolerance: float = 1e-4) -> DataFrame:
-    """Give each piece (``doc_id``, ``start``, ``length``) a ``sequence_id`` and an ``offset`` there.
+    """Give each row with a ``length`` a ``sequence_id`` and an ``offset`` there.
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. Equal rows get a
     place each. Other columns are carried along, except any with those two names. A length that is
     null or not between 1 and ``capacity`` is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    pieces, n_pieces = stage_counted(
-        pieces.select("doc_id", "start", "length", F.struct("*").alias("piece"))
-    )
+    # A hash of all that a piece holds spreads and orders the pieces, even if many share their id.
+    mark = F.xxhash64(F.struct("*").cast("string")).alias("mark")
+    pieces, n_pieces = stage_counted(pieces.select("length", mark, F.struct("*").alias("piece")))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -126,10 +126,10 @@ def _places(plan: CuttingPlan, lengths: np.ndarray) -> Iterator[dict]:
 def _ranked(pieces: DataFrame, n_pieces: int) -> DataFrame:
     """Number the pieces of each length from 0, without sorting a whole length in one task."""
     n_buckets = min(n_pieces // _PIECES_PER_BUCKET, int(n_pieces**0.5)) + 1
-    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_buckets)))
+    bucketed = pieces.withColumn("bucket", F.pmod("mark", F.lit(n_buckets)))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("bucket"))
     sizes = bucketed.groupBy("length", "bucket").count()
     before = sizes.select("length", "bucket", (so_far - F.col("count")).alias("n_before"))
-    number = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "start"))
+    number = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("mark"))
     joined = bucketed.join(before, ["length", "bucket"])
     return joined.select("length", "piece", (F.col("n_before") + number - 1).alias("rank"))

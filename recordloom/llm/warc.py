@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.llm.batches import map_rows
-from recordloom.llm.corpus import read_corpus_table, text_or_empty
+from recordloom.llm.corpus import read_corpus_table, text_or_empty, with_findings
 from recordloom.llm.files import create, new_output, open_file
 from recordloom.llm.warc_format import chunked, http_payload, record, records
-from recordloom.operators.bloom import KeyFilter
 from recordloom.operators.skew import salted_join
 from recordloom.sinks import filesystem
 from recordloom.workspace import new_folder, release, stage, stage_counted
@@ -74,8 +73,8 @@ def write_warc(pages: DataFrame, folder: str, framing: Framing = Framing()) -> i
     spark, address = pages.sparkSession, new_output(pages.sparkSession, folder)
     date = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payload = text_or_empty("html").cast("binary")
-    content = F.sha2(payload, 256).alias("content")
-    pages = pages.select(content, "page_id", "url", payload.alias("payload"))
+    row = F.struct(F.sha2(payload, 256).alias("content"), "page_id").alias("row")
+    pages = pages.select(row, "url", payload.alias("payload"))
 
     def write_archive(rows: Iterator[tuple]) -> Iterator[tuple]:
         with create(f"{address}/part-{TaskContext.get().partitionId():06d}.warc.gz") as stream:
@@ -84,14 +83,14 @@ def write_warc(pages: DataFrame, folder: str, framing: Framing = Framing()) -> i
                     stream.write(gzip.compress(segment, compresslevel=1, mtime=0))
         yield (n_pages,)
 
-    sizes = pages.groupBy("content").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    repeated, n_repeated = stage_counted(sizes.where("n > 1").drop("n"))
-    copies = KeyFilter(repeated, ["content"], n_repeated)
-    joined = copies.passing(pages).join(repeated, "content", "left")
-    pages = joined.unionByName(copies.failing(pages), allowMissingColumns=True)
+    keys, n_pages = stage_counted(pages.select("row", "row.content"))
+    firsts = keys.groupBy("content").agg(F.min("row.page_id").alias("first"))
+    later = salted_join(keys, firsts, ["content"], n_pages).where("NOT row.page_id <=> first")
+    revisits, n_revisits = stage_counted(later.select("row", "first").distinct())
+    pages = with_findings(pages, revisits, n_revisits).select("row.*", "url", "payload", "first")
     written, totals = stage(map_rows(pages, write_archive, "n long"), n_pages=F.sum("n"))
-    release(repeated, written)
-    filesystem.write_json(spark, f"{folder}/_SUCCESS", {"n_pages": totals["n_pages"] or 0})
+    release(keys, revisits, written)
+    filesystem.touch(spark, f"{folder}/_SUCCESS")
     return totals["n_pages"] or 0
 
 
@@ -151,7 +150,7 @@ def _page_records(
         "Content-Type": "application/http;msgtype=response",
         "Page-ID": page_id,
     }
-    if first not in (None, page_id):
+    if first is not None:
         original = {"WARC-Refers-To": _record_id(content, first), "WARC-Profile": _IDENTICAL_PAYLOAD}
         yield record({**headers, "WARC-Type": "revisit", **original}, _HTTP_HEAD)
         return

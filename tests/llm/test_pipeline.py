@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 
 import corpus_pipeline
+from recordloom.sinks.filesystem import exists
 from recordloom.workspace import stage
 from tests.llm.corpora import odd_documents, prose, stored, table
 from tests.llm.groups import smallest_id, text_groups
@@ -56,3 +57,22 @@ def test_odd_and_empty_tables(spark, tmp_path, byte_ids, documents):
     n_dropped = [len(before) - len(after) for before, after in pairwise(kept)]
     assert n_dropped == ([0, 0, 4, 1] if documents else [0, 0, 0, 0])
     assert_packs(spark, str(tmp_path), kept[-1], byte_ids)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def first(_spark, docs, _folder):
+        staged.append(stage(docs.where("doc_id = 1"))[0])
+        return staged[-1]
+
+    def stop(*_args):
+        raise InterruptedError
+
+    staged, folders = [], (str(tmp_path), f"{tmp_path}/out")
+    spark.range(3).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", first), ("b", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, *folders)
+    assert not exists(spark, staged[0].inputFiles()[0])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", stop), ("b", first)])
+    assert_rows(corpus_pipeline.run(spark, *folders), [(1,)])
