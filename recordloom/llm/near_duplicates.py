@@ -5,6 +5,7 @@ a sequential Bayesian test of their signatures prunes them, and the survivors ar
 whole sets. Only the groups are wanted, not every link. So each node first meets just one pivot, its
 most typical candidate, which settles a crowd of near copies in linear work. Then the nodes of each
 bucket that still lie in different groups meet in tiles of bounded size, so that no link is lost.
+If those are many, as when a passage is very common, an exact bound first rules out most of them.
 """
 
 from __future__ import annotations
@@ -115,9 +116,21 @@ def _links(classes: DataFrame, texts: DataFrame, minhash: MinHash, block_size: i
         release(members, components)
         members, n_members, n_left = unsettled, sizes["n_rows"], sizes["n_comparisons"] or 0
         if n_left <= _COMPARISONS_PER_MEMBER * n_members or n_left > n_comparisons / 2:
-            return [*found, confirmed(members, n_members)]
+            break
         n_comparisons = n_left
 
+    crowds = members.where("is_host").groupBy(_BUCKET).count().where(f"count > {block_size}")
+    crowds, n_crowds = stage_counted(crowds.select(_BUCKET))
+    if n_crowds:
+        inside = salted_join(members, crowds, _BUCKET, n_members, "semi")
+        outside = salted_join(members, crowds, _BUCKET, n_members, "anti")
+        hopeful = _hopeful(inside, classes, texts, minhash)
+        remaining, n_members = stage_counted(outside.unionByName(hopeful))
+        release(members, hopeful)
+        members = remaining
+    release(crowds)
+    return [*found, confirmed(members, n_members)]
+
 
 def _bucket_members(classes: DataFrame, minhash: MinHash) -> tuple[DataFrame, int]:
     """The nodes of each bucket that has several, with the ``size`` of the bucket."""
@@ -163,6 +176,33 @@ def _unsettled(members: DataFrame, components: DataFrame) -> tuple[DataFrame, di
     return staged
 
 
+def _hopeful(members: DataFrame, classes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Stage the members that could still link with another group in their bucket.
+
+    At best, a node shares with its partner every shingle that any other group here has too, and the
+    partner is as small as the bucket's smallest node. This takes linear work and loses no link.
+    """
+
+    def list_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((node, group, minhash.shingles(text).view(np.int64)) for node, group, text in rows)
+
+    nodes = classes.selectExpr("node", "first AS row", "n_shingles")
+    sized, n_members = stage_counted(members.join(nodes, "node"))
+    wanted = with_texts(sized.select("node", "component", "row").distinct(), n_members, texts)
+    schema = "node long, component long, shingles array<long>"
+    sets = map_rows(wanted.select("node", "component", "text"), list_shingles, schema)
+    held, n_held = stage_counted(sets.selectExpr("node", "component", "explode(shingles) AS shingle"))
+
+    groups = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
+    shared = salted_join(held, groups.where("several"), ["shingle"], n_held).groupBy("node").count()
+    smallest = sized.groupBy(_BUCKET).agg(F.min("n_shingles").alias("smallest"))
+    bounded = salted_join(sized, smallest, _BUCKET, n_members).join(shared, "node")
+    at_best = f"100 * count >= {minhash.percent} * (n_shingles + greatest(smallest - count, 0))"
+    hopeful, _ = stage(bounded.where(at_best).select(members.columns))
+    release(sized, held)
+    return hopeful
+
+
 def _prune(tiles: DataFrame, classes: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of each tile that are in a surviving pair. One of the two lists the other."""
 
