@@ -40,6 +40,12 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))
 
 
+def size_if_broadcast(table: DataFrame) -> Column:
+    """An aggregate for about how many bytes the table's rows take in a broadcast."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
 class HotKeys:
     """The busiest keys of a table of ``n_rows`` rows, and joins that split their rows by a salt.
 
@@ -120,9 +126,8 @@ def lookup_join(
     spark = rows.sparkSession
     if n_rows is not None and n_rows <= rows_per_task(spark):
         return rows.join(table, list(keys), how)
-    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
-    table, size = checkpoint_measured(table, n_bytes=F.sum(row_bytes))
-    if (size["n_bytes"] or 0) <= broadcast_bytes(spark):
+    table, size = checkpoint_measured(table, n_bytes=size_if_broadcast(table))
+    if size["n_bytes"] <= broadcast_bytes(spark):
         return rows.join(F.broadcast(table), list(keys), how)
     if n_rows is None:
         rows, n_rows = checkpoint_counted(rows)
