@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.operators.bloom import KeyFilter
+from recordloom.operators.skew import broadcast_bytes, size_if_broadcast
 from recordloom.sources.tables import table_path
+from recordloom.workspace import stage
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,10 +34,16 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(row.alias("row"), "doc_id", text_or_empty(), whole)
 
 
-def with_findings(rows: DataFrame, findings: DataFrame, n_findings: int) -> DataFrame:
-    """A left join on ``row`` in which the texts without a finding are not shuffled."""
-    affected = KeyFilter(findings, ["row"], n_findings)
-    joined = affected.passing(rows).join(findings, "row", "left")
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """A left join on ``row`` in which the texts without a finding are never shuffled.
+
+    The findings are staged and measured at once. If they fit a broadcast, no text is shuffled.
+    """
+    findings, size = stage(findings, n_bytes=size_if_broadcast(findings))
+    if size["n_bytes"] <= broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(findings), "row", "left")
+    affected = KeyFilter(findings, ["row"], size["n_rows"])
+    joined = affected.passing(rows).join(findings.hint("merge"), "row", "left")
     return joined.unionByName(affected.failing(rows), allowMissingColumns=True)
 
 

@@ -20,7 +20,7 @@ from recordloom.llm.batches import map_rows
 from recordloom.llm.cgk import ItemIndex, Matching, words_of
 from recordloom.llm.corpus import keyed, read_corpus_table, text_or_empty, type_of, with_findings
 from recordloom.operators.skew import balanced_join
-from recordloom.workspace import release, stage, stage_counted
+from recordloom.workspace import release, stage
 
 # About what an item's keys take in the index, and what each byte of its text does.
 _INDEX_BYTES_PER_ITEM = 8_000
@@ -57,7 +57,7 @@ def drop_contaminated(
     """The documents in which :func:`find_leaks` finds nothing, with all their columns."""
     rows = keyed(documents)
     leaks = _leaks(rows, benchmark, matching, index_bytes)
-    judged = with_findings(rows.select("row", "document"), *stage_counted(leaks.groupBy("row").count()))
+    judged = with_findings(rows.select("row", "document"), leaks.groupBy("row").count())
     return judged.where("count IS NULL").select("document.*")
 
 

@@ -185,10 +185,10 @@ class LineIndex:
             reduce(DataFrame.union, admitted), frequent.select(*_KEY, "keeper"), _KEY, n_rows=sum(sizes)
         )
         lost = confirmed.where("NOT row.doc_id <=> keeper").groupBy("row")
-        drops, n_affected = stage_counted(lost.agg(F.collect_set("number").alias("dropped")))
+        judged = with_findings(rows, lost.agg(F.collect_set("number").alias("dropped")))
         release(lines, *admitted)
 
-        split = with_findings(rows, drops, n_affected).withColumn("lines", F.split("text", "\n"))
+        split = judged.withColumn("lines", F.split("text", "\n"))
         staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
         rejoined = F.array_join(F.transform(staying, lambda n: F.get("lines", n)), "\n")
         return split.select(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.llm.batches import batcher, map_groups, map_rows, ranges, slices_of_weight
-from recordloom.llm.corpus import keyed, read_corpus_table, type_of, with_texts
+from recordloom.llm.corpus import keyed, read_corpus_table, type_of, with_findings, with_texts
 from recordloom.llm.links import deal_tiles, first_of_components
 from recordloom.llm.minhash import MINIMUM, MinHash
 from recordloom.operators.bloom import KeyFilter
@@ -57,13 +57,17 @@ def drop_near_duplicates(
     """Exactly one row of each group, one with its smallest id, with all the input's columns."""
     rows = keyed(documents)
     profiles = _with_keepers(rows, minhash, block_size)
-    verdicts = profiles.where("keeper IS NOT NULL").selectExpr("row", "row = keeper AS stays")
-    verdicts, n_verdicts = stage_counted(verdicts.distinct())
-    grouped, rows = KeyFilter(verdicts, ["row"], n_verdicts), rows.select("row", "document")
-    judged = grouped.passing(rows).join(verdicts, "row", "left")
-    keepers = judged.where("stays").drop("stays").dropDuplicates(["row"])
-    alone = judged.where("stays IS NULL").drop("stays").union(grouped.failing(rows))
-    return alone.union(keepers).select("document.*")
+    grouped = profiles.where("keeper IS NOT NULL").groupBy("row", "keeper").count()
+    surplus = grouped.where("row != keeper OR count > 1").selectExpr("row", "row = keeper AS stays")
+    surplus, sizes = stage(surplus, n_repeated=F.count_if("stays"))
+    rows = rows.select("row", "document")
+    kept = with_findings(rows, surplus).where("stays IS NULL").drop("stays")
+    if sizes["n_repeated"]:
+        # A keeper whose whole row is repeated has just gone with its copies, and returns once.
+        repeated = surplus.where("stays")
+        copies = KeyFilter(repeated, ["row"], sizes["n_repeated"]).passing(rows)
+        kept = kept.union(copies.dropDuplicates(["row"]).join(repeated, "row", "semi"))
+    return kept.select("document.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

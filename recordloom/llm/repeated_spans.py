@@ -47,7 +47,6 @@ def remove_repeats(
     if min_length < 1 or segments_per_part < 4:
         raise ValueError("min_length must be at least 1, and segments_per_part at least 4")
     rows = keyed(documents).select("row", "doc_id", F.col("text").cast("binary"))
-    spans, n_affected = _repeated_spans(rows, min_length, segments_per_part)
 
     def cut_out(found: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, starts, stops in found:
@@ -56,7 +55,7 @@ def remove_repeats(
             kept = b"".join(text[start:stop] for start, stop in zip(bounds[::2], bounds[1::2]))
             yield doc_id, len(text), removed, kept
 
-    found = with_findings(rows, spans, n_affected).select("doc_id", "text", "starts", "stops")
+    found = _with_repeats(rows, min_length, segments_per_part).drop("row")
     columns = "n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
     return map_rows(found, cut_out, f"doc_id {type_of(rows, 'doc_id')}, {columns}")
 
@@ -72,8 +71,8 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _repeated_spans(rows: DataFrame, min_length: int, part_size: int) -> tuple[DataFrame, int]:
-    """The ``starts`` and ``stops`` of the repeats in each ``row`` that has any."""
+def _with_repeats(rows: DataFrame, min_length: int, part_size: int) -> DataFrame:
+    """Add the ``starts`` and ``stops`` of its repeats to each row that has any."""
     anchors, n_segments = stage_counted(_anchors(rows, min_length))
     places = F.collect_set(F.struct(*_PLACE)).alias("places")
     shared, n_shared = stage_counted(
@@ -91,7 +90,8 @@ def _repeated_spans(rows: DataFrame, min_length: int, part_size: int) -> tuple[D
 
     repeats = reduce(DataFrame.unionByName, passes).where("anchor IS NULL")
     per_row = repeats.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    result = stage_counted(per_row.selectExpr("row", "spans.start AS starts", "spans.stop AS stops"))
+    spans = per_row.selectExpr("row", "spans.start AS starts", "spans.stop AS stops")
+    result = with_findings(rows, spans)
     release(shared, *passes)
     return result
 

@@ -86,10 +86,10 @@ def write_warc(pages: DataFrame, folder: str, framing: Framing = Framing()) -> i
     keys, n_pages = stage_counted(pages.select("row", "row.content"))
     firsts = keys.groupBy("content").agg(F.min("row.page_id").alias("first"))
     later = salted_join(keys, firsts, ["content"], n_pages).where("NOT row.page_id <=> first")
-    revisits, n_revisits = stage_counted(later.select("row", "first").distinct())
-    pages = with_findings(pages, revisits, n_revisits).select("row.*", "url", "payload", "first")
+    revisits = later.select("row", "first").distinct()
+    pages = with_findings(pages, revisits).select("row.*", "url", "payload", "first")
     written, totals = stage(map_rows(pages, write_archive, "n long"), n_pages=F.sum("n"))
-    release(keys, revisits, written)
+    release(keys, written)
     filesystem.touch(spark, f"{folder}/_SUCCESS")
     return totals["n_pages"] or 0
 
