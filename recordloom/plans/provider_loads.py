@@ -47,10 +47,14 @@ STATES = Table(
     "states",
     f"entity_id string, cell_ts timestamp, rowkey string, {_STATE_TYPES}",
     lambda rows: latest(rows, ["entity_id", "cell_ts"], ["rowkey"]),
+    key="entity_id",
+    time="cell_ts",
 )
 VERSIONS = editable_table(
     "versions",
     f"entity_id string, version_no int, valid_from timestamp, valid_to timestamp, {_STATE_TYPES}",
+    key="entity_id",
+    time="valid_to",
 )
 
 
@@ -85,10 +89,8 @@ def history_changes(store: Store, load: DataFrame) -> Changes:
     states = checkpoint(with_ids.drop("roles").fillna(""))
     earliest = states.groupBy("entity_id").agg(F.min("cell_ts").alias("since"))
     # Versions that ended before the load's earliest message stand, however many there are.
-    reopened = checkpoint(
-        store.look_up(VERSIONS, earliest, lambda rows: rows.where("nvl(valid_to >= since, true)"))
-    )
-    later = store.look_up(STATES, earliest, lambda rows: rows.where("cell_ts >= since"))
+    reopened = checkpoint(store.look_up(VERSIONS, earliest))
+    later = store.look_up(STATES, earliest)
     corrected = _versions(later.unionByName(states), reopened)
     return {STATES: states, VERSIONS: replacing(reopened, corrected)}
 

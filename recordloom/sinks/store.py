@@ -13,18 +13,21 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordloom.operators.skew import lookup_join
+from recordloom.operators.skew import lookup_join, rows_per_task
 from recordloom.sinks.filesystem import list_names
 from recordloom.sinks.ledger import Ledger
-from recordloom.workspace import concurrently, observing
+from recordloom.workspace import checkpoint_measured, concurrently, observing
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _SIGN = "_sign"
+# A lookup lists its keys for the scan if they are few enough to collect, and to leave pages out.
+_MAX_LISTED_KEYS = 10_000
+_ROWS_PER_PAGE = 2_000
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -37,19 +40,24 @@ class Table:
 
     ``combine`` folds rows that describe the same thing into one, and must give the same result
     however they are grouped into batches. Without it, rows are simply appended.
+
+    A table that is looked up names its ``key``, and the ``time`` that bounds its lookups, if any.
+    Its folders are range-partitioned and sorted by both, so that a scan skips most of their pages.
     """
 
     name: str
     schema: str | StructType
     combine: Transform = _unchanged
+    key: str | None = None
+    time: str | None = None
 
 
 Changes = Mapping[Table, DataFrame]
 
 
-def editable_table(name: str, schema: str) -> Table:
+def editable_table(name: str, schema: str, **order: str) -> Table:
     """A table whose rows can be withdrawn again. Its changes are made by :func:`replacing`."""
-    return Table(name, f"{schema}, {_SIGN} bigint", _cancel_out)
+    return Table(name, f"{schema}, {_SIGN} bigint", _cancel_out, **order)
 
 
 def replacing(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -62,6 +70,23 @@ def _cancel_out(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*columns).agg(F.sum(_SIGN).alias(_SIGN)).where(F.col(_SIGN) != 0)
 
 
+def _not_before(table: Table, since: Column) -> Column:
+    """Whether a row lasts until ``since``. A null time is an open end."""
+    return F.isnull(table.time) | (F.col(table.time) >= since) if table.time else F.lit(True)
+
+
+def _with_scan_filter(table: Table, wanted: DataFrame, n_rows: int) -> tuple[DataFrame, Column]:
+    """The wanted keys, computed once, and a condition on their rows that the scan can use."""
+    bounds = {"low": F.min(table.key), "high": F.max(table.key)}
+    if table.time:
+        bounds["since"] = F.unix_micros(F.min("since"))
+    wanted, reach = checkpoint_measured(wanted, **bounds)
+    keys = F.col(table.key).between(reach["low"], reach["high"])
+    if reach["n_rows"] <= min(_MAX_LISTED_KEYS, n_rows // _ROWS_PER_PAGE):
+        keys = F.col(table.key).isin([key for (key,) in wanted.select(table.key).collect()])
+    return wanted, keys & _not_before(table, F.timestamp_micros(F.lit(reach.get("since") or 0)))
+
+
 class Store:
     """The tables in one folder, as of their last commit."""
 
@@ -90,16 +115,19 @@ class Store:
         return (table.combine(rows) if len(parts) > 1 else rows).drop(_SIGN)
 
     def look_up(self, table: Table, wanted: DataFrame, narrow: Transform = _unchanged) -> DataFrame:
-        """The table's current rows for some keys; a small batch of keys spares it a shuffle.
+        """The table's current rows for some keys. A small batch reads little, and shuffles none.
 
-        ``wanted`` has one row per key, in the columns that it shares with the table. By its other
-        columns, ``narrow`` can leave out the part of a key's history that a batch cannot affect.
+        ``wanted`` has one row per key. If the table has a ``time``, it also has ``since``, and rows
+        of an earlier time are left out. By its other columns, ``narrow`` can leave out more.
         """
         n_rows = sum(part["n_rows"] for part in self._parts(table))
+        within_reach = F.lit(True)
+        if n_rows > rows_per_task(self.spark):
+            wanted, within_reach = _with_scan_filter(table, wanted, n_rows)
 
         def only(rows: DataFrame) -> DataFrame:
-            keys = [name for name in wanted.columns if name in rows.columns]
-            return narrow(lookup_join(rows, wanted, keys, n_rows=n_rows)).select(rows.columns)
+            found = lookup_join(rows.where(within_reach), wanted, [table.key], n_rows=n_rows)
+            return narrow(found.where(_not_before(table, F.col("since")))).select(rows.columns)
 
         return self.read(table, only)
 
@@ -134,9 +162,12 @@ class Store:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _write(self, table: Table, rows: DataFrame) -> list[dict]:
-        name = uuid.uuid4().hex
-        combined, written = observing(table.combine(rows))
-        combined.write.parquet(f"{self.folder}/{table.name}/{name}")
+        name, rows = uuid.uuid4().hex, table.combine(rows)
+        if order := [column for column in (table.key, table.time) if column]:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        combined, written = observing(rows)
+        writer = combined.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(f"{self.folder}/{table.name}/{name}")
         n_rows = written.get["n_rows"]
         return [{"folder": name, "n_rows": n_rows}] if n_rows else []
 

@@ -18,6 +18,7 @@ DIRECTORY = editable_table(
     "directory",
     "entity_id string, organization_id string, n_roles int, last_name string, npi_id string, "
     "as_of timestamp, rowkey string",
+    key="entity_id",
 )
 
 
@@ -33,7 +34,7 @@ def read_directory(spark: SparkSession, output: str) -> DataFrame:
 
 def _directory_changes(store: Store, batch: DataFrame) -> Changes:
     arrived = checkpoint(_entries(batch))
-    stored = store.look_up(DIRECTORY, arrived.select("entity_id").distinct())
+    stored = checkpoint(store.look_up(DIRECTORY, arrived.select("entity_id").distinct()))
     # A provider has the entries of two messages at most here: the stored one and the batch's.
     newest_first = Window.partitionBy("entity_id").orderBy(F.desc("as_of"), F.desc("rowkey"))
     ranked = stored.unionByName(arrived).withColumn("rank", F.rank().over(newest_first))

@@ -22,9 +22,14 @@ VERSIONS = Table(
     "rowkey string, cell_ts timestamp, entity_id string, first_name string, last_name string, "
     "zip string, status string, status_ts timestamp",
     lambda rows: latest(rows, ["rowkey", "cell_ts"], ["status_ts"]),
+    key="rowkey",
+    time="cell_ts",
 )
 STATUSES = Table(
-    "statuses", "rowkey string, cell_ts timestamp, status string", lambda rows: rows.distinct()
+    "statuses",
+    "rowkey string, cell_ts timestamp, status string",
+    lambda rows: rows.distinct(),
+    key="rowkey",
 )
 QUARANTINE = Table(
     "quarantine",
@@ -54,9 +59,7 @@ def _version_changes(store: Store, cells: DataFrame) -> Changes:
 
     # New documents need the stored statuses, and new statuses may correct stored versions.
     stored_statuses = store.look_up(STATUSES, _earliest(screened.accepted), _in_force_since)
-    stored_versions = store.look_up(
-        VERSIONS, _earliest(statuses), lambda rows: rows.where("cell_ts >= since")
-    )
+    stored_versions = store.look_up(VERSIONS, _earliest(statuses))
     versions = stored_versions.unionByName(screened.accepted, allowMissingColumns=True)
     return {
         VERSIONS: _better_pairings(versions, stored_statuses.unionByName(statuses)),

@@ -24,6 +24,8 @@ SESSIONS = editable_table(
     "sessions",
     "sender_id bigint, session_start timestamp, session_end timestamp, n_messages bigint, "
     "n_bytes bigint",
+    key="sender_id",
+    time="session_end",
 )
 
 SENDER_SESSIONS_SQL = """
@@ -64,8 +66,8 @@ def _session_changes(store: Store, batch: DataFrame) -> Changes:
         (F.min("session_start") - pause).alias("since"),
         (F.max("session_end") + pause).alias("until"),
     )
-    in_reach = "session_end >= since AND session_start <= until"
-    stored = store.look_up(SESSIONS, reach, lambda sessions: sessions.where(in_reach))
+    begun = store.look_up(SESSIONS, reach, lambda rows: rows.where("session_start <= until"))
+    stored = checkpoint(begun)
     merged = merge_spans(
         stored.unionByName(pieces),
         ["sender_id"],

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from recordloom.plans import change_logs
 from recordloom.sinks.store import Changes, Store, Table
 from recordloom.streaming.runner import keep_store
+from recordloom.workspace import checkpoint
 
 _COUNTED = ("opportunity_id", "last_change_id", "deleted", "status_reason_cd", "amount")
 
@@ -33,6 +34,7 @@ COUNTED_AS = Table(
     "opportunity_id bigint, last_change_id bigint, deleted boolean, status_reason_cd string, "
     "amount decimal(14,2)",
     change_logs.OPPORTUNITIES.combine,
+    key="opportunity_id",
 )
 COUNTS = Table(
     "counts",
@@ -61,7 +63,7 @@ def read_status_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _count_changes(store: Store, batch: DataFrame) -> Changes:
-    before = store.look_up(COUNTED_AS, batch.select("opportunity_id").distinct())
+    before = checkpoint(store.look_up(COUNTED_AS, batch.select("opportunity_id").distinct()))
     after = COUNTED_AS.combine(before.unionByName(batch))
     return {COUNTED_AS: batch, COUNTS: _contributions(before, -1).union(_contributions(after, 1))}
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -78,6 +78,25 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def plan_nodes(result: DataFrame) -> Iterator:
+    """The operators of the physical plan as it stands, those inside adaptive stages included."""
+    pending = [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        yield (node := pending.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += map(node.children().apply, range(node.children().size()))
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query, and count the rows that its Parquet scans deliver."""
+    result.collect()
+    scans = (node for node in plan_nodes(result) if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as plain tuples, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

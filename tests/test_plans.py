@@ -22,7 +22,7 @@ from recordloom.plans import (
 from recordloom.records import exported, provider
 from recordloom.sources.keyed import Scan, scan_records
 from recordloom.sources.tables import read_table
-from tests.support import at, plan_of
+from tests.support import at, plan_nodes, plan_of
 
 
 def operators(plan: str, name: str) -> int:
@@ -97,17 +97,11 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 def test_no_join_or_window_shuffles_documents(spark, odd_tables, tiny_tasks, monkeypatch, job):
     exchanged, frame = [], type(spark.range(0))
 
-    def note_exchanges(node) -> None:
-        if node.nodeName() == "AdaptiveSparkPlan":
-            node = node.initialPlan()
-        if node.simpleString(100).startswith("Exchange hashpartitioning"):
-            exchanged.append(node.schema().catalogString())
-        for child in range(node.children().size()):
-            note_exchanges(node.children().apply(child))
-
     def spy(method):
         def noted(rows, *args):
-            note_exchanges(rows._jdf.queryExecution().executedPlan())
+            for node in plan_nodes(rows):
+                if node.simpleString(100).startswith("Exchange hashpartitioning"):
+                    exchanged.append(node.schema().catalogString())
             return method(rows, *args)
 
         return noted

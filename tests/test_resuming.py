@@ -22,6 +22,7 @@ from tests.support import (
     files_in,
     message,
     rows_of,
+    rows_scanned,
     write_tables,
 )
 
@@ -237,3 +238,44 @@ def test_old_batches_are_joined_and_still_notice_a_late_change(spark, tmp_path,
         assert_rows(merged.select("opportunity_id"), [(n,) for n in change_ids])
     sizes = [size for _, size in Store(spark, f"{tmp_path}/out").progress["batches"]]
     assert (len(sizes), sum(sizes)) == (2, 31)
+
+
+def test_a_restarted_backfill_drops_what_the_source_no_longer_has(spark, tmp_path):
+    # The damaged document is made up for the test.
+    good, broken = ("1", message("a"), at("01-05")), ("2", "<cut", at("01-06"))
+    output, removed = str(tmp_path / "out"), ("3", message("c"), at("02-01"))
+    folder = write_tables(tmp_path / "before", provider_records=[good, broken, removed])
+    stopped = Backfill(read_table(spark, folder, "provider_records"), output)
+    stopped.write(stopped.unfinished_months())
+
+    repaired = ("2", message("b"), at("01-06"))
+    folder = write_tables(tmp_path / "after", provider_records=[good, repaired])
+    manifest = provider_backfill(spark, folder, output)
+    assert_rows(manifest.select("n_written", "n_rejected"), [(2, 0)])
+    assert_rows(spark.read.parquet(f"{output}/records").select("rowkey"), [("1",), ("2",)])
+    assert not list((tmp_path / "out" / "quarantine").rglob("*.parquet"))
+
+
+def test_a_retried_slice_may_have_become_empty(spark, tmp_path, monkeypatch):
+    source, output = spark.range(4).withColumn("amount", F.lit(1)), str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(extracts, "_control_totals", stop)
+        extracts.extract_in_slices(source, output, "id", "amount", 2)
+
+    extracts.extract_in_slices(source.where("id < 2"), output, "id", "amount", 2)
+    assert_rows(spark.read.parquet(f"{output}/records").select("id"), [(0,), (1,)])
+
+
+def test_a_small_lookup_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    history = Table("history", "key bigint, moment timestamp", key="key", time="moment")
+    rows = spark.range(600_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 100000) AS key", "timestamp_seconds(id) AS moment"
+    )
+    store, keys = Store(spark, str(tmp_path)), [-1, *range(5, 100_000, 8_000)]
+    store.commit({history: rows})
+
+    since = F.timestamp_seconds(F.lit(590_000))
+    wanted = rows.where(F.col("key").isin(keys)).select("key", since.alias("since")).distinct()
+    found = store.look_up(history, wanted)
+    assert_rows(found, rows_of(rows.where(F.col("key").isin(keys) & (F.col("moment") >= since))))
+    assert 0 < rows_scanned(found) < 40_000
