@@ -54,10 +54,11 @@ class Matching:
         return n_words * self.edit_percent // 100
 
     def keys(self, words: np.ndarray, starts: np.ndarray, size: int, walk: int) -> np.ndarray:
-        """Embed the windows of ``size`` words at ``starts``, and hash each sample of their steps."""
+        """Embed the windows of ``size`` words at ``starts``, and hash each sample of steps."""
         # A walk moves on every other step, so it has nearly crossed the window after these.
         n_steps, shape = 2 * size, (self.steps_per_sample, self.samples_per_walk)
-        draws = word_hashes([f"{size} {walk} {n}".encode() for n in range(n_steps + np.prod(shape))])
+        n_draws = n_steps + np.prod(shape)
+        draws = word_hashes([f"{size} {walk} {n}".encode() for n in range(n_draws)])
         embedded = np.empty((n_steps, len(starts)), np.uint64)
         at, last = starts.copy(), starts + size - 1
         for step, coin in enumerate(draws[:n_steps] | np.uint64(1)):
@@ -106,7 +107,7 @@ class ItemIndex:
 
     def search(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
         """For each text and item in it: their numbers, the fewest edits, and where it ends."""
-        # Windows reach into a margin around each text, since a passage can be shorter than its item.
+        # Windows reach into a margin around each text, as a passage can be shorter than its item.
         margin = np.zeros(max((table.max_edits for table in self._tables), default=0), np.uint64)
         words = np.concatenate([part for text in texts for part in (margin, text, margin)])
         bounds = np.cumsum([0, *(len(text) + 2 * len(margin) for text in texts)])
@@ -133,7 +134,7 @@ class ItemIndex:
         texts: np.ndarray,
         starts: np.ndarray,
     ) -> dict[int, list[int]]:
-        """Align a whole item with the zones around its colliding windows; the best match per text."""
+        """Align a whole item with the zones around its colliding windows; the best per text."""
         item, best = self._items[number], {}
         reach = len(item) + self._matching.max_edits(len(item))
         zones = starts - (starts - extents[texts, 0]) % reach
@@ -151,7 +152,7 @@ class ItemIndex:
 def closest_passages(
     item: np.ndarray, words: np.ndarray, begins: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per stretch of words: the item's exact edit distance to its closest passage, and where that stops."""
+    """Per stretch of words: the exact edit distance of its closest passage, and where that ends."""
     columns = np.arange((ends - begins).max() + 1, dtype=np.int32)
     stretches = words.take(begins[:, None] + columns[:-1], mode="clip")
     distances = np.zeros((len(begins), len(columns)), np.int32)

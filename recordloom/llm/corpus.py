@@ -50,7 +50,8 @@ def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
 def with_texts(wanted: DataFrame, n_wanted: int, rows: DataFrame) -> DataFrame:
     """Add to a table of ``row`` keys their ``text``, and the ``n_copies`` of the document's row."""
     texts = KeyFilter(wanted, ["row"], n_wanted).passing(rows.select("row", "text")).groupBy("row")
-    return wanted.join(texts.agg(F.first("text").alias("text"), F.count("*").alias("n_copies")), "row")
+    once = texts.agg(F.first("text").alias("text"), F.count("*").alias("n_copies"))
+    return wanted.join(once, "row")
 
 
 def type_of(rows: DataFrame, column: str) -> str:

@@ -60,10 +60,12 @@ class CrossPolytope:
 
 
 def meeting_place(probes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per pair: whether one probes the other's own bucket, and the smallest bucket where it does."""
+    """Per pair: whether one probes the other's own bucket, and the smallest such bucket."""
     home, other_home = probes[:, 0], others[:, 0]
-    visited, visiting = (others == home[:, None]).any(axis=1), (probes == other_home[:, None]).any(axis=1)
-    return visited | visiting, np.where(visited & (~visiting | (home < other_home)), home, other_home)
+    visited = (others == home[:, None]).any(axis=1)
+    visiting = (probes == other_home[:, None]).any(axis=1)
+    at_home = visited & (~visiting | (home < other_home))
+    return visited | visiting, np.where(at_home, home, other_home)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:

@@ -159,7 +159,7 @@ def _pack_greedily(
 def _greedy_pattern(
     lengths: np.ndarray, on_offer: np.ndarray, left: np.ndarray, room: int
 ) -> np.ndarray:
-    """Take the longest pieces that fit, but close the last gap with an exact pair if there is one."""
+    """Take the longest pieces that fit, but close the last gap with an exact pair if possible."""
     pattern = np.zeros(len(lengths), np.int64)
     while len(fitting := np.flatnonzero((pattern < on_offer) & (lengths <= room))):
         chosen = fitting[-1]

@@ -1,8 +1,8 @@
 """Find and drop the documents that hold a benchmark item, word for word or slightly edited.
 
-The corpus is never shuffled. The items' index goes to the tasks, which hash the windows of their own
-documents and verify each collision on the spot. A benchmark too large for one broadcast is measured
-and searched for share by share.
+The corpus is never shuffled. The items' index goes to the tasks, which hash the windows of their
+own documents and verify each collision on the spot. A benchmark too large for one broadcast is
+measured and searched for share by share.
 """
 
 from __future__ import annotations
@@ -36,10 +36,11 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document row and benchmark item (``item_id``, ``text``) that it holds.
 
-    Returns ``doc_id``, ``item_id``, ``item_words``, the fewest ``n_edits`` in words, and ``end_word``,
-    the number of the document's words up to the end of the first such passage. Case and punctuation
-    do not count. Null and empty texts, on either side, match nothing. Ids may be null or repeated;
-    a repeated item counts once, and a repeated document each time. Other columns are ignored.
+    Returns ``doc_id``, ``item_id``, ``item_words``, the fewest ``n_edits`` in words, and
+    ``end_word``, the number of the document's words up to the end of the first such passage. Case
+    and punctuation do not count. Null and empty texts, on either side, match nothing. Ids may be
+    null or repeated; a repeated item counts once, and a repeated document each time. Other columns
+    are ignored.
     """
     items = benchmark.select("item_id", F.md5(text_or_empty()).alias("item")).distinct()
     leaks = _leaks(keyed(documents), benchmark, matching, index_bytes)
@@ -67,14 +68,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(*tables)
 
 
-def _leaks(rows: DataFrame, benchmark: DataFrame, matching: Matching, index_bytes: int) -> DataFrame:
+def _leaks(
+    rows: DataFrame, benchmark: DataFrame, matching: Matching, index_bytes: int
+) -> DataFrame:
     """The matches of each ``row`` with each distinct ``item`` text, which its digest names."""
     weight = F.octet_length("text") * _INDEX_BYTES_PER_BYTE + _INDEX_BYTES_PER_ITEM
     texts, sizes = stage(benchmark.select(text_or_empty()).distinct(), n_bytes=F.sum(weight))
     n_shares, found = (sizes["n_bytes"] or 0) // index_bytes + 1, []
     for share in range(n_shares):
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(n_shares)) == share)
-        items = {digest: words_of(text) for digest, text in own.select(F.md5("text"), "text").collect()}
+        named = own.select(F.md5("text"), "text").collect()
+        items = {digest: words_of(text) for digest, text in named}
         names = [(digest, len(words)) for digest, words in items.items()]
         index = ItemIndex(list(items.values()), matching)
         shared = rows.sparkSession.sparkContext.broadcast((names, cloudpickle.dumps(index)))

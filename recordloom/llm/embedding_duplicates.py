@@ -1,9 +1,9 @@
 """Group embeddings that point in nearly the same direction.
 
-Equal vectors become one node. Each node is at home in one cross-polytope bucket per table and visits
-a few more. Only nodes that meet another take their vector along. Buckets are cut into tiles of
-bounded size, where cosines are computed exactly. A tile returns counts and a spanning forest, never
-its pairs.
+Equal vectors become one node. Each node is at home in one cross-polytope bucket per table and
+visits a few more. Only nodes that meet another take their vector along. Buckets are cut into tiles
+of bounded size, where cosines are computed exactly. A tile returns counts and a spanning forest,
+never its pairs.
 """
 
 from __future__ import annotations
@@ -41,12 +41,12 @@ def embedding_duplicates(
     hashing: CrossPolytope = CrossPolytope(),
     block_size: int = 512,
 ) -> DataFrame:
-    """From ``vec_id``, ``embedding`` and ``label``: per row ``n_links``, ``component_id`` and ``kept``.
+    """Per row (``vec_id``, ``embedding``, ``label``): ``n_links``, ``component_id`` and ``kept``.
 
     Rows of one label and one dimension are linked if their cosine, in double precision, is at least
     ``cosine``. A pair at exactly that is found with probability ``recall``, and no pair below it is
-    linked. A null label, or a vector that is null, empty, zero or has a null or non-finite component,
-    links with nothing. Every row is a vector, so repeated rows link with each other.
+    linked. A null label, or a vector that is null, empty, zero or has a null or non-finite
+    component, links with nothing. Every row is a vector, so repeated rows link with each other.
     ``component_id`` is the group's smallest id (null if it has none), and ``kept`` says that it is
     the row's own. Other columns are ignored.
     """
@@ -75,7 +75,9 @@ def embedding_duplicates(
     n_links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = first_of_components(classes, found.select("node", "other")).join(n_links, "node")
     groups = classes.join(linked, "node", "left").selectExpr(
-        "digest", "n_copies - 1 + coalesce(n_links, 0) AS n_links", "coalesce(keeper, first) AS keeper"
+        "digest",
+        "n_copies - 1 + coalesce(n_links, 0) AS n_links",
+        "coalesce(keeper, first) AS keeper",
     )
     result = salted_join(ids, groups, ["digest"], sizes["n_rows"], "left").selectExpr(
         "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(keeper, vec_id) AS component_id"
@@ -99,7 +101,8 @@ def _probes(hashing: CrossPolytope, n_tables: int) -> Column:
             for rows in np.split(alike, range(_VECTORS_PER_STEP, len(alike), _VECTORS_PER_STEP)):
                 units = unit_vectors(vectors.take(rows).flatten().to_numpy().reshape(-1, size))
                 probes[rows] = np.hstack([hashing.probes(units, n) for n in range(n_tables)])
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * probes.shape[1], probes.ravel())
+        offsets = np.arange(len(vectors) + 1) * probes.shape[1]
+        return pa.ListArray.from_arrays(offsets, probes.ravel())
 
     return F.arrow_udf(hash_vectors, "array<int>")("embedding")
 
@@ -114,8 +117,10 @@ def _visits(classes: DataFrame, hashing: CrossPolytope) -> DataFrame:
     )
 
 
-def _verify(tiles: DataFrame, classes: DataFrame, cosine: float, hashing: CrossPolytope) -> DataFrame:
-    """For each ``node`` with links in some tiles, their number and an ``other`` node of its group."""
+def _verify(
+    tiles: DataFrame, classes: DataFrame, cosine: float, hashing: CrossPolytope
+) -> DataFrame:
+    """For each ``node`` with links in some tiles, their number and an ``other`` of its group."""
 
     def verify_cosines(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         for share in slices_of_weight(np.diff(bounds) ** 2, _PAIRS_PER_STEP):
@@ -144,7 +149,7 @@ def _close_pairs(tiles: pa.RecordBatch, bounds: np.ndarray, cosine: float) -> np
 
 
 def _first_meetings(tiles: pa.RecordBatch, pairs: np.ndarray, n_probes: int) -> np.ndarray:
-    """The pairs for which this is the first of all the buckets they meet in, so each counts once."""
+    """The pairs for which this is the first bucket that they meet in, so that each counts once."""
     probes = tiles["probes"].flatten().to_numpy().reshape(len(tiles), -1, n_probes)
     tables, codes, own = tiles["table"].to_numpy(), tiles["code"].to_numpy(), []
     for table in range(probes.shape[1]):

@@ -3,7 +3,7 @@
 The index has three tables, to which every change appends one generation:
 
 - ``references`` logs which document gained (+1) or lost (-1) which line;
-- ``counts`` has, for each line that the change touched, its exact number of documents and its keeper;
+- ``counts`` has the exact number of documents and the keeper of each line that the change touched;
 - ``filters`` has a cuckoo filter of the frequent lines for each shard that the change touched.
 
 A line enters its filter when its count reaches the threshold and is deleted from it when the count
@@ -81,9 +81,9 @@ class LineRules:
 class LineIndex:
     """The lines of a changing set of documents, stored in ``folder``. It has one writer at a time.
 
-    A line's key is the line without ASCII white space at its ends and with A-Z lower-cased. A key of
-    ``min_length`` characters that ``min_documents`` documents hold stays only in its keeper, the one
-    with the largest id. Rows that share an id, null included, are one document; null is the
+    A line's key is the line without ASCII white space at its ends and with A-Z lower-cased. A key
+    of ``min_length`` characters that ``min_documents`` documents hold stays only in its keeper, the
+    one with the largest id. Rows that share an id, null included, are one document; null is the
     smallest id. A change counts once its record is written, so a failed one leaves no trace.
     """
 
@@ -145,7 +145,8 @@ class LineIndex:
         """Write the generation in which these references appear or vanish, then its record."""
         number, name = len(self._generations), f"tables-{uuid.uuid4().hex}"
         folder, generation = f"{self._folder}/{name}", F.lit(number).alias("generation")
-        logged = write_parquet(references.withColumn("change", F.lit(change)), f"{folder}/references")
+        references = references.withColumn("change", F.lit(change))
+        logged = write_parquet(references, f"{folder}/references")
         counts = self._recount(logged.rows, logged.n_rows).select("*", generation)
         counts = write_parquet(counts, f"{folder}/counts").rows
         write_parquet(self._changed_filters(counts).select("*", generation), f"{folder}/filters")
@@ -181,9 +182,8 @@ class LineIndex:
         admitted, sizes = zip(*self._probe(lines))
         frequent = self._once_frequent(self._table("counts"))
         frequent = frequent.where(F.col("n_documents") >= self._rules.min_documents)
-        confirmed = lookup_join(
-            reduce(DataFrame.union, admitted), frequent.select(*_KEY, "keeper"), _KEY, n_rows=sum(sizes)
-        )
+        keepers, positives = frequent.select(*_KEY, "keeper"), reduce(DataFrame.union, admitted)
+        confirmed = lookup_join(positives, keepers, _KEY, n_rows=sum(sizes))
         lost = confirmed.where("NOT row.doc_id <=> keeper").groupBy("row")
         judged = with_findings(rows, lost.agg(F.collect_set("number").alias("dropped")))
         release(lines, *admitted)
@@ -243,7 +243,7 @@ def deduplicate_lines(documents: DataFrame, rules: LineRules = LineRules()) -> D
 def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses, and a digest of what is left."""
     cleaned = deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 
 def _has_length(key: bytes, n_characters: int) -> bool:

@@ -19,10 +19,12 @@ def deal_tiles(
     """Cut buckets of any size into tiles, in which each host meets each other member exactly once.
 
     Members have a ``node`` and ``is_host``. A small bucket is one block; a larger one has blocks of
-    hosts and then blocks of guests. A member, with its ``block``, is copied into each tile (``low``,
-    ``high``) that pairs a host block with itself or with a later block. Buckets without a meeting go.
+    hosts and then blocks of guests. A member, with its ``block``, is copied into each tile
+    (``low``, ``high``) that pairs a host block with itself or with a later block. Buckets without a
+    meeting go.
     """
-    sizes = members.groupBy(*bucket).agg(F.count("*").alias("n"), F.count_if("is_host").alias("hosts"))
+    counts = F.count("*").alias("n"), F.count_if("is_host").alias("hosts")
+    sizes = members.groupBy(*bucket).agg(*counts)
     sizes = sizes.where("hosts > 0 AND n > 1").selectExpr(
         *bucket,
         f"int(ceil(hosts / {block_size})) AS host_blocks",
@@ -51,7 +53,7 @@ def smallest_linked(n_nodes: int, nodes: np.ndarray, others: np.ndarray) -> np.n
 
 
 def first_of_components(classes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each linked ``node`` of ``classes``, the smallest ``first`` of its component: ``keeper``."""
+    """Each linked ``node`` of ``classes`` with its ``keeper``, its group's smallest ``first``."""
     components = connected_components(edges)
     linked, n_linked = stage_counted(components.join(classes.select("node", "first"), "node"))
     release(components)

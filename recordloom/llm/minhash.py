@@ -95,7 +95,7 @@ class MinHash:
 
     @cached_property
     def _matches_needed(self) -> list[int]:
-        """After each batch, the fewest matches at which a pair stays. The batches share the risk."""
+        """After each batch, the fewest matches that keep a pair. The batches share the risk."""
         risk = self.miss_probability / self.n_batches
         compared = range(self.batch_size, self.n_hashes + 1, self.batch_size)
         return [sum(chance < risk for chance in self._posteriors(n)) for n in compared]

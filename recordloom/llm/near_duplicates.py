@@ -41,13 +41,14 @@ def near_duplicates(
 ) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles``, ``component_id`` (its group's smallest id) and ``kept``.
 
-    Words lie between ASCII white space, with A-Z lower-cased. A null text or one without words links
-    with nothing. Repeated rows are copies of each other, and ``kept`` holds for every row whose id
-    is the ``component_id``. That is null only if the whole group has null ids. Different texts under
-    one id are different documents, and other columns are ignored.
+    Words lie between ASCII white space, with A-Z lower-cased. A null text or one without words
+    links with nothing. Repeated rows are copies of each other, and ``kept`` holds for every row
+    whose id is the ``component_id``. That is null only if the whole group has null ids. Different
+    texts under one id are different documents, and other columns are ignored.
     """
     profiles = _with_keepers(keyed(documents), minhash, block_size)
-    named = profiles.selectExpr("row.doc_id", "n_shingles", "coalesce(keeper, row).doc_id AS component_id")
+    component_id = F.coalesce("keeper", "row")["doc_id"].alias("component_id")
+    named = profiles.select("row.doc_id", "n_shingles", component_id)
     return named.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
@@ -101,7 +102,9 @@ def _profiles(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return map_rows(texts, sign_texts, f"row {type_of(texts, 'row')}, {columns}")
 
 
-def _links(classes: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int) -> list[DataFrame]:
+def _links(
+    classes: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int
+) -> list[DataFrame]:
     """Staged tables with enough confirmed links (``node``, ``other``) to connect every group."""
 
     def confirmed(meetings: DataFrame, n_rows: int) -> DataFrame:
@@ -170,7 +173,8 @@ def _around_pivots(members: DataFrame, n_members: int) -> DataFrame:
 def _unsettled(members: DataFrame, components: DataFrame) -> tuple[DataFrame, dict]:
     """The buckets that span several groups. Their hosts are the nodes outside the largest group."""
     members = members.drop("component", "is_host").join(components, "node", "left")
-    members, n_members = stage_counted(members.withColumn("component", F.coalesce("component", "node")))
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    members, n_members = stage_counted(members)
     shares = members.groupBy(*_BUCKET, "size", "component").count().where("count < size")
     largest = shares.groupBy(_BUCKET).agg(F.max(F.struct("count", "component")).alias("largest"))
     joined = salted_join(members, largest, _BUCKET, n_members)
@@ -180,7 +184,9 @@ def _unsettled(members: DataFrame, components: DataFrame) -> tuple[DataFrame, di
     return staged
 
 
-def _hopeful(members: DataFrame, classes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _hopeful(
+    members: DataFrame, classes: DataFrame, texts: DataFrame, minhash: MinHash
+) -> DataFrame:
     """Stage the members that could still link with another group in their bucket.
 
     At best, a node shares with its partner every shingle that any other group here has too, and the
@@ -195,7 +201,8 @@ def _hopeful(members: DataFrame, classes: DataFrame, texts: DataFrame, minhash:
     wanted = with_texts(sized.select("node", "component", "row").distinct(), n_members, texts)
     schema = "node long, component long, shingles array<long>"
     sets = map_rows(wanted.select("node", "component", "text"), list_shingles, schema)
-    held, n_held = stage_counted(sets.selectExpr("node", "component", "explode(shingles) AS shingle"))
+    held = sets.selectExpr("node", "component", "explode(shingles) AS shingle")
+    held, n_held = stage_counted(held)
 
     groups = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
     shared = salted_join(held, groups.where("several"), ["shingle"], n_held).groupBy("node").count()
@@ -237,7 +244,7 @@ def _meetings(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[np.ndarray]
     """The pairs of rows that meet in each tile, ordered by their first row, a few at a time."""
     blocks, lows, highs = (tiles[name].to_numpy() for name in ("block", "low", "high"))
     is_host = tiles["is_host"].to_numpy(zero_copy_only=False)
-    starts, sizes = (np.repeat(values, np.diff(bounds)) for values in (bounds[:-1], np.diff(bounds)))
+    starts, sizes = np.repeat([bounds[:-1], np.diff(bounds)], np.diff(bounds), axis=1)
     n_met = np.where(is_host & (blocks == lows), sizes, 0)
     for share in slices_of_weight(n_met, _PAIRS_PER_STEP):
         hosts = np.repeat(np.arange(share.start, share.stop), n_met[share])
@@ -262,6 +269,7 @@ def _confirm(survivors: DataFrame, minhash: MinHash) -> DataFrame:
                     yield nodes[at], nodes[other]
 
     def confirm_on_sets(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        return collect(link for start, stop in pairwise(bounds) for link in links_in(batch[start:stop]))
+        tiles = (batch[start:stop] for start, stop in pairwise(bounds))
+        return collect(link for tile in tiles for link in links_in(tile))
 
     return map_groups(survivors.drop("row", "n_copies"), _TILE, confirm_on_sets, schema)

@@ -33,9 +33,9 @@ def cut_documents(
 ) -> DataFrame:
     """Each document's ids, closed by ``end_id``, in pieces of at most ``capacity``.
 
-    Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``ids`` (binary,
-    little-endian 32-bit) and ``doc_tokens``. A null or empty text is the one id ``end_id``. Rows
-    with a null or repeated id are cut like any other. Other columns are ignored.
+    Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``ids``
+    (binary, little-endian 32-bit) and ``doc_tokens``. A null or empty text is the one id
+    ``end_id``. Rows with a null or repeated id are cut like any other. Other columns are ignored.
     """
     new_encoder = tokenizer.for_tasks(documents.sparkSession)
     end, width = pack_ids([end_id]), TOKEN_ID.itemsize
@@ -88,7 +88,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     sequences = placed.groupBy("sequence_id").agg(pieces)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"))
+    doc_ids = F.col("pieces.doc_id")
+    return sequences.select("sequence_id", ids.alias("ids"), doc_ids.alias("doc_ids"))
 
 
 def packing_report(documents: DataFrame) -> DataFrame:

@@ -163,7 +163,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score and predicted label, and whether its own label was held out."""
     documents = read_corpus_table(spark, data_dir, "documents")
     model = fit_quality_model(documents, training_labels(spark, data_dir))
-    scored = documents.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    held_out, score = is_held_out().alias("held_out"), model.score().alias("score")
+    scored = documents.select("doc_id", held_out, score)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 

@@ -42,7 +42,8 @@ def remove_repeats(
     Returns per row ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (``start``, ``stop``) and
     the ``kept`` bytes, which need not be whole characters. Texts are UTF-8, null is empty, and
     matches never cross documents. All occurrences go, also those that overlap or lie in one text,
-    so repeated rows are copies of each other. A null or repeated id and other columns do not matter.
+    so repeated rows are copies of each other. A null or repeated id and other columns do not
+    matter.
     """
     if min_length < 1 or segments_per_part < 4:
         raise ValueError("min_length must be at least 1, and segments_per_part at least 4")
@@ -105,7 +106,8 @@ def _anchors(rows: DataFrame, min_length: int) -> DataFrame:
                 yield row, *segments
 
     lists = "anchor array<long>, start array<long>, stop array<long>"
-    found = map_rows(rows.select("row", "text"), find_anchors, f"row {type_of(rows, 'row')}, {lists}")
+    schema = f"row {type_of(rows, 'row')}, {lists}"
+    found = map_rows(rows.select("row", "text"), find_anchors, schema)
     return found.select("row", F.inline(F.arrays_zip("anchor", "start", "stop")))
 
 
@@ -142,7 +144,8 @@ def _search(segments: DataFrame, min_length: int, next_level: int) -> DataFrame:
         texts, kinds = copies.dictionary.to_pylist(), copies.indices.to_numpy()
         begins, ends = _repeats_among(texts, np.bincount(kinds) > 1, min_length)
         rows, starts = parts["row"].to_pylist(), parts["start"].to_pylist()
-        for row, start, begin, end in zip(rows, starts, begins[kinds].tolist(), ends[kinds].tolist()):
+        spans = np.column_stack([begins, ends])[kinds].tolist()
+        for row, start, (begin, end) in zip(rows, starts, spans):
             if begin < end:
                 yield row, start + begin, start + end, None, None
 
@@ -168,8 +171,8 @@ def _search(segments: DataFrame, min_length: int, next_level: int) -> DataFrame:
 def _segments(text: bytes, min_length: int, level: int) -> Iterator[list[list[int]]]:
     """Lists of the anchors, starts and stops of a text's segments, a stretch of it at a time.
 
-    Anchors are a quarter of a window long at level 0, and soon after that the whole window. A segment
-    whose anchor recurs may repeat itself, so it is listed twice and never counts as alone.
+    Anchors are a quarter of a window long at level 0, and soon after that the whole window. A
+    segment whose anchor recurs may repeat itself, so it is listed twice and never counts as alone.
     """
     slack = min_length // 8**level if level else min_length * 3 // 4
     for offset in range(0, len(text) - min_length + 1, _WINDOWS_PER_STEP):

@@ -61,7 +61,8 @@ def _induce(data: np.ndarray, smaller: np.ndarray, sorted_smaller: np.ndarray) -
             larger = larger[np.argsort(data[larger], kind="stable")]
             counts = np.bincount(data[larger], minlength=256)
             next_free[:] += counts
-            suffixes[(next_free - np.cumsum(counts))[data[larger]] + np.arange(len(larger))] = larger
+            shifts = next_free - np.cumsum(counts)
+            suffixes[shifts[data[larger]] + np.arange(len(larger))] = larger
 
     place_predecessors(np.array([len(data)]))
     for byte in np.flatnonzero(sizes):

@@ -44,7 +44,7 @@ class TokenCountCache:
     def count(
         self, documents: DataFrame, normalise: Callable[[Column], Column] = F.make_valid_utf8
     ) -> DataFrame:
-        """Per row ``doc_id``, ``n_bytes``, ``n_tokens`` and whether the count was ``cached`` before.
+        """Per row ``doc_id``, ``n_bytes``, ``n_tokens`` and whether that was ``cached`` before.
 
         A text is digested and counted whole, as ``normalise`` leaves it; the default only mends
         broken UTF-8. Null is the empty text, with no tokens. Rows with a null or repeated id each

@@ -60,7 +60,7 @@ class Tokenizer:
         return lambda: Tokenizer(library, content.value).encoder()
 
     def encoder(self) -> Encoder:
-        """A function from a whole text to its ids, without special tokens, padding or truncation."""
+        """A function from a whole text to its ids; nothing is added, padded or truncated."""
         if self.library == "sentencepiece":
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             return lambda text: pack_ids(processor.encode(text))

@@ -136,7 +136,8 @@ class Shards:
         """The bytes of the slot that holds these ids."""
         ids = np.frombuffer(ids or b"", TOKEN_ID)
         if len(ids) > self.sequence_length or int(ids.max(initial=0)) >> (8 * self.id_bytes):
-            raise ValueError(f"a sequence exceeds {self.sequence_length} ids of {self.id_bytes} bytes")
+            slot = f"{self.sequence_length} ids of {self.id_bytes} bytes"
+            raise ValueError(f"a sequence exceeds its slot of {slot}")
         padded = np.full(self.sequence_length, self.pad_id, f"<u{self.id_bytes}")
         padded[: len(ids)] = ids
         return padded.tobytes()
@@ -223,7 +224,8 @@ def concatenate_documents(
     sizes = dict(sorted(chains.groupBy("chain").count().collect()))
     firsts = zip(sizes, accumulate(sizes.values(), initial=0))
     starts = ({"chain": chain, "first": first} for chain, first in firsts)
-    numbered = chains.join(F.broadcast(small_table(spark, starts, "chain int, first long")), "chain")
+    starts = small_table(spark, starts, "chain int, first long")
+    numbered = chains.join(F.broadcast(starts), "chain")
     return numbered.selectExpr("first + number AS sequence_id", "ids", "n_tokens", "doc_ids")
 
 

@@ -1,8 +1,8 @@
 """Write web pages to WARC archives, and read archives back into whole payloads.
 
-A long response is stored as a first segment and continuation records, which a reader may find in any
-order and in any files. Only those segments are shuffled to be put together; all other records are
-decoded where they are read. Archives are streamed, so their size does not matter.
+A long response is stored as a first segment and continuation records, which a reader may find in
+any order and in any files. Only those segments are shuffled to be put together; all other records
+are decoded where they are read. Archives are streamed, so their size does not matter.
 """
 
 from __future__ import annotations
@@ -65,10 +65,10 @@ class Framing:
 def write_warc(pages: DataFrame, folder: str, framing: Framing = Framing()) -> int:
     """Write a record per row (``page_id``, ``url``, ``html``) to a new folder; return their number.
 
-    The payload is the html in UTF-8, and empty for null. Of equal payloads, the rows with the smallest
-    ``page_id`` (null is the largest) are responses and the others revisits. A null id or URL is a
-    missing header, and what a URL may not hold is percent-encoded. Other columns are ignored. Each
-    task writes one archive of gzip members, and ``_SUCCESS`` marks a finished folder.
+    The payload is the html in UTF-8, and empty for null. Of equal payloads, the rows with the
+    smallest ``page_id`` (null is the largest) are responses and the others revisits. A null id or
+    URL is a missing header, and what a URL may not hold is percent-encoded. Other columns are
+    ignored. Each task writes one archive of gzip members, and ``_SUCCESS`` marks a finished folder.
     """
     spark, address = pages.sparkSession, new_output(pages.sparkSession, folder)
     date = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -98,9 +98,10 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of a folder's ``.warc`` and ``.warc.gz`` files, segments put together.
 
     Returns the ``archive``, the main headers, the ``payload`` without HTTP framing, and its
-    ``payload_digest`` (SHA-1 in base 32); a revisit has neither. Nothing fails or vanishes: missing,
-    conflicting or orphaned segments, a wrong total length, broken chunks, a wrong digest and the
-    unreadable rest of a file each give a row whose ``problem`` says so. Repeated segments count once.
+    ``payload_digest`` (SHA-1 in base 32); a revisit has neither. Nothing fails or vanishes:
+    missing, conflicting or orphaned segments, a wrong total length, broken chunks, a wrong digest
+    and the unreadable rest of a file each give a row whose ``problem`` says so. Repeated segments
+    count once.
     """
 
     def read_archives(paths: Iterator[tuple]) -> Iterator[tuple]:
@@ -121,7 +122,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = Non
     size = F.octet_length("payload").cast("long").alias("payload_bytes")
     links = ["page_id", "record_id", "record_type", "refers_to_record"]
     read = read_warc(spark, folder).select(*links, size, "payload_digest", "problem")
-    read, totals = stage(read.withColumn("page_id", F.col("page_id").cast("long")), problem=F.max("problem"))
+    read = read.withColumn("page_id", F.col("page_id").cast("long"))
+    read, totals = stage(read, problem=F.max("problem"))
     if totals["problem"] or totals["n_rows"] != n_pages:
         raise ValueError(f"wrote {n_pages} pages to {folder}, but read back {totals}")
 
@@ -151,7 +153,10 @@ def _page_records(
         "Page-ID": page_id,
     }
     if first is not None:
-        original = {"WARC-Refers-To": _record_id(content, first), "WARC-Profile": _IDENTICAL_PAYLOAD}
+        original = {
+            "WARC-Refers-To": _record_id(content, first),
+            "WARC-Profile": _IDENTICAL_PAYLOAD,
+        }
         yield record({**headers, "WARC-Type": "revisit", **original}, _HTTP_HEAD)
         return
 
@@ -175,7 +180,8 @@ def _read_archive(path: str) -> Iterator[tuple]:
     with open_file(path) as file:
         buffered = io.BufferedReader(file, 1 << 20)
         try:
-            for headers, block in records(gzip.open(buffered) if path.endswith(".gz") else buffered):
+            stream = gzip.open(buffered) if path.endswith(".gz") else buffered
+            for headers, block in records(stream):
                 fields = path, *map(headers.get, _HEADERS.values())
                 if number := headers.get("warc-segment-number"):
                     origin = headers.get("warc-segment-origin-id", headers.get("warc-record-id"))
@@ -204,8 +210,10 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     segments = segments.withColumns({**numbers, "origin": F.coalesce("origin", "archive")})
     in_order = F.sort_array(F.collect_set(F.struct("number", "total", "block"))).alias("parts")
     grouped = segments.groupBy("origin").agg(in_order, F.min("archive").alias("found_in"))
-    joined = segments.where("number = 1").select("origin", *_FIELDS).join(grouped, "origin", "right")
-    named = joined.withColumns({"record_id": F.col("origin"), "archive": F.coalesce("archive", "found_in")})
+    firsts = segments.where("number = 1").select("origin", *_FIELDS)
+    named = firsts.join(grouped, "origin", "right").withColumns(
+        {"record_id": F.col("origin"), "archive": F.coalesce("archive", "found_in")}
+    )
     parts = named.select(*_FIELDS, "parts.number", "parts.total", "parts.block")
     return map_rows(parts, join_segments, _RECORD)
 
@@ -220,7 +228,8 @@ def _decoded(fields: Sequence[str | None], block: bytes) -> tuple:
         payload = http_payload(block) if is_http else block
     except ValueError as damage:
         return *fields, None, None, str(damage)
-    digest, (algorithm, _, declared) = _digest(payload), (named["declared_digest"] or "").partition(":")
+    digest = _digest(payload)
+    algorithm, _, declared = (named["declared_digest"] or "").partition(":")
     comparable = algorithm.lower() == "sha1" and len(declared) == len(digest)
     wrong = comparable and declared.upper() != digest
     return *fields, payload, digest, "the payload does not have its digest" if wrong else None

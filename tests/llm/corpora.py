@@ -1,4 +1,4 @@
-"""Small corpora for the tests. Every text here is made up, the junk and the damaged ones included."""
+"""Small corpora. Every text here is made up for the tests, the damaged ones included."""
 
 from __future__ import annotations
 

@@ -51,15 +51,17 @@ def test_a_filter_keeps_its_keys_through_deletions_and_admits_few_others():
 
 
 def test_a_filter_is_nearly_full_before_it_refuses_a_key():
-    cuckoo, keys = CuckooFilter(bytes(2 * 4_096)), np.random.default_rng(2).integers(2**63, size=5_000)
+    cuckoo = CuckooFilter(bytes(2 * 4_096))
+    keys = np.random.default_rng(2).integers(2**63, size=5_000)
     assert 3_700 < [cuckoo.insert(key) for key in keys.tolist()].index(False) <= 4_096
 
 
 def test_lines_are_compared_by_their_keys(spark):
     footer, just_long, too_short = prose(9, "footer"), "é" * 40, "é" * 39
     variants = [footer, f" \t{footer}\r", footer.encode().upper().decode(), f"{footer}\n{footer}"]
-    documents = [(n, f"{text}\n\n{just_long}\n{too_short}\n") for n, text in enumerate(variants, 20)]
-    documents += [(None, footer), (30, f"{just_long}\n{too_short}"), (30, just_long), (31, "É" * 40)]
+    texts = (f"{variant}\n\n{just_long}\n{too_short}\n" for variant in variants)
+    documents = [*enumerate(texts, 20), (None, footer)]
+    documents += [(30, f"{just_long}\n{too_short}"), (30, just_long), (31, "É" * 40)]
     documents += [(40 + n % 4, prose(9, "in four documents")) for n in range(9)] + odd_documents()
     result = deduplicate_lines(corpus(spark, documents))
     expected = list(brute_force(documents, documents, LineRules()))
@@ -80,7 +82,8 @@ def test_additions_and_removals_equal_a_fresh_start(spark, tmp_path, tiny_tasks)
 
     everything = [(n, text(n)) for n in range(60)] + [(None, text(5))]
     early, late = everything[:12], everything[8:]
-    assert_rows(index().add(corpus(spark, early)).drop("document"), brute_force(early, early, SMALL))
+    added = index().add(corpus(spark, early)).drop("document")
+    assert_rows(added, brute_force(early, early, SMALL))
     added = index().add(corpus(spark, late)).drop("document")
     assert_rows(added, brute_force(late, everything, SMALL))
 

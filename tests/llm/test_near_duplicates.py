@@ -79,7 +79,8 @@ def test_crowds_lose_no_link_however_many_pivots_are_tried(
 def test_exactly_one_row_of_each_group_stays(spark):
     documents = odd_documents()
     order = [(doc_id is None, doc_id) for doc_id, _ in documents]
-    keepers = [documents[min(group, key=order.__getitem__)] for group in set(text_groups(documents))]
+    groups = set(text_groups(documents))
+    keepers = [documents[min(group, key=order.__getitem__)] for group in groups]
     assert_rows(near.drop_near_duplicates(corpus(spark, documents)), with_extras(keepers))
 
 

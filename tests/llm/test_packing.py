@@ -27,7 +27,8 @@ def pieces_of(documents, encode, capacity):
 
 def sequence_lengths(placed, capacity):
     filled = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(placed.select("sequence_id", "offset", "length"))):
+    places = rows_of(placed.select("sequence_id", "offset", "length"))
+    for sequence, offset, length in sorted(places):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert list(filled) == list(range(len(filled))) and max(filled.values()) <= capacity
@@ -88,7 +89,7 @@ def test_equal_pieces_of_one_hot_length_get_a_place_each(spark):
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(ValueError, match="no length between"):
-        packing.place_pieces(table(spark, [(1, 0, length)], "doc_id long, start long, length int"), 10)
+        packing.place_pieces(table(spark, [(length,)], "length int"), 10)
 
 
 def test_no_documents_give_no_pieces(spark, tokenizer_folder):

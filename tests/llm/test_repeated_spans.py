@@ -22,7 +22,9 @@ from tests.support import assert_rows
 
 def brute_force(documents, length):
     texts = [(text or "").encode() for _, text in documents]
-    windows = [[hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
+    windows = [
+        [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts
+    ]
     counts = Counter(window for own in windows for window in own)
     for (doc_id, _), text, own in zip(documents, texts, windows):
         covered = bytearray(len(text))
@@ -52,7 +54,8 @@ def test_odd_and_empty_corpora(spark, documents):
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     passage = prose(200, 1).encode("ascii", "ignore").decode()
     exact, short, halved = passage[:400], passage[400:799], passage[800:1200]
-    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", halved, halved[:200], halved[200:]]
+    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]"]
+    texts += [halved, halved[:200], halved[200:]]
     result = remove_repeats(corpus(spark, enumerate(texts))).select("doc_id", "removed")
     assert_rows(result, [(n, [(1, 401)] if n < 2 else []) for n in range(len(texts))])
 

@@ -36,7 +36,8 @@ def segment(origin, number, block, total=None):
     """A segment as another program would write it."""
     lines = ["WARC/1.0", f"warc-segment-number:\r\n {number}", f"Content-Length: {len(block)}"]
     if number == 1:
-        lines += ["WARC-Type: response", f"WARC-Record-ID: {origin}", "Content-Type: application/http"]
+        lines += ["WARC-Type: response", f"WARC-Record-ID: {origin}"]
+        lines += ["Content-Type: application/http"]
     else:
         lines += ["WARC-Type: continuation", f"WARC-Segment-Origin-ID: {origin}"]
     lines += [f"WARC-Segment-Total-Length: {total}"] if total else []
@@ -69,7 +70,8 @@ def test_odd_and_empty_tables(spark, tmp_path, tiny_tasks, pages):
 
 def test_payloads_come_back_from_many_small_segments(spark, tmp_path):
     folder = tmp_path / "with space"
-    assert write_warc(table(spark, ODD_PAGES, PAGES), str(folder), Framing(7, 300)) == len(ODD_PAGES)
+    pages = table(spark, ODD_PAGES, PAGES)
+    assert write_warc(pages, str(folder), Framing(7, 300)) == len(ODD_PAGES)
     text = b"".join(gzip.decompress(path.read_bytes()) for path in folder.glob("*.warc.gz"))
     assert text.count(b"WARC-Type: continuation\r\n") > 1_000
     assert b"WARC-Target-URI: https://example.org/%C3%A9%20x%0D%0AWARC-Type:%20revisit\r\n" in text
@@ -89,7 +91,8 @@ def test_segments_are_joined_across_files_and_damage_is_named(spark, tmp_path):
     # Made up for the test: all records but the first are damaged on purpose.
     block = CHUNKED + b"5\r\nhello\r\n0\r\n\r\n"
     head, middle, tail, size = block[:20], block[20:-9], block[-9:], len(block)
-    firsts = [segment(name, 1, head) for name in ("whole", "gap", "open", "short", "clash", "chunks")]
+    begun = ("whole", "gap", "open", "short", "clash", "chunks")
+    firsts = [segment(name, 1, head) for name in begun]
     others = [segment(name, 3, tail, size) for name in ("whole", "whole", "gap", "orphan", "clash")]
     others += [segment(name, 2, middle) for name in ("whole", "open", "clash")]
     others += [segment("clash", 2, middle[::-1]), segment("short", 2, middle, size)]
@@ -98,6 +101,7 @@ def test_segments_are_joined_across_files_and_damage_is_named(spark, tmp_path):
     (tmp_path / "b.warc").write_bytes(b"".join(firsts) + segment("cut", 1, head)[:-10])
 
     incomplete = "segments are missing or in conflict"
+    cut_off = "a record has no length or is cut off"
     assert_rows(
         read_warc(spark, str(tmp_path)).select("record_id", "payload", "problem"),
         [
@@ -105,7 +109,7 @@ def test_segments_are_joined_across_files_and_damage_is_named(spark, tmp_path):
             *((name, None, incomplete) for name in ("gap", "open", "orphan", "clash")),
             ("short", None, "the segments do not add up to their total length"),
             ("chunks", None, "the chunked framing is broken"),
-            (None, None, "the rest of the archive is unreadable: a record has no length or is cut off"),
+            (None, None, f"the rest of the archive is unreadable: {cut_off}"),
         ],
     )
 
