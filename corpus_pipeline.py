@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all that the one before it kept. The first four return the columns of ``documents``.
-They accept null, empty and very long texts, null and repeated ids, extra columns and empty tables,
-with the results that their operators in ``recordloom.llm`` state.
+Each stage takes all that the one before it kept. The first four return the columns of
+``documents``. They accept null, empty and very long texts, null and repeated ids, extra columns and
+empty tables, with the results that their operators in ``recordloom.llm`` state.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from recordloom.workspace import new_folder, releasing_stages
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the labelled documents, rejects. Without labels all stay."""
+    """Drop what a classifier fitted on the labelled documents rejects. Without labels, all stay."""
     return fit_quality_model(docs, training_labels(spark, sf_dir)).keep_good(docs)
 
 
@@ -40,7 +40,7 @@ def drop_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep one row with the smallest id. Wordless texts all stay."""
+    """Keep one row with the smallest id of each group of near copies. Wordless texts all stay."""
     return drop_near_duplicates(docs)
 
 
