@@ -71,9 +71,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         )
         earlier.append(chains)
         chains, sizes = stage(jumped, n_open=n_open)
-    ends, _ = stage(
-        all_chains().selectExpr("node", "if(done, end, NULL) AS end", "if(done, hops, NULL) AS hops")
-    )
+    columns = "node", "if(done, end, NULL) AS end", "if(done, hops, NULL) AS hops"
+    ends, _ = stage(all_chains().selectExpr(*columns))
     release(chains, *earlier)
     return ends
 

@@ -28,15 +28,16 @@ def split_crowded(
 ) -> tuple[DataFrame, int]:
     """Split the buckets of ``entries`` (``bucket``, ``id``, set size ``n``) while that saves work.
 
-    ``sets`` has each id's ``tokens``. If two sets in one bucket reach the Jaccard ``threshold``, they
-    still share a bucket afterwards, one in which the smaller is ``indexed``. Also returns a bound on
-    the number of entries.
+    ``sets`` has each id's ``tokens``. If two sets in one bucket reach the Jaccard ``threshold``,
+    they still share a bucket afterwards, one in which the smaller is ``indexed``. Also returns a
+    bound on the number of entries.
     """
     columns = [*entries.columns, "indexed"]
     entries = entries.selectExpr("*", "true AS indexed", "0 AS n_passed")
     settled, n_settled, ranked = [], n_entries, None
     while True:
-        crowded, n_crowded = checkpoint_counted(_costs(entries, "bucket").where(f"size > {_CROWDED}"))
+        costs = _costs(entries, "bucket")
+        crowded, n_crowded = checkpoint_counted(costs.where(f"size > {_CROWDED}"))
         if not n_crowded:
             break
         members = salted_join(entries, crowded.select("bucket"), ["bucket"], n_entries)
@@ -45,13 +46,16 @@ def split_crowded(
         children = _children(members.join(ranked.hint("merge"), "id"), len(settled), threshold)
         children, n_children = checkpoint_counted(children)
 
-        split = _costs(children, "bucket", "child").groupBy("bucket").agg(F.sum("cost").alias("split"))
-        worthwhile = checkpoint(crowded.join(split, "bucket").where("split < cost").select("bucket"))
+        child_costs = _costs(children, "bucket", "child")
+        split = child_costs.groupBy("bucket").agg(F.sum("cost").alias("split"))
+        cheaper = crowded.join(split, "bucket").where("split < cost")
+        worthwhile = checkpoint(cheaper.select("bucket"))
         settled.append(salted_join(entries, worthwhile, ["bucket"], n_entries, "anti"))
         chosen = salted_join(children, worthwhile, ["bucket"], n_children, "semi").drop("bucket")
         entries, n_entries = checkpoint_counted(chosen.withColumnRenamed("child", "bucket"))
         n_settled += n_entries
-    return reduce(DataFrame.union, (part.select(columns) for part in [*settled, entries])), n_settled
+    parts = (part.select(columns) for part in [*settled, entries])
+    return reduce(DataFrame.union, parts), n_settled
 
 
 def _costs(entries: DataFrame, *bucket: str) -> DataFrame:
@@ -79,4 +83,5 @@ def _children(members: DataFrame, n_common: int, threshold: float) -> DataFrame:
     # The place after the last token stands for having no further one in common.
     child = F.xxhash64("bucket", F.try_element_at("tokens", F.col("n_passed")))
     placed = members.withColumn("n_passed", places).where("n_passed <= n + 1")
-    return placed.withColumns({"child": child, "indexed": F.col("n_passed") <= as_smaller}).drop("tokens")
+    indexed = F.col("n_passed") <= as_smaller
+    return placed.withColumns({"child": child, "indexed": indexed}).drop("tokens")

@@ -220,7 +220,9 @@ def _export_parquet(
     return Delivery(records.rows, records.n_rows, quarantine.n_rows)
 
 
-def _export_text(rows: DataFrame, column: str, record: Record, output: str, strict: bool) -> Delivery:
+def _export_text(
+    rows: DataFrame, column: str, record: Record, output: str, strict: bool
+) -> Delivery:
     """Through a checkpoint of the flat records, since unquoted text cannot be read back."""
     screened = screen_documents(rows, column, record.layout, strict)
     records, fields = record.build(screened.accepted), list(record.fields)
@@ -229,4 +231,5 @@ def _export_text(rows: DataFrame, column: str, record: Record, output: str, stri
         lambda: write_pipe_text(records, fields, f"{output}/records"),
         lambda: write_parquet(screened.rejected, f"{output}/quarantine"),
     )
-    return Delivery(records.withColumn("text_line", plain_line(fields)), n_written, quarantine.n_rows)
+    lines = records.withColumn("text_line", plain_line(fields))
+    return Delivery(lines, n_written, quarantine.n_rows)

@@ -67,7 +67,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
 def write_divided(
     rows: DataFrame, reject: str, folder: str, names: tuple[str, str]
 ) -> tuple[Written, Written]:
-    """In one pass over ``rows``, write two tables into a new folder that appears whole or not at all.
+    """In one pass, write two tables into a new folder that appears whole or not at all.
 
     Rows whose struct column ``reject`` is null go to the first, without that column. Of the others,
     which should be few, the struct's fields go to the second.
@@ -79,7 +79,8 @@ def write_divided(
     exact = StructType([_as_bytes(field) for field in kind])
     packed = F.to_json(rows[reject].cast(exact), _EXACT_TIMES)
     own = [rows[carrier]] if carrier != reject else []
-    both = rows.withColumns({"_rejected": rows[reject].isNotNull(), carrier: F.coalesce(packed, *own)})
+    both = rows.withColumn("_rejected", rows[reject].isNotNull())
+    both = both.withColumn(carrier, F.coalesce(packed, *own))
     both = both.select(*dict.fromkeys([*accepted.columns, carrier, "_rejected"]))
 
     with filesystem.draft_folder(spark, filesystem.parent(spark, folder)) as draft:
@@ -111,7 +112,7 @@ def replace_table(
 def replace_partitions(
     rows: DataFrame, folder: str, name: str, partition_by: str, values: Iterable[object]
 ) -> Written:
-    """Replace the partitions with these ``values`` in subfolder ``name``, also by no rows at all."""
+    """Replace the partitions with these ``values`` in subfolder ``name``, even by no rows."""
     spark, table, aside = rows.sparkSession, f"{folder}/{name}", _aside(folder, name)
     if not filesystem.exists(spark, table):
         return replace_table(rows, folder, name, partition_by)

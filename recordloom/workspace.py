@@ -71,7 +71,8 @@ def stage(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like :func:`checkpoint_measured`, but through a compressed Parquet table.
 
     For large results, and for loops that join a result with itself. A checkpoint inherits its
-    plan's size estimate, which such a loop squares in every pass; a written table has its true size.
+    plan's size estimate, which such a loop squares in every pass; a written table has its true
+    size.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark), "stage")

@@ -240,6 +240,7 @@ def test_an_inferred_schema_loses_no_leaf_of_a_deep_or_a_wide_message(spark, tmp
     wide = element("wide", **{f"e{n}": f"leaf{n}" for n in range(100, 5_101)})
     documents = [element("deep", deep), wide, *(message(f"leaf{n}") for n in range(81, 100))]
     records = [(str(n), document, at("01-01")) for n, document in enumerate(documents)]
-    converted = layouts.xml_inferred_parquet(spark, write_tables(tmp_path, provider_records=records))
+    folder = write_tables(tmp_path, provider_records=records)
+    converted = layouts.xml_inferred_parquet(spark, folder)
     found = texts_in(tuple(rows_of(converted.select("document"))))
     assert sorted(found) == sorted(f"leaf{n}" for n in range(5_101))

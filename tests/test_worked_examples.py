@@ -61,7 +61,8 @@ def test_gaps_are_counted_from_one_in_each_lane(spark, tmp_path):
     load, numbers = "0000000000001", {"01": [3, 4, 6, 10], "02": [1, 2]}
     keys = [f"{load}-{lane}-{n:012d}" for lane in numbers for n in numbers[lane]]
     records = [(key,) for key in (*keys, f"{load}-02-9", "other")]
-    gaps = feed_quality.provider_sequence_gaps(spark, write_tables(tmp_path, provider_records=records))
+    folder = write_tables(tmp_path, provider_records=records)
+    gaps = feed_quality.provider_sequence_gaps(spark, folder)
     assert_rows(gaps, [(load, "01", 1, 2, 2), (load, "01", 5, 5, 1), (load, "01", 7, 9, 3)])
 
 
