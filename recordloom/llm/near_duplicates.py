@@ -109,7 +109,8 @@ def _links(
 
     def confirmed(meetings: DataFrame, n_rows: int) -> DataFrame:
         tiles = deal_tiles(meetings, _BUCKET, n_rows, block_size)
-        survivors, n_survivors = stage_counted(_prune(tiles, classes, minhash))
+        candidates = KeyFilter(meetings, ["node"], n_rows).passing(classes)
+        survivors, n_survivors = stage_counted(_prune(tiles, candidates, minhash))
         links, _ = stage(_confirm(with_texts(survivors, n_survivors, texts), minhash))
         release(survivors, meetings)
         return links
