@@ -151,7 +151,7 @@ def write_in_training_order(
     slots_per_shard: int = 8_192,
     id_bytes: int = 2,
     pad_id: int = 0,
-    n_passes: int = 2,
+    n_passes: int = 4,
 ) -> Shards:
     """Write stored sequences (``sequence_id``, ``ids``) to a new folder, in the order of ``key``.
 
