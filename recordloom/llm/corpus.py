@@ -21,6 +21,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
+def valid_text() -> Column:
+    """The ``text``, never null, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """Each document's ``row`` key, ``doc_id`` and ``text``, and all its columns as ``document``.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from recordloom.llm.batches import map_rows
 from recordloom.llm.cgk import ItemIndex, Matching, words_of
-from recordloom.llm.corpus import keyed, read_corpus_table, text_or_empty, type_of, with_findings
+from recordloom.llm.corpus import keyed, read_corpus_table, type_of, valid_text, with_findings
 from recordloom.operators.skew import balanced_join
 from recordloom.workspace import release, stage
 
@@ -42,7 +42,7 @@ def find_leaks(
     null or repeated; a repeated item counts once, and a repeated document each time. Other columns
     are ignored.
     """
-    items = benchmark.select("item_id", F.md5(text_or_empty()).alias("item")).distinct()
+    items = benchmark.select("item_id", F.md5(valid_text()).alias("item")).distinct()
     leaks = _leaks(keyed(documents), benchmark, matching, index_bytes)
     return balanced_join(leaks, items, ["item"]).select(
         "row.doc_id", "item_id", "item_words", "n_edits", "end_word"
@@ -62,6 +62,26 @@ def drop_contaminated(
     return judged.where("count IS NULL").select("document.*")
 
 
+def with_passages(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and under the same id each shortest run of their lines that has ``min_words``.
+
+    Search for these in texts that have lost lines: an item that leaked often has frequent lines, so
+    line deduplication leaves only parts of it.
+    """
+
+    def list_passages(items: Iterator[tuple]) -> Iterator[tuple]:
+        for item_id, text in items:
+            lines = text.split("\n")
+            n_before = np.cumsum([0, *(len(words_of(line)) for line in lines)])
+            stops = np.searchsorted(n_before, n_before[:-1] + min_words)
+            runs = {stop: start for start, stop in enumerate(stops) if stop <= len(lines)}
+            passages = {text, *("\n".join(lines[start:stop]) for stop, start in runs.items())}
+            yield from ((item_id, passage) for passage in passages)
+
+    schema = f"item_id {type_of(benchmark, 'item_id')}, text string"
+    return map_rows(benchmark.select("item_id", valid_text()), list_passages, schema)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a benchmark item among all documents."""
     tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -73,7 +93,7 @@ def _leaks(
 ) -> DataFrame:
     """The matches of each ``row`` with each distinct ``item`` text, which its digest names."""
     weight = F.octet_length("text") * _INDEX_BYTES_PER_BYTE + _INDEX_BYTES_PER_ITEM
-    texts, sizes = stage(benchmark.select(text_or_empty()).distinct(), n_bytes=F.sum(weight))
+    texts, sizes = stage(benchmark.select(valid_text()).distinct(), n_bytes=F.sum(weight))
     n_shares, found = (sizes["n_bytes"] or 0) // index_bytes + 1, []
     for share in range(n_shares):
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(n_shares)) == share)
@@ -97,7 +117,7 @@ def _search(rows: DataFrame, shared: Broadcast) -> DataFrame:
 
     columns = "item string, item_words long, n_edits long, end_word long"
     schema = f"row {type_of(rows, 'row')}, {columns}"
-    return map_rows(rows.select("row", "text"), search_windows, schema)
+    return map_rows(rows.select("row", valid_text()), search_windows, schema)
 
 
 def _in_bulk(texts: Iterator[tuple]) -> Iterator[tuple[list, list[np.ndarray]]]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordloom.llm.batches import map_rows
-from recordloom.llm.corpus import read_corpus_table, text_or_empty, type_of
+from recordloom.llm.corpus import read_corpus_table, type_of, valid_text
 from recordloom.llm.cutting_stock import CuttingPlan, plan_cuts
 from recordloom.llm.tokenizer import TOKEN_ID, Tokenizer, pack_ids
 from recordloom.sources.tables import small_table
@@ -51,7 +51,7 @@ def cut_documents(
 
     columns = "start long, length long, ids binary, doc_tokens long"
     schema = f"doc_id {type_of(documents, 'doc_id')}, {columns}"
-    return map_rows(documents.select("doc_id", text_or_empty()), cut_into_pieces, schema)
+    return map_rows(documents.select("doc_id", valid_text()), cut_into_pieces, schema)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 1024, tolerance: float = 1e-4) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.llm.batches import map_rows
-from recordloom.llm.corpus import read_corpus_table, text_or_empty, type_of
+from recordloom.llm.corpus import read_corpus_table, type_of, valid_text
 from recordloom.llm.files import create, new_output, open_file
 from recordloom.llm.hashing import scramble
 from recordloom.llm.tokenizer import TOKEN_ID, Tokenizer, pack_ids
@@ -219,7 +219,7 @@ def concatenate_documents(
 
     columns = "chain int, number long, ids binary, n_tokens long"
     schema = f"{columns}, doc_ids array<{type_of(documents, 'doc_id')}>"
-    chains, _ = stage(map_rows(documents.select("doc_id", text_or_empty()), cut_sequences, schema))
+    chains, _ = stage(map_rows(documents.select("doc_id", valid_text()), cut_sequences, schema))
     # One count per input partition is collected and broadcast.
     sizes = dict(sorted(chains.groupBy("chain").count().collect()))
     firsts = zip(sizes, accumulate(sizes.values(), initial=0))
