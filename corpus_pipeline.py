@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.llm.corpus import read_corpus_table
-from recordloom.llm.decontamination import drop_contaminated
+from recordloom.llm.decontamination import drop_contaminated, with_passages
 from recordloom.llm.line_dedup import deduplicate_lines
 from recordloom.llm.near_duplicates import drop_near_duplicates
 from recordloom.llm.packing import packing_report
@@ -45,8 +45,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a benchmark item."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop every document that holds a benchmark item, or what line dedup has left of one."""
+    return drop_contaminated(docs, with_passages(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
