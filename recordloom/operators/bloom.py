@@ -9,21 +9,26 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordloom.operators.skew import broadcast_bytes
+
 _WORDS_PER_BLOCK = 6
 _KEYS_PER_BLOCK = 32
-# Keeps the broadcast under 200 MB. Beyond 64 million keys the filter lets more and more rows pass.
-_MAX_BLOCKS = 2_000_000
+_BYTES_PER_BLOCK = 100
+# A filter of this many blocks is small whatever the limit for broadcasts is.
+_FEW_BLOCKS = 4_096
 
 
 class KeyFilter:
     """The ``keys`` of a table with about ``n_keys`` rows, as a blocked Bloom filter.
 
     A row whose key is in the table always passes, and about one in two hundred others. An exact
-    join must follow.
+    join must follow. The filter never outgrows the limit for broadcasts; by default that is reached
+    at 40 million keys, beyond which it lets more and more rows pass.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], n_keys: int) -> None:
-        n_blocks = min(n_keys // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
+        max_blocks = max(broadcast_bytes(table.sparkSession) // _BYTES_PER_BLOCK, _FEW_BLOCKS)
+        n_blocks = min(n_keys // _KEYS_PER_BLOCK + 1, max_blocks)
         self._hash = F.xxhash64(*keys)
         self._block = F.pmod(F.xxhash64("_hash"), F.lit(n_blocks))
         words = F.array(*(F.bit_or(_bit(word)) for word in range(_WORDS_PER_BLOCK)))

@@ -17,6 +17,9 @@ _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # By default Spark passes over a file stamped a week before the newest, as a moved one can be.
 _ANY_AGE = "36500d"
 
+# A batch's paths are collected, so further files wait for the next batch.
+_FILES_PER_BATCH = 10_000
+
 # The characters * ? [ \ ] { } as a URI spells them.
 _PATTERN_CHARACTER = r"\*|%3F|%5[BCD]|%7[BD]"
 
@@ -33,8 +36,8 @@ def watch_table(
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The ``path`` of each file that arrives in a folder, under any name. No content is read."""
-    files = _reader(spark, files_per_batch).format("binaryFile").schema(_FILE).load(folder)
-    return files.select("path")
+    reader = _reader(spark, files_per_batch or _FILES_PER_BATCH)
+    return reader.format("binaryFile").schema(_FILE).load(folder).select("path")
 
 
 def paths_of(batch: DataFrame) -> list[str]:
