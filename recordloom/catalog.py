@@ -12,6 +12,7 @@ from recordloom.plans import (
     backfill,
     change_logs,
     delimited,
+    erasure,
     estimates,
     exports,
     extracts,
@@ -35,6 +36,7 @@ from recordloom.plans import (
     scans,
     services,
     unnest,
+    validation,
 )
 from recordloom.streaming.dedup import keep_unique_messages, read_unique_messages
 from recordloom.streaming.directory import keep_directory, read_directory
@@ -61,6 +63,7 @@ EXTRACTS = (
     unnest.xml_leaf_rows,
     unnest.provider_role_rows,
     unnest.provider_identifier_rows,
+    scans.key_range_plan,
     scans.provider_key_range_scan,
     scans.cell_column_scan,
     estimates.provider_message_sample,
@@ -74,6 +77,7 @@ MAINTAINED_TABLES = (
     backfill.provider_backfill,
     change_logs.party_cell_merge,
     change_logs.opportunity_change_merge,
+    erasure.party_erasure_run,
     parties.party_typed_load,
     parties.party_crosswalk,
     organizations.organization_roster,
@@ -89,6 +93,7 @@ QUALITY_CHECKS = (
     delimited.delimited_rejects,
     layouts.xml_path_profile,
     layouts.xml_layout_drift,
+    validation.xml_layout_validation,
     field_quality.provider_field_completeness,
     field_quality.provider_id_validation,
     field_quality.practice_address_validation,

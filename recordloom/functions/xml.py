@@ -100,6 +100,12 @@ def tag(path: str) -> Selector:
     return Selector(path, _TEXT, lambda found: found[0].tag if found else None)
 
 
+def child_names(path: str) -> Selector:
+    """For every match, the local names of its children in order."""
+    names = T.ArrayType(T.ArrayType(_TEXT))
+    return Selector(path, names, lambda found: [[child.tag for child in own] for own in found])
+
+
 def leaf_text() -> Selector:
     """The text of the element itself, unless it has children."""
     return Selector("", _TEXT, lambda found: None if len(found[0]) else text(found[0]))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordloom.operators.ordered import count_before, scan_in_order
+from recordloom.workspace import release, stage
+
 _KEYS_DRAWN_PER_RANGE = 64
 
 
@@ -28,3 +33,32 @@ def range_ends(rows: DataFrame, key: str, n_ranges: int) -> list:
     drawn = sorted(drawn)
     cuts = {drawn[(len(drawn) - 1) * number // n_ranges] for number in range(1, n_ranges)}
     return sorted(cuts | {max(greatest)})
+
+
+def even_ranges(rows: DataFrame, n_ranges: int) -> list[dict]:
+    """Cut rows with a unique ``key`` into non-empty ranges of nearly the same ``weight``.
+
+    Each range has its ``start`` and ``stop`` (None at the ends), ``n_rows`` and ``weight``. It
+    exceeds its share by one row at most. With fewer rows than ranges, each row is a range.
+    """
+    if n_ranges < 1:
+        raise ValueError("there must be one range at least")
+    running = {"rank": count_before(), "before": count_before(F.col("weight"))}
+    ranked = scan_in_order(rows.withColumn("all", F.lit(0)), ["all"], ["key"], **running)
+    ranked, totals = stage(ranked, weight=F.sum("weight"))
+    n_rows, weight, n_ranges = totals["n_rows"], totals["weight"], min(n_ranges, totals["n_rows"])
+    share = F.expr(f"before * {n_ranges}BD DIV {weight or 1}")
+    sizes = dict(ranked.groupBy(share).count().collect())
+
+    # A heavy row can span several shares, so each cut is kept clear of the others and of the end.
+    firsts, n_before = [-1], 0
+    for number in range(n_ranges):
+        firsts.append(min(max(n_before, firsts[-1] + 1), n_rows - n_ranges + number))
+        n_before += sizes.get(number, 0)
+    cuts = ranked.where(F.col("rank").isin(firsts[2:])).select("rank", "key", "before").collect()
+    release(ranked)
+    bounds = [(0, None, 0), *sorted(cuts), (n_rows, None, weight)] if n_rows else []
+    return [
+        {"start": start, "stop": stop, "n_rows": end - first, "weight": through - before}
+        for (first, start, before), (end, stop, through) in pairwise(bounds)
+    ]

@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recordloom.records import party
+from recordloom.functions.text import byte_length
+from recordloom.operators.ranges import even_ranges
+from recordloom.records import party, provider
+from recordloom.sinks.files import write_parquet
 from recordloom.sources.keyed import Scan, newest_cells, scan_records
-from recordloom.sources.tables import read_table
+from recordloom.sources.tables import read_table, small_table
+from recordloom.workspace import concurrently, new_folder
+
+_DOCUMENTS = {"party_records": party.DOCUMENT, "provider_records": provider.DOCUMENT}
+_PLAN = (
+    "source_table string, range_no int, start_key string, stop_key string, n_rows bigint, "
+    "n_bytes bigint, table_rows bigint, table_bytes bigint"
+)
 
 APRIL_TO_SEPTEMBER_LOADS_SQL = """
 SELECT rowkey, raw_msg, cell_ts, sender_id
@@ -50,3 +63,41 @@ def cell_column_scan(
         "status.cell_ts AS status_ts",
         "document.cell_ts AS xml_ts",
     )
+
+
+def key_range_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tables: Sequence[str] = tuple(_DOCUMENTS),
+    n_ranges: int = 16,
+) -> DataFrame:
+    """Cut each keyed table into row-key ranges of nearly equal bytes, for exports in even pieces.
+
+    A range's ``start_key`` and ``stop_key`` are what an export takes as its start and its stop.
+    """
+    if unknown := set(tables) - set(_DOCUMENTS):
+        raise ValueError(f"not among the keyed tables: {sorted(unknown)}")
+
+    def plan(name: str) -> list[dict]:
+        weight = byte_length("rowkey") + F.zeroifnull(byte_length(_DOCUMENTS[name]))
+        rows = read_table(spark, data_dir, name).select("rowkey", weight).toDF("key", "weight")
+        ranges = even_ranges(rows, n_ranges)
+        n_rows, n_bytes = (sum(part[total] for part in ranges) for total in ("n_rows", "weight"))
+        return [
+            {
+                "source_table": name,
+                "range_no": number,
+                "start_key": part["start"],
+                "stop_key": part["stop"],
+                "n_rows": part["n_rows"],
+                "n_bytes": part["weight"],
+                "table_rows": n_rows,
+                "table_bytes": n_bytes,
+            }
+            for number, part in enumerate(ranges, 1)
+        ]
+
+    plans = concurrently(spark, *(partial(plan, name) for name in dict.fromkeys(tables)))
+    rows = small_table(spark, chain(*plans), _PLAN).coalesce(1)
+    return write_parquet(rows, f"{output or new_folder(spark, 'ranges')}/records").rows

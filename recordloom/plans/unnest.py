@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.functions import xml
-from recordloom.operators.documents import screen_documents
+from recordloom.operators.documents import judge_documents
 from recordloom.records import party, provider
-from recordloom.sinks.files import write_parquet
+from recordloom.sinks.files import write_divided, write_parquet
 from recordloom.sinks.filesystem import require_new
 from recordloom.sources.tables import read_table
 from recordloom.workspace import new_folder
@@ -53,8 +53,9 @@ def xml_leaf_rows(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output or new_folder(spark, "leaves")
     require_new(spark, output)
     documents = read_table(spark, data_dir, "party_records").select("rowkey", party.DOCUMENT)
-    screened = screen_documents(documents, party.DOCUMENT, {"leaves": xml.leaves()})
-    write_parquet(screened.rejected, f"{output}/quarantine")
-    leaves = screened.accepted.select("rowkey", F.posexplode("leaves").alias("at", "leaf"))
-    rows = leaves.selectExpr("rowkey", "at + 1 AS leaf_no", "leaf.*")
-    return write_parquet(rows, f"{output}/records").rows
+    judged = judge_documents(documents, party.DOCUMENT, {"leaves": xml.leaves()})
+    reject = F.struct(*documents.columns, F.col("_reason").alias("reason"))
+    marked = judged.withColumn("_reject", F.when(F.isnotnull("_reason"), reject))
+    leaves = marked.select("rowkey", "_reject", F.posexplode_outer("leaves").alias("at", "leaf"))
+    rows = leaves.selectExpr("rowkey", "at + 1 AS leaf_no", "leaf.*", "_reject")
+    return write_divided(rows, "_reject", output, ("records", "quarantine"))[0].rows

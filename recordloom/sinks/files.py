@@ -99,12 +99,21 @@ def write_divided(
 
 
 def replace_table(
-    rows: DataFrame, folder: str, name: str, partition_by: str | None = None
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: str | None = None,
+    n_expected: int | None = None,
 ) -> Written:
-    """Write Parquet to the subfolder ``name``, in place of the table there."""
+    """Write Parquet to the subfolder ``name``, in place of the table there.
+
+    If another number of rows than ``n_expected`` is written, this fails and the table stays.
+    """
     spark, table = rows.sparkSession, f"{folder}/{name}"
     with filesystem.draft_folder(spark, folder) as draft:
         written = write_parquet(rows, draft, partition_by)
+        if n_expected not in (None, written.n_rows):
+            raise RuntimeError(f"{table} should have {n_expected} rows, not {written.n_rows}")
         _put_in_place(spark, draft, table, _aside(folder, name))
     return replace(written, path=table)
 

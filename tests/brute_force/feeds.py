@@ -182,3 +182,64 @@ def column_figures(tables: Tables, types: list[tuple[str, str]]):
         longest = max(map(len, counts), default=None) if data_type == "string" else None
         top = max(counts.values(), default=0)
         yield name, number, data_type, n_rows, n_null, len(counts), top, longest
+
+
+def xml_layout_validation(tables: Tables):
+    rules = {
+        "provider": "providerIDObj professional",
+        "professional": "name* dateOfBirth? gender? legacyRegion? telehealth? hCPIDObj hCPRole*",
+        "taxID": "name value",
+        "otherID": "name value EffDate?",
+        "OtherID": "name value EffDate?",
+        "EffDate": "effStartDate effCancelDate?",
+    }
+
+    def faults(rule: list[str], found: list[str]):
+        order = [entry.rstrip("?*") for entry in rule]
+        for entry, name in zip(rule, order):
+            if entry == name and name not in found:
+                yield name, "missing"
+            if not entry.endswith("*") and found.count(name) > 1:
+                yield name, "repeated"
+        for at, name in enumerate(found):
+            if name not in order:
+                yield name, "unknown"
+            elif set(found[:at]) & set(order[order.index(name) + 1 :]):
+                yield name, "misplaced"
+
+    counts = Counter(
+        (message.rowkey, node.name, *fault)
+        for message in tables.messages
+        for node in message.top.below
+        if node.name in rules
+        for fault in set(faults(rules[node.name].split(), [child.name for child in node.children]))
+    )
+    return [(*key, n_parents) for key, n_parents in counts.items()]
+
+
+def erasure_verdicts(tables: Tables):
+    """Each row of the four tables with its table, its key in the audit and whether it goes."""
+    records, cells = tables.rows("party_records"), tables.rows("party_cells")
+    stated = (row for row in records if row.status is not None)
+    statuses = [(row.cell_ts, 0, row.rowkey, row.status.encode()) for row in stated]
+    for cell in cells:
+        if (cell.col_family, cell.col_name) == ("ri", "status"):
+            statuses.append((cell.cell_ts, 1, cell.rowkey, cell.cell_bytes))
+    newest = {rowkey: status for _, _, rowkey, status in sorted(statuses)}
+    erased = {rowkey for rowkey, status in newest.items() if status == b"Deleted"}
+    keys = {key for party in tables.parties if party.rowkey in erased for key in party.keys}
+    keys -= {key for party in tables.parties if party.rowkey not in erased for key in party.keys}
+
+    for name in ("party_records", "party_cells"):
+        yield from ((row, name, row.rowkey, row.rowkey in erased) for row in tables.rows(name))
+    for row in tables.rows("match_reviews"):
+        goes = row.left_rowkey in erased or row.right_rowkey in erased
+        yield row, "match_reviews", str(row.review_id), goes
+    for row in tables.rows("pipe_rows"):
+        goes = len(_fields(row)) == 8 and tuple(_fields(row)[1:3]) in keys
+        yield row, "pipe_rows", f"{row.file_name}:{row.line_no}", goes
+
+
+def party_erasure_run(tables: Tables):
+    counts = Counter((table, key) for _, table, key, goes in erasure_verdicts(tables) if goes)
+    return [(*key, n_removed) for key, n_removed in counts.items()]

@@ -11,7 +11,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from recordloom.plans import estimates, geography, linkage, matching, models
+from recordloom.plans import estimates, geography, linkage, matching, models, scans
+from recordloom.sources.keyed import Scan, scan_records
 from recordloom.sources.tables import read_table
 from tests.brute_force import parties, providers
 from tests.brute_force.documents import Document
@@ -261,3 +262,28 @@ def test_a_tiny_share_still_misses_no_identifier(spark, tmp_path, min_share):
     folder = write_tables(tmp_path, provider_records=records)
     frequent = estimates.approx_frequent_identifiers(spark, folder, min_share)
     assert_rows(frequent, [("entity_id", key, 1, len(records)) for key, *_ in records])
+
+
+def test_key_ranges_are_even_and_cover_every_key_once(spark, tables):
+    plan = sorted(rows_of(scans.key_range_plan(spark, tables.folder)))
+    keyed = {"party_records": tables.all_parties, "provider_records": tables.all_messages}
+    for name, rows in keyed.items():
+        weights = {row.rowkey: len((row.rowkey + (row.markup or "")).encode()) for row in rows}
+        ranges, total = [part[1:] for part in plan if part[0] == name], sum(weights.values())
+        assert [part[0] for part in ranges] == list(range(1, min(16, len(rows)) + 1))
+        assert [*(part[1] for part in ranges), None] == [None, *(part[2] for part in ranges)]
+        for _, start, stop, *figures in ranges:
+            own = [weights[k] for k in weights if k >= (start or "") and (not stop or k < stop)]
+            assert own and figures == [len(own), sum(own), len(rows), total]
+            assert sum(own) <= total / 16 + max(weights.values())
+
+
+@pytest.mark.parametrize("heavy", ["1", "5", "9"])
+def test_a_row_that_outweighs_all_others_leaves_no_range_empty(spark, tmp_path, heavy):
+    records = [(str(n), "x" * 9_999 * (str(n) == heavy)) for n in range(1, 12)]
+    folder = write_tables(tmp_path, provider_records=records)
+    plan = scans.key_range_plan(spark, folder, tables=["provider_records"], n_ranges=5).collect()
+    table = read_table(spark, folder, "provider_records")
+    scanned = [scan_records(table, Scan(part.start_key, part.stop_key)).count() for part in plan]
+    assert scanned == [part.n_rows for part in plan]
+    assert len(plan) == 5 and min(scanned) > 0 and sum(scanned) == len(records)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from recordloom.plans import delimited, exports, feed_quality, layouts, mapped, parties, services
 from recordloom.plans.mapped import MappedColumn
+from recordloom.plans.validation import xml_layout_validation
 from recordloom.records import exported
 from recordloom.sources.keyed import Scan
 from recordloom.sources.tables import read_table
@@ -244,3 +245,23 @@ def test_an_inferred_schema_loses_no_leaf_of_a_deep_or_a_wide_message(spark, tmp
     converted = layouts.xml_inferred_parquet(spark, folder)
     found = texts_in(tuple(rows_of(converted.select("document"))))
     assert sorted(found) == sorted(f"leaf{n}" for n in range(5_101))
+
+
+def test_validation_passes_conforming_messages_on_and_names_each_fault(spark, tmp_path):
+    records = [
+        ("1", "<x:p><a/><!-- c --><c/><c/></x:p>", at("01-01"), 7),
+        ("2", "<m><p><c/><b/><b/><z/><z/></p><p/><e><a/></e></m>", at("01-02"), None),
+        ("3", "<p>cut", at("01-03"), None),
+    ]
+    folder, output = write_tables(tmp_path, provider_records=records), tmp_path / "out"
+    faults = xml_layout_validation(spark, folder, str(output), ["p (a, b?, c*)", "e ()"])
+    expected = [("a", "missing", 2), ("b", "repeated", 1), ("b", "misplaced", 1)]
+    expected.append(("z", "unknown", 1))
+    assert_rows(faults, [("2", "e", "a", "unknown", 1), *(("2", "p", *row) for row in expected)])
+    assert_rows(spark.read.parquet(f"{output}/records"), records[:1])
+    held = spark.read.parquet(f"{output}/quarantine").withColumn("faults", F.array_size("faults"))
+    assert_rows(held, [(*records[1], "layout", 6), (*records[2], "malformed", None)])
+    report = json.loads((output / "report.json").read_text())
+    assert report == {"n_conforming": 1, "n_faulty": 1, "n_unreadable": 1}
+    with pytest.raises(ValueError, match="not a rule"):
+        xml_layout_validation(spark, folder, rules=["p (a, a)"])

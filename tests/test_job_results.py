@@ -10,6 +10,7 @@ from recordloom.plans import (
     backfill,
     change_logs,
     delimited,
+    erasure,
     exports,
     extracts,
     feed_quality,
@@ -29,6 +30,7 @@ from recordloom.plans import (
     scans,
     services,
     unnest,
+    validation,
 )
 from recordloom.sources.tables import read_table
 from tests.brute_force import exports as expected_exports
@@ -93,6 +95,8 @@ BRUTE_FORCED = {
         feed_quality.provider_lines_reconcile,
         layouts.xml_path_profile,
         layouts.xml_layout_drift,
+        validation.xml_layout_validation,
+        erasure.party_erasure_run,
     ],
 }
 EXPECTED = {

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from recordloom.plans import change_logs, extracts, nightly, provider_loads
+from recordloom.plans import change_logs, erasure, extracts, nightly, provider_loads
 from recordloom.plans.backfill import Backfill, provider_backfill
 from recordloom.sinks.files import replace_table
 from recordloom.sinks.store import Store, Table, editable_table, replacing
@@ -279,3 +279,26 @@ def test_a_small_lookup_reads_a_small_part_of_a_large_table(spark, tmp_path):
     found = store.look_up(history, wanted)
     assert_rows(found, rows_of(rows.where(F.col("key").isin(keys) & (F.col("moment") >= since))))
     assert 0 < rows_scanned(found) < 40_000
+
+
+def test_an_erasure_that_loses_a_row_stops_and_can_be_resumed(
+    spark, sample_tables, tmp_path, monkeypatch
+):
+    def lose_a_review(rows, folder, name, n_expected=None):
+        if name == "match_reviews.parquet" and n_expected:
+            rows = rows.limit(n_expected - 1)
+        return replace_table(rows, folder, name, n_expected=n_expected)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="should have"):
+        patch.setattr(erasure, "replace_table", lose_a_review)
+        erasure.party_erasure_run(spark, sample_tables.folder, str(tmp_path))
+    finished = files_in(tmp_path / "tables" / "party_records.parquet")
+
+    audit = erasure.party_erasure_run(spark, sample_tables.folder, str(tmp_path))
+    assert_rows(audit, feeds.party_erasure_run(sample_tables))
+    assert files_in(tmp_path / "tables" / "party_records.parquet") == finished
+    verdicts = list(feeds.erasure_verdicts(sample_tables))
+    for name in erasure.RECORD_KEYS:
+        staying = [vars(row) for row, table, _, goes in verdicts if table == name and not goes]
+        assert len(staying) < len(sample_tables.rows(name))
+        assert_rows(read_table(spark, f"{tmp_path}/tables", name), staying)
