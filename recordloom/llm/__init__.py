@@ -1,8 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 A corpus is a DataFrame with ``doc_id`` and ``text``. Unless an operator says otherwise: a null text
-is an empty one; every row is a document, even if its id is null or repeated; further columns may
-have any name; and an empty table gives an empty result.
+is an empty one; every row is a document, even if its id is null or repeated; a text of any length
+is processed whole; further columns may have any name; and an empty table gives an empty result.
 """
 
 import sys

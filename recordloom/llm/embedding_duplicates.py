@@ -48,7 +48,7 @@ def embedding_duplicates(
     linked. A null label, or a vector that is null, empty, zero or has a null or non-finite
     component, links with nothing. Every row is a vector, so repeated rows link with each other.
     ``component_id`` is the group's smallest id (null if it has none), and ``kept`` says that it is
-    the row's own. Other columns are ignored.
+    the row's own. Other columns are ignored, and no rows give none.
     """
     halves = (F.xxhash64(F.lit(n), "label", "embedding").alias(f"half{n}") for n in range(2))
     digest = F.when(F.expr(_COMPARABLE), F.struct(*halves)).alias("digest")

@@ -27,8 +27,13 @@ def create(address: str) -> Iterator[pa.NativeFile]:
     folder, name = posixpath.split(path)
     store.create_dir(folder)
     draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+    stream = store.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        store.delete_file(draft)
+        raise
     store.move(draft, path)
 
 

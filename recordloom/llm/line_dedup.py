@@ -119,7 +119,8 @@ class LineIndex:
         """Per row ``doc_id``, the remaining ``text``, ``n_lines``, ``n_dropped`` and ``document``.
 
         ``document`` holds all the input columns unchanged. A null or empty text is one empty line,
-        and a text that loses all its lines becomes empty.
+        and a text that loses all its lines becomes empty. Texts and lines may have any length.
+        Repeated rows each get the same result, and no rows give none.
         """
         rows = keyed(documents)
         return self._without_frequent(rows, stage_counted(self._lines(rows))[0])

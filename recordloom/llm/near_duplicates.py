@@ -44,7 +44,8 @@ def near_duplicates(
     Words lie between ASCII white space, with A-Z lower-cased. A null text or one without words
     links with nothing. Repeated rows are copies of each other, and ``kept`` holds for every row
     whose id is the ``component_id``. That is null only if the whole group has null ids. Different
-    texts under one id are different documents, and other columns are ignored.
+    texts under one id are different documents. Texts of any length are compared whole, a pair
+    exactly at the threshold is linked, other columns are ignored, and no rows give none.
     """
     profiles = _with_keepers(keyed(documents), minhash, block_size)
     component_id = F.coalesce("keeper", "row")["doc_id"].alias("component_id")

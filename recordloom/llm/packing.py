@@ -35,7 +35,8 @@ def cut_documents(
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``ids``
     (binary, little-endian 32-bit) and ``doc_tokens``. A null or empty text is the one id
-    ``end_id``. Rows with a null or repeated id are cut like any other. Other columns are ignored.
+    ``end_id``. Rows with a null or repeated id are cut like any other. A very long text only has
+    more pieces, other columns are ignored, and no rows give no pieces.
     """
     new_encoder = tokenizer.for_tasks(documents.sparkSession)
     end, width = pack_ids([end_id]), TOKEN_ID.itemsize
@@ -58,8 +59,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, tolerance: float = 1e-
     """Give each row with a ``length`` a ``sequence_id`` and an ``offset`` there.
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. Equal rows get a
-    place each. Other columns are carried along, except any with those two names. A length that is
-    null or not between 1 and ``capacity`` is an error.
+    place each, ties in length are broken by a hash of the row, and no rows give no sequences. Other
+    columns are carried along, except any with those two names. A length that is null or not between
+    1 and ``capacity`` is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # A hash of all that a piece holds spreads and orders the pieces, even if many share their id.

@@ -43,7 +43,7 @@ def remove_repeats(
     the ``kept`` bytes, which need not be whole characters. Texts are UTF-8, null is empty, and
     matches never cross documents. All occurrences go, also those that overlap or lie in one text,
     so repeated rows are copies of each other. A null or repeated id and other columns do not
-    matter.
+    matter, a text of any length is searched whole, and no rows give none.
     """
     if min_length < 1 or segments_per_part < 4:
         raise ValueError("min_length must be at least 1, and segments_per_part at least 4")

@@ -47,8 +47,9 @@ class TokenCountCache:
         """Per row ``doc_id``, ``n_bytes``, ``n_tokens`` and whether that was ``cached`` before.
 
         A text is digested and counted whole, as ``normalise`` leaves it; the default only mends
-        broken UTF-8. Null is the empty text, with no tokens. Rows with a null or repeated id each
-        get their result, and other columns are ignored.
+        broken UTF-8. Null is the empty text, with no tokens. Repeated rows and rows with a null id
+        each get their result, however long the text. Other columns are ignored, and no rows give
+        none.
         """
         text = normalise(text_or_empty())
         texts = documents.select(

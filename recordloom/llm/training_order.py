@@ -194,7 +194,8 @@ def concatenate_documents(
 
     Returns ``sequence_id`` (from 0), ``ids``, ``n_tokens`` and ``doc_ids``. Nothing is shuffled:
     each input partition is one chain, and only its last sequence is short. A null or empty text is
-    the one id ``end_id``; rows with a null or repeated id count like any other.
+    the one id ``end_id``; rows with a null or repeated id count like any other, and a very long
+    text runs on over many sequences. Other columns are ignored, and no rows give no sequences.
     """
     spark, new_encoder = documents.sparkSession, tokenizer.for_tasks(documents.sparkSession)
     end, n_bytes = pack_ids([end_id]), sequence_length * TOKEN_ID.itemsize

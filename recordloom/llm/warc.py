@@ -67,8 +67,9 @@ def write_warc(pages: DataFrame, folder: str, framing: Framing = Framing()) -> i
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads, the rows with the
     smallest ``page_id`` (null is the largest) are responses and the others revisits. A null id or
-    URL is a missing header, and what a URL may not hold is percent-encoded. Other columns are
-    ignored. Each task writes one archive of gzip members, and ``_SUCCESS`` marks a finished folder.
+    URL is a missing header, and what a URL may not hold is percent-encoded. A very long page has
+    many segments, and no rows make a folder without archives. Other columns are ignored. Each task
+    writes one archive of gzip members, and ``_SUCCESS`` marks a finished folder.
     """
     spark, address = pages.sparkSession, new_output(pages.sparkSession, folder)
     date = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
