@@ -174,22 +174,17 @@ def _class_moments(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     def measure_texts(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((doc_id, [1.0, *text_statistics(text).tolist()]) for doc_id, text in rows)
 
-    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
-            classes = (points[batch["quality"].to_numpy() == label] for label in (0, 1))
-            yield pa.record_batch({"sums": [np.ravel([own.T @ own for own in classes])]})
-
     doc_id = F.col("doc_id").cast("long")
     usable = labels.select(doc_id, "quality").where("quality IN (0, 1) AND doc_id IS NOT NULL")
     labels, n_labels = stage_counted(usable.distinct())
     texts = documents.select(doc_id, text_or_empty().cast("binary").alias("text"))
     labelled = KeyFilter(labels, ["doc_id"], n_labels).passing(texts)
     points = map_rows(labelled, measure_texts, "doc_id long, point array<double>")
-    partial = points.join(labels, "doc_id").mapInArrow(sum_products, "sums array<double>")
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for place, total in partial.select(F.posexplode("sums")).groupBy("pos").sum("col").collect():
-        moments.flat[place] = total
+    rows, columns = np.triu_indices(len(STATISTICS) + 1)
+    products = (F.expr(f"sum(point[{i}] * point[{j}])") for i, j in zip(rows, columns))
+    for label, *sums in points.join(labels, "doc_id").groupBy("quality").agg(*products).collect():
+        moments[int(label), rows, columns] = moments[int(label), columns, rows] = sums
     release(labels)
     return moments
 
