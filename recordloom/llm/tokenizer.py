@@ -7,6 +7,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, cached_property
 from importlib.metadata import version
 from itertools import pairwise
 from pathlib import Path
@@ -21,9 +22,9 @@ from pyspark.sql import SparkSession
 TOKEN_ID = np.dtype("<u4")
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-# How a byte-level tokenizer cuts a text before it merges bytes.
+# How a byte-level tokenizer cuts a text before it merges bytes. The group needs no backtracking.
 _BYTE_LEVEL_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 )
 # Byte-level vocabularies spell the bytes that print as nothing by the characters from U+0100 on.
 _INVISIBLE_BYTES = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 0x100))
@@ -31,6 +32,7 @@ _INVISIBLE_BYTES = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 0x10
 _LONG_RUN = 2_000
 
 Encoder = Callable[[str], bytes]
+_Ranks = tuple[dict[bytes, int], dict[str, int]]
 
 
 @dataclass(frozen=True)
@@ -55,24 +57,27 @@ class Tokenizer:
         return hashlib.sha256(release + self.content).hexdigest()[:32]
 
     def for_tasks(self, spark: SparkSession) -> Callable[[], Encoder]:
-        """Broadcast the file, and return the function by which a task makes its encoder."""
-        library, content = self.library, spark.sparkContext.broadcast(self.content)
-        return lambda: Tokenizer(library, content.value).encoder()
+        """Broadcast the tokenizer, and return the function by which a task makes its encoder."""
+        shared = spark.sparkContext.broadcast((self.library, self.content, self._ranks))
+        return lambda: _encoder(*shared.value)
 
     def encoder(self) -> Encoder:
         """A function from a whole text to its ids; nothing is added, padded or truncated."""
-        if self.library == "sentencepiece":
-            processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda text: pack_ids(processor.encode(text))
-
-        pipeline = tokenizers.Tokenizer.from_buffer(self.content)
-        pipeline.no_padding()
-        pipeline.no_truncation()
-
-        def encode(text: str) -> bytes:
-            return pack_ids(pipeline.encode(text, add_special_tokens=False).ids)
-
-        return _by_ranks(pipeline, encode) if _merges_by_rank(pipeline, self.content) else encode
+        return _encoder(self.library, self.content, self._ranks)
+
+    @cached_property
+    def _ranks(self) -> _Ranks | None:
+        """The vocabulary and the added tokens, if tiktoken would give the same ids with them."""
+        if self.library != "tokenizers" or not _merges_by_rank(self.content):
+            return None
+        settings = json.loads(self.content)
+        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        vocabulary = {
+            token.translate(_INVISIBLE_BYTES).encode("latin-1"): rank
+            for token, rank in settings["model"]["vocab"].items()
+            if token not in added
+        }
+        return vocabulary, added
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -80,29 +85,40 @@ def pack_ids(ids: list[int]) -> bytes:
     return np.array(ids, TOKEN_ID).tobytes()
 
 
-def _by_ranks(pipeline: tokenizers.Tokenizer, otherwise: Encoder) -> Encoder:
-    """The same ids five times as fast, by running the tokenizer's vocabulary in tiktoken."""
-    vocabulary = pipeline.get_vocab(with_added_tokens=False)
-    added = [token.content for token in pipeline.get_added_tokens_decoder().values()]
-    ranks = {
-        token.translate(_INVISIBLE_BYTES).encode("latin-1"): rank
-        for token, rank in vocabulary.items()
-        if token not in added
-    }
+def _encoder(library: str, content: bytes, ranks: _Ranks | None) -> Encoder:
+    if library == "sentencepiece":
+        processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+        return lambda text: pack_ids(processor.encode(text))
+
+    @cache
+    def pipeline() -> tokenizers.Tokenizer:
+        loaded = tokenizers.Tokenizer.from_buffer(content)
+        loaded.no_padding()
+        loaded.no_truncation()
+        return loaded
+
+    def encode(text: str) -> bytes:
+        return pack_ids(pipeline().encode(text, add_special_tokens=False).ids)
+
+    return _by_ranks(*ranks, otherwise=encode) if ranks else encode
+
+
+def _by_ranks(vocabulary: dict[bytes, int], added: dict[str, int], otherwise: Encoder) -> Encoder:
+    """The same ids several times as fast, by running the tokenizer's vocabulary in tiktoken."""
     encoding = tiktoken.Encoding(
-        "byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=vocabulary, special_tokens=added
     )
 
     def encode(text: str) -> bytes:
         runs = (text[stop - _LONG_RUN : stop] for stop in range(_LONG_RUN, len(text), _LONG_RUN))
         if any(token in text for token in added) or any(" " not in r or r.isspace() for r in runs):
             return otherwise(text)
-        return encoding.encode_to_numpy(text).astype(TOKEN_ID, copy=False).tobytes()
+        return encoding.encode_to_numpy(text, disallowed_special=()).astype(TOKEN_ID).tobytes()
 
     return encode
 
 
-def _merges_by_rank(pipeline: tokenizers.Tokenizer, content: bytes) -> bool:
+def _merges_by_rank(content: bytes) -> bool:
     """Whether this is plain byte-level BPE that always forms the token of the lowest id next.
 
     That is so if ids ascend with the merges and each token's own text encodes as that token: two
@@ -122,8 +138,9 @@ def _merges_by_rank(pipeline: tokenizers.Tokenizer, content: bytes) -> bool:
         return False
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
     longer = {token for token in model["vocab"] if len(token) > 1}
+    merge = tokenizers.Tokenizer.from_buffer(content).model.tokenize
     return (
         set(merged) == longer - {token["content"] for token in settings["added_tokens"]}
         and all(a < b for a, b in pairwise(map(model["vocab"].get, merged)))
-        and all(len(tokens) == 1 for tokens in map(pipeline.model.tokenize, merged))
+        and all(len(tokens) == 1 for tokens in map(merge, merged))
     )
