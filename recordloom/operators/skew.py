@@ -24,6 +24,7 @@ BROADCAST_BYTES = "spark.recordloom.broadcastBytes"
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 4_096
 _SAMPLES_PER_SALT = 20
+_LEAST_HOT_ROWS = 250
 # Where both sides repeat a key, each row meets many partners, so a task takes fewer rows.
 _MANY_TO_MANY_COST = 25
 # What a row takes in a broadcast hash table besides its values.
@@ -59,8 +60,11 @@ class HotKeys:
         share = rows_per_task(rows.sparkSession)
         if many_to_many:
             share = max(1, share // _MANY_TO_MANY_COST)
-        self._many_to_many = many_to_many
-        self._salts = _salts_per_key(rows, keys, share) if n_rows > share else None
+        self._many_to_many, self._salts = many_to_many, None
+        if n_rows > share:
+            # Over many tasks, a smaller key stands out too: one that outweighs an average task.
+            average = n_rows // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            self._salts = _salts_per_key(rows, keys, min(share, max(average, _LEAST_HOT_ROWS)))
 
     def __bool__(self) -> bool:
         return self._salts is not None
