@@ -191,8 +191,9 @@ def _hopeful(
 ) -> DataFrame:
     """Stage the members that could still link with another group in their bucket.
 
-    At best, a node shares with its partner every shingle that any other group here has too, and the
-    partner is as small as the bucket's smallest node. This takes linear work and loses no link.
+    At best, a node shares with its partner every shingle that any other group here has too. The
+    partner adds to their union at least its own unshared shingles, and what it has beyond the
+    common ones. With the bucket's minima for both, the bound takes linear work and loses no link.
     """
 
     def list_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -208,11 +209,15 @@ def _hopeful(
 
     groups = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
     shared = salted_join(held, groups.where("several"), ["shingle"], n_held).groupBy("node").count()
-    smallest = sized.groupBy(_BUCKET).agg(F.min("n_shingles").alias("smallest"))
-    bounded = salted_join(sized, smallest, _BUCKET, n_members).join(shared, "node")
-    at_best = f"100 * count >= {minhash.percent} * (n_shingles + greatest(smallest - count, 0))"
-    hopeful, _ = stage(bounded.where(at_best).select(members.columns))
-    release(sized, held)
+    counted, n_members = stage_counted(sized.join(shared, "node"))
+    minima = counted.groupBy(_BUCKET).agg(
+        F.expr("min(n_shingles) AS smallest"), F.expr("min(n_shingles - count) AS unshared")
+    )
+    least_union = F.expr("n_shingles + greatest(smallest - count, unshared)")
+    bounded = salted_join(counted, minima, _BUCKET, n_members)
+    possible = bounded.where(100 * F.col("count") >= minhash.percent * least_union)
+    hopeful, _ = stage(possible.select(members.columns))
+    release(sized, held, counted)
     return hopeful
 
 
