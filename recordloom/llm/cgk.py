@@ -9,6 +9,7 @@ small Hamming distance, which sampling a few steps detects (Zhang and Zhang, "Em
 from __future__ import annotations
 
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ _TYPOGRAPHIC_MARKS = "‘’‚“”„«»–—…¿¡ "
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # An item is looked for in windows that have at least this share of its words.
 _WINDOW_SHARE = 0.8
+# Over more words than this, two walks drift so far apart that a sample would hardly ever agree.
+_LONGEST_WINDOW = 128
 _TRIALS = 1_000
 _MAX_WALKS = 1_000
 _CELLS_PER_STEP = 1 << 20
@@ -94,15 +97,25 @@ class Matching:
 
 
 class ItemIndex:
-    """The hash tables of a bounded set of items, one for each window size."""
+    """The hash tables of a bounded set of items, one for each window size.
+
+    A long item is entered as consecutive pieces. Wherever it occurs, some piece has no more than
+    its share of the edits, so the recall holds; the whole item is what is then verified.
+    """
 
     def __init__(self, items: Sequence[np.ndarray], matching: Matching) -> None:
         self._items, self._matching = items, matching
-        lengths = np.array([len(item) for item in items], np.int64)
-        waiting, self._tables = np.flatnonzero(lengths >= max(1, matching.min_words)), []
+        pieces = [
+            (number, piece)
+            for number, item in enumerate(items)
+            if len(item) >= max(1, matching.min_words)
+            for piece in np.array_split(item, -(-len(item) // _LONGEST_WINDOW))
+        ]
+        lengths = np.array([len(piece) for _, piece in pieces], np.int64)
+        waiting, self._tables = np.arange(len(pieces)), []
         while len(waiting):
             alike = lengths[waiting] * _WINDOW_SHARE <= lengths[waiting].min()
-            self._tables.append(_Table({n: items[n] for n in waiting[alike]}, matching))
+            self._tables.append(_Table([pieces[n] for n in waiting[alike]], matching))
             waiting = waiting[~alike]
 
     def search(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
@@ -117,14 +130,18 @@ class ItemIndex:
         def text_at(places: np.ndarray) -> np.ndarray:
             return np.searchsorted(bounds, places, side="right") - 1
 
+        collisions = defaultdict(list)
         for table in self._tables:
             starts = table.plausible_starts(word_pairs, len(words))
             starts = starts[starts + table.size <= bounds[text_at(starts) + 1]]
             items, starts = table.candidates(words, starts)
-            for item in np.unique(items).tolist():
-                own = starts[items == item]
-                for text, match in self._verify(item, words, extents, text_at(own), own).items():
-                    yield text, item, *match
+            items, firsts = np.unique(items, return_index=True)
+            for item, own in zip(items.tolist(), np.split(starts, firsts[1:])):
+                collisions[item].append(own)
+        for item, parts in collisions.items():
+            starts = np.concatenate(parts)
+            for text, match in self._verify(item, words, extents, text_at(starts), starts).items():
+                yield text, item, *match
 
     def _verify(
         self,
@@ -138,7 +155,8 @@ class ItemIndex:
         item, best = self._items[number], {}
         reach = len(item) + self._matching.max_edits(len(item))
         zones = starts - (starts - extents[texts, 0]) % reach
-        texts, zones = np.unique([texts, zones], axis=1)
+        long_enough = extents[texts, 1] - extents[texts, 0] >= 2 * len(item) - reach
+        texts, zones = np.unique([texts[long_enough], zones[long_enough]], axis=1)
         begins = np.maximum(zones - reach, extents[texts, 0])
         ends = np.minimum(zones + 2 * reach, extents[texts, 1])
         for share in slices_of_weight(np.full(len(zones), 3 * reach), _CELLS_PER_STEP):
@@ -166,21 +184,22 @@ def closest_passages(
 
 
 class _Table:
-    """The keys of items of about one length. Both ends of an item are entered, which cover it."""
+    """The keys of pieces of about one length. Both ends of a piece are entered, which cover it."""
 
-    def __init__(self, items: dict[int, np.ndarray], matching: Matching) -> None:
-        lengths = [len(item) for item in items.values()]
+    def __init__(self, numbered: list[tuple[int, np.ndarray]], matching: Matching) -> None:
+        items, pieces = zip(*numbered)
+        lengths = [len(piece) for piece in pieces]
         self._matching, self.size = matching, min(lengths)
         self.max_edits = matching.max_edits(max(lengths))
         self._n_walks = matching.walks_needed(self.size, max(lengths))
-        self._word_pairs = _BitSet(np.concatenate([run_hashes(item, 2) for item in items.values()]))
+        self._word_pairs = _BitSet(np.concatenate([run_hashes(piece, 2) for piece in pieces]))
 
-        ends = np.ravel([(item[: self.size], item[-self.size :]) for item in items.values()])
+        ends = np.ravel([(piece[: self.size], piece[-self.size :]) for piece in pieces])
         starts = np.arange(0, len(ends), self.size)
         keys = np.ravel([matching.keys(ends, starts, self.size, n) for n in range(self._n_walks)])
         order = np.argsort(keys)
         self._keys, self._known_keys = keys[order], _BitSet(keys)
-        self._owners = np.array(list(items), np.int32)[order % len(starts) // 2]
+        self._owners = np.array(items, np.int32)[order % len(starts) // 2]
 
     def plausible_starts(self, word_pairs: np.ndarray, n_words: int) -> np.ndarray:
         """The windows worth embedding. An edit spoils two word pairs at most, so none is lost."""
@@ -189,7 +208,7 @@ class _Table:
         return np.flatnonzero(n_known >= self.size - 1 - 2 * self.max_edits)
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The items and window starts that share a key."""
+        """The items, in order, and the window starts with which they share a key."""
         found = [np.empty(0, np.int64)]
         for share in slices_of_weight(np.full(len(starts), 2 * self.size), _CELLS_PER_STEP):
             walks = [self._collisions(words, starts[share], walk) for walk in range(self._n_walks)]
