@@ -59,12 +59,15 @@ def map_groups(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
-            batch = pa.concat_batches([*unfinished, batch])
-            starts = _group_starts(batch, keys)
-            unfinished = [batch.slice(starts[-1])]
-            if len(starts) > 1:
+            unfinished.append(batch)
+            # The batches of a long group are put together only once, when it has ended.
+            if any(batch[key][-1] != unfinished[0][key][0] for key in keys):
+                batch = pa.concat_batches(unfinished)
+                starts = _group_starts(batch, keys)
+                unfinished = [batch.slice(starts[-1])]
                 yield from convert(batch.slice(0, starts[-1]), starts)
-        for batch in unfinished:
+        if unfinished:
+            batch = pa.concat_batches(unfinished)
             yield from convert(batch, np.array([0, len(batch)]))
 
     run.__name__ = convert.__name__

@@ -14,18 +14,22 @@ from recordloom.workspace import release, stage_counted
 
 
 def deal_tiles(
-    members: DataFrame, bucket: Sequence[str], n_members: int, block_size: int
+    members: DataFrame, bucket: Sequence[str], n_members: int, block_size: int, weight: str = "1"
 ) -> DataFrame:
     """Cut buckets of any size into tiles, in which each host meets each other member exactly once.
 
     Members have a ``node`` and ``is_host``. A small bucket is one block; a larger one has blocks of
     hosts and then blocks of guests. A member, with its ``block``, is copied into each tile
     (``low``, ``high``) that pairs a host block with itself or with a later block. Buckets without a
-    meeting go.
+    meeting go. A member fills as many of a block's places as the expression ``weight`` says.
     """
-    counts = F.count("*").alias("n"), F.count_if("is_host").alias("hosts")
-    sizes = members.groupBy(*bucket).agg(*counts)
-    sizes = sizes.where("hosts > 0 AND n > 1").selectExpr(
+    places = F.least(F.expr(weight), F.lit(block_size))
+    sizes = members.groupBy(*bucket).agg(
+        F.count("*").alias("n_members"),
+        F.sum(places).alias("n"),
+        F.sum(F.when(F.col("is_host"), places)).alias("hosts"),
+    )
+    sizes = sizes.where("hosts > 0 AND n_members > 1").selectExpr(
         *bucket,
         f"int(ceil(hosts / {block_size})) AS host_blocks",
         f"if(n <= {block_size}, 0, int(ceil((n - hosts) / {block_size}))) AS guest_blocks",

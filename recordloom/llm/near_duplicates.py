@@ -34,6 +34,8 @@ _TILE = [*_BUCKET, "low", "high"]
 # New pivots are tried while the tiles would cost more comparisons than this for each member.
 _COMPARISONS_PER_MEMBER = 500
 _PAIRS_PER_STEP = 1 << 15
+# A tile holds its members' texts, so a text takes one place in a block for each of these.
+_BYTES_PER_PLACE = 32 << 10
 
 
 def near_duplicates(
@@ -82,7 +84,9 @@ def _with_keepers(rows: DataFrame, minhash: MinHash, block_size: int) -> DataFra
     texts = rows.select("row", F.col("text").cast("binary"))
     profiles, n_rows = stage_counted(_profiles(texts, minhash))
     classes = profiles.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature")
-    classes = classes.agg(F.min("row").alias("first"), F.count("*").alias("n_copies"))
+    classes = classes.agg(
+        F.min("row").alias("first"), F.count("*").alias("n_copies"), F.max("weight").alias("weight")
+    )
     classes, _ = stage(classes.withColumn("node", F.monotonically_increasing_id()))
 
     found = _links(classes, texts, minhash, block_size)
@@ -90,16 +94,17 @@ def _with_keepers(rows: DataFrame, minhash: MinHash, block_size: int) -> DataFra
     release(*found)
     keepers = classes.join(linked, "node", "left").where("keeper IS NOT NULL OR n_copies > 1")
     keepers = keepers.selectExpr("digest", "coalesce(keeper, first) AS keeper")
-    return salted_join(profiles.drop("signature"), keepers, ["digest"], n_rows, "left")
+    return salted_join(profiles.drop("signature", "weight"), keepers, ["digest"], n_rows, "left")
 
 
 def _profiles(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sign_texts(rows: Iterator[tuple]) -> Iterator[tuple]:
         for row, text in rows:
             shingles = minhash.shingles(text)
-            yield row, len(shingles), xxhash.xxh3_128_digest(shingles), minhash.signature(shingles)
+            digest, weight = xxhash.xxh3_128_digest(shingles), 1 + len(text) // _BYTES_PER_PLACE
+            yield row, len(shingles), digest, minhash.signature(shingles), weight
 
-    columns = "n_shingles long, digest binary, signature binary"
+    columns = "n_shingles long, digest binary, signature binary, weight int"
     return map_rows(texts, sign_texts, f"row {type_of(texts, 'row')}, {columns}")
 
 
@@ -109,7 +114,7 @@ def _links(
     """Staged tables with enough confirmed links (``node``, ``other``) to connect every group."""
 
     def confirmed(meetings: DataFrame, n_rows: int) -> DataFrame:
-        tiles = deal_tiles(meetings, _BUCKET, n_rows, block_size)
+        tiles = deal_tiles(meetings, _BUCKET, n_rows, block_size, "weight")
         candidates = KeyFilter(meetings, ["node"], n_rows).passing(classes)
         survivors, n_survivors = stage_counted(_prune(tiles, candidates, minhash))
         links, _ = stage(_confirm(with_texts(survivors, n_survivors, texts), minhash))
@@ -145,7 +150,8 @@ def _bucket_members(classes: DataFrame, minhash: MinHash) -> tuple[DataFrame, in
     """The nodes of each bucket that has several, with the ``size`` of the bucket."""
     width = minhash.band_size * MINIMUM.itemsize
     bands = (F.substring("signature", 1 + n * width, width) for n in range(minhash.n_bands))
-    entries = classes.select("node", F.posexplode(F.array(*map(F.xxhash64, bands))).alias(*_BUCKET))
+    buckets = F.posexplode(F.array(*map(F.xxhash64, bands))).alias(*_BUCKET)
+    entries = classes.select("node", "weight", buckets)
     sizes = entries.groupBy(_BUCKET).agg(F.count("*").alias("size"))
     shared, totals = stage(sizes.where("size > 1"), n_members=F.sum("size"))
     entries = KeyFilter(shared, _BUCKET, totals["n_rows"]).passing(entries)
@@ -162,12 +168,13 @@ def _around_pivots(members: DataFrame, n_members: int) -> DataFrame:
     """
     standings = members.groupBy("node").agg(F.sum("size").alias("standing"))
     hosts = members.where("is_host").join(standings, "node")
-    pivots = hosts.groupBy(_BUCKET).agg(F.max(F.struct("standing", "node", "component")).alias("p"))
+    most_typical = F.max(F.struct("standing", "node", "component", "weight"))
+    pivots = hosts.groupBy(_BUCKET).agg(most_typical.alias("p"))
     offers = salted_join(members, pivots, _BUCKET, n_members).where("p.component != component")
-    choices = offers.groupBy("node", "component").agg(F.max("p").alias("p"))
+    choices = offers.groupBy("node", "component", "weight").agg(F.max("p").alias("p"))
     both = F.expr(
-        "inline(array(struct(node, component, false AS is_host),"
-        " struct(p.node, p.component, true AS is_host)))"
+        "inline(array(struct(node, component, weight, false AS is_host),"
+        " struct(p.node, p.component, p.weight, true AS is_host)))"
     )
     return choices.select(F.lit(-1).alias("band"), F.col("p.node").alias("bucket"), both).distinct()
 

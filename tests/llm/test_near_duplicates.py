@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recordloom.llm import near_duplicates as near
 from recordloom.llm.minhash import MINIMUM, MinHash
@@ -76,6 +77,22 @@ def test_crowds_lose_no_link_however_many_pivots_are_tried(
     assert_rows(result, brute_force(list(enumerate(texts))))
 
 
+def test_a_crowd_of_long_texts_is_confirmed_in_tiles_of_few_bytes(spark, monkeypatch):
+    tile_bytes, confirm = [], near._confirm
+
+    def measured(survivors, minhash):
+        tiles = survivors.groupBy(near._TILE).agg(F.sum(F.length("text")).alias("n"))
+        tile_bytes.extend(tile.n for tile in tiles.collect())
+        return confirm(survivors, minhash)
+
+    original = prose(1_000, "original")
+    monkeypatch.setattr(near, "_confirm", measured)
+    monkeypatch.setattr(near, "_BYTES_PER_PLACE", len(original) // 50)
+    documents = [(n, edited(original, 1 + n % 5, n)) for n in range(100)]
+    assert_rows(near.near_duplicates(corpus(spark, documents)), brute_force(documents))
+    assert max(tile_bytes) < 25 * len(original.encode())
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     documents = odd_documents()
     order = [(doc_id is None, doc_id) for doc_id, _ in documents]
