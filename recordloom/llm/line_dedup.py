@@ -8,6 +8,7 @@ The index has three tables, to which every change appends one generation:
 
 A line enters its filter when its count reaches the threshold and is deleted from it when the count
 falls below. Lines are probed where they lie; only those that a filter admits meet the exact counts.
+A change adjusts the stored counts, and gathers a line's other references only if its keeper left.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from recordloom.operators.skew import broadcast_bytes, lookup_join
 from recordloom.sinks import filesystem
 from recordloom.sinks.files import write_parquet
 from recordloom.sources.tables import small_table
-from recordloom.workspace import new_folder, release, stage_counted
+from recordloom.workspace import new_folder, release, releasing_stages, stage, stage_counted
 
 DEDUPLICATED_LINES_SQL = r"""
 WITH split AS (
@@ -59,6 +60,7 @@ FROM judged GROUP BY doc_id
 
 # The halves of a line's 128-bit digest. The first picks the shard, the second is the filter's key.
 _KEY = ["high", "low"]
+_TABLES = "tables-"
 _SCHEMAS = {
     "references": "high long, low long, doc_id long, change int",
     "counts": "high long, low long, n_documents long, keeper long, n_before long, generation int",
@@ -93,7 +95,9 @@ class LineIndex:
         records = [filesystem.read_json(spark, f"{folder}/{name}") for name in names]
         if records and records[0]["rules"] != asdict(rules):
             raise ValueError(f"{folder} was built with other rules: {records[0]['rules']}")
-        self._generations = [f"{folder}/{record['tables']}" for record in records]
+        first = max((n for n, record in enumerate(records) if record.get("compacted")), default=0)
+        self._generations = [record["tables"] for record in records[first:]]
+        self._n_records = len(records)
         self._shard = F.pmod("high", F.lit(rules.n_shards)).cast("int").alias("shard")
 
     def add(self, documents: DataFrame) -> DataFrame:
@@ -125,6 +129,24 @@ class LineIndex:
         rows = keyed(documents)
         return self._without_frequent(rows, stage_counted(self._lines(rows))[0])
 
+    def compact(self) -> None:
+        """Fold all generations into one, which holds nothing about removed documents any more."""
+        name = _new_tables()
+        tables = {
+            "references": self._live(self._table("references")).withColumn("change", F.lit(1)),
+            "counts": _newest(self._table("counts")).where("n_documents > 0"),
+            "filters": self._filters().withColumn("generation", F.lit(self._n_records)),
+        }
+        for table, rows in tables.items():
+            write_parquet(rows, f"{self._folder}/{name}/{table}")
+        self._commit(name, compacted=True)
+
+    def unused_folders(self) -> list[str]:
+        """Folders left by compaction or a stop. They can be purged while no job uses the index."""
+        in_use = LineIndex(self._spark, self._folder, self._rules)._generations
+        names = set(filesystem.list_names(self._spark, self._folder)) - set(in_use)
+        return [f"{self._folder}/{name}" for name in sorted(names) if name.startswith(_TABLES)]
+
     def _lines(self, rows: DataFrame) -> DataFrame:
         """The ``number`` and key of each line that is long enough."""
         min_length = self._rules.min_length
@@ -144,36 +166,54 @@ class LineIndex:
 
     def _apply(self, references: DataFrame, change: int) -> None:
         """Write the generation in which these references appear or vanish, then its record."""
-        number, name = len(self._generations), f"tables-{uuid.uuid4().hex}"
-        folder, generation = f"{self._folder}/{name}", F.lit(number).alias("generation")
+        name, generation = _new_tables(), F.lit(self._n_records).alias("generation")
+        folder = f"{self._folder}/{name}"
         references = references.withColumn("change", F.lit(change))
         logged = write_parquet(references, f"{folder}/references")
-        counts = self._recount(logged.rows, logged.n_rows).select("*", generation)
-        counts = write_parquet(counts, f"{folder}/counts").rows
+        with releasing_stages():
+            counts = self._touched(logged.rows, logged.n_rows)
+            if change > 0:
+                counts = counts.withColumn("keeper", F.greatest("keeper", "largest"))
+            else:
+                counts = self._with_heirs(counts, logged.rows)
+            counts = counts.select(*_KEY, "n_documents", "keeper", "n_before", generation)
+            counts = write_parquet(counts, f"{folder}/counts").rows
         write_parquet(self._changed_filters(counts).select("*", generation), f"{folder}/filters")
-        record = {"rules": asdict(self._rules), "tables": name}
-        filesystem.write_json(self._spark, f"{self._folder}/{number:08d}.json", record)
-        self._generations.append(folder)
-
-    def _recount(self, changes: DataFrame, n_changes: int) -> DataFrame:
-        """The count before and after, and the keeper, of each key that the changes touch."""
-        holders = changes.selectExpr(*_KEY, "doc_id", "change", "0 AS before")
+        self._commit(name)
+
+    def _commit(self, name: str, compacted: bool = False) -> None:
+        record = {"rules": asdict(self._rules), "tables": name, "compacted": compacted}
+        filesystem.write_json(self._spark, f"{self._folder}/{self._n_records:08d}.json", record)
+        self._generations = [name] if compacted else [*self._generations, name]
+        self._n_records += 1
+
+    def _touched(self, changes: DataFrame, n_changes: int) -> DataFrame:
+        """Per key: its count before and after, its old keeper and the ``largest`` changed id."""
+        totals = F.sum("change").alias("change"), F.max("doc_id").alias("largest")
+        touched = changes.groupBy(_KEY).agg(*totals)
         if self._generations:
-            earlier = KeyFilter(changes, _KEY, n_changes).passing(self._table("references"))
-            holders = holders.unionByName(earlier.withColumn("before", F.col("change")))
-            sums = (F.sum(name).alias(name) for name in ("change", "before"))
-            holders = holders.groupBy(*_KEY, "doc_id").agg(*sums)
-        counts = holders.groupBy(_KEY).agg(
-            F.sum("change").alias("n_documents"),
-            F.max(F.when(F.col("change") > 0, F.col("doc_id"))).alias("keeper"),
-            F.sum("before").alias("n_before"),
-        )
-        return counts.where("n_documents != n_before")
+            stored = _newest(KeyFilter(changes, _KEY, n_changes).passing(self._table("counts")))
+            touched = touched.join(stored.select(*_KEY, "n_documents", "keeper"), _KEY, "left")
+        else:
+            touched = touched.selectExpr("*", "0L AS n_documents", "bigint(NULL) AS keeper")
+        before = F.zeroifnull("n_documents")
+        return touched.withColumns({"n_before": before, "n_documents": before + F.col("change")})
+
+    def _with_heirs(self, touched: DataFrame, removals: DataFrame) -> DataFrame:
+        """Hand each line whose keeper was removed to the largest id that still holds it."""
+        orphaned = F.expr("largest <=> keeper")
+        inherited = orphaned & (F.col("n_documents") > 0)
+        touched, sizes = stage(touched, n_inherited=F.count_if(inherited))
+        wanted = KeyFilter(touched.where(inherited), _KEY, sizes["n_inherited"])
+        holders = self._live(wanted.passing(self._table("references").unionByName(removals)))
+        heirs = holders.groupBy(_KEY).agg(F.max("doc_id").alias("heir"))
+        keeper = F.when(orphaned, F.col("heir")).otherwise(F.col("keeper"))
+        return touched.join(heirs, _KEY, "left").withColumn("keeper", keeper)
 
     def _changed_filters(self, counts: DataFrame) -> DataFrame:
         """The new filter of each shard in which a key crossed the threshold."""
         now, before = (F.col(n) >= self._rules.min_documents for n in ("n_documents", "n_before"))
-        crossed = (F.col("generation") == len(self._generations)) & (now != before)
+        crossed = (F.col("generation") == self._n_records) & (now != before)
         keys = self._once_frequent(self._table("counts").unionByName(counts))
         keys = keys.select(self._shard, "low", now.alias("frequent"), crossed.alias("crossed"))
         shards = keys.groupBy("shard").cogroup(self._filters().groupBy("shard"))
@@ -215,9 +255,8 @@ class LineIndex:
 
     def _once_frequent(self, counts: DataFrame) -> DataFrame:
         """For each key that is or was frequent, its count when that last was so or ceased to be."""
-        relevant = counts.where(F.greatest("n_documents", "n_before") >= self._rules.min_documents)
-        fields = ("n_documents", "keeper", "n_before", "generation")
-        return relevant.groupBy(_KEY).agg(*(F.max_by(f, "generation").alias(f) for f in fields))
+        most = F.greatest("n_documents", "n_before")
+        return _newest(counts.where(most >= self._rules.min_documents))
 
     def _filters(self) -> DataFrame:
         newest = F.max_by("table", "generation").alias("table")
@@ -226,7 +265,7 @@ class LineIndex:
     def _table(self, name: str) -> DataFrame:
         if not self._generations:
             return small_table(self._spark, [], _SCHEMAS[name])
-        paths = (f"{generation}/{name}" for generation in self._generations)
+        paths = (f"{self._folder}/{generation}/{name}" for generation in self._generations)
         return self._spark.read.schema(_SCHEMAS[name]).parquet(*paths)
 
     @staticmethod
@@ -247,6 +286,15 @@ def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 
+def _new_tables() -> str:
+    return f"{_TABLES}{uuid.uuid4().hex}"
+
+
+def _newest(counts: DataFrame) -> DataFrame:
+    fields = ("n_documents", "keeper", "n_before", "generation")
+    return counts.groupBy(_KEY).agg(*(F.max_by(f, "generation").alias(f) for f in fields))
+
+
 def _has_length(key: bytes, n_characters: int) -> bool:
     return len(key) >= 4 * n_characters or len(key.decode(errors="replace")) >= n_characters
 

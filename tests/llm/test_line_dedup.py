@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import defaultdict
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -100,6 +102,27 @@ def test_additions_and_removals_equal_a_fresh_start(spark, tmp_path, tiny_tasks)
         LineIndex(spark, str(tmp_path))
 
 
+def test_a_compacted_index_needs_no_older_folder_and_goes_on_changing(spark, tmp_path):
+    def index():
+        return LineIndex(spark, f"{tmp_path}/index", SMALL)
+
+    documents = [(n, f"{prose(4, 'all')}\n{prose(4, n % 3)}\n{prose(5, n + 3)}") for n in range(10)]
+    documents.insert(0, (None, documents[0][1]))
+    stale = index()
+    index().add(corpus(spark, documents))
+    index().remove(corpus(spark, documents[-2:]))
+    index().compact()
+    unused = [Path(folder).name for folder in stale.unused_folders()]
+    assert len(unused) == 2
+
+    shutil.copytree(tmp_path / "index", tmp_path / "copy", ignore=shutil.ignore_patterns(*unused))
+    assert spark.read.parquet(f"{tmp_path}/copy/*/references").where("doc_id >= 8").isEmpty()
+    copy = LineIndex(spark, f"{tmp_path}/copy", SMALL)
+    copy.add(corpus(spark, documents[-2:-1]))
+    cleaned = copy.deduplicate(corpus(spark, documents)).drop("document")
+    assert_rows(cleaned, brute_force(documents, documents[:-1], SMALL))
+
+
 def test_a_stopped_addition_leaves_the_index_as_it_was(spark, tmp_path, monkeypatch):
     def stop(*_args):
         raise InterruptedError
