@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,14 @@ from recordloom.workspace import new_folder, release, stage, stage_counted
 
 _KEY = ["tokenizer_digest", "content_digest"]
 _ENTRY = "tokenizer_digest string, content_digest binary, n_tokens long"
+_ADDED, _MERGED = "counts-", "merged-"
+# In a merged folder: the names of the folders that it stands for.
+_REPLACES = "_replaces.json"
 _CACHED_OR_REPEATED = "n_tokens IS NOT NULL OR n_copies > 1"
 
 
 class TokenCountCache:
-    """Counts by tokenizer version and content, in a folder that only ever grows.
+    """Counts by tokenizer version and content, in a folder from which no count ever goes.
 
     An addition appears whole or not at all. Runs may share the folder; if two of them add the same
     text, the entries agree.
@@ -35,11 +38,17 @@ class TokenCountCache:
 
     def entries(self) -> DataFrame:
         """The counts stored for this version of the tokenizer."""
-        names = filesystem.list_names(self._spark, self._folder)
-        paths = [f"{self._folder}/{name}" for name in names if name.startswith("counts-")]
-        if not paths:
-            return small_table(self._spark, [], _ENTRY)
-        return self._spark.read.schema(_ENTRY).parquet(*paths)
+        return self._read(self._folder_names()[0])
+
+    def compact(self) -> None:
+        """Fold all additions into one folder with each text once. Other runs may add meanwhile."""
+        in_use, _ = self._folder_names()
+        if len(in_use) > 1:
+            self._append(self._read(in_use).distinct(), replaces=in_use)
+
+    def unused_folders(self) -> list[str]:
+        """Folders left by compaction. They can be purged while no job uses the cache."""
+        return [f"{self._folder}/{name}" for name in self._folder_names()[1]]
 
     def count(
         self, documents: DataFrame, normalise: Callable[[Column], Column] = F.make_valid_utf8
@@ -97,12 +106,28 @@ class TokenCountCache:
 
         return map_rows(texts, count_tokens, _ENTRY)
 
-    def _append(self, counts: DataFrame) -> DataFrame:
-        path = f"{self._folder}/counts-{uuid.uuid4().hex}"
+    def _append(self, counts: DataFrame, replaces: Sequence[str] = ()) -> DataFrame:
+        name = f"{_MERGED if replaces else _ADDED}{uuid.uuid4().hex}"
         with filesystem.draft_folder(self._spark, self._folder) as draft:
             counts.write.parquet(draft)
-            filesystem.move(self._spark, draft, path)
-        return self._spark.read.schema(_ENTRY).parquet(path)
+            if replaces:
+                filesystem.write_json(self._spark, f"{draft}/{_REPLACES}", replaces)
+            filesystem.move(self._spark, draft, f"{self._folder}/{name}")
+        return self._read([name])
+
+    def _folder_names(self) -> tuple[list[str], list[str]]:
+        """The folders in use, and those that a merged one stands for."""
+        listed = filesystem.list_names(self._spark, self._folder)
+        names = {name for name in listed if name.startswith((_ADDED, _MERGED))}
+        lists = (f"{self._folder}/{name}/{_REPLACES}" for name in names if name.startswith(_MERGED))
+        replaced = {name for path in lists for name in filesystem.read_json(self._spark, path)}
+        return sorted(names - replaced), sorted(names & replaced)
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return small_table(self._spark, [], _ENTRY)
+        paths = (f"{self._folder}/{name}" for name in names)
+        return self._spark.read.schema(_ENTRY).parquet(*paths)
 
 
 def document_token_counts(

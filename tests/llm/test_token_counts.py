@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from recordloom.llm.token_counts import TokenCountCache, document_token_counts
@@ -44,6 +46,18 @@ def test_texts_that_normalise_alike_share_an_entry(spark, tmp_path, piece_bpe, p
     assert cache.entries().count() == 1
 
 
+def test_a_compacted_cache_has_every_count_in_one_folder(spark, tmp_path, piece_bpe, piece_ids):
+    documents = [(n, prose(10, n)) for n in range(6)]
+    cache = TokenCountCache(spark, str(tmp_path), piece_bpe)
+    for start in (0, 2, 4):
+        cache.count(corpus(spark, documents[start : start + 3]))
+        cache.compact()
+    (in_use,) = {Path(file).parent.name for file in cache.entries().inputFiles()}
+    unused = [Path(folder).name for folder in cache.unused_folders()]
+    assert len(unused) == 4 and in_use not in unused and cache.entries().count() == 6
+    assert_rows(cache.count(corpus(spark, documents)), counted(documents, piece_ids, True))
+
+
 def test_no_documents_give_no_counts(spark, tmp_path, piece_bpe):
     assert TokenCountCache(spark, str(tmp_path), piece_bpe).count(corpus(spark, [])).isEmpty()
 
