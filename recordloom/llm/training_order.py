@@ -30,6 +30,7 @@ from recordloom.sources.tables import small_table
 from recordloom.workspace import new_folder, release, stage
 
 _MANIFEST = "manifest.json"
+_PLAN = "_plan.json"
 _FEISTEL_STEPS = 8
 _SLOTS_PER_READ = 1_024
 
@@ -119,6 +120,21 @@ class Shards:
                     yield from ids.reshape(n_slots, self.sequence_length)
             start = end
 
+    def batches(
+        self, batch_size: int, step: int = 0, rank: int = 0, n_ranks: int = 1
+    ) -> Iterator[np.ndarray]:
+        """The share of trainer ``rank`` in each global batch of ``batch_size``, from ``step`` on.
+
+        A step has the same sequences for any ``n_ranks``, so a run may resume on more or fewer
+        trainers. All get equally many batches; the last may be short or empty.
+        """
+        if not 0 <= rank < n_ranks <= batch_size or step < 0:
+            raise ValueError("0 <= rank < n_ranks <= batch_size and 0 <= step must hold")
+        start, stop = rank * batch_size // n_ranks, (rank + 1) * batch_size // n_ranks
+        for first in range(step * batch_size, self.n_sequences, batch_size):
+            share = np.array([*self.read(first + start, first + stop)], f"<u{self.id_bytes}")
+            yield share.reshape(-1, self.sequence_length)
+
     def table(self, spark: SparkSession) -> DataFrame:
         """Every ``slot`` with its ``sequence_id`` and its padded ``ids``, read from the files."""
 
@@ -152,6 +168,7 @@ def write_in_training_order(
     id_bytes: int = 2,
     pad_id: int = 0,
     n_passes: int = 4,
+    resumable: bool = False,
 ) -> Shards:
     """Write stored sequences (``sequence_id``, ``ids``) to a new folder, in the order of ``key``.
 
@@ -159,10 +176,18 @@ def write_in_training_order(
     which divides the need for shuffle disk. The manifest is written last. Null, empty and short
     ``ids`` are padded, equal ones get a slot each, and no sequences make a manifest without shards.
     It is an error if ids do not fit a slot, or if sequences are not numbered 0, 1, 2 and so on.
+
+    A ``resumable`` write that was stopped can be called again, and skips the passes that it had
+    finished. It reads the sequences once more, to refuse a folder that was begun with other ones.
     """
-    spark, address = sequences.sparkSession, new_output(sequences.sparkSession, folder)
+    spark = sequences.sparkSession
+    begun = resumable and filesystem.exists(spark, f"{folder}/{_PLAN}")
+    address = filesystem.qualified(spark, folder) if begun else new_output(spark, folder)
     layout = sequences.count(), sequence_length, slots_per_shard, id_bytes, pad_id
     shards = Shards(address, *layout, key)
+    if resumable:
+        _hold_to_plan(sequences, shards, f"{folder}/{_PLAN}")
+    present = {f"{address}/{name}" for name in filesystem.list_names(spark, folder)}
 
     def write_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
         for shard, members in groupby(rows, itemgetter(0)):
@@ -178,12 +203,15 @@ def write_in_training_order(
     per_pass = max(1, -(-shards.n_shards // n_passes))
     n_tasks = min(per_pass, int(spark.conf.get("spark.sql.shuffle.partitions")))
     for first in range(0, shards.n_shards, per_pass):
+        if present.issuperset(map(shards.path, range(shards.n_shards)[first : first + per_pass])):
+            continue
         # The ranges are known, so no sample of the slots is needed to find their bounds.
         task = F.expr(f"int((shard - {first}) * {n_tasks} DIV {per_pass})")
         share = slotted.where(F.col("shard").between(first, first + per_pass - 1))
         ordered = share.repartitionById(n_tasks, task).sortWithinPartitions("slot")
         release(stage(map_rows(ordered, write_shards, "shard long"))[0])
-    filesystem.write_json(spark, f"{folder}/{_MANIFEST}", asdict(shards))
+    if f"{address}/{_MANIFEST}" not in present:
+        filesystem.write_json(spark, f"{folder}/{_MANIFEST}", asdict(shards))
     return shards
 
 
@@ -259,6 +287,17 @@ def training_shards(
     )
 
 
+def _hold_to_plan(sequences: DataFrame, shards: Shards, path: str) -> None:
+    """Note what is to be written, or fail if an earlier attempt has noted something else."""
+    spark = sequences.sparkSession
+    (digest,) = sequences.agg(F.bit_xor(F.xxhash64("sequence_id", "ids"))).first()
+    plan = asdict(shards) | {"folder": None, "digest": digest}
+    if not filesystem.exists(spark, path):
+        filesystem.write_json(spark, path, plan)
+    elif filesystem.read_json(spark, path) != plan:
+        raise ValueError(f"{shards.folder} was begun with other sequences or settings")
+
+
 def _slot(order: Permutation) -> Column:
     def feistel_slot(sequence_ids: pa.Array) -> pa.Array:
         return pa.array(order.forward(sequence_ids.fill_null(-1).to_numpy()))
