@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from string import punctuation
+from typing import BinaryIO
 from urllib.parse import quote
 
 from pyspark import TaskContext
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from recordloom.llm.batches import map_rows
 from recordloom.llm.corpus import read_corpus_table, text_or_empty, with_findings
 from recordloom.llm.files import create, new_output, open_file
-from recordloom.llm.warc_format import chunked, http_payload, record, records
+from recordloom.llm.warc_format import GzipMembers, chunked, http_payload, record, records
 from recordloom.operators.skew import salted_join
 from recordloom.sinks import filesystem
 from recordloom.workspace import new_folder, release, stage, stage_counted
@@ -52,6 +53,7 @@ _FIELDS = ["archive", *_HEADERS]
 _RECORD = ", ".join([*(f"{name} string" for name in _FIELDS), "payload binary"])
 _RECORD += ", payload_digest string, problem string"
 _SEGMENT = "origin string, number string, total string, block binary"
+_NO_SEGMENT = (None,) * 4
 
 
 @dataclass(frozen=True)
@@ -101,8 +103,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     Returns the ``archive``, the main headers, the ``payload`` without HTTP framing, and its
     ``payload_digest`` (SHA-1 in base 32); a revisit has neither. Nothing fails or vanishes:
     missing, conflicting or orphaned segments, a wrong total length, broken chunks, a wrong digest
-    and the unreadable rest of a file each give a row whose ``problem`` says so. Repeated segments
-    count once.
+    and an unreadable part of a file each give a row whose ``problem`` says so. After such a part, a
+    compressed archive is read on from its next gzip member. Repeated segments count once.
     """
 
     def read_archives(paths: Iterator[tuple]) -> Iterator[tuple]:
@@ -176,23 +178,39 @@ def _page_records(
 
 
 def _read_archive(path: str) -> Iterator[tuple]:
-    """Whole records, decoded, and segments as they are."""
-    no_segment = (None,) * 4
+    """The rows of an archive's records, and one for each damaged stretch."""
+    unknown = path, *(None,) * (len(_HEADERS) + 2)
     with open_file(path) as file:
         buffered = io.BufferedReader(file, 1 << 20)
-        try:
-            stream = gzip.open(buffered) if path.endswith(".gz") else buffered
-            for headers, block in records(stream):
-                fields = path, *map(headers.get, _HEADERS.values())
-                if number := headers.get("warc-segment-number"):
-                    origin = headers.get("warc-segment-origin-id", headers.get("warc-record-id"))
-                    total = headers.get("warc-segment-total-length")
-                    yield *fields, None, None, None, origin, number, total, block
-                else:
-                    yield *_decoded(fields, block), *no_segment
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-            unknown = (None,) * (len(_HEADERS) + 2)
-            yield path, *unknown, f"the rest of the archive is unreadable: {damage}", *no_segment
+        if not path.endswith(".gz"):
+            try:
+                yield from _read_records(path, buffered)
+            except ValueError as damage:
+                yield *unknown, f"the rest of the archive is unreadable: {damage}", *_NO_SEGMENT
+            return
+        members, reported = GzipMembers(buffered), False
+        while members:
+            try:
+                for row in _read_records(path, io.BufferedReader(members, 1 << 16)):
+                    reported = False
+                    yield row
+                return
+            except (ValueError, zlib.error) as damage:
+                if not reported:
+                    yield *unknown, f"a part of the archive is unreadable: {damage}", *_NO_SEGMENT
+                members, reported = members.after_damage(), True
+
+
+def _read_records(path: str, stream: BinaryIO) -> Iterator[tuple]:
+    """Whole records, decoded, and segments as they are."""
+    for headers, block in records(stream):
+        fields = path, *map(headers.get, _HEADERS.values())
+        if number := headers.get("warc-segment-number"):
+            origin = headers.get("warc-segment-origin-id", headers.get("warc-record-id"))
+            total = headers.get("warc-segment-total-length")
+            yield *fields, None, None, None, origin, number, total, block
+        else:
+            yield *_decoded(fields, block), *_NO_SEGMENT
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:

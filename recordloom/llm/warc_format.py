@@ -2,13 +2,57 @@
 
 from __future__ import annotations
 
+import io
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 _CRLF = b"\r\n"
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
+# The first bytes of a gzip member that is compressed by deflate (RFC 1952).
+_GZIP_START = b"\x1f\x8b\x08"
+_BYTES_PER_READ = 16 << 10
+
+
+class GzipMembers(io.RawIOBase):
+    """The content of a file's gzip members from ``start`` on, and a way past a damaged one."""
+
+    def __init__(self, file: BinaryIO, start: int = 0) -> None:
+        self._file, self._start, self._inflater = file, start, None
+        file.seek(start)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            if self._inflater and not self._inflater.eof:
+                packed = self._inflater.unconsumed_tail or self._file.read(_BYTES_PER_READ)
+            elif not (packed := self._begin_member()):
+                return 0
+            if content := self._inflater.decompress(packed, len(buffer)):
+                buffer[: len(content)] = content
+                return len(content)
+            if not packed and not self._inflater.eof:
+                raise ValueError("a gzip member is cut off")
+
+    def after_damage(self) -> GzipMembers | None:
+        """The members from the next place after the current one that looks like a start."""
+        at = self._file.seek(self._start + 1)
+        while len(stretch := self._file.read(_BYTES_PER_READ)) >= len(_GZIP_START):
+            if _GZIP_START in stretch:
+                return GzipMembers(self._file, at + stretch.index(_GZIP_START))
+            at = self._file.seek(at + len(stretch) - len(_GZIP_START) + 1)
+        return None
+
+    def _begin_member(self) -> bytes:
+        packed = (self._inflater and self._inflater.unused_data) or self._file.read(_BYTES_PER_READ)
+        if packed:
+            self._start = self._file.tell() - len(packed)
+            self._inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        return packed
 
 
 def record(headers: Mapping[str, object], block: bytes) -> bytes:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recordloom.llm.warc import Framing, read_warc, warc_round_trip, write_warc
-from recordloom.llm.warc_format import chunked, http_payload
+from recordloom.llm.warc_format import chunked, http_payload, record
 from tests.llm.corpora import odd_documents, stored, table
 from tests.support import assert_rows
 
@@ -114,6 +115,22 @@ def test_segments_are_joined_across_files_and_damage_is_named(spark, tmp_path):
     )
 
 
+def test_a_damaged_gzip_member_costs_only_its_own_record(spark, tmp_path):
+    payloads = [random.Random(n).randbytes(40 + 30_000 * (n % 4)).hex().encode() for n in range(12)]
+    members = [gzip.compress(record({"Page-ID": n}, own)) for n, own in enumerate(payloads)]
+    # Made up for the test: members that are overwritten, are no record or are cut off on purpose.
+    members[0] = bytes(len(members[0]))
+    members[4] = members[4][:30] + bytes(9) + members[4][39:]
+    members[5] = gzip.compress(b"no record\r\n")
+    members[8], members[11] = members[8][:-30], members[11][:-900]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+
+    read = read_warc(spark, str(tmp_path)).selectExpr("int(page_id)", "payload", "isnull(problem)")
+    whole = [(n, payloads[n], True) for n in (1, 2, 3, 6, 7, 9, 10)]
+    assert_rows(read, whole + 4 * [(None, None, False)])
+
+
 def test_the_sample_comes_back(spark, sample_tables):
     pages = stored(sample_tables.folder, "pages", "page_id", "url", "html")
     assert_rows(warc_round_trip(spark, sample_tables.folder), expected_report(pages))
