@@ -9,9 +9,9 @@ from recordloom.functions.arrays import names_where
 from recordloom.functions.geo import usable_point
 from recordloom.functions.identity import usable_birth_date, usable_ssn, zip5
 from recordloom.functions.text import comparable, non_blank, non_empty, or_default
-from recordloom.operators.documents import screen_documents
+from recordloom.operators.documents import judge_documents
 from recordloom.records import party
-from recordloom.sinks.files import replace_table, write_parquet
+from recordloom.sinks.files import replace_divided, replace_table, write_parquet
 from recordloom.sources.keyed import Scan, scan_records
 from recordloom.sources.tables import read_table
 from recordloom.workspace import checkpoint, new_folder
@@ -37,9 +37,10 @@ def party_typed_load(spark: SparkSession, data_dir: str, output: str | None = No
     undeleted = scan_records(records, Scan(drop_status=party.DELETED), [party.DOCUMENT])
     names = ("entity_id", "first_name", "last_name")
     layout = party.layout(*names, "birth_date", "ssn", "state", "zip", "latitude", "longitude")
-    screened = screen_documents(undeleted, party.DOCUMENT, layout)
+    judged = judge_documents(undeleted, party.DOCUMENT, layout)
+    reject = F.struct("rowkey", F.col("_reason").alias("reason"))
     point = usable_point(F.col("latitude"), F.col("longitude"))
-    typed = screened.accepted.withColumn("point", point).select(
+    typed = judged.withColumn("point", point).select(
         "rowkey",
         *(non_blank(name).alias(name) for name in names),
         usable_birth_date("birth_date").alias("birth_date"),
@@ -47,10 +48,11 @@ def party_typed_load(spark: SparkSession, data_dir: str, output: str | None = No
         non_blank("state").alias("state"),
         zip5("zip").alias("zip5"),
         "point.*",
+        F.when(F.isnotnull("_reason"), reject).alias("_reject"),
     )
     issues = names_where({issue: F.isnull(column) for issue, column in _ISSUES.items()})
-    replace_table(screened.rejected.drop(party.DOCUMENT), output, "quarantine")
-    return replace_table(typed.withColumn("issues", issues), output, "records").rows
+    marked = typed.withColumn("issues", issues)
+    return replace_divided(marked, "_reject", output, ("records", "quarantine"))[0].rows
 
 
 def party_crosswalk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

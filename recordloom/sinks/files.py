@@ -118,6 +118,18 @@ def replace_table(
     return replace(written, path=table)
 
 
+def replace_divided(
+    rows: DataFrame, reject: str, folder: str, names: tuple[str, str]
+) -> tuple[Written, ...]:
+    """:func:`write_divided` to the subfolders ``names``, in place of the tables there."""
+    spark = rows.sparkSession
+    with filesystem.draft_folder(spark, folder) as draft:
+        tables = write_divided(rows, reject, draft, names)
+        for name in reversed(names):
+            _put_in_place(spark, f"{draft}/{name}", f"{folder}/{name}", _aside(folder, name))
+    return tuple(replace(table, path=f"{folder}/{name}") for table, name in zip(tables, names))
+
+
 def replace_partitions(
     rows: DataFrame, folder: str, name: str, partition_by: str, values: Iterable[object]
 ) -> Written:

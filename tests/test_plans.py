@@ -63,6 +63,17 @@ def test_documents_are_parsed_once(spark, sample_tables, job):
     assert operators(plan_of(job(spark, sample_tables.folder)), "ArrowEvalPython") == 1
 
 
+def test_the_typed_load_replaces_both_tables_without_a_checkpoint(
+    spark, odd_tables, empty_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    assert parties.party_typed_load(spark, empty_tables.folder, str(tmp_path)).isEmpty()
+    assert not parties.party_typed_load(spark, odd_tables.folder, str(tmp_path)).isEmpty()
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert quarantine.columns == ["rowkey", "reason"] and not quarantine.isEmpty()
+    assert len(list(tmp_path.glob("_replaced/*"))) == 2 and not list(tmp_path.glob("_draft*"))
+
+
 def test_old_messages_are_dropped_before_the_shuffle(spark, sample_tables):
     table = read_table(spark, sample_tables.folder, "provider_records")
     plan = plan_of(provider.current_messages(table, "npi_id"))
