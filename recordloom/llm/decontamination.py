@@ -39,9 +39,9 @@ def find_leaks(
     Returns ``doc_id``, ``item_id``, ``item_words``, the fewest ``n_edits`` in words, and
     ``end_word``, the number of the document's words up to the end of the first such passage. Case
     and punctuation do not count. Null and empty texts, on either side, match nothing. Ids may be
-    null or repeated; a repeated item counts once, and a repeated document each time. Texts and items
-    of any length are compared whole, other columns are ignored, and an empty table on either side
-    gives no rows.
+    null or repeated; a repeated item counts once, and a repeated document each time. Texts and
+    items of any length are compared whole, other columns are ignored, and an empty table on either
+    side gives no rows.
     """
     items = benchmark.select("item_id", F.md5(valid_text()).alias("item")).distinct()
     leaks = _leaks(keyed(documents), benchmark, matching, index_bytes)
