@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -93,14 +93,16 @@ def screen_documents(
     layout: xml.Layout,
     strict: bool = False,
     faults: Mapping[str, Column] | None = None,
+    keep: Callable[..., tuple[DataFrame, dict]] = checkpoint_measured,
 ) -> Screened:
     """Parse every document once and divide the rows, as :func:`judge_documents` decides.
 
     Accepted rows have the layout's fields in place of the document. Rejected rows are unchanged
-    but for a ``reason``.
+    but for a ``reason``. Both are read from what ``keep`` stores; a job that works in passes gives
+    ``workspace.stage``, whose tables are compressed and can be released after each pass.
     """
     judged = judge_documents(rows, column, layout, strict, faults)
-    judged, counts = checkpoint_measured(judged, n_bad=F.count("_reason"))
+    judged, counts = keep(judged, n_bad=F.count("_reason"))
     rejected = judged.where("_reason IS NOT NULL")
     return Screened(
         accepted=judged.where("_reason IS NULL").drop("_reason", column),

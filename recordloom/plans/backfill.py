@@ -18,7 +18,7 @@ from recordloom.records import provider
 from recordloom.sinks.files import partition_values, replace_partitions
 from recordloom.sinks.ledger import Ledger
 from recordloom.sources.tables import read_table, small_table
-from recordloom.workspace import concurrently, new_folder
+from recordloom.workspace import concurrently, new_folder, releasing_stages, stage
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,8 @@ class Backfill:
     def run(self, months_per_pass: int) -> DataFrame:
         """Do what is left and return the manifest. Larger passes scan less but risk more work."""
         for months in batched(self.unfinished_months(), months_per_pass):
-            self.finish(self.write(months))
+            with releasing_stages():
+                self.finish(self.write(months))
         return self.manifest()
 
     def unfinished_months(self) -> list[date]:
@@ -63,6 +64,7 @@ class Backfill:
             rows.withColumn(_MONTH, utc_month("cell_ts")),
             provider.DOCUMENT,
             provider.layout(*provider.IDENTITY_FIELDS, roles=roles),
+            keep=stage,
         )
         redo = partial(replace_partitions, folder=self._output, partition_by=_MONTH, values=months)
         records, rejects = concurrently(

@@ -22,7 +22,7 @@ from recordloom.operators.ranges import in_range, range_ends
 from recordloom.records import provider
 from recordloom.sinks.store import Changes, Store, Table, editable_table, replacing
 from recordloom.sources.tables import read_table
-from recordloom.workspace import checkpoint, new_folder
+from recordloom.workspace import checkpoint, new_folder, releasing_stages, stage
 
 _STATE = ("first_name", "last_name", "npi_id", "organization_ids")
 _STATE_TYPES = "first_name string, last_name string, npi_id string, organization_ids array<string>"
@@ -66,7 +66,8 @@ def merge_new_loads(
     ends = range_ends(in_range(messages, "rowkey", merged), "rowkey", n_loads)
     for after, through in pairwise([merged, *ends]):
         load = in_range(messages, "rowkey", after, through)
-        store.commit(changes(store, load), last_rowkey=through)
+        with releasing_stages():
+            store.commit(changes(store, load), last_rowkey=through)
 
 
 def current_provider_changes(_store: Store, load: DataFrame) -> Changes:
@@ -76,6 +77,7 @@ def current_provider_changes(_store: Store, load: DataFrame) -> Changes:
         provider.DOCUMENT,
         provider.layout(*provider.IDENTITY_FIELDS, n_roles=xml.count(provider.ROLE)),
         faults={"no_id": or_default("entity_id") == ""},
+        keep=stage,
     )
     providers = screened.accepted.fillna("").withColumn("first_seen", F.col("cell_ts"))
     return {PROVIDERS: providers, QUARANTINE: screened.rejected}

@@ -9,6 +9,7 @@ import pytest
 from recordloom import workspace
 from recordloom.operators import similarity
 from recordloom.plans import (
+    backfill,
     exports,
     feed_quality,
     field_quality,
@@ -17,9 +18,11 @@ from recordloom.plans import (
     parties,
     party_delta,
     provider_changes,
+    provider_loads,
     scans,
 )
 from recordloom.records import exported, provider
+from recordloom.sinks.filesystem import list_names
 from recordloom.sources.keyed import Scan, scan_records
 from recordloom.sources.tables import read_table
 from tests.support import at, plan_nodes, plan_of
@@ -74,6 +77,16 @@ def test_the_typed_load_replaces_both_tables_without_a_checkpoint(
     assert len(list(tmp_path.glob("_replaced/*"))) == 2 and not list(tmp_path.glob("_draft*"))
 
 
+@pytest.mark.parametrize(
+    "job", [backfill.provider_backfill, provider_loads.provider_incremental_upsert]
+)
+def test_jobs_in_passes_leave_no_copy_of_the_records(spark, odd_tables, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    before = list_names(spark, workspace.shared_folder(spark))
+    assert not job(spark, odd_tables.folder, str(tmp_path)).isEmpty()
+    assert list_names(spark, workspace.shared_folder(spark)) == before
+
+
 def test_old_messages_are_dropped_before_the_shuffle(spark, sample_tables):
     table = read_table(spark, sample_tables.folder, "provider_records")
     plan = plan_of(provider.current_messages(table, "npi_id"))
