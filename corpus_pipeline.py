@@ -20,7 +20,7 @@ from recordloom.llm.packing import packing_report
 from recordloom.llm.quality import fit_quality_model, training_labels
 from recordloom.session import build_session
 from recordloom.sinks.files import replace_table
-from recordloom.sinks.filesystem import exists
+from recordloom.sinks.ledger import Ledger
 from recordloom.workspace import new_folder, releasing_stages
 
 
@@ -68,13 +68,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each result is written as Parquet under ``output``, by default a new folder in the shared one,
     and is reread as the next stage's input. Given the same folder again, a stopped run resumes.
+    Its subfolder ``_stages`` says how many rows each stage left, and of which tables; a run on
+    other tables is refused there.
     """
     output = output or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
+    ledger, tables = Ledger(spark, f"{output}/_stages"), str(sf_dir).rstrip("/")
     for name, apply in STAGES:
-        if not exists(spark, f"{output}/{name}"):
+        if name not in ledger.finished():
             with releasing_stages():
-                replace_table(apply(spark, docs, sf_dir), output, name)
+                written = replace_table(apply(spark, docs, sf_dir), output, name)
+            ledger.record(name, {"tables": tables, "n_rows": written.n_rows})
+        elif (begun_with := ledger.facts(name)["tables"]) != tables:
+            raise ValueError(f"{output} holds the results of other tables: {begun_with}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
