@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from recordloom.sinks.filesystem import exists
+from recordloom.sinks.ledger import Ledger
 from recordloom.workspace import stage
 from tests.llm.corpora import odd_documents, prose, stored, table
 from tests.llm.groups import smallest_id, text_groups
@@ -76,3 +77,8 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, mo
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", stop), ("b", first)])
     assert_rows(corpus_pipeline.run(spark, *folders), [(1,)])
+    assert Ledger(spark, f"{tmp_path}/out/_stages").facts("b")["n_rows"] == 1
+
+    spark.range(2).toDF("doc_id").write.parquet(f"{tmp_path}/other/documents.parquet")
+    with pytest.raises(ValueError, match="other tables"):
+        corpus_pipeline.run(spark, f"{tmp_path}/other", f"{tmp_path}/out")
