@@ -13,16 +13,31 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.operators.skew import salted_join
-from recordloom.workspace import checkpoint, checkpoint_counted
+from recordloom.operators.skew import lookup_join
+from recordloom.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 # A shuffled entry costs about as much as this many meetings in a join.
 _MEETINGS_PER_ENTRY = 10
 # Smaller buckets are cheaper to join than to split.
 _CROWDED = 150
+_SAMPLE_RATE = 0.1
 _ROUNDING_SLACK = 1e-9
 
 
+def sparse_and_crowded(entries: DataFrame, n_entries: int) -> tuple[DataFrame, DataFrame]:
+    """The ``entries`` whose ``bucket`` is small enough to join as it is, and all the others.
+
+    Sizes are estimated from a sample, so that the many entries of small buckets are not shuffled to
+    be counted. Each bucket goes whole to one side, and a wrong estimate only costs some work.
+    """
+    sampled = entries.select("bucket").sample(_SAMPLE_RATE, seed=1).groupBy("bucket").count()
+    crowded = checkpoint(sampled.where(F.col("count") > _CROWDED * _SAMPLE_RATE).select("bucket"))
+    return (
+        lookup_join(entries, crowded, ["bucket"], "anti", n_entries),
+        lookup_join(entries, crowded, ["bucket"], "semi", n_entries),
+    )
+
+
 def split_crowded(
     entries: DataFrame, n_entries: int, sets: DataFrame, threshold: float
 ) -> tuple[DataFrame, int]:
@@ -40,9 +55,9 @@ def split_crowded(
         crowded, n_crowded = checkpoint_counted(costs.where(f"size > {_CROWDED}"))
         if not n_crowded:
             break
-        members = salted_join(entries, crowded.select("bucket"), ["bucket"], n_entries)
+        members = lookup_join(entries, crowded.select("bucket"), ["bucket"], "semi", n_entries)
         if ranked is None:
-            ranked = _rarest_first(sets.join(members.select("id").distinct(), "id"))
+            ranked = _rarest_first(lookup_join(sets, members.select("id").distinct(), ["id"]))
         children = _children(members.join(ranked.hint("merge"), "id"), len(settled), threshold)
         children, n_children = checkpoint_counted(children)
 
@@ -50,8 +65,8 @@ def split_crowded(
         split = child_costs.groupBy("bucket").agg(F.sum("cost").alias("split"))
         cheaper = crowded.join(split, "bucket").where("split < cost")
         worthwhile = checkpoint(cheaper.select("bucket"))
-        settled.append(salted_join(entries, worthwhile, ["bucket"], n_entries, "anti"))
-        chosen = salted_join(children, worthwhile, ["bucket"], n_children, "semi").drop("bucket")
+        settled.append(lookup_join(entries, worthwhile, ["bucket"], "anti", n_entries))
+        chosen = lookup_join(children, worthwhile, ["bucket"], "semi", n_children).drop("bucket")
         entries, n_entries = checkpoint_counted(chosen.withColumnRenamed("child", "bucket"))
         n_settled += n_entries
     parts = (part.select(columns) for part in [*settled, entries])
@@ -65,8 +80,10 @@ def _costs(entries: DataFrame, *bucket: str) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    tokens, n_tokens = checkpoint_counted(sets.select("id", F.explode("tokens").alias("token")))
-    counted = salted_join(tokens, tokens.groupBy("token").count(), ["token"], n_tokens)
+    sets, sizes = checkpoint_measured(sets, n_tokens=F.sum(F.size("tokens")))
+    tokens = sets.select("id", F.explode("tokens").alias("token"))
+    counts = tokens.groupBy("token").count()
+    counted = lookup_join(tokens, counts, ["token"], n_rows=sizes["n_tokens"])
     in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     return checkpoint(counted.groupBy("id").agg(in_order.alias("tokens")))
 

@@ -16,10 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordloom.operators.prefix_filter import split_crowded
+from recordloom.operators.bloom import KeyFilter
+from recordloom.operators.prefix_filter import sparse_and_crowded, split_crowded
 from recordloom.operators.skew import HotKeys, salted_join
 from recordloom.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
+# A task sorts this many entries of MinHash buckets twice in about 300 MB.
+_ENTRIES_PER_TASK = 2_000_000
+
 
 def edit_distance_pairs(rows: DataFrame, max_edits: int, crowded_block: int = 5_000) -> DataFrame:
     """All pairs in one ``block`` at most ``max_edits`` apart, with ``block`` and ``distance``.
@@ -58,9 +62,12 @@ def trigram_pairs(
     long_enough = rows.where(F.length("text") >= 3)
     items, n_items = checkpoint_counted(long_enough.select("item", F.col("text").alias("value")))
     n_bands = math.ceil(math.log(1 - recall) / math.log(1 - min(threshold, 0.999) ** band_length))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(n_items * n_bands / _ENTRIES_PER_TASK))
 
     trigrams = F.array_distinct(F.regexp_extract_all("value", F.lit("(?s)(?=(...))."), 1))
-    values = items.groupBy("value").count().withColumn("trigrams", trigrams)
+    values = items.groupBy("value").count().repartition(n_tasks, "value")
+    values = values.withColumn("trigrams", trigrams)
     sketch = _sketch(F.transform("trigrams", lambda t: F.hash(t)), n_bands, band_length)
     values, n_values = checkpoint_counted(
         values.withColumns({"sketch": sketch, "id": F.monotonically_increasing_id()})
@@ -70,11 +77,17 @@ def trigram_pairs(
         "explode(sketch.bands) AS bucket", "id", "size(trigrams) AS n", "sketch.low", "sketch.high"
     )
     tokens = values.selectExpr("id", "trigrams AS tokens")
-    entries, n_entries = split_crowded(entries, n_values * n_bands, tokens, threshold)
-    candidates = _likely_pairs(entries, n_entries, threshold)
+    sparse, crowded = sparse_and_crowded(entries, n_values * n_bands)
+    crowded, n_crowded = split_crowded(*checkpoint_counted(crowded), tokens, threshold)
+    # Small buckets need no salt, so both sides of their join can read one and the same shuffle.
+    sparse = _without_lone(sparse, n_tasks).repartition(n_tasks, "bucket")
+    in_sparse = _as_others(sparse).join(sparse.hint("merge"), "bucket")
+    in_crowded = _meet(_as_others(crowded), crowded.where("indexed"), "bucket", n_crowded)
+    likely = _likely_pairs(in_sparse, threshold).union(_likely_pairs(in_crowded, threshold))
+
     sets = values.select("id", "value", "trigrams").hint("merge")
     others = sets.toDF("other_id", "other", "other_trigrams")
-    compared = candidates.join(sets, "id").join(others, "other_id")
+    compared = likely.distinct().join(sets, "id").join(others, "other_id")
     shared = F.size(F.array_intersect("trigrams", "other_trigrams"))
     score = shared / (F.size("trigrams") + F.size("other_trigrams") - shared)
     near = compared.where(score >= threshold).select("value", "other", score.alias("score"))
@@ -147,19 +160,28 @@ def _signatures(texts: DataFrame, outcomes: list[tuple], n_pieces: int) -> DataF
     return with_outcomes.select("value", signature)
 
 
-def _likely_pairs(entries: DataFrame, n_entries: int, threshold: float) -> DataFrame:
+def _without_lone(entries: DataFrame, n_tasks: int) -> DataFrame:
+    """Drop nearly all entries that have a bucket to themselves, shuffling only the bucket keys."""
+    sizes = entries.select("bucket").repartition(n_tasks, "bucket").groupBy("bucket").count()
+    shared, n_shared = checkpoint_counted(sizes.where("count > 1").select("bucket"))
+    return KeyFilter(shared, ["bucket"], n_shared).passing(entries)
+
+
+def _as_others(entries: DataFrame) -> DataFrame:
+    return entries.toDF(*(n if n == "bucket" else f"other_{n}" for n in entries.columns))
+
+
+def _likely_pairs(met: DataFrame, threshold: float) -> DataFrame:
     """The ids that meet in a bucket, less those whose parity bits show that they differ too much.
 
     Each differing bit needs a trigram that only one of the two has (Sandes, Teodoro and Melo,
     "Bitmap filter", 2020). So most chance meetings end here, before any shuffle.
     """
-    others = entries.toDF(*(n if n == "bucket" else f"other_{n}" for n in entries.columns))
-    met = _meet(others, entries.where("indexed"), "bucket", n_entries)
     n_differing = F.expr("bit_count(low ^ other_low) + bit_count(high ^ other_high)")
     n_both = F.col("n") + F.col("other_n")
     at_best = (n_both - n_differing) / (n_both + n_differing)
     likely = met.where("n < other_n OR n = other_n AND id < other_id").where(at_best >= threshold)
-    return likely.select("id", "other_id").distinct()
+    return likely.select("id", "other_id")
 
 
 def _sketch(hashes: Column, n_bands: int, band_length: int) -> Column:
