@@ -46,6 +46,10 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(text, depth):
     assert common_prefixes(data, suffixes, depth).tolist() == expected
 
 
+def test_a_suffix_precedes_one_that_continues_it_with_zero_bytes():
+    assert sort_suffixes(np.array([0, 1, 0, 1], np.uint8), 3).tolist() == [2, 0, 3, 1]
+
+
 @pytest.mark.parametrize("documents", [odd_documents(), []], ids=["odd", "empty"])
 def test_odd_and_empty_corpora(spark, documents):
     assert_rows(remove_repeats(corpus(spark, documents)), brute_force(documents, 400))
