@@ -154,14 +154,19 @@ def paths_below(path: str) -> Selector:
         .add("max_per_parent", _NUMBER)
         .add("leaf_texts", T.ArrayType(_TEXT))
     )
-    return Selector(path, T.ArrayType(entry), lambda found: outline(found[0]) if found else [])
+
+    def read(found: Elements) -> list[tuple]:
+        return xml_tree.counted_outline(found[0]) if found else []
+
+    return Selector(path, T.ArrayType(entry), read)
 
 
 def path_names(path: str) -> Selector:
     """Like :func:`paths_below`, but only the paths."""
 
     def read(found: Elements) -> list[str]:
-        return [entry[0] for entry in outline(found[0])] if found else []
+        texts, parents = outline(found[0]) if found else ({}, [])
+        return list(dict(parents[1:]) | texts)
 
     return Selector(path, T.ArrayType(_TEXT), read)
 
@@ -169,8 +174,8 @@ def path_names(path: str) -> Selector:
 def texts_by_path(path: str) -> Selector:
     """A map from each path below the first match that has leaves to their texts, in order."""
 
-    def read(found: Elements) -> list[tuple]:
-        return [(name, texts) for name, _, _, texts in outline(found[0]) if texts] if found else []
+    def read(found: Elements) -> dict[str, list[str]]:
+        return outline(found[0])[0] if found else {}
 
     return Selector(path, T.MapType(_TEXT, T.ArrayType(_TEXT)), read)
 

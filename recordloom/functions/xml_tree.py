@@ -147,23 +147,38 @@ def children(name: str, rule: str | None, qualifier: str | None, wanted: str | N
     return follow
 
 
-def outline(top: Element) -> list[tuple[str, int, int, list[str]]]:
+def outline(top: Element) -> tuple[dict[str, list[str]], list[tuple[str, Element]]]:
+    """The leaves' texts by path below ``top``; then ``top`` and each parent below, with its path.
+
+    The walk goes level by level, which keeps the elements of one path in document order.
+    """
+    texts, parents = {}, [("", top)]
+    for above, parent in parents:
+        for child in parent[:]:
+            path = f"{above}/{child.tag}"
+            if len(child):
+                parents.append((path, child))
+            elif path in texts:
+                texts[path].append(child.text or "")
+            else:
+                texts[path] = [child.text or ""]
+    return texts, parents
+
+
+def counted_outline(top: Element) -> list[tuple[str, int, int, list[str]]]:
     """Per path below ``top``: its elements, the most under one parent, and its leaves' texts."""
-    entries, pending = [], [("", [top])]
-    for above, parents in pending:
-        groups: dict[str, list[Element]] = {}
-        for parent in parents:
-            for child in parent[:]:
-                groups.setdefault(child.tag, []).append(child)
-        for name, group in groups.items():
-            path = f"{above}/{name}"
-            most = n_elements = len(group)
-            if most > 1 and len(parents) > 1:
-                most = max([len(parent.findall(name)) for parent in parents])
-            texts = [element.text or "" for element in group if not len(element)]
-            entries.append((path, n_elements, most, texts))
-            if len(texts) < n_elements:
-                pending.append((path, group))
+    texts, parents = outline(top)
+    entries, groups = [], {}
+    for path, parent in parents:
+        groups.setdefault(path, []).append(parent)
+    for path in filter(None, groups | texts):
+        own = texts.get(path, [])
+        most = n_elements = len(own) + len(groups.get(path, ()))
+        if most > 1:
+            above, _, name = path.rpartition("/")
+            if len(groups[above]) > 1:
+                most = max([len(parent.findall(name)) for parent in groups[above]])
+        entries.append((path, n_elements, most, own))
     return entries
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
+
 import pytest
 
 from recordloom.functions import xml
@@ -59,6 +61,34 @@ def test_each_reads_paths_from_its_own_element(select):
     assert found == ((("2", "w"), (None, None)),)
 
 
+def test_a_path_may_lead_to_leaves_and_parents_alike(select):
+    document = "<r><a><v>1</v></a><a>2</a><p:a>no<v/><v><w>3</w></v><v> 4</v></p:a><a/></r>"
+    counted, names, texts = select(
+        document,
+        counted=xml.paths_below("/r"),
+        names=xml.path_names("/r"),
+        texts=xml.texts_by_path("/r"),
+    )
+    expected = [("/a", 4, 4, ("2", "")), ("/a/v", 4, 3, ("1", "", " 4")), ("/a/v/w", 1, 1, ("3",))]
+    assert sorted(counted) == expected
+    assert sorted(names) == [path for path, *_ in expected]
+    assert sorted(texts) == [(path, own) for path, *_, own in expected]
+
+
+@pytest.mark.parametrize("selector", [xml.paths_below, xml.path_names, xml.texts_by_path])
+def test_a_leaf_or_an_absent_element_has_no_paths_below(select, selector):
+    assert select("<r>1</r>", leaf=selector("/r"), absent=selector("/s")) == ((), ())
+
+
+def test_texts_are_gathered_without_searching_each_parent_again():
+    class Unsearchable(Element):
+        findall = None
+
+    parser = XMLParser(target=TreeBuilder(Unsearchable))
+    top = fromstring("<r><a><v>1</v></a><a><v>2</v><v/></a></r>", parser)
+    assert dict(xml.texts_by_path("").read([top])) == {"/a/v": ["1", "2", ""]}
+
+
 @pytest.mark.parametrize(
     ("document", "expected"),
     [
