Shuffle a running value once in ordered scans

Symptom: provider_changed_paths compressed, shuffled and sorted every message's paths twice.
Evidence: the plan built the "previous" column, a copy of the paths, below the exchange; a sorting task took 169 MB.
Fix: scan_in_order shuffles and sorts the rows first and adds the running values afterwards, also when it cuts a large group into chunks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 755 -> 536 s, shuffle 1.25 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 575 -> 377 MB; at 6 GB of input CPU 3374 -> 2128 s, shuffle 7.49 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 82 -> 55 s, peak JVM execution memory of a task 675 -> 411 MB; with hot keys, at 1 GB of input CPU 704 -> 654 s, shuffle 1.25 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 541 -> 411 MB.

@@ -84,29 +84,37 @@ def _scan(
     running: Mapping[str, Running],
     cuts: DataFrame | None,
 ) -> DataFrame:
-    def scan(frame: DataFrame, groups: Sequence[str], by: Sequence[str]) -> DataFrame:
+    def scan(
+        frame: DataFrame, groups: Sequence[str], by: Sequence[str], values: dict[str, Column]
+    ) -> DataFrame:
+        # A value often repeats columns of its row, so it is added only after the shuffle and sort.
+        ordered = frame.repartition(*groups).sortWithinPartitions(*groups, *by).withColumns(values)
         window = Window.partitionBy(*groups).orderBy(*by)
-        return frame.withColumns({n: run.over(F.col(n), window) for n, run in running.items()})
+        return ordered.withColumns({n: run.over(F.col(n), window) for n, run in running.items()})
 
-    values = rows.withColumns({name: run.value for name, run in running.items()})
     if cuts is None:
-        return scan(values, keys, order)
+        return scan(rows, keys, order, {name: run.value for name, run in running.items()})
 
     place = F.struct(*order)
     chunked = (
-        values.withColumn("_key", F.xxhash64(*keys))
+        rows.withColumn("_key", F.xxhash64(*keys))
         .join(F.broadcast(cuts), "_key", "left")
-        .select(*values.columns, _chunk_number(F.col("_cuts"), place).alias("_chunk"))
+        .select(*rows.columns, _chunk_number(F.col("_cuts"), place).alias("_chunk"))
     )
     summaries = (
         chunked.where("_chunk IS NOT NULL")
         .groupBy(*keys, "_chunk")
-        .agg(*(run.summary(F.col(name), place).alias(name) for name, run in running.items()))
+        .agg(*(run.summary(run.value, place).alias(name) for name, run in running.items()))
     )
-    surroundings = scan(summaries, keys, ["_chunk"]).withColumn("_side", F.explode(F.lit([-1, 1])))
+    around, sides = F.struct(*running).alias("_around"), F.explode(F.lit([-1, 1])).alias("_side")
+    surroundings = scan(summaries, keys, ["_chunk"], {}).select(*keys, "_chunk", around, sides)
     framed = chunked.withColumn("_side", F.lit(0)).unionByName(surroundings, True)
-    scanned = scan(framed, [*keys, "_chunk"], ["_side", *order])
-    return scanned.where("_side = 0").select(*values.columns)
+    values = {
+        name: F.when(F.col("_side") == 0, run.value).otherwise(F.col("_around")[name])
+        for name, run in running.items()
+    }
+    scanned = scan(framed, [*keys, "_chunk"], ["_side", *order], values)
+    return scanned.where("_side = 0").drop("_chunk", "_side", "_around")
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

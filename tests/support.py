@@ -97,6 +97,13 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def shuffled(result: DataFrame, metric: str) -> int:
+    """Run a query, and add up one metric of its shuffles."""
+    result.collect()
+    exchanges = (node for node in plan_nodes(result) if node.nodeName() == "Exchange")
+    return sum(exchange.metrics().apply(metric).value() for exchange in exchanges)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as plain tuples, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
