Look up only the differing paths in provider_changed_paths

Symptom: comparing each message with the one before was the largest JVM cost of provider_changed_paths.
Evidence: that stage took 6 of 13 JVM seconds; it matched every path of both messages by name and made a row of each, to keep under two per message.
Fix: a message carries flat lists of paths, lengths and digests; the digests are subtracted first, and only the paths that are left are matched and exploded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 755 -> 536 s, shuffle 1.25 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 575 -> 377 MB; at 6 GB of input CPU 3374 -> 2128 s, shuffle 7.49 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 82 -> 55 s, peak JVM execution memory of a task 675 -> 411 MB; with hot keys, at 1 GB of input CPU 704 -> 654 s, shuffle 1.25 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 541 -> 411 MB.

@@ -54,22 +54,26 @@ def provider_changed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = read_table(spark, data_dir, "provider_records")
     messages = provider.identified_messages(records, paths=xml.texts_by_path(provider.PROVIDER))
+    summaries = messages.withColumns(
+        {
+            "paths": F.map_keys("paths"),
+            "lengths": F.transform(F.map_values("paths"), F.size),
+            "digests": F.transform(F.map_entries("paths"), lambda entry: F.xxhash64(entry)),
+        }
+    )
+    message, previous = F.struct("rowkey", "paths", "lengths", "digests"), F.col("previous")
+    compared = scan_in_order(
+        summaries, ["entity_id"], provider.MESSAGE_ORDER, previous=last_before(message)
+    )
 
-    def summary(_path: Column, texts: Column) -> Column:
-        return F.struct(F.size(texts).alias("n"), F.xxhash64(texts).alias("digest"))
-
-    messages = messages.withColumn("paths", F.transform_values("paths", summary))
-    previous = last_before(F.struct("rowkey", "paths"))
-    compared = scan_in_order(messages, ["entity_id"], provider.MESSAGE_ORDER, previous=previous)
-
-    def lengths_if_changed(_path: Column, before: Column, after: Column) -> Column:
-        lengths = F.struct(
-            F.zeroifnull(before["n"]).alias("n_before"), F.zeroifnull(after["n"]).alias("n_after")
+    def both_lengths(_path: Column, before: Column, after: Column) -> Column:
+        return F.struct(
+            F.zeroifnull(before).alias("n_before"), F.zeroifnull(after).alias("n_after")
         )
-        return F.when(~before.eqNullSafe(after), lengths)
 
-    paths = F.explode(F.map_zip_with("previous.paths", "paths", lengths_if_changed))
-    changes = compared.select("*", paths.alias("path", "lengths")).where("lengths IS NOT NULL")
+    gone, new = _differing_paths(previous, message), _differing_paths(message, previous)
+    paths = F.explode(F.map_zip_with(gone, new, both_lengths))
+    changes = compared.select("rowkey", "entity_id", "previous", paths.alias("path", "lengths"))
     change = (
         F.when(F.col("lengths.n_before") == 0, "added")
         .when(F.col("lengths.n_after") == 0, "removed")
@@ -83,3 +87,17 @@ def provider_changed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         change.alias("change"),
         "lengths.*",
     )
+
+
+def _differing_paths(message: Column, other: Column) -> Column:
+    """A map from path to length, for the message's paths whose content the other does not share.
+
+    A digest covers a path and its content, so the many unchanged paths are never looked up by name.
+    """
+
+    def entry(digest: Column) -> Column:
+        at = F.array_position(message["digests"], digest) - 1
+        return F.struct(message["paths"][at], message["lengths"][at])
+
+    unshared = F.array_except(message["digests"], other["digests"])
+    return F.map_from_entries(F.transform(unshared, entry))
