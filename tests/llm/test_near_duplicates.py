@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordloom.llm import near_duplicates as near
+from recordloom.llm.corpus import keyed, with_texts
 from recordloom.llm.minhash import MINIMUM, MinHash
+from recordloom.workspace import stage_counted
 from tests.llm.corpora import corpus, edited, odd_documents, prose, stored, with_extras
 from tests.llm.groups import shingles_of, smallest_id, text_groups
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_nodes
 
 
 def brute_force(documents):
@@ -93,6 +95,18 @@ def test_a_crowd_of_long_texts_is_confirmed_in_tiles_of_few_bytes(spark, monkeyp
     assert max(tile_bytes) < 25 * len(original.encode())
 
 
+def test_wanted_texts_are_shuffled_once_when_their_keys_outgrow_a_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    documents = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, None), (2, ""), (3, "unwanted")]
+    rows = keyed(session.createDataFrame(documents, "doc_id long, text string"))
+    wanted = stage_counted(rows.where("text != 'unwanted'").select("row").distinct())
+    texts = with_texts(*wanted, rows).select("row.doc_id", "text", "n_copies")
+    exchanged = [node.schema() for node in plan_nodes(texts) if node.nodeName() == "Exchange"]
+    assert sum("string" in schema.catalogString() for schema in exchanged) == 1
+    assert_rows(texts, [(1, "a", 2), (1, "b", 1), (None, "c", 1), (None, "", 1), (2, "", 1)])
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     documents = odd_documents()
     order = [(doc_id is None, doc_id) for doc_id, _ in documents]
