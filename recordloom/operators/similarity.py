@@ -13,24 +13,27 @@ from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.operators.bloom import KeyFilter
 from recordloom.operators.prefix_filter import sparse_and_crowded, split_crowded
-from recordloom.operators.skew import HotKeys, salted_join
+from recordloom.operators.skew import HotKeys, lookup_join, salted_join
 from recordloom.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 # A task sorts this many entries of MinHash buckets twice in about 300 MB.
 _ENTRIES_PER_TASK = 2_000_000
+# A task sorts this many signatures of names, each with its text, in about 20 MB.
+_SIGNATURES_PER_TASK = 150_000
 
 
 def edit_distance_pairs(rows: DataFrame, max_edits: int, crowded_block: int = 5_000) -> DataFrame:
     """All pairs in one ``block`` at most ``max_edits`` apart, with ``block`` and ``distance``.
 
     Each edit spoils at most one piece of a text, so of ``max_edits + n`` pieces, ``n`` survive
-    (Li, Deng, Wang and Feng, "Pass-Join", 2011). One piece is signature enough in most blocks.
-    Those with more than ``crowded_block`` texts pay for longer signatures of three pieces.
+    (Li, Deng, Wang and Feng, "Pass-Join", 2011). One piece is signature enough in most blocks,
+    and each of these is searched within one task. Those with more than ``crowded_block`` texts pay
+    for longer signatures of three pieces, which are shuffled over all tasks.
     """
     items, n_items = checkpoint_counted(rows.selectExpr("item", "struct(block, text) AS value"))
     values, n_values = checkpoint_counted(items.groupBy("value").count())
@@ -39,13 +42,11 @@ def edit_distance_pairs(rows: DataFrame, max_edits: int, crowded_block: int = 5_
     crowded, total = checkpoint_measured(
         sizes.where(F.col("n_texts") > crowded_block), n_texts=F.sum("n_texts")
     )
-    if total["n_rows"]:
-        texts = checkpoint(salted_join(texts, crowded, ["block"], n_values, "left"))
-        usual = _few_edits_apart(texts.where("n_texts IS NULL"), n_values, max_edits, 1)
-        busy = _few_edits_apart(texts.where("n_texts IS NOT NULL"), total["n_texts"], max_edits, 3)
-        near = usual.union(busy)
-    else:
-        near = _few_edits_apart(texts, n_values, max_edits, 1)
+    texts = checkpoint(lookup_join(texts, crowded, ["block"], "left", n_values))
+    n_busy = total["n_texts"] or 0
+    usual = _meet_by_block(texts.where("n_texts IS NULL"), n_values - n_busy, max_edits, 1)
+    busy = _meet_by_signature(texts.where("n_texts IS NOT NULL"), n_busy, max_edits, 3)
+    near = _few_edits_apart(usual.unionByName(busy), max_edits)
     pairs = _item_pairs(items, n_items, near.unionByName(_copies(values, 0)))
     return pairs.selectExpr("left", "right", "value.block", "score AS distance")
 
@@ -116,14 +117,34 @@ def _meet(left: DataFrame, right: DataFrame, key: str, n_left: int) -> DataFrame
     return salted_join(left, right.hint("merge"), [key], n_left, many_to_many=True)
 
 
-def _few_edits_apart(texts: DataFrame, n_texts: int, max_edits: int, n_kept: int) -> DataFrame:
-    """Pairs of different values within the distance. The longer text looks for the shorter."""
+def _meet_by_block(texts: DataFrame, n_texts: int, max_edits: int, n_kept: int) -> DataFrame:
+    """Each ``value`` with every ``other`` of which it may be an edit, in blocks of bounded size.
+
+    A text is shuffled once, and gets its signatures only in its block's task. Spark would size the
+    tasks by the texts alone, so their number is given.
+    """
+    as_edited = _surviving_pieces(max_edits, n_kept)
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(n_texts * len(as_edited) / _SIGNATURES_PER_TASK))
+    blocks = texts.where("block IS NOT NULL").repartition(n_tasks, "block")
+    signed = _signatures(blocks, as_edited, max_edits + n_kept)
+    others = F.collect_list(F.when(F.col("unedited"), F.col("value")))
+    met = signed.withColumn("others", others.over(Window.partitionBy("signature", "block")))
+    return met.selectExpr("value", "explode(others) AS other")
+
+
+def _meet_by_signature(texts: DataFrame, n_texts: int, max_edits: int, n_kept: int) -> DataFrame:
+    """Like :func:`_meet_by_block` for blocks of any size, shuffling a text once per signature."""
     n_pieces = max_edits + n_kept
     as_written = [(0, kept, (0,) * n_kept) for kept in combinations(range(n_pieces), n_kept)]
     as_edited = _surviving_pieces(max_edits, n_kept)
-    shorter = _signatures(texts, as_written, n_pieces).withColumnRenamed("value", "other")
-    longer = _signatures(texts, as_edited, n_pieces)
-    met = _meet(longer, shorter, "signature", n_texts * len(as_edited))
+    shorter = _signatures(texts, as_written, n_pieces).selectExpr("value AS other", "signature")
+    longer = _signatures(texts, as_edited, n_pieces).select("value", "signature")
+    return _meet(longer, shorter, "signature", n_texts * len(as_edited)).drop("signature")
+
+
+def _few_edits_apart(met: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs of different values within the distance. The longer text looks for the shorter."""
     once = met.where("length(value.text) > length(other.text) OR value.text > other.text")
     distance = F.levenshtein("value.text", "other.text", max_edits).alias("score")
     measured = once.where("value.block = other.block").select("value", "other", distance)
@@ -144,7 +165,10 @@ def _surviving_pieces(max_edits: int, n_kept: int) -> list[tuple[int, tuple, tup
 
 
 def _signatures(texts: DataFrame, outcomes: list[tuple], n_pieces: int) -> DataFrame:
-    """Per value and outcome, a hash of the block, the original length and the pieces left whole."""
+    """Per value and outcome, a hash of the block, the original length and the pieces left whole.
+
+    The signatures of the text as it is written are marked as ``unedited``.
+    """
     listed = json.dumps([dict(zip(("growth", "kept", "moves"), outcome)) for outcome in outcomes])
     schema = "array<struct<growth: int, kept: array<int>, moves: array<int>>>"
     text, kept, moves = F.col("value.text"), F.col("kept"), F.col("moves")
@@ -156,8 +180,9 @@ def _signatures(texts: DataFrame, outcomes: list[tuple], n_pieces: int) -> DataF
 
     pieces = map(piece, range(len(outcomes[0][1])))
     signature = F.xxhash64("value.block", length, kept, *pieces).alias("signature")
-    with_outcomes = texts.select("value", F.inline(F.from_json(F.lit(listed), schema)))
-    return with_outcomes.select("value", signature)
+    unedited = F.expr("growth = 0 AND array_min(moves) = 0 AND array_max(moves) = 0 AS unedited")
+    with_outcomes = texts.select("value", "block", F.inline(F.from_json(F.lit(listed), schema)))
+    return with_outcomes.select("value", "block", signature, unedited)
 
 
 def _without_lone(entries: DataFrame, n_tasks: int) -> DataFrame:
