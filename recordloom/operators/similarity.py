@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from recordloom.operators.bloom import KeyFilter
 from recordloom.operators.prefix_filter import sparse_and_crowded, split_crowded
 from recordloom.operators.skew import HotKeys, lookup_join, salted_join
-from recordloom.workspace import checkpoint, checkpoint_counted, checkpoint_measured
+from recordloom.workspace import checkpoint_counted
 
 # A task sorts this many entries of MinHash buckets twice in about 300 MB.
 _ENTRIES_PER_TASK = 2_000_000
-# A task sorts this many signatures of names, each with its text, in about 20 MB.
-_SIGNATURES_PER_TASK = 150_000
+# A task sorts this many signatures of names, each with its text and items, in about 20 MB.
+_SIGNATURES_PER_TASK = 60_000
 
 
 def edit_distance_pairs(rows: DataFrame, max_edits: int, crowded_block: int = 5_000) -> DataFrame:
@@ -32,23 +32,17 @@ def edit_distance_pairs(rows: DataFrame, max_edits: int, crowded_block: int = 5_
 
     Each edit spoils at most one piece of a text, so of ``max_edits + n`` pieces, ``n`` survive
     (Li, Deng, Wang and Feng, "Pass-Join", 2011). One piece is signature enough in most blocks,
-    and each of these is searched within one task. Those with more than ``crowded_block`` texts pay
-    for longer signatures of three pieces, which are shuffled over all tasks.
+    and each of these is searched within one task. Those with more than ``crowded_block`` items pay
+    for longer signatures of three pieces, which are shuffled over all tasks. An item with a null
+    block or text is paired only with its exact copies.
     """
-    items, n_items = checkpoint_counted(rows.selectExpr("item", "struct(block, text) AS value"))
-    values, n_values = checkpoint_counted(items.groupBy("value").count())
-    texts = values.select("value", "value.block")
-    sizes = texts.groupBy("block").agg(F.count("*").alias("n_texts"))
-    crowded, total = checkpoint_measured(
-        sizes.where(F.col("n_texts") > crowded_block), n_texts=F.sum("n_texts")
-    )
-    texts = checkpoint(lookup_join(texts, crowded, ["block"], "left", n_values))
-    n_busy = total["n_texts"] or 0
-    usual = _meet_by_block(texts.where("n_texts IS NULL"), n_values - n_busy, max_edits, 1)
-    busy = _meet_by_signature(texts.where("n_texts IS NOT NULL"), n_busy, max_edits, 3)
-    near = _few_edits_apart(usual.unionByName(busy), max_edits)
-    pairs = _item_pairs(items, n_items, near.unionByName(_copies(values, 0)))
-    return pairs.selectExpr("left", "right", "value.block", "score AS distance")
+    items, n_items = checkpoint_counted(rows.select("item", "block", "text"))
+    sizes = items.groupBy("block").agg(F.count("*").alias("crowd"))
+    items = lookup_join(items, sizes.where(f"crowd > {crowded_block}"), ["block"], "left", n_items)
+    is_usual = F.expr("crowd IS NULL AND block IS NOT NULL AND text IS NOT NULL")
+    usual = _pairs_by_block(items.where(is_usual), n_items, max_edits, 1)
+    busy = _pairs_by_signature(items.where(~is_usual), max_edits, 3)
+    return usual.unionByName(busy)
 
 
 def trigram_pairs(
@@ -117,38 +111,63 @@ def _meet(left: DataFrame, right: DataFrame, key: str, n_left: int) -> DataFrame
     return salted_join(left, right.hint("merge"), [key], n_left, many_to_many=True)
 
 
-def _meet_by_block(texts: DataFrame, n_texts: int, max_edits: int, n_kept: int) -> DataFrame:
-    """Each ``value`` with every ``other`` of which it may be an edit, in blocks of bounded size.
+def _pairs_by_block(items: DataFrame, n_items: int, max_edits: int, n_kept: int) -> DataFrame:
+    """The pairs of items within the distance, in blocks of bounded size.
 
-    A text is shuffled once, and gets its signatures only in its block's task. Spark would size the
-    tasks by the texts alone, so their number is given.
+    An item is shuffled once, to its block's task, and stays with its text from there on. Spark
+    would size the tasks without the signatures and pairs that they make, so their number is given.
     """
     as_edited = _surviving_pieces(max_edits, n_kept)
-    n_cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_cores, math.ceil(n_texts * len(as_edited) / _SIGNATURES_PER_TASK))
-    blocks = texts.where("block IS NOT NULL").repartition(n_tasks, "block")
-    signed = _signatures(blocks, as_edited, max_edits + n_kept)
+    n_cores = items.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(n_items * len(as_edited) / _SIGNATURES_PER_TASK))
+    texts = items.repartition(n_tasks, "block").groupBy("block", "text")
+    # The struct keeps a null item, and sorting lets a retried task make the very same rows.
+    texts = texts.agg(F.sort_array(F.collect_list(F.struct("item")))["item"].alias("items"))
+    values = texts.selectExpr("block", "struct(block, text, items) AS value")
+
+    signed = _signatures(values, as_edited, max_edits + n_kept)
     others = F.collect_list(F.when(F.col("unedited"), F.col("value")))
     met = signed.withColumn("others", others.over(Window.partitionBy("signature", "block")))
-    return met.selectExpr("value", "explode(others) AS other")
+    met = met.selectExpr("value", "explode(others) AS other")
+    met = met.where("value.text != other.text OR size(value.items) > 1")
+    near = _few_edits_apart(met, max_edits).repartition(n_tasks, "value", "other").distinct()
+
+    half = near.selectExpr(
+        "explode(value.items) AS item",
+        "other.items AS partners",
+        "value.block",
+        "score AS distance",
+    )
+    both = half.withColumn("partner", F.explode("partners"))
+    return both.where("distance > 0 OR item < partner").selectExpr(
+        "least(item, partner) AS left", "greatest(item, partner) AS right", "block", "distance"
+    )
 
 
-def _meet_by_signature(texts: DataFrame, n_texts: int, max_edits: int, n_kept: int) -> DataFrame:
-    """Like :func:`_meet_by_block` for blocks of any size, shuffling a text once per signature."""
+def _pairs_by_signature(items: DataFrame, max_edits: int, n_kept: int) -> DataFrame:
+    """Like :func:`_pairs_by_block` for blocks of any size, shuffling a text once per signature."""
+    items, n_items = checkpoint_counted(items.selectExpr("item", "struct(block, text) AS value"))
+    values, n_values = checkpoint_counted(items.groupBy("value").count())
+    texts = values.select("value", "value.block").where("block IS NOT NULL")
+
     n_pieces = max_edits + n_kept
     as_written = [(0, kept, (0,) * n_kept) for kept in combinations(range(n_pieces), n_kept)]
     as_edited = _surviving_pieces(max_edits, n_kept)
     shorter = _signatures(texts, as_written, n_pieces).selectExpr("value AS other", "signature")
     longer = _signatures(texts, as_edited, n_pieces).select("value", "signature")
-    return _meet(longer, shorter, "signature", n_texts * len(as_edited)).drop("signature")
+    met = _meet(longer, shorter, "signature", n_values * len(as_edited))
+    near = _few_edits_apart(met.where("value.text != other.text"), max_edits).distinct()
+
+    pairs = _item_pairs(items, n_items, near.unionByName(_copies(values, 0)))
+    return pairs.selectExpr("left", "right", "value.block", "score AS distance")
 
 
 def _few_edits_apart(met: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs of different values within the distance. The longer text looks for the shorter."""
-    once = met.where("length(value.text) > length(other.text) OR value.text > other.text")
+    """The meetings of values within the distance. The longer text looks for the shorter."""
+    once = met.where("length(value.text) > length(other.text) OR value.text >= other.text")
     distance = F.levenshtein("value.text", "other.text", max_edits).alias("score")
     measured = once.where("value.block = other.block").select("value", "other", distance)
-    return measured.where("score >= 0").distinct()
+    return measured.where("score >= 0")
 
 
 def _surviving_pieces(max_edits: int, n_kept: int) -> list[tuple[int, tuple, tuple]]:
