@@ -56,10 +56,11 @@ def smallest_linked(n_nodes: int, nodes: np.ndarray, others: np.ndarray) -> np.n
     return roots
 
 
-def first_of_components(classes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each linked ``node`` of ``classes`` with its ``keeper``, its group's smallest ``first``."""
+def first_of_components(classes: DataFrame, edges: DataFrame, key: str = "node") -> DataFrame:
+    """The ``key`` of each linked class with its ``keeper``, its group's smallest ``first``."""
     components = connected_components(edges)
-    linked, n_linked = stage_counted(components.join(classes.select("node", "first"), "node"))
+    linked = components.join(classes, "node").select(key, "component", "first")
+    linked, n_linked = stage_counted(linked)
     release(components)
     keepers = linked.groupBy("component").agg(F.min("first").alias("keeper"))
-    return salted_join(linked, keepers, ["component"], n_linked).select("node", "keeper")
+    return salted_join(linked, keepers, ["component"], n_linked).select(key, "keeper")

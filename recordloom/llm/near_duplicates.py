@@ -90,10 +90,10 @@ def _with_keepers(rows: DataFrame, minhash: MinHash, block_size: int) -> DataFra
     classes, _ = stage(classes.withColumn("node", F.monotonically_increasing_id()))
 
     found = _links(classes, texts, minhash, block_size)
-    linked = first_of_components(classes, reduce(DataFrame.union, found))
+    linked = first_of_components(classes, reduce(DataFrame.union, found), "digest")
     release(*found)
-    keepers = classes.join(linked, "node", "left").where("keeper IS NOT NULL OR n_copies > 1")
-    keepers = keepers.selectExpr("digest", "coalesce(keeper, first) AS keeper")
+    copied = classes.where("n_copies > 1").selectExpr("digest", "first AS keeper")
+    keepers = linked.unionByName(copied).groupBy("digest").agg(F.min("keeper").alias("keeper"))
     return salted_join(profiles.drop("signature", "weight"), keepers, ["digest"], n_rows, "left")
 
 

@@ -12,7 +12,7 @@ from recordloom.llm.minhash import MINIMUM, MinHash
 from recordloom.workspace import stage_counted
 from tests.llm.corpora import corpus, edited, odd_documents, prose, stored, with_extras
 from tests.llm.groups import shingles_of, smallest_id, text_groups
-from tests.support import assert_rows, plan_nodes
+from tests.support import assert_rows, plan_nodes, shuffled
 
 
 def brute_force(documents):
@@ -107,6 +107,17 @@ def test_wanted_texts_are_shuffled_once_when_their_keys_outgrow_a_broadcast(spar
     assert_rows(texts, [(1, "a", 2), (1, "b", 1), (None, "c", 1), (None, "", 1), (2, "", 1)])
 
 
+def test_lone_documents_are_shuffled_once_to_name_the_groups(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    documents = [(n, numbered_words(0, 9, n)) for n in range(10, 310)]
+    documents += [(1, numbered_words(0, 99)), *[(2, numbered_words(0, 100))] * 2]
+    documents += [(None, "a copy"), (3, "a copy"), (3, "another text"), (4, None), (5, "")]
+    groups = near.near_duplicates(corpus(session, documents))
+    assert shuffled(groups, "shuffleRecordsWritten") < 1.1 * len(documents)
+    assert_rows(groups, brute_force(documents))
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     documents = odd_documents()
     order = [(doc_id is None, doc_id) for doc_id, _ in documents]
