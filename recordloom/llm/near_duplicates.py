@@ -147,20 +147,34 @@ def _links(
 
 
 def _bucket_members(classes: DataFrame, minhash: MinHash) -> tuple[DataFrame, int]:
-    """The nodes of each bucket that has several, with the ``size`` of the bucket."""
+    """The nodes of each distinct bucket that has several, with the ``size`` of the bucket."""
     width = minhash.band_size * MINIMUM.itemsize
     bands = (F.substring("signature", 1 + n * width, width) for n in range(minhash.n_bands))
     buckets = F.posexplode(F.array(*map(F.xxhash64, bands))).alias(*_BUCKET)
     entries = classes.select("node", "weight", buckets)
-    sizes = entries.groupBy(_BUCKET).agg(F.count("*").alias("size"))
-    shared, totals = stage(sizes.where("size > 1"), n_members=F.sum("size"))
-    entries = KeyFilter(shared, _BUCKET, totals["n_rows"]).passing(entries)
-    members = salted_join(entries, shared, _BUCKET, totals["n_members"] or 0)
+    shared, n_shared = stage_counted(entries.groupBy(_BUCKET).count().where("count > 1"))
+    entries, n_entries = stage_counted(KeyFilter(shared, _BUCKET, n_shared).passing(entries))
+    members = salted_join(entries, _distinct_buckets(entries), _BUCKET, n_entries)
     staged = stage_counted(members.selectExpr("*", "node AS component", "true AS is_host"))
-    release(shared)
+    release(shared, entries)
     return staged
 
 
+def _distinct_buckets(entries: DataFrame) -> DataFrame:
+    """Each bucket of several nodes with its ``size``, unless an earlier band has the same nodes.
+
+    Near copies agree in many bands, but a pair is kept only in the first band that it shares.
+    """
+    buckets = entries.groupBy(_BUCKET).agg(
+        F.count("*").alias("size"),
+        F.min("node").alias("least"),
+        F.bit_xor(F.xxhash64("node")).alias("checksum"),
+    )
+    alike = buckets.where("size > 1").groupBy("size", "least", "checksum")
+    firsts = alike.agg(F.min_by("bucket", "band").alias("bucket"), F.min("band").alias("band"))
+    return firsts.select(*_BUCKET, "size")
+
+
 def _around_pivots(members: DataFrame, n_members: int) -> DataFrame:
     """Buckets in no band, each with a pivot as its host and the nodes that chose it as its guests.
 

@@ -79,6 +79,18 @@ def test_crowds_lose_no_link_however_many_pivots_are_tried(
     assert_rows(result, brute_force(list(enumerate(texts))))
 
 
+def test_nodes_that_agree_in_many_bands_share_only_the_first_bucket(spark):
+    minhash = MinHash()
+    signatures = np.repeat([[0], [1], [2], [3]], minhash.n_hashes, axis=1).astype(MINIMUM)
+    signatures[1, 2 * minhash.band_size :] = 0
+    signatures[2, 7 * minhash.band_size :] = 0
+    rows = [(node, 1, signature.tobytes()) for node, signature in enumerate(signatures)]
+    classes = spark.createDataFrame(rows, "node long, weight int, signature binary")
+    members, _ = near._bucket_members(classes, minhash)
+    expected = [(2, 0, 2), (2, 1, 2), (7, 0, 3), (7, 1, 3), (7, 2, 3)]
+    assert_rows(members.select("band", "node", "size"), expected)
+
+
 def test_a_crowd_of_long_texts_is_confirmed_in_tiles_of_few_bytes(spark, monkeypatch):
     tile_bytes, confirm = [], near._confirm
 
